@@ -13,7 +13,10 @@ from importlib.resources import files
 def sql_definition(function: Callable[..., object]) -> str | None:
     """One self-contained statement for the function's result, or None if SQL cannot state it."""
     definition = files(function.__module__.rpartition(".")[0]) / "sql" / f"{function.__name__}.sql"
-    if not definition.is_file():
-        return None
+    return with_terms(definition.read_text(encoding="utf-8")) if definition.is_file() else None
+
+
+def with_terms(query: str) -> str:
+    """A query that uses the common terms, as one self-contained statement."""
     terms = (files(__package__) / "terms.sql").read_text(encoding="utf-8")
-    return f"{terms}SELECT * FROM (\n{definition.read_text(encoding='utf-8')})"
+    return f"{terms}SELECT * FROM (\n{query})"

@@ -20,9 +20,11 @@ ship_with_tasks(__name__)
 DAYS_PER_YEAR = 365.25
 HALF_LIFE_YEARS = 2
 YEARLY_HARMONICS = 3
+RECENT_DAYS = 42
 # Pulls growth and seasons towards none, so that a category with few sales gets a flat forecast.
 RIDGE_PENALTY = 8.0
 NEWTON_STEPS = 25
+REVENUE_POWERS = np.linspace(1.0, 1.5, 21)
 
 
 def forecast_category_revenue(spark: SparkSession, warehouse: str | Store, *, horizon_days: int = 28) -> DataFrame:
@@ -58,10 +60,9 @@ def forecast_category_revenue(spark: SparkSession, warehouse: str | Store, *, ho
 
 
 def _forecast(series: pd.DataFrame, horizon_days: int) -> pd.DataFrame:
-    """Expected number of sales, times the revenue that an expected sale typically brings.
+    """The expected number of sales on each day, turned into the revenue that so many typically bring.
 
-    Counts show the seasons far more clearly than revenue, which a few large sales dominate. The typical
-    revenue is a weighted median, since that minimises the absolute error.
+    Counts show the seasons far more clearly than revenue, which a few large sales dominate.
     """
     days = np.arange(series["day_no"].min(), horizon_days)
     past = days < 0
@@ -71,16 +72,19 @@ def _forecast(series: pd.DataFrame, horizon_days: int) -> pd.DataFrame:
     features = _features(days)
     coefficients = _poisson_regression(features[past], known["sale_count"].to_numpy(float), recency)
     expected = _rate(features @ coefficients)
-    value = _weighted_median(known["gross_revenue"].to_numpy() / expected[past], expected[past] * recency)
-    forecast = expected[~past] * max(value, 0.0)
+    value, power = _typical_revenue(expected[past], known["gross_revenue"].to_numpy(), recency)
+    forecast = max(value, 0.0) * expected[~past] ** power
     return pd.DataFrame({"category": series["category"].iloc[0], "day_no": days[~past], "forecast_revenue": forecast})
 
 
 def _features(days: np.ndarray) -> np.ndarray:
-    """A constant, time in years, the day of the week, and yearly waves that weigh less the faster they are."""
-    years = days / DAYS_PER_YEAR
-    waves = [wave(2 * np.pi * k * years) / k**2 for k in range(1, YEARLY_HARMONICS + 1) for wave in (np.sin, np.cos)]
-    return np.column_stack([np.ones(len(days)), years, np.eye(7)[days % 7], *waves])
+    """A constant, time in years, a recent shift in level, the day of the week, and yearly waves.
+
+    Faster waves are scaled down, so that the penalty holds them back more.
+    """
+    years, harmonics = days / DAYS_PER_YEAR, range(1, YEARLY_HARMONICS + 1)
+    waves = [wave(2 * np.pi * k * years) / k**2 for k in harmonics for wave in (np.sin, np.cos)]
+    return np.column_stack([np.ones(len(days)), years, days >= -RECENT_DAYS, np.eye(7)[days % 7], *waves])
 
 
 def _rate(log_rate: np.ndarray) -> np.ndarray:
@@ -99,6 +103,19 @@ def _poisson_regression(features: np.ndarray, counts: np.ndarray, weights: np.nd
     return coefficients
 
 
+def _typical_revenue(expected: np.ndarray, revenue: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
+    """The `value` and `power` for which `value * expected ** power` has the least absolute error.
+
+    The power can exceed 1, because a typical quiet day has no large sale while a typical busy day does.
+    """
+    fits = []
+    for power in REVENUE_POWERS:
+        scale = expected**power
+        value = _weighted_median(revenue / scale, scale * weights)
+        fits.append((weights @ np.abs(revenue - value * scale), value, power))
+    return min(fits)[1:]
+
+
 def _weighted_median(values: np.ndarray, weights: np.ndarray) -> float:
     order = np.argsort(values)
     running = np.cumsum(weights[order])

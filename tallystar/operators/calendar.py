@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,10 +43,10 @@ def every_day_spanning(days: DataFrame) -> DataFrame:
 def calendar_additions(calendar: DataFrame, days: DataFrame) -> DataFrame:
     """Calendar rows for those of `days` that the calendar lacks.
 
-    A new key is the day as yyyymmdd, offset into a block above every stored key, so it is always unused.
+    A new key is the day as yyyymmdd, offset into the first block of keys that holds no stored one.
     """
-    highest = calendar.agg(F.max("date_key")).first()[0]
-    offset = 0 if highest is None else (highest // KEY_BLOCK + 1) * KEY_BLOCK
+    taken = {row[0] for row in calendar.selectExpr(f"date_key DIV {KEY_BLOCK}").distinct().collect()}
+    offset = KEY_BLOCK * next(block for block in count() if block not in taken)
     wanted = days.filter("calendar_date IS NOT NULL").distinct()
     yyyymmdd = F.date_format("calendar_date", "yyyyMMdd").cast("bigint")
     missing = wanted.join(calendar, "calendar_date", "anti")

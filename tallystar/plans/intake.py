@@ -56,13 +56,13 @@ def type_text_sales(text: DataFrame) -> DataFrame:
     )
 
 
-def stage_text_sales(spark: SparkSession, text: DataFrame, staging: str | Store) -> DataFrame:
+def stage_text_sales(spark: SparkSession, text_sheet: str, staging: str | Store) -> DataFrame:
     """Write a text sheet's clean rows to `typed_sales` and the others, as they came, to a quarantine.
 
-    Returns every row, typed, with its `outcome`.
+    `text_sheet` is a Parquet file or folder. Returns every row, typed, with its `outcome`.
     """
     with open_store(spark, staging).run("stage_text_sales") as run:
-        typed = stage(type_text_sales(text))
+        typed = stage(type_text_sales(spark.read.parquet(text_sheet)))
         is_clean = F.col("outcome") == CLEAN
         run.perform(
             lambda: run.replace(TYPED_SALES, typed.filter(is_clean)),

@@ -191,6 +191,7 @@ class _Load:
         )
         self.run.log.note(f"count new rows of {fact.name}", row_count=counts.rows_waiting)
         if not (counts.rows_waiting or self.replacing):
+            self.run.log.note(f"skip {fact.name}", row_count=0)
             return audit
 
         write = self.run.replace if self.replacing else self.run.append

@@ -87,11 +87,10 @@ def approx_heavy_keys(spark: SparkSession, source: str) -> DataFrame:
         F.count(F.lit(1)).alias("total_rows"),
         *(F.expr(f"approx_top_k_accumulate({key}, {SKETCH_ITEMS}) AS {key}") for key in keys),
     )
-    merged = sketches.selectExpr(
-        "sum(total_rows) AS total_rows",
-        *(f"approx_top_k_combine({key}, {SKETCH_ITEMS}) AS {key}" for key in keys),
+    merged = sketches.unpivot("total_rows", keys, "column_name", "sketch").groupBy("column_name").agg(
+        F.sum("total_rows").alias("total_rows"), F.expr(f"approx_top_k_combine(sketch, {SKETCH_ITEMS}) AS sketch")
     )
-    estimates = merged.unpivot("total_rows", keys, "column_name", "sketch").selectExpr(
+    estimates = merged.selectExpr(
         "column_name",
         f"inline(approx_top_k_estimate(sketch, {MOST_HEAVY_KEYS})) AS (key_value, estimated_rows)",
         "total_rows",

@@ -110,8 +110,12 @@ def refresh_buyer_sketches(spark: SparkSession, warehouse: str | Store) -> DataF
         return run.replace(BUYER_SKETCHES, months).read()
 
 
-def active_customers(sketches: DataFrame) -> DataFrame:
-    """Exact sales and estimated distinct buyers per month, per year and overall, from the sketches alone."""
+def count_active_customers(spark: SparkSession, warehouse: str | Store) -> DataFrame:
+    """Exact sales and estimated distinct buyers per month, per year and overall.
+
+    The monthly sketches are refreshed first, and every figure then comes from them alone.
+    """
+    sketches = refresh_buyer_sketches(spark, warehouse)
     starts = {"month": F.col("month_start"), "year": F.trunc("month_start", "year"), "all": day_literal(None)}
     periods = stack({grain: sketches.withColumn("period_start", start) for grain, start in starts.items()}, "grain")
     merged = _merge_sketches(periods, "grain", "period_start")

@@ -16,7 +16,7 @@ from tallystar.plans import catch_up, loads, strict
 from tallystar.plans.audit import RUN_AUDIT
 from tallystar.storage.runlog import Event
 from tallystar.storage.scratch import scratch_folder
-from tallystar.storage.snapshot import Snapshot
+from tallystar.storage.snapshot import Snapshot, read_pieces
 from tallystar.storage.store import Store
 from tallystar.trials.workspace import RUN_DATE, fork_warehouse, rows_added, star_tables
 
@@ -86,8 +86,9 @@ def incremental_load_date_guard(spark: SparkSession, folder: str) -> DataFrame:
     loaded = _after(loads.incremental_load, spark, folder, tables=FACTS, run_date=RUN_DATE)
 
     def last_held_day(fact: Fact) -> DataFrame:
-        held = resolve_date_key(loaded.read(loads.held_table(fact)), loaded.read(DIM_DATE), fact.date_column)
-        return held.agg(F.max("calendar_date").alias("last_held_day"))
+        held = read_pieces(spark, loaded.pieces(loads.held_table(fact)), fact.sheet.schema)
+        keyed = resolve_date_key(held, loaded.read(DIM_DATE), fact.date_column)
+        return keyed.agg(F.max("calendar_date").alias("last_held_day"))
 
     held_days = stack({fact.name: last_held_day(fact) for fact in FACTS}, "table_name")
     return loaded.read(RUN_AUDIT).join(held_days, "table_name").selectExpr(
@@ -196,7 +197,7 @@ def _run_until_written(
     """Start a load that writes its tables in order, and stop it as soon as it has written `last`."""
 
     def stop(event: Event) -> None:
-        if event.stage == f"write {last.name}":
+        if event.stage in (f"write {last.name}", f"skip {last.name}"):
             raise PlannedStop(event.stage)
 
     try:

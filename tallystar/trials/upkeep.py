@@ -12,7 +12,7 @@ from tallystar.functions.money import list_price, totals
 from tallystar.model import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_SALES, SALES_MEASURES, SEQ
 from tallystar.plans import dimensions, repairs
 from tallystar.quality.profiles import lateness_profile
-from tallystar.reports.customers import active_customers, refresh_buyer_sketches
+from tallystar.reports.customers import count_active_customers
 from tallystar.reports.facts import dated_or_not
 from tallystar.trials.workspace import RUN_DATE, fork_warehouse
 
@@ -74,7 +74,7 @@ def reload_sales_period(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_active_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated buyers per month, per year and overall, from freshly written monthly sketches."""
-    return active_customers(refresh_buyer_sketches(spark, fork_warehouse(spark, folder)))
+    return count_active_customers(spark, fork_warehouse(spark, folder))
 
 
 def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
