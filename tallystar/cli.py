@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame
 
 from tallystar.model import DIMENSIONS, STAR, Table
 from tallystar.models import clusters, forecast, lapse, segments
-from tallystar.plans import catch_up, database, dimensions, exports, intake, loads, repairs, strict
+from tallystar.plans import catch_up, database, dimensions, exports, intake, layout, loads, repairs, strict
 from tallystar.quality import keys, linking, outliers, profiles, reconcile, workbooks
 from tallystar.reports import customers, finance, sales
 from tallystar.session import build_session
 from tallystar.sources.delivery import FORMATS
-from tallystar.sources.jdbc import Database
+from tallystar.sources.jdbc import SPANISH_NAMES, Database
 from tallystar.streaming import daily_profit
 from tallystar.streaming import intake as streamed_intake
 from tallystar.streaming import loads as streamed_loads
@@ -32,6 +32,7 @@ JOBS: Sequence[Callable[..., Any]] = (
     catch_up.catch_up_sales,
     exports.export_warehouse,
     database.copy_to_database,
+    database.copy_from_database,
     database.full_load_to_database,
     database.incremental_load_to_database,
     database.export_from_database,
@@ -42,6 +43,7 @@ JOBS: Sequence[Callable[..., Any]] = (
     repairs.reload_sales_period,
     repairs.restate_sales_costs,
     repairs.merge_expenses_by_id,
+    layout.partition_facts,
     intake.stage_text_sales,
     intake.quarantine_dropped_rows,
     streamed_loads.stream_incremental_load,
@@ -96,7 +98,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session()
     if "database" in options:
         properties = {name: os.environ[source] for name, source in DATABASE_PROPERTIES.items() if source in os.environ}
-        options["database"] = Database(spark, options["database"], properties)
+        options["database"] = Database(spark, options["database"], properties, names=options.pop("names", {}))
     result = job(spark, **options)
     if output:
         result.write.parquet(output)
@@ -120,6 +122,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         for parameter in list(signature.parameters.values())[1:]:
             _add_parameter(command, parameter)
+        if "database" in signature.parameters:
+            command.add_argument("--spanish-names", dest="names", action="store_const", const=SPANISH_NAMES)
         if signature.return_annotation == "DataFrame":
             command.add_argument("--output", help="a new Parquet folder for the whole result")
     return parser

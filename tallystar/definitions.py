@@ -1,7 +1,9 @@
-"""Plain SQL definitions of what the checks, reports and trials return.
+"""Plain SQL definitions of what the checks, reports, models and trials return.
 
-A function's definition is `sql/<its name>.sql` in its own package. It is written for DuckDB over the
-tables under their own names, and may use the common terms in `terms.sql`. The tests compare the two.
+A function's definition is `sql/<its name>.sql` in its own package. Where SQL cannot state the whole
+result, as for an estimate, `sql/<its name>.exact.sql` states what is exact about it. Both are written for
+DuckDB over the tables under their own names, and may use the common terms in `terms.sql`. The tests
+compare each function with its SQL.
 """
 
 from __future__ import annotations
@@ -11,12 +13,18 @@ from importlib.resources import files
 
 
 def sql_definition(function: Callable[..., object]) -> str | None:
-    """One self-contained statement for the function's result, or None if SQL cannot state it."""
-    definition = files(function.__module__.rpartition(".")[0]) / "sql" / f"{function.__name__}.sql"
-    return with_terms(definition.read_text(encoding="utf-8")) if definition.is_file() else None
+    """One self-contained statement for the function's result, if SQL can state it."""
+    return _statement(function, ".sql")
 
 
-def with_terms(query: str) -> str:
-    """A query that uses the common terms, as one self-contained statement."""
-    terms = (files(__package__) / "terms.sql").read_text(encoding="utf-8")
-    return f"{terms}SELECT * FROM (\n{query})"
+def sql_exact_part(function: Callable[..., object]) -> str | None:
+    """One self-contained statement for what is exact about a result that SQL cannot state in full."""
+    return _statement(function, ".exact.sql")
+
+
+def _statement(function: Callable[..., object], suffix: str) -> str | None:
+    query = files(function.__module__.rpartition(".")[0]) / "sql" / f"{function.__name__}{suffix}"
+    if not query.is_file():
+        return None
+    terms = files(__package__) / "terms.sql"
+    return f"{terms.read_text('utf-8')}SELECT * FROM (\n{query.read_text('utf-8')})"

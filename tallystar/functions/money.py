@@ -35,15 +35,16 @@ def cents(amount: Column) -> Column:
 
 
 def prorate(amount: Column, part: Column, whole: Column) -> Column:
-    """`amount * part / whole` to the cent, halves away from zero; `whole` must be positive.
+    """`amount * part / whole` to the cent, halves away from zero; null if `whole` is 0.
 
-    `part` and `whole` are whole numbers. Spark's own division keeps six places, and rounding that
-    again can be a cent off, so the exact remainder decides.
+    `part` and `whole` are whole numbers. Spark's division keeps only six places, which can lift a
+    quotient that is just short of a half over it. Multiplying back detects that case exactly.
     """
     product, divisor = cents(amount) * part.cast(WHOLE), whole.cast(WHOLE)
-    remainder = product % divisor
-    carry = F.when(remainder * 2 >= divisor, 1).when(remainder * -2 >= divisor, -1).otherwise(0)
-    return (((product - remainder) / divisor + carry) * F.lit(HUNDREDTH)).cast(MONEY_TOTAL)
+    rounded = F.try_divide(product, divisor).cast(WHOLE)
+    overshot = F.abs(rounded * divisor - product) * 2 > F.abs(divisor)
+    correction = F.when(overshot, F.signum(product).cast("int")).otherwise(0)
+    return ((rounded - correction) * F.lit(HUNDREDTH)).cast(MONEY_TOTAL)
 
 
 def ratio(part: Column, whole: Column) -> Column:

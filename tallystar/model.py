@@ -86,6 +86,12 @@ class Table:
 
     name: str
     columns: tuple[str, ...] = ()
+    types: Mapping[str, DataType] = field(default_factory=lambda: COLUMN_TYPES, compare=False, repr=False)
+
+    @classmethod
+    def with_columns(cls, name: str, **types: DataType) -> Table:
+        """A table whose columns are not the star's."""
+        return cls(name, tuple(types), types)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -162,6 +168,14 @@ EXPENSES = Sheet(
 )
 SHEETS = (SALES, CUSTOMERS, PRODUCTS, EXPENSES)
 
+# A sales sheet that arrived untyped: every cell is text, and the headers are in lower case.
+TEXT_SALES = Sheet(
+    SALES.name,
+    "text_sales",
+    {name: header.lower() for name, header in SALES.headers.items()},
+    dict.fromkeys(SALES.columns, StringType()),
+)
+
 # An export carries unrounded list prices, so reading one back needs the finer price type.
 EXPORTED_SHEETS = (SALES.retyped(unit_price=LIST_PRICE), CUSTOMERS, PRODUCTS, EXPENSES)
 

@@ -38,7 +38,8 @@ def cluster_customers(spark: SparkSession, warehouse: str | Store, *, clusters:
     """
     stored = read_store(spark, warehouse)
     recency = F.datediff(day_literal(read_mark(stored, FACT_SALES)), F.max("calendar_date")).alias("recency_days")
-    customers = stage(dated(stored, FACT_SALES).groupBy("customer_id").agg(recency, sale_count(), *totals("gross_revenue")))
+    buyers = dated(stored, FACT_SALES).groupBy("customer_id")
+    customers = stage(buyers.agg(recency, sale_count(), *totals("gross_revenue")))
     points = _standardised(customers)
     centres = _settle(points, _best_start(points, clusters), clusters)
     return points.select(*customers.columns, _nearest(centres).alias("cluster_no"))

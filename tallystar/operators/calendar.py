@@ -48,6 +48,6 @@ def calendar_additions(calendar: DataFrame, days: DataFrame) -> DataFrame:
     taken = {row[0] for row in calendar.selectExpr(f"date_key DIV {KEY_BLOCK}").distinct().collect()}
     offset = KEY_BLOCK * next(block for block in count() if block not in taken)
     wanted = days.filter("calendar_date IS NOT NULL").distinct()
-    yyyymmdd = F.date_format("calendar_date", "yyyyMMdd").cast("bigint")
+    yyyymmdd = F.expr("10000L * year(calendar_date) + 100 * month(calendar_date) + day(calendar_date)")
     missing = wanted.join(calendar, "calendar_date", "anti")
     return missing.select((yyyymmdd + offset).alias("date_key"), "calendar_date")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -59,20 +59,20 @@ def _subdivide(rows: DataFrame, column: str, spans: Sequence[_Span]) -> dict[_Sp
     return finer
 
 
-def step_value(position: Column, starts: Sequence[int], values: Sequence[int]) -> Column:
-    """The value that belongs to the last of the ascending `starts` at or before `position`.
+def with_step_value(rows: DataFrame, name: str, position: str, steps: Mapping[int, int]) -> DataFrame:
+    """Add the value of the last step that starts at or before each row's `position`; null before the first.
 
-    A binary search in a constant array. Positions before the first start give null.
+    `steps` maps starts to values. The search is binary, unrolled into one projection per halving so that
+    it compiles into the scan's own code.
     """
-    start_array, value_array = _constant_array(starts), _constant_array(values)
-    strides = _constant_array([2**power for power in reversed(range(len(starts).bit_length()))])
-
-    def advance(index: Column, stride: Column) -> Column:
-        candidate = index + stride.cast("int")
-        return F.when(F.get(start_array, candidate) <= position, candidate).otherwise(index)
-
-    return F.get(value_array, F.aggregate(strides, F.lit(-1), advance))
+    ordered = sorted(steps)
+    starts, values = _constant_array(ordered), _constant_array([steps[start] for start in ordered])
+    found, rows = F.col(name), rows.withColumn(name, F.lit(-1))
+    for power in reversed(range(len(steps).bit_length())):
+        further = found + 2**power
+        rows = rows.withColumn(name, F.when(F.get(starts, further) <= F.col(position), further).otherwise(found))
+    return rows.withColumn(name, F.get(values, found))
 
 
 def _constant_array(numbers: Sequence[int]) -> Column:
-    return F.expr(f"CAST(array({', '.join(map(str, numbers))}) AS ARRAY<BIGINT>)")
+    return F.split(F.lit(",".join(map(str, numbers))), ",").try_cast("array<bigint>")

@@ -8,7 +8,7 @@ from datetime import date, datetime, timezone
 
 from tallystar.frames import local_rows
 from tallystar.model import Table
-from tallystar.storage.store import Run
+from tallystar.storage.run import Run
 
 RUN_AUDIT = Table("run_audit")
 AUDIT_SCHEMA = (

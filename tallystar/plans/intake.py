@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from tallystar.frames import quoted
 from tallystar.functions import parsing
-from tallystar.model import PRODUCTS, SALES, SEQ, SHEETS, Sheet, Table
-from tallystar.operators.cleaning import is_complete, missing_columns, require_columns
+from tallystar.model import PRODUCTS, SALES, SEQ, SHEETS, TEXT_SALES, Sheet, Table
+from tallystar.operators.cleaning import is_complete, missing_columns
 from tallystar.operators.lookup import lookup
 from tallystar.operators.measures import listed_costs
+from tallystar.sources.bundle import read_sheet
 from tallystar.sources.delivery import Delivery, read_delivery
 from tallystar.storage.scratch import stage
 from tallystar.storage.store import Store, open_store
@@ -29,19 +30,16 @@ def quarantine_table(sheet: Sheet) -> Table:
 
 
 def type_text_sales(text: DataFrame) -> DataFrame:
-    """Convert a sales sheet whose cells are all text, under its source headers in any case.
+    """Convert the cells of a conformed text sheet.
 
     Cells are trimmed, and dates become whole days. A row's `outcome` is invalid if a cell cannot be
     converted, else incomplete if one is missing, in extra columns too, else clean. Rows that are not
-    clean keep their cells in the struct `original`.
+    clean keep their cells, under their headers, in the struct `original`.
     """
-    names = [name for name in text.columns if name != SEQ]
-    by_header = {header.lower(): column for column, header in SALES.headers.items()}
-    columns = [by_header.get(name.lower(), name) for name in names]
-    require_columns(columns, SALES)
-
-    trimmed = (parsing.unless_missing(F.trim(quoted(name))).alias(column) for name, column in zip(names, columns))
-    cells = text.select(SEQ, F.struct(*trimmed).alias("cells"), F.struct(*map(quoted, names)).alias("original"))
+    columns = text.drop(SEQ).columns
+    trimmed = F.struct(*(parsing.unless_missing(F.trim(quoted(name))).alias(name) for name in columns))
+    original = F.struct(*(F.col(quoted(name)).alias(TEXT_SALES.headers.get(name, name)) for name in columns))
+    cells = text.select(SEQ, trimmed.alias("cells"), original.alias("original"))
     cell = {column: F.col("cells").getField(column) for column in columns}
     values = {column: parsing.from_text(cell[column], SALES.types[column]) for column in SALES.columns}
     typed = cells.withColumns({**values, "sale_date": parsing.iso_day(cell["sale_date"])})
@@ -56,13 +54,13 @@ def type_text_sales(text: DataFrame) -> DataFrame:
     )
 
 
-def stage_text_sales(spark: SparkSession, text_sheet: str, staging: str | Store) -> DataFrame:
-    """Write a text sheet's clean rows to `typed_sales` and the others, as they came, to a quarantine.
+def stage_text_sales(spark: SparkSession, source: str, staging: str | Store) -> DataFrame:
+    """Write the clean rows of `text_sales` to `typed_sales` and the others, as they came, to a quarantine.
 
-    `text_sheet` is a Parquet file or folder. Returns every row, typed, with its `outcome`.
+    Returns every row, typed, with its `outcome`.
     """
     with open_store(spark, staging).run("stage_text_sales") as run:
-        typed = stage(type_text_sales(spark.read.parquet(text_sheet)))
+        typed = stage(type_text_sales(read_sheet(spark, source, TEXT_SALES)))
         is_clean = F.col("outcome") == CLEAN
         run.perform(
             lambda: run.replace(TYPED_SALES, typed.filter(is_clean)),

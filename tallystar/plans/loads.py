@@ -37,8 +37,9 @@ from tallystar.operators.measures import loadable_rows
 from tallystar.operators.upsert import INSERTED, UNCHANGED, UPDATED, upsert_dimension, winning_rows
 from tallystar.plans.audit import TableAudit, record_audit
 from tallystar.sources.delivery import Delivery, read_delivery
+from tallystar.storage.run import Run
 from tallystar.storage.snapshot import MissingTableError, Snapshot
-from tallystar.storage.store import Run, Store, open_store
+from tallystar.storage.store import Store, open_store
 
 REPEATED_IDS = Table("repeated_ids")
 REFUSED_FILES = Table("refused_files")
@@ -195,8 +196,7 @@ class _Load:
             return audit
 
         write = self.run.replace if self.replacing else self.run.append
-        rows = resolve_date_key(self._new_rows(fact), calendar, fact.date_column)
-        written = write(fact, rows, observe={"last_day": F.max("calendar_date")})
+        written = write(fact, resolve_date_key(self._new_rows(fact), calendar, fact.date_column))
         return replace(
             audit,
             rows_inserted=written.row_count,

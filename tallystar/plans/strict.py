@@ -17,7 +17,8 @@ from tallystar.operators.lookup import lookup
 from tallystar.operators.measures import known_costs
 from tallystar.plans.loads import full_load, stored_calendar
 from tallystar.sources.delivery import Delivery, read_delivery
-from tallystar.storage.store import Run, Store, open_store
+from tallystar.storage.run import Run
+from tallystar.storage.store import Store, open_store
 
 OFFENDING_IDS = Table("offending_ids")
 OFFENDING_SALES = Table("offending_sales")

@@ -12,7 +12,7 @@ from tallystar.frames import stack, union_all
 from tallystar.functions.dates import day_literal, day_of
 from tallystar.functions.text import folded_label
 from tallystar.model import CUSTOMERS, EXPENSES, FACTS, PRODUCTS, SALES, SEQ, Fact, Sheet
-from tallystar.operators.positions import step_value
+from tallystar.operators.positions import with_step_value
 from tallystar.session import for_each
 from tallystar.sources.bundle import read_bundle
 
@@ -91,10 +91,8 @@ def _days_late(rows: DataFrame, fact: Fact, run_date: date) -> DataFrame:
     """
     day = day_of(fact.date_column)
     dated = rows.filter(day <= day_literal(run_date)).select(SEQ, F.unix_date(day).alias("day_no"))
-    starts, record_days = [], []
+    steps, latest_day = {}, None
     for day_no, first_seq in sorted(dated.groupBy("day_no").min(SEQ).collect(), key=lambda row: row[1]):
-        if not record_days or day_no > record_days[-1]:
-            starts.append(first_seq)
-            record_days.append(day_no)
-    lag = step_value(F.col(SEQ), starts, record_days) - F.col("day_no")
-    return dated.select(lag.cast("int").alias("days_late"))
+        if latest_day is None or day_no > latest_day:
+            steps[first_seq] = latest_day = day_no
+    return with_step_value(dated, "latest_day", SEQ, steps).selectExpr("int(latest_day - day_no) AS days_late")

@@ -24,7 +24,8 @@ def high_water_marks(spark: SparkSession, source: str, warehouse: str | Store |
 
     def status(fact: Fact) -> DataFrame:
         rows = attach_date(stored.read(fact), stored.read(DIM_DATE), "left")
-        mark, stored_rows, dated_rows = rows.selectExpr("max(calendar_date)", "count(*)", "count(calendar_date)").first()
+        figures = rows.selectExpr("max(calendar_date)", "count(*)", "count(calendar_date)")
+        mark, stored_rows, dated_rows = figures.first()
         return count_around_mark(read_sheet(spark, source, fact.sheet), fact.date_column, mark).select(
             day_literal(mark).alias("mark"),
             F.lit(stored_rows).cast("bigint").alias("stored_rows"),

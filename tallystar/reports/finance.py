@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallystar.frames import union_all
 from tallystar.functions.dates import month_number, month_start
 from tallystar.functions.money import cents, prorate, ratio, total, totals
-from tallystar.model import DIM_DATE, FACT_EXPENSES, FACT_SALES
+from tallystar.model import DIM_DATE, FACT_EXPENSES, FACT_SALES, SALES_MEASURES
 from tallystar.operators.calendar import attach_date
 from tallystar.operators.running import running_totals
 from tallystar.reports.facts import dated, dated_or_not
@@ -20,8 +20,9 @@ from tallystar.storage.store import Store, read_store
 def monthly_profit_and_loss(spark: SparkSession, warehouse: str | Store) -> DataFrame:
     """Revenue, cost, expenses and net profit per month. Undated facts share a null month, so nothing is lost."""
     stored = read_store(spark, warehouse)
-    entries = union_all([dated_or_not(stored, FACT_SALES), dated_or_not(stored, FACT_EXPENSES)])
-    months = entries.groupBy(month_start()).agg(
+    sales = dated_or_not(stored, FACT_SALES).groupBy(month_start()).agg(*totals(*SALES_MEASURES))
+    expenses = dated_or_not(stored, FACT_EXPENSES).groupBy(month_start()).agg(*totals("amount"))
+    months = union_all([sales, expenses]).groupBy("month_start").agg(
         *totals("gross_revenue", "total_cost"),
         total("profit").alias("gross_profit"),
         total("amount").alias("expenses"),
@@ -99,6 +100,5 @@ def allocate_expenses_to_products(spark: SparkSession, warehouse: str | Store) -
         return prorate(F.col("month_expenses"), weight, F.col("total_weight"))
 
     step = allocated_up_to(F.col("running_weight")) - allocated_up_to(F.expr("running_weight - weight"))
-    share = F.when(F.expr("total_weight > 0 AND month_expenses IS NOT NULL"), step).otherwise(0)
-    allocated = months.select(*products.columns, share.alias("allocated_expenses"))
+    allocated = months.select(*products.columns, F.coalesce(step, F.lit(0)).alias("allocated_expenses"))
     return allocated.selectExpr("*", "gross_profit - allocated_expenses AS net_profit")

@@ -20,8 +20,9 @@ from tallystar.model import SEQ, SHEETS, Sheet
 from tallystar.operators.cleaning import conform, fold_extra_columns, require_columns, with_headers
 from tallystar.session import for_each
 from tallystar.sources.task_files import csv_header
+from tallystar.storage.run import Run
 from tallystar.storage.snapshot import MissingTableError, Snapshot
-from tallystar.storage.store import Run, Store, read_store
+from tallystar.storage.store import Store, read_store
 
 FORMATS = ("parquet", "csv")
 
@@ -85,7 +86,7 @@ def _check_format(file_format: str) -> None:
 
 
 def _dataset_paths(bundle: Snapshot, sheet: Sheet) -> list[str]:
-    for name in (sheet.name, sheet.table, f"{sheet.name}.csv", f"{sheet.table}.csv"):
+    for name in (sheet.table, sheet.name, f"{sheet.table}.csv", f"{sheet.name}.csv"):
         if name in bundle.tables:
             return [piece.path for piece in bundle.tables[name].pieces]
     raise MissingTableError(f"{bundle.location} has neither {sheet.name} nor {sheet.table}")

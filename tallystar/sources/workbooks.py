@@ -12,13 +12,14 @@ from pyspark.sql.types import DataType, DateType, NumericType, TimestampNTZType
 
 from tallystar.frames import estimated_bytes, no_rows, union_all
 from tallystar.functions import parsing
-from tallystar.model import FACTS, SEQ, SHEETS, Sheet
+from tallystar.model import FACTS, SEQ, SHEETS, Sheet, Table
 from tallystar.operators.cleaning import EXTRAS_FILLED
 from tallystar.sources import workbook_tasks, xlsx
 from tallystar.sources.workbook_tasks import OK, UNREADABLE
 from tallystar.storage import files as storage
+from tallystar.storage.run import Run
 from tallystar.storage.scratch import scratch_folder
-from tallystar.storage.store import Run, read_store
+from tallystar.storage.store import Store
 
 WORKBOOKS = "workbooks"
 PACKED_FILES = "workbook_files"
@@ -28,6 +29,8 @@ LAYOUT = ["sheet_name", "verdict", "missing_headers", "extra_headers", "data_row
 
 # Well below the format's limit, so that a file still opens quickly and fits a reading task with ease.
 ROWS_PER_WORKBOOK = 200_000
+# A month's rows are gathered from this many input partitions at a time.
+PARTITIONS_PER_LANE = 2
 # Decoding takes long for few bytes, so input with less than this per core is spread over all cores.
 SPREAD_BELOW_BYTES_PER_CORE = 32 * 2**20
 
@@ -37,12 +40,14 @@ def workbook_files(spark: SparkSession, folder: str) -> DataFrame:
 
     The folder holds loose .xlsx files, which arrived in the order of their modification times, or a
     published export, or a Parquet table `workbook_files` into which many small files have been packed.
+    The path of a single workbook will do as well.
     """
-    listing = read_store(spark, folder)
-    if PACKED_FILES in listing.tables:
-        packed = [piece.path for piece in listing.tables[PACKED_FILES].pieces]
-        return spark.read.schema(FILE_SCHEMA).parquet(*packed)
-    paths = [piece.path for piece in listing.tables[WORKBOOKS].pieces] if listing.version else listing.location
+    store = Store(spark, folder)
+    for packed in (f"{store.location}/{PACKED_FILES}", f"{store.location}/{PACKED_FILES}.parquet"):
+        if storage.exists(spark, packed):
+            return spark.read.schema(FILE_SCHEMA).option("recursiveFileLookup", True).parquet(packed)
+    exported = store.snapshot().pieces(Table(WORKBOOKS)) if store.is_published() else ()
+    paths = [piece.path for piece in exported] or store.location
     reader = spark.read.format("binaryFile").options(pathGlobFilter="*.xlsx", recursiveFileLookup=True)
     return from_binary_files(reader.load(paths))
 
@@ -155,8 +160,10 @@ def write_workbooks(run: Run, sheets: Mapping[Sheet, DataFrame], max_rows: int =
         for sheet, rows in sheets.items()
     }
     cells = union_all(_cell_texts(sheet, rows, layouts[sheet.name]) for sheet, rows in sheets.items())
+    # Lanes split a large month over tasks, even if its rows are all alike and compress to almost nothing.
+    gathered = cells.hint("rebalance", "shard", "lane").drop("lane")
     # Sorted by every column, so that each attempt of a task cuts its rows into the same files.
-    ordered = cells.hint("rebalance", "shard").sortWithinPartitions(*cells.columns)
+    ordered = gathered.sortWithinPartitions(*gathered.columns)
 
     folder = f"{run.folder}/{WORKBOOKS}"
     write = partial(workbook_tasks.write_files, folder=folder, layouts=layouts, max_rows=max_rows)
@@ -177,9 +184,11 @@ def _cell_texts(sheet: Sheet, rows: DataFrame, layout: Mapping[str, str]) -> Dat
             return F.datediff(name, F.lit(parsing.SERIAL_DAY_ZERO)).cast("string")
         return (parsing.to_day_serial(F.col(name)) if kind == xlsx.MOMENT else F.col(name)).cast("string")
 
-    months = [F.date_format(F.col(fact.date_column).cast("date"), "yyyy-MM") for fact in FACTS if fact.sheet == sheet]
+    days = [fact.date_column for fact in FACTS if fact.sheet == sheet]
+    months = (F.substring_index(F.col(day).cast("string"), "-", 2) for day in days)
     texts = [stored_text(name, layout[header]) for name, header in sheet.headers.items()]
     return rows.select(
+        F.floor(F.spark_partition_id() / PARTITIONS_PER_LANE).alias("lane"),
         F.coalesce(*months, F.lit(sheet.name)).alias("shard"),
         F.lit(sheet.name).alias("sheet_name"),
         *(text.alias(f"cell_{index}") for index, text in enumerate(texts)),

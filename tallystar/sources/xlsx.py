@@ -20,6 +20,7 @@ from tallystar.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 MAX_SHEET_ROWS = 1_048_576
+CHUNK_BYTES = 2**14
 DAYS_FROM_1900_TO_1904 = 1_462
 
 # A cell is its kind, as one letter, followed by its stored text. Dates are numbers with a format.
@@ -83,12 +84,23 @@ class Workbook:
     def rows(self, sheet_name: str) -> Iterator[tuple[int, dict[str, str]]]:
         """The number of each row that holds something, with its cells by column letter."""
         row_no = 0
-        for _, row in ElementTree.iterparse(self._archive.open(self.sheets[sheet_name])):
-            if row.tag.endswith("}row"):
-                row_no = int(row.get("r", row_no + 1))
-                if cells := self._cells(row):
-                    yield row_no, cells
-                row.clear()
+        for row in self._row_elements(self.sheets[sheet_name]):
+            row_no = int(row.get("r", row_no + 1))
+            if cells := self._cells(row):
+                yield row_no, cells
+
+    def _row_elements(self, part: str) -> Iterator[ElementTree.Element]:
+        """Parse a sheet chunk by chunk, letting go of the rows that each chunk completes."""
+        builder = ElementTree.TreeBuilder()
+        document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
+        with self._archive.open(part) as stream:
+            while chunk := stream.read(CHUNK_BYTES):
+                parser.feed(chunk)
+                for rows in document.iterfind("*/{*}sheetData"):
+                    yield from rows[:-1]
+                    del rows[:-1]
+        parser.close()
+        yield from document.iterfind("*/{*}sheetData/*")
 
     def _cells(self, row: ElementTree.Element) -> dict[str, str]:
         namespace = row.tag.removesuffix("row")

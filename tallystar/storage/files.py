@@ -71,10 +71,17 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
             raise OSError(f"could not rename {path} to {new_path}")
 
 
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder, and its parents, unless they exist."""
+    system, located = _locate(spark, path)
+    if not system.mkdirs(located):
+        raise OSError(f"could not create {path}")
+
+
 def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Make a uniquely named folder under `parent`; that folder alone goes when the application ends."""
-    system, located = _locate(spark, f"{parent}/{prefix}-{uuid4().hex}")
-    if not system.mkdirs(located):
-        raise OSError(f"could not create a folder under {parent}")
+    path = qualified(spark, f"{parent}/{prefix}-{uuid4().hex}")
+    create_folder(spark, path)
+    system, located = _locate(spark, path)
     system.deleteOnExit(located)
-    return system.makeQualified(located).toString()
+    return path

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from tallystar.frames import no_rows
-from tallystar.model import COLUMN_TYPES, Fact, Table
+from tallystar.model import Fact, Table
 
 
 class MissingTableError(LookupError):
@@ -21,25 +21,28 @@ class MissingTableError(LookupError):
 
 @dataclass(frozen=True)
 class Piece:
-    """A folder of a table's rows, and the days they can fall on.
-
-    The default range means "not known". Facts without a date have a range that holds no day.
-    """
+    """A folder of a table's rows, and the days they can fall on. By default that is any day."""
 
     path: str
     first_day: date = date.min
     last_day: date = date.max
 
+    @classmethod
+    def undated(cls, path: str) -> Piece:
+        """Facts without a date, whose range holds no day."""
+        return cls(path, first_day=date.max, last_day=date.min)
+
     def overlaps(self, first_day: date, last_day: date) -> bool:
         return max(self.first_day, first_day) <= min(self.last_day, last_day)
 
 
 @dataclass(frozen=True)
 class Contents:
-    """The pieces of a table and the schema they were written with, if a run wrote them."""
+    """A table's pieces, the schema that a run wrote them with, and the period it is partitioned by, if any."""
 
     pieces: tuple[Piece, ...] = ()
     schema: StructType | None = None
+    period: str | None = None
 
 
 def read_pieces(spark: SparkSession, pieces: Sequence[Piece], schema: StructType) -> DataFrame:
@@ -59,19 +62,22 @@ class Snapshot:
     tables: Mapping[str, Contents]
     progress: Mapping[str, Any] = field(default_factory=dict)
 
+    def contents(self, table: Table) -> Contents:
+        return self.tables.get(table.name, Contents())
+
     def pieces(self, table: Table) -> tuple[Piece, ...]:
-        return self.tables.get(table.name, Contents()).pieces
+        return self.contents(table).pieces
 
     def schema(self, table: Table) -> StructType:
-        """The schema that the table was written with, or else the one that the model declares."""
-        if written := self.tables.get(table.name, Contents()).schema:
+        """The schema that the table was written with, or else the one that it declares."""
+        if written := self.contents(table).schema:
             return written
         if not table.columns:
             raise MissingTableError(f"{self.location} has no table {table.name}")
-        return StructType([StructField(column, COLUMN_TYPES[column]) for column in table.columns])
+        return StructType([StructField(column, table.types[column]) for column in table.columns])
 
     def read(self, table: Table) -> DataFrame:
-        """A table's rows. A star table that was never written has none."""
+        """A table's rows. A declared table that was never written has none."""
         return read_pieces(self.spark, self.pieces(table), self.schema(table))
 
     def read_near(self, fact: Fact, first_day: date, last_day: date) -> DataFrame:
@@ -89,6 +95,7 @@ class Snapshot:
         tables = {
             name: {
                 "schema": contents.schema.jsonValue() if contents.schema else None,
+                "period": contents.period,
                 "pieces": [
                     [piece.path.removeprefix(f"{self.location}/"), piece.first_day, piece.last_day]
                     for piece in contents.pieces
@@ -110,6 +117,7 @@ class Snapshot:
             name: Contents(
                 tuple(piece(*entry) for entry in table["pieces"]),
                 StructType.fromJson(table["schema"]) if table["schema"] else None,
+                table["period"],
             )
             for name, table in document["tables"].items()
         }

@@ -3,37 +3,25 @@
 Parquet cannot be updated in place, so a run writes new folders and then publishes one small file
 that lists the live ones. Readers follow the newest such file and never see a half-applied run.
 
-    <location>/data/<run id>/<table>/     what each run wrote; facts by period
+    <location>/data/<run id>/<table>/     what each run wrote
     <location>/versions/<number>.json     the folders that make up each table
     <location>/runs/                      the run log
 """
 
 from __future__ import annotations
 
-from calendar import monthrange
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
-from datetime import date
-from typing import Any, TypeVar
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
-from tallystar.frames import quoted
-from tallystar.model import Fact, Table
-from tallystar.session import in_parallel
+from tallystar.model import Table
 from tallystar.storage import files, runlog
-from tallystar.storage.snapshot import Contents, MissingTableError, Piece, Snapshot, read_pieces
-
-Result = TypeVar("Result")
+from tallystar.storage.run import PERIOD, Run
+from tallystar.storage.snapshot import Contents, MissingTableError, Piece, Snapshot
 
 DATA, VERSIONS, RUNS = "data", "versions", "runs"
-PERIOD = "period"
-MONTHS_PER_PERIOD = {"month": 1, "quarter": 3, "year": 12}
-# Spark's folder name for a null partition value.
-NO_PERIOD = "__HIVE_DEFAULT_PARTITION__"
 
 
 class ConcurrentRunError(RuntimeError):
@@ -46,25 +34,19 @@ class Store:
     Until something is published there, each entry `<name>` or `<name>.parquet` counts as a table.
 
     Args:
-        period: how facts are partitioned when written: `month`, `quarter` or `year`.
         parallel: whether a run writes its tables at once or one after another.
         listener: called after each stage of a run. If it raises, the run stops unpublished.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        *,
-        period: str = "quarter",
-        parallel: bool = True,
-        listener: runlog.Listener | None = None,
+        self, spark: SparkSession, location: str, *, parallel: bool = True, listener: runlog.Listener | None = None
     ):
-        if period not in MONTHS_PER_PERIOD:
-            raise ValueError(f"period must be one of {', '.join(MONTHS_PER_PERIOD)}, not {period!r}")
-        self.spark = spark
-        self.location = files.qualified(spark, str(location))
-        self.period, self.parallel, self.listener = period, parallel, listener
+        self.spark, self.location = spark, files.qualified(spark, str(location))
+        self._parallel, self._listener = parallel, listener
+
+    def is_published(self) -> bool:
+        """Whether any run has published tables here."""
+        return files.exists(self.spark, f"{self.location}/{VERSIONS}")
 
     def snapshot(self) -> Snapshot:
         """The latest published state."""
@@ -81,14 +63,14 @@ class Store:
     @contextmanager
     def run(self, job: str) -> Iterator[Run]:
         """Start a run. What it wrote is published when the block ends, unless the block raises."""
-        with runlog.RunLog(self.spark, job, f"{self.location}/{RUNS}", self.listener) as log:
-            run = Run(self, log)
+        with runlog.RunLog(self.spark, job, f"{self.location}/{RUNS}", self._listener) as log:
+            run = Run(self.snapshot(), f"{self.location}/{DATA}/{log.run_id}", log, self._parallel)
             yield run
             self._publish(run.before, run.changes, run.progress)
 
     def fork(self, location: str, tables: Iterable[Table]) -> Store:
         """A new store that starts with some of this one's tables. It shares their files; none is copied."""
-        current, copy = self.snapshot().tables, Store(self.spark, location, period=self.period)
+        current, copy = self.snapshot().tables, Store(self.spark, location)
         shared = {table.name: current[table.name] for table in tables if table.name in current}
         copy._publish(copy.snapshot(), shared, {})
         return copy
@@ -139,117 +121,3 @@ def read_store(spark: SparkSession, location: str | Store) -> Snapshot:
     if not snapshot.tables:
         raise MissingTableError(f"{snapshot.location} holds no tables")
     return snapshot
-
-
-@dataclass(frozen=True)
-class Written:
-    """What one write put on disk, with the figures that were observed on the way."""
-
-    spark: SparkSession
-    pieces: tuple[Piece, ...]
-    schema: StructType
-    figures: Mapping[str, Any]
-
-    @property
-    def row_count(self) -> int:
-        return self.figures["row_count"]
-
-    def read(self) -> DataFrame:
-        """The written rows, trace columns included."""
-        return read_pieces(self.spark, self.pieces, self.schema)
-
-
-class Run:
-    """The unpublished writes of one job. `before` is the state that it started from.
-
-    Rows for a fact carry `calendar_date`, which picks their partition. `trace` names columns that are
-    kept in the files but not shown to the table's readers. `observe` names aggregates that are computed
-    during the write. Values put into `progress` are published together with the tables.
-    """
-
-    def __init__(self, store: Store, log: runlog.RunLog):
-        self.store, self.spark, self.log = store, store.spark, log
-        self.folder = f"{store.location}/{DATA}/{log.run_id}"
-        self.before = store.snapshot()
-        self.changes: dict[str, Contents] = {}
-        self.progress: dict[str, Any] = {}
-
-    def replace(
-        self,
-        table: Table,
-        rows: DataFrame,
-        *,
-        keep: Sequence[Piece] = (),
-        trace: Sequence[str] = (),
-        observe: Mapping[str, Column] | None = None,
-    ) -> Written:
-        """Make the table consist of these rows, and of the stored pieces in `keep`."""
-        columns = table.columns or [name for name in rows.columns if name not in trace]
-        if keep:
-            rows = _cast_like(rows, self.before.schema(table))
-        written = self._write(table, rows, [*columns, *trace], observe or {})
-        schema = StructType([written.schema[name] for name in columns])
-        self.changes[table.name] = Contents((*keep, *written.pieces), schema)
-        self.log.note(f"write {table.name}", row_count=written.row_count)
-        return written
-
-    def append(
-        self,
-        table: Table,
-        rows: DataFrame,
-        *,
-        trace: Sequence[str] = (),
-        observe: Mapping[str, Column] | None = None,
-    ) -> Written:
-        """Add rows to a table, in the table's own types, without touching its stored files."""
-        return self.replace(table, rows, keep=self.before.pieces(table), trace=trace, observe=observe)
-
-    def clear(self, table: Table) -> None:
-        """Leave the table without rows."""
-        self.changes[table.name] = Contents((), self.before.schema(table))
-        self.log.note(f"clear {table.name}")
-
-    def adopt(self, name: str) -> None:
-        """Publish `<folder>/<name>`, which the caller has filled with files of another format."""
-        self.changes[name] = Contents((Piece(f"{self.folder}/{name}"),))
-        self.log.note(f"write {name}")
-
-    def perform(self, *steps: Callable[[], Result]) -> list[Result]:
-        """Take independent steps, at once or in order as the store asks."""
-        return in_parallel(self.spark, *steps) if self.store.parallel else [step() for step in steps]
-
-    def _write(
-        self, table: Table, rows: DataFrame, columns: Sequence[str], observe: Mapping[str, Column]
-    ) -> Written:
-        folder = f"{self.folder}/{table.name}"
-        schema = StructType([rows.schema[name] for name in columns]).toNullable()
-        partitioning = [PERIOD] if isinstance(table, Fact) else []
-        if partitioning:
-            # Rebalancing gives each period few, even files, and splits a large period over many tasks.
-            period = F.trunc("calendar_date", self.store.period)
-            rows = rows.withColumn(PERIOD, period).hint("rebalance", PERIOD)
-
-        # Observed after the last shuffle, where Spark counts a retried task only once.
-        observation = Observation()
-        figures = {"row_count": F.count(F.lit(1)), **observe}
-        rows = rows.observe(observation, *(figure.alias(name) for name, figure in figures.items()))
-        rows.select(*map(quoted, columns), *partitioning).write.partitionBy(*partitioning).parquet(folder)
-
-        if partitioning:
-            pieces = tuple(self._period_piece(folder, name) for name in files.names_in(self.spark, folder))
-        else:
-            pieces = (Piece(folder),) if observation.get["row_count"] else ()
-        return Written(self.spark, pieces, schema, observation.get)
-
-    def _period_piece(self, folder: str, name: str) -> Piece:
-        start = name.removeprefix(f"{PERIOD}=")
-        if start == NO_PERIOD:
-            return Piece(f"{folder}/{name}", first_day=date.max, last_day=date.min)
-        first_day = date.fromisoformat(start)
-        year, last_month = first_day.year, first_day.month + MONTHS_PER_PERIOD[self.store.period] - 1
-        return Piece(f"{folder}/{name}", first_day, date(year, last_month, monthrange(year, last_month)[1]))
-
-
-def _cast_like(rows: DataFrame, schema: StructType) -> DataFrame:
-    differing = [field for field in schema if rows.schema[field.name].dataType != field.dataType]
-    return rows.withColumns({field.name: F.col(quoted(field.name)).cast(field.dataType) for field in differing})

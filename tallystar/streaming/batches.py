@@ -5,14 +5,17 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Mapping
 from typing import Any
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from tallystar.model import Sheet
+from tallystar.operators.cleaning import MissingColumnsError
 from tallystar.storage import files
-from tallystar.storage.store import Run, Store
+from tallystar.storage.run import Run
+from tallystar.storage.store import Store
 
 
 def arriving_files(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
@@ -24,8 +27,17 @@ def arriving_files(spark: SparkSession, files_per_batch: int | None) -> DataStre
 
 
 def sheet_stream(spark: SparkSession, landing: str, sheet: Sheet, files_per_batch: int | None) -> DataFrame:
-    """The rows of the Parquet files that arrive in `<landing>/<table>`, under the sheet's declared schema."""
-    return arriving_files(spark, files_per_batch).schema(sheet.schema).parquet(f"{landing}/{sheet.table}")
+    """The rows of the Parquet files that arrive in `<landing>/<table>`, under the sheet's declared schema.
+
+    The files carry warehouse column names and `source_seq`. Since a missing column would read as nulls
+    and silently drop every row, one file is checked at each start.
+    """
+    folder = f"{landing}/{sheet.table}"
+    if landed := spark.read.schema(sheet.schema).option("recursiveFileLookup", True).parquet(folder).inputFiles():
+        found = spark.read.parquet(unquote(max(landed))).columns
+        if missing := [name for name in sheet.schema.names if name not in found]:
+            raise MissingColumnsError(f"{max(landed)} lacks required columns: {', '.join(missing)}")
+    return arriving_files(spark, files_per_batch).schema(sheet.schema).parquet(folder)
 
 
 def fixed_at_first_start(

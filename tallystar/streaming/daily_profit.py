@@ -4,20 +4,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType
 
 from tallystar.frames import union_all
 from tallystar.functions.dates import day_of
 from tallystar.functions.money import total, totals
-from tallystar.model import FACTS, PRODUCTS, Table
+from tallystar.model import FACTS, MONEY_TOTAL, PRODUCTS, Table
 from tallystar.operators.cleaning import drop_incomplete
 from tallystar.operators.lookup import lookup
 from tallystar.operators.measures import known_costs
 from tallystar.sources.bundle import read_sheet
+from tallystar.storage.run import Run
 from tallystar.storage.scratch import stage
-from tallystar.storage.store import Run, Store, open_store
+from tallystar.storage.store import Store, open_store
 from tallystar.streaming.batches import publish_each_batch, sheet_stream
 
-DAILY_PROFIT = Table("daily_profit")
+DAILY_PROFIT = Table.with_columns(
+    "daily_profit",
+    calendar_date=DateType(),
+    sale_count=LongType(),
+    gross_revenue=MONEY_TOTAL,
+    gross_profit=MONEY_TOTAL,
+    expenses=MONEY_TOTAL,
+    net_profit=MONEY_TOTAL,
+)
 
 
 def stream_daily_profit(
@@ -39,8 +49,7 @@ def stream_daily_profit(
     entries = union_all(rows.withColumn("calendar_date", day_of(fact.date_column)) for fact, rows in streams.items())
 
     def add_batch(run: Run, batch: DataFrame) -> None:
-        earlier = [run.before.read(DAILY_PROFIT)] if run.before.pieces(DAILY_PROFIT) else []
-        summed = union_all([_daily_totals(batch, costs), *earlier]).groupBy("calendar_date").agg(
+        summed = union_all([_daily_totals(batch, costs), run.before.read(DAILY_PROFIT)]).groupBy("calendar_date").agg(
             F.sum("sale_count").alias("sale_count"), *totals("gross_revenue", "gross_profit", "expenses")
         )
         run.replace(DAILY_PROFIT, summed.withColumn("net_profit", F.expr("gross_profit - expenses")))

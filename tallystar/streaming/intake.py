@@ -4,18 +4,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StringType
 
 from tallystar.functions.dates import day_of
 from tallystar.functions.money import total
-from tallystar.model import EXPENSES, SALES, Table
+from tallystar.model import EXPENSES, MONEY_TOTAL, SALES, Table
 from tallystar.operators.cleaning import EXTRAS_FILLED, drop_incomplete
 from tallystar.sources.workbooks import FILE, FILE_SCHEMA, PACKED_FILES, WorkbookScan, from_binary_files
 from tallystar.storage import files
-from tallystar.storage.store import Run, Store, open_store
+from tallystar.storage.run import Run
+from tallystar.storage.store import Store, open_store
 from tallystar.streaming.batches import arriving_files, drain, publish_each_batch, sheet_stream
 
 STAGED_SALES = Table("staged_sales")
-FILE_LEDGER = Table("file_ledger")
+FILE_LEDGER = Table.with_columns(
+    "file_ledger",
+    file_seq=LongType(),
+    file_name=StringType(),
+    accepted=BooleanType(),
+    reason=StringType(),
+    rows_read=LongType(),
+    rows_staged=LongType(),
+    gross_revenue=MONEY_TOTAL,
+)
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 # What has been seen is never forgotten, so it is kept on disk and only its changes are checkpointed.
@@ -66,14 +77,23 @@ def _ledger(scan: WorkbookScan, sales: DataFrame) -> DataFrame:
 
 
 def stream_dedupe_expenses(
-    spark: SparkSession, landing: str, staging: str, progress: str, *, files_per_batch: int | None = None
+    spark: SparkSession,
+    landing: str,
+    staging: str,
+    progress: str,
+    *,
+    files_per_batch: int | None = None,
+    state_partitions: int | None = None,
 ) -> None:
     """Append each newly arrived, complete expense to the Parquet folder `staging`, unless it is a copy.
 
     Copies agree in id, day, amount and type, so a correction passes. There is no watermark, because one
-    future-dated row would move it past every row still to come.
+    future-dated row would move it past every row still to come. What has been seen is spread over
+    `state_partitions`, by default the session's shuffle partitions; the first start fixes that number.
     """
     session = _session_with(spark, STATE_SETTINGS)
+    if state_partitions:
+        session.conf.set("spark.sql.shuffle.partitions", state_partitions)
     expenses = drop_incomplete(sheet_stream(session, landing, EXPENSES, files_per_batch))
     first_sightings = expenses.withColumn("expense_date", day_of("expense_date")).select(*EXPENSES.columns).distinct()
     writer = first_sightings.writeStream.format("parquet").option("path", staging)

@@ -17,8 +17,9 @@ from tallystar.operators.upsert import last_row_per_key
 from tallystar.plans.loads import incremental_load, stored_calendar
 from tallystar.session import for_each
 from tallystar.sources.delivery import Delivery, read_delivery
+from tallystar.storage.run import Run
 from tallystar.storage.snapshot import Snapshot, read_pieces
-from tallystar.storage.store import Run, Store, open_store
+from tallystar.storage.store import Store, open_store
 from tallystar.streaming.batches import fixed_at_first_start, publish_each_batch, sheet_stream
 
 LAST_SEQ = "last_seq"

@@ -139,8 +139,8 @@ def clear_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     phases["after"] = warehouse.snapshot()
 
     def row_counts(stored: Snapshot) -> DataFrame:
-        tables = {**star_tables(stored), DIM_DATE: stored.read(DIM_DATE)}
-        return stack({table.name: rows.selectExpr("count(*) AS row_count") for table, rows in tables.items()}, "table_name")
+        counts = {table.name: stored.read(table).selectExpr("count(*) AS row_count") for table in (DIM_DATE, *STAR)}
+        return stack(counts, "table_name")
 
     return stack({phase: row_counts(stored) for phase, stored in phases.items()}, "phase")
 

@@ -25,6 +25,7 @@ from tallystar.model import (
     SALES,
     SALES_MEASURES,
     SEQ,
+    TEXT_SALES,
     Dimension,
     Fact,
     Sheet,
@@ -38,9 +39,8 @@ from tallystar.trials.workspace import fork_warehouse
 
 
 def conform_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """The sales sheet, put under its source headers and mapped back to warehouse names and types."""
-    as_delivered = cleaning.with_headers(read_sheet(spark, folder, SALES), SALES, extra=[SEQ])
-    return cleaning.conform(as_delivered, SALES)
+    """The text sales with their source headers mapped to warehouse names. Extra columns stay."""
+    return read_sheet(spark, folder, TEXT_SALES)
 
 
 def normalize_date(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,24 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from tallystar.frames import stack
+from tallystar.frames import estimated_bytes, stack
 from tallystar.model import CUSTOMERS, EXPENSES, FACTS, SALES, SEQ, Sheet
 from tallystar.session import for_each
 from tallystar.sources.bundle import read_bundle
 from tallystar.sources.workbooks import PACKED_FILES, workbook_files
 from tallystar.storage import files
 from tallystar.storage.scratch import scratch_folder
-from tallystar.storage.store import Store, read_store
+from tallystar.storage.store import Store
 from tallystar.streaming import daily_profit, intake, loads
 from tallystar.trials.workspace import fork_warehouse, rows_added
 
 # The deliveries that land before each start of a stream. Each becomes a batch.
 DELIVERIES_PER_START = ((0, 1), (2,))
+BYTES_PER_STATE_PARTITION = 64 * 2**20
 
 
 def stream_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,20 +48,22 @@ def stream_daily_profit(spark: SparkSession, folder: str) -> DataFrame:
     destination = scratch_folder(spark, "daily-profit")
     job = partial(daily_profit.stream_daily_profit, product_source=folder)
     _replay(spark, _sheets(spark, folder, SALES, EXPENSES), SEQ, job, destination)
-    return read_store(spark, destination).read(daily_profit.DAILY_PROFIT)
+    return Store(spark, destination).snapshot().read(daily_profit.DAILY_PROFIT)
 
 
 def stream_workbook_intake(spark: SparkSession, folder: str) -> DataFrame:
     """The file ledger after all workbooks have been streamed."""
     staging = scratch_folder(spark, "staging")
     _replay(spark, {PACKED_FILES: workbook_files(spark, folder)}, "file_seq", intake.stream_workbook_intake, staging)
-    return read_store(spark, staging).read(intake.FILE_LEDGER).drop("file_name", "reason")
+    return Store(spark, staging).snapshot().read(intake.FILE_LEDGER).drop("file_name", "reason")
 
 
 def stream_dedupe_expenses(spark: SparkSession, folder: str) -> DataFrame:
     """The expenses that are passed on when the expense sheet is streamed."""
-    staging = scratch_folder(spark, "staging")
-    _replay(spark, _sheets(spark, folder, EXPENSES), SEQ, intake.stream_dedupe_expenses, staging)
+    staging, sheets = scratch_folder(spark, "staging"), _sheets(spark, folder, EXPENSES)
+    needed = estimated_bytes(sheets[EXPENSES.table]) // BYTES_PER_STATE_PARTITION
+    job = partial(intake.stream_dedupe_expenses, state_partitions=max(needed, spark.sparkContext.defaultParallelism))
+    _replay(spark, sheets, SEQ, job, staging)
     return spark.read.schema(EXPENSES.retyped(expense_date=DateType()).schema).parquet(staging).drop(SEQ)
 
 
@@ -76,14 +80,17 @@ def _replay(
     """
     root, count = scratch_folder(spark, "replay"), sum(map(len, DELIVERIES_PER_START))
 
-    def prepare(delivery: tuple[str, int]) -> int:
-        name, number = delivery
-        path = f"{root}/waiting/{name}/{number}"
-        tables[name].filter(F.pmod(F.xxhash64(key), F.lit(count)) == number).write.parquet(path)
-        return len(files.names_in(spark, path))
+    def deal(name: str) -> dict[str, int]:
+        """Write a table's deliveries, and give the number of files in each that is not empty."""
+        waiting, delivery = f"{root}/waiting/{name}", F.pmod(F.xxhash64(key), F.lit(count))
+        tables[name].withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
+        files.create_folder(spark, f"{root}/landing/{name}")
+        return {part: len(files.names_in(spark, f"{waiting}/{part}")) for part in files.names_in(spark, waiting)}
 
-    file_counts = for_each(spark, [(name, number) for name in tables for number in range(count)], prepare)
+    deliveries = for_each(spark, tables, deal)
+    files_per_batch = max((size for sizes in deliveries.values() for size in sizes.values()), default=None)
     for numbers in DELIVERIES_PER_START:
-        for delivery in (f"{name}/{number}" for name in tables for number in numbers):
-            files.rename(spark, f"{root}/waiting/{delivery}", f"{root}/landing/{delivery}")
-        job(spark, f"{root}/landing", target, f"{root}/progress", files_per_batch=max(file_counts.values()))
+        for name, part in product(tables, (f"delivery={number}" for number in numbers)):
+            if part in deliveries[name]:
+                files.rename(spark, f"{root}/waiting/{name}/{part}", f"{root}/landing/{name}/{part}")
+        job(spark, f"{root}/landing", target, f"{root}/progress", files_per_batch=files_per_batch)

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.dates import month_start
 from tallystar.functions.money import list_price, totals
-from tallystar.model import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_SALES, SALES_MEASURES, SEQ
-from tallystar.plans import dimensions, repairs
+from tallystar.model import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_SALES, FACTS, SALES_MEASURES, SEQ
+from tallystar.operators.totals import control_totals
+from tallystar.plans import dimensions, layout, repairs
 from tallystar.quality.profiles import lateness_profile
 from tallystar.reports.customers import count_active_customers
 from tallystar.reports.facts import dated_or_not
-from tallystar.trials.workspace import RUN_DATE, fork_warehouse
+from tallystar.trials.workspace import RUN_DATE, fork_warehouse, star_tables
 
 RELOADED_PERIOD = (date(2023, 10, 1), date(2023, 12, 31))
 
@@ -72,6 +73,13 @@ def reload_sales_period(spark: SparkSession, folder: str) -> DataFrame:
     return months.agg(F.count(F.lit(1)).alias("row_count"), *totals(*SALES_MEASURES))
 
 
+def partition_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """The facts' control totals by date key after they have been partitioned by month."""
+    warehouse = fork_warehouse(spark, folder)
+    layout.partition_facts(spark, warehouse)
+    return control_totals(star_tables(warehouse.snapshot(), FACTS), by="date_key")
+
+
 def approx_active_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated buyers per month, per year and overall, from freshly written monthly sketches."""
     return count_active_customers(spark, fork_warehouse(spark, folder))

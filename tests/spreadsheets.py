@@ -40,7 +40,8 @@ def make_workbook(sheets, shared_strings="", properties=""):
     with zipfile.ZipFile(buffer, "w") as archive:
         for index, (name, sheet_rows) in enumerate(sheets.items()):
             data = "".join(row(cells, number) for number, cells in enumerate(sheet_rows, 1))
-            archive.writestr(f"xl/tab{9 - index}.xml", f'<worksheet xmlns="{MAIN}"><sheetData>{data}</sheetData></worksheet>')
+            sheet = f'<worksheet xmlns="{MAIN}"><sheetData>{data}</sheetData></worksheet>'
+            archive.writestr(f"xl/tab{9 - index}.xml", sheet)
             tabs += f'<sheet name="{name}" r:id="t{index}"/>'
             links += f'<Relationship Id="t{index}" Type="{LINKS}/worksheet" Target="/xl/tab{9 - index}.xml"/>'
         book = f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}">{properties}<sheets>{tabs}</sheets></workbook>'

@@ -127,6 +127,7 @@ def odd_tables(size=3000, seed=0):
 
     hot_day = max(day for day in known_days if day < date(2023, 12, 1))
     sales = [(moment(), pick(ids), pick(ids), quantity(), money(), pick(ODD_LABELS)) for _ in range(size * 2 // 3)]
+    stored_sales = [a_stored_sale() for _ in range(size * 2 // 3)]
     expenses = [(draw.randint(1, 400), moment(), money(), pick(ODD_LABELS)) for _ in range(size // 6)]
     texts = [
         (pick(ODD_DAY_TEXTS), *(pick(ODD_NUMBER_TEXTS + ["7"] * 40) for _ in range(4)), pick(ODD_LABELS), "C-1")
@@ -141,7 +142,7 @@ def odd_tables(size=3000, seed=0):
         "dim_date": [(key, day) for day, key in keys.items()],
         "dim_customer": [a_customer(key) for key in ids[:45]],
         "dim_product": [a_product(key) for key in ids[:45]],
-        "fact_sales": [a_stored_sale() for _ in range(size * 2 // 3)] + [stored_sale(keys[hot_day], 1, 1)] * (size // 4),
+        "fact_sales": stored_sales + [stored_sale(keys[hot_day], 1, 1)] * (size // 4),
         "fact_expenses": [
             (pick([1, draw.randint(1, 600)]), pick(stored_keys), money(), pick(ODD_LABELS)) for _ in range(size // 5)
         ],

@@ -56,7 +56,8 @@ def test_each_csv_file_is_matched_by_its_own_headers(spark, tmp_path):
 
 def test_null_words_are_missing_only_on_request(spark, tmp_path):
     text = f"{HEADERS}\n1,Ana,Gov,NA,2024-01-01\n2,Bo,Gov,Sur,NA\n3,Cy,Gov,na,2024-01-01\n"
-    assert values(drop_incomplete(csv_customers(spark, tmp_path, {"a.csv": text}, null_words=["NA"])), "customer_id") == [3]
+    customers = csv_customers(spark, tmp_path, {"a.csv": text}, null_words=["NA"])
+    assert values(drop_incomplete(customers), "customer_id") == [3]
 
 
 def test_a_missing_header_is_named_with_its_file(spark, tmp_path):
@@ -102,7 +103,7 @@ def test_text_sales_are_split_into_staging_and_quarantine(spark, folder_with, tm
         ("2024-01-02", "1", "1", "1", "1", "paid", "N/A"),
         ("2024-02-30", " 1", "1", "1", None, "paid", "C-1"),
     ]
-    intake.stage_text_sales(spark, f"{folder_with(text_sales=texts)}/text_sales.parquet", str(tmp_path))
+    intake.stage_text_sales(spark, folder_with(text_sales=texts), str(tmp_path))
     staged = Store(spark, str(tmp_path)).snapshot()
     assert rows(staged.read(intake.TYPED_SALES)) == {(1, date(2024, 1, 2), 7, 7, -2, Decimal("1.01"), "paid"): 1}
     assert rows(staged.read(intake.TEXT_QUARANTINE)) == {(2, *texts[1], "incomplete"): 1, (3, *texts[2], "invalid"): 1}

@@ -3,7 +3,7 @@
 import pytest
 
 from tallystar.cli import JOBS, build_parser, main
-from tallystar.sources.jdbc import embedded_database
+from tallystar.sources.embedded import embedded_database
 from tests.compare import rows
 from tests.tables import expense, january, product, sale
 

@@ -55,4 +55,5 @@ def test_result_equals_definition(inputs, results, name, tables):
 
 
 def test_every_definition_belongs_to_a_function():
-    assert {path.stem for path in Path(tallystar.__file__).parent.glob("*/sql/*.sql")} == set(DEFINED)
+    names = {path.stem for path in Path(tallystar.__file__).parent.glob("*/sql/*.sql")}
+    assert {name for name in names if not name.endswith(".exact")} == set(DEFINED)

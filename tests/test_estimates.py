@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tallystar import Store, incremental_load
-from tallystar.definitions import sql_definition, with_terms
+from tallystar.definitions import sql_definition, sql_exact_part
 from tallystar.model import FACT_SALES
 from tallystar.models.clusters import cluster_customers
 from tallystar.models.forecast import forecast_category_revenue
@@ -46,20 +46,14 @@ def sample(request, folders):
     return folders[request.param]
 
 
-def query(folder, sql):
-    return duckdb_over(folder).sql(with_terms(sql)).fetchall()
+def exact(function, folder):
+    return duckdb_over(folder).sql(sql_exact_part(function)).fetchall()
 
 
 def test_active_customers_are_within_five_percent(spark, folder):
-    exact = query(
-        folder,
-        """SELECT grain, CASE grain WHEN 'month' THEN month_start WHEN 'year' THEN date_trunc('year', month_start)::DATE END,
-            count(*), count(DISTINCT customer_id)
-        FROM (SELECT *, unnest(['month', 'year', 'all']) AS grain FROM stored_sales WHERE month_start IS NOT NULL)
-        GROUP BY ALL""",
-    )
+    true_numbers = exact(approx_active_customers, folder)
     estimates = {tuple(row[:3]): row[3] for row in approx_active_customers(spark, folder).collect()}
-    assert estimates == {row[:3]: pytest.approx(row[3], rel=0.05, abs=2) for row in exact}
+    assert estimates == {row[:3]: pytest.approx(row[3], rel=0.05, abs=2) for row in true_numbers}
 
 
 def test_buyer_sketches_follow_appends_and_rewrites(spark, folder_with):
@@ -82,8 +76,7 @@ def test_buyer_sketches_follow_appends_and_rewrites(spark, folder_with):
 
 
 def test_percentiles_occur_and_are_within_their_rank_error(spark, folder):
-    sql = "SELECT category, list(gross_revenue) FROM fact_sales LEFT JOIN dim_product USING (product_id) GROUP BY ALL"
-    revenues = dict(query(folder, sql))
+    revenues = dict(exact(approx_sale_value_percentiles, folder))
     found = approx_sale_value_percentiles(spark, folder).collect()
     assert sorted(row.pct for row in found) == sorted([1, 25, 50, 75, 99] * len(revenues))
     for category, percent, size, value in found:
@@ -94,36 +87,17 @@ def test_percentiles_occur_and_are_within_their_rank_error(spark, folder):
 
 
 def test_heavy_keys_are_found_and_light_ones_are_not(spark, folder):
-    sql = "SELECT name, value, count(*) FROM (UNPIVOT raw_sales ON customer_id, product_id) GROUP BY ALL"
-    counts, [(total,)] = {row[:2]: row[2] for row in query(folder, sql)}, query(folder, "SELECT count(*) FROM raw_sales")
+    counts = {row[:2]: row[2:] for row in exact(approx_heavy_keys, folder)}
     found = {tuple(row[:2]): row for row in approx_heavy_keys(spark, folder).collect()}
-    assert {key for key, count in counts.items() if count >= 0.005 * total} <= set(found)
+    assert {key for key, (count, total) in counts.items() if count >= 0.005 * total} <= set(found)
     for key, row in found.items():
-        assert counts[key] >= 0.004 * total and row.total_rows == total
-        assert abs(row.estimated_rows - counts[key]) <= 0.001 * total
+        count, total = counts[key]
+        assert count >= 0.004 * total and row.total_rows == total
+        assert abs(row.estimated_rows - count) <= 0.001 * total
 
 
 def test_the_audit_accounts_for_every_row(spark, folder):
-    def dimension(table, sheet, key):
-        return f"""SELECT '{table}', count(*), count(*) - count(c.source_seq), count(c.source_seq) - count(w.source_seq),
-                count(w.source_seq) - count(d.{key}), count(d.{key}), NULL, NULL
-            FROM raw_{sheet} LEFT JOIN complete_{sheet} c USING (source_seq)
-            LEFT JOIN winning_{sheet} w USING (source_seq) LEFT JOIN {table} d ON d.{key} = w.{key}"""
-
-    def fact(sheet, column):
-        skipped = f"coalesce(r.{column}::DATE <= (FROM {sheet}_mark), false)"
-        return f"""SELECT 'fact_{sheet}', count(*), count(*) FILTER (day IS NULL AND NOT {skipped}),
-                count(*) FILTER ({skipped}), count(day), 0, (FROM {sheet}_mark),
-                greatest((FROM {sheet}_mark), max(day) FILTER (date_key IS NOT NULL))
-            FROM raw_{sheet} r LEFT JOIN appended_{sheet} USING (source_seq)"""
-
-    tables = [
-        dimension("dim_customer", "customers", "customer_id"),
-        dimension("dim_product", "products", "product_id"),
-        fact("sales", "sale_date"),
-        fact("expenses", "expense_date"),
-    ]
-    assert set(rows(run_audit(spark, folder).drop("run_id", "logged_at"))) == {query(folder, sql)[0] for sql in tables}
+    assert rows(run_audit(spark, folder).drop("run_id", "logged_at")) == dict.fromkeys(exact(run_audit, folder), 1)
 
 
 def test_crowded_names_are_linked_like_any_other(shuffling_spark, folder_with):
@@ -143,14 +117,7 @@ def test_the_forecast_beats_repeating_the_last_four_weeks(spark, sample):
 
 
 def test_the_forecast_covers_every_category_and_test_day(spark, folder):
-    expected = query(
-        folder,
-        """WITH sold AS (SELECT * FROM fact_sales JOIN dim_date USING (date_key) JOIN dim_product USING (product_id)),
-            days AS (SELECT max(calendar_date) - unnest(range(28))::INT AS day FROM sold)
-        SELECT category, day, sum(if(calendar_date = day, gross_revenue, 0)),
-            sum(if(calendar_date = day - 28, gross_revenue, 0))
-        FROM sold, days GROUP BY category, day HAVING min(calendar_date) < (SELECT min(day) FROM days)""",
-    )
+    expected = exact(forecast_category_revenue, folder)
     days = forecast_category_revenue(spark, folder).collect()
     assert sorted(tuple(row[:4]) for row in days) == sorted(expected)
     assert all(0 <= row.forecast_revenue < float("inf") for row in days)
@@ -174,19 +141,14 @@ def test_predicted_segments_beat_guessing_the_commonest(spark, sample):
 
 
 def test_segments_are_predicted_for_everyone_who_does_not_train(spark, folder):
-    customers = query(
-        folder,
-        """SELECT customer_id, segment, (SELECT count(*) FROM raw_sales s WHERE s.customer_id = c.customer_id)
-        FROM raw_customers c WHERE customer_id IS NOT NULL
-        QUALIFY source_seq = max(source_seq) OVER (PARTITION BY customer_id)""",
-    )
-    training = {row for row in customers if row[1] is not None and row[0] % 5}
-    predicted = predict_missing_segment(spark, folder).collect()
-    assert sorted(tuple(row[:3]) for row in predicted) == sorted(set(customers) - training)
-    assert {row.predicted_segment for row in predicted} <= {row[1] for row in training}
+    customers, predicted = exact(predict_missing_segment, folder), predict_missing_segment(spark, folder).collect()
+    assert sorted(tuple(row[:3]) for row in predicted) == sorted(row[:3] for row in customers if not row[3])
+    assert {row.predicted_segment for row in predicted} <= {segment for _, segment, _, trains in customers if trains}
 
 
-@pytest.mark.parametrize(("others", "expected"), [([], None), ([customer(1, "A"), customer(2, "B"), customer(3, "B")], "B")])
+@pytest.mark.parametrize(
+    ("others", "expected"), [([], None), ([customer(1, "A"), customer(2, "B"), customer(3, "B")], "B")]
+)
 def test_without_purchases_the_commonest_segment_is_proposed(spark, folder_with, others, expected):
     folder = folder_with(raw_customers=[customer(5, "A"), customer(10, "A"), customer(7, None), *others])
     assert values(predict_missing_segment(spark, folder), "predicted_segment") == [expected] * 3
@@ -199,11 +161,7 @@ def test_lapse_scores_rank_held_out_customers(spark, sample):
 
 
 def test_everyone_who_bought_by_the_cut_off_gets_a_lapse_score(spark, folder):
-    expected = query(
-        folder,
-        """SELECT customer_id, customer_id % 5 = 0, max(calendar_date) <= (FROM sales_mark) - 180
-        FROM stored_sales GROUP BY customer_id HAVING min(calendar_date) <= (FROM sales_mark) - 180""",
-    )
+    expected = exact(predict_customer_lapse, folder)
     scored = predict_customer_lapse(spark, folder).collect()
     assert sorted(tuple(row[:3]) for row in scored) == sorted(expected)
     assert all(0 <= row.lapse_score <= 1 for row in scored)
@@ -235,9 +193,7 @@ def lowest_cost_by_many_starts(points, clusters=5, starts=20):
 @pytest.mark.parametrize("name", ["small", "large", "odd"])
 def test_clusters_are_settled_and_near_the_best(spark, folders, name):
     clustered = cluster_customers(spark, folders[name])
-    sql = """SELECT customer_id, (FROM sales_mark) - max(calendar_date), count(*), sum(gross_revenue)
-        FROM stored_sales WHERE calendar_date IS NOT NULL GROUP BY customer_id"""
-    assert sorted(rows(clustered.drop("cluster_no")).elements()) == sorted(query(folders[name], sql))
+    assert sorted(rows(clustered.drop("cluster_no")).elements()) == sorted(exact(cluster_customers, folders[name]))
 
     customers = clustered.toPandas()
     logs = np.log1p(customers[["recency_days", "sale_count", "gross_revenue"]].astype(float).clip(lower=0).to_numpy())
@@ -250,7 +206,13 @@ def test_clusters_are_settled_and_near_the_best(spark, folders, name):
 
 @pytest.mark.parametrize(
     ("revenues", "used"),
-    [([], 0), ([7] * 9, 1), ([1, 1, 2, -3, 0], 3), ([0, 1000, 1001, 1002, 1003, 1003], 5), ([0, *range(1000, 1009)], 5)],
+    [
+        ([], 0),
+        ([7] * 9, 1),
+        ([1, 1, 2, -3, 0], 3),
+        ([0, 1000, 1001, 1002, 1003, 1003], 5),
+        ([0, *range(1000, 1009)], 5),
+    ],
 )
 def test_there_are_as_many_clusters_as_different_points_allow(spark, folder_with, revenues, used):
     sales = [stored_sale(99, key, revenue=revenue) for key, revenue in enumerate(revenues)]

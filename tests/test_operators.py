@@ -20,7 +20,7 @@ from tallystar.operators.components import lowest_connected
 from tallystar.operators.lookup import lookup
 from tallystar.operators.marks import after_mark
 from tallystar.operators.measures import costed_sales
-from tallystar.operators.positions import equal_cuts, step_value
+from tallystar.operators.positions import equal_cuts, with_step_value
 from tallystar.operators.running import exact_medians, running_totals
 from tallystar.operators.upsert import upsert
 from tallystar.sources.bundle import read_bundle
@@ -108,7 +108,7 @@ def test_equal_cuts_of_many_clumped_values(spark):
 @few_examples
 @given(st.lists(st.integers(-40, 40), unique=True).map(sorted))
 def test_step_value_finds_the_last_start_at_or_before(spark, starts):
-    found = spark.range(-45, 45).select("id", step_value(F.col("id"), starts, [3 * s for s in starts]).alias("v"))
+    found = with_step_value(spark.range(-45, 45), "v", "id", {start: 3 * start for start in starts})
     steps = [None, *(3 * start for start in starts)]
     assert by_key(found, "id", "v") == {at: steps[bisect_right(starts, at)] for at in range(-45, 45)}
 
@@ -118,7 +118,8 @@ def test_components_of_chains_stars_and_rings(spark):
     links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(200, 260)), (301, 302), (302, 300), (300, 301)]
     left, right = zip(*links, (400, 400))
     roots = by_key(lowest_connected(frame(spark, a=left, b=right), "a", "b"), "node", "root")
-    assert roots == {**dict.fromkeys(range(1, 100), 0), **dict.fromkeys([*range(201, 260), 999], 200), 301: 300, 302: 300}
+    members = {0: range(1, 100), 200: [*range(201, 260), 999], 300: [301, 302]}
+    assert roots == {node: root for root, nodes in members.items() for node in nodes}
 
 
 @few_examples
@@ -139,7 +140,8 @@ def test_upsert_acts_like_a_dictionary_update(spark, stored, incoming):
 
 def test_a_day_listed_twice_multiplies_no_fact(spark):
     day = date(2024, 1, 1)
-    keyed = resolve_date_key(frame(spark, day=[day, None]), frame(spark, date_key=[5, 3], calendar_date=[day] * 2), "day")
+    calendar = frame(spark, date_key=[5, 3], calendar_date=[day] * 2)
+    keyed = resolve_date_key(frame(spark, day=[day, None]), calendar, "day")
     assert values(keyed, "date_key") == [3, None]
 
 

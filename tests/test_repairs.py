@@ -5,16 +5,18 @@ from functools import partial
 
 import pytest
 
-from tallystar import Store, full_load
+from tallystar import Store, full_load, incremental_load
 from tallystar.model import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_EXPENSES, FACT_SALES, STAR
 from tallystar.plans import dimensions, repairs
+from tallystar.plans.layout import partition_facts
 from tallystar.quality.keys import find_orphan_facts
 from tests.compare import rows, values
 from tests.tables import expense, january, odd_tables, product, sale, stored_sale, write_tables
 
+PERIOD = {"first_day": date(2022, 2, 10), "last_day": date(2022, 8, 5)}
 JOBS = {
     "backfill": (repairs.backfill_late_sales, FACT_SALES),
-    "reload": (partial(repairs.reload_sales_period, first_day=date(2022, 2, 10), last_day=date(2022, 8, 5)), FACT_SALES),
+    "reload": (partial(repairs.reload_sales_period, **PERIOD), FACT_SALES),
     "restate": (repairs.restate_sales_costs, FACT_SALES),
     "merge": (repairs.merge_expenses_by_id, FACT_EXPENSES),
     "recover": (dimensions.recover_orphan_customers, DIM_CUSTOMER),
@@ -54,6 +56,7 @@ def test_reloading_a_period_leaves_other_partitions_in_place(spark, folder_with,
     old, new = (folder_with(raw_products=[product(10)], raw_sales=[sale(day, price=p) for day in days]) for p in (1, 2))
     warehouse = Store(spark, str(tmp_path))
     full_load(spark, old, warehouse, tables=[FACT_SALES], extend_calendar=True)
+    partition_facts(spark, warehouse, period="quarter")
     before = warehouse.snapshot()
     repairs.reload_sales_period(spark, new, warehouse, date(2024, 2, 1), date(2024, 2, 29))
     after = warehouse.snapshot()
@@ -62,6 +65,26 @@ def test_reloading_a_period_leaves_other_partitions_in_place(spark, folder_with,
     assert {piece.first_day for piece in untouched} == {date(2023, 10, 1), date(2024, 4, 1)}
 
 
+def test_later_loads_keep_the_period_and_only_their_periods_are_compacted(spark, folder_with):
+    folder = folder_with(
+        dim_date=[*january(), (1, "2023-12-31"), (2, "2024-02-01")],
+        fact_sales=[stored_sale(1), stored_sale(99), stored_sale(None)],
+        raw_products=[product(10)],
+        raw_sales=[sale("2024-01-20"), sale("2024-02-01")],
+    )
+    warehouse = Store(spark, folder)
+    partition_facts(spark, warehouse)
+    incremental_load(spark, folder, warehouse)
+    loaded = warehouse.snapshot()
+    partition_facts(spark, warehouse)
+    compacted = warehouse.snapshot()
+
+    assert rows(compacted.read(FACT_SALES)) == rows(loaded.read(FACT_SALES))
+    assert (len(loaded.pieces(FACT_SALES)), len(compacted.pieces(FACT_SALES))) == (5, 4)
+    rewritten = set(compacted.pieces(FACT_SALES)) - set(loaded.pieces(FACT_SALES))
+    assert [(piece.first_day, piece.last_day) for piece in rewritten] == [(date(2024, 1, 1), date(2024, 1, 31))]
+
+
 def test_merging_expenses_collapses_only_the_ids_in_the_sheet(spark, folder_with):
     stored = [(1, 99, 50, "Rent"), *[(2, 99, 50, "Rent")] * 2, *[(3, 99, 50, "Rent")] * 2, (4, None, 50, "Rent")]
     sheet = [expense(1, "2024-01-01"), expense(2, "2024-01-01"), expense(3, None), expense(4, "2030-01-01")]

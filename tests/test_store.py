@@ -3,6 +3,7 @@
 import shutil
 from datetime import date
 
+import pyarrow as pa
 import pytest
 
 from tallystar.model import DIM_DATE, FACT_EXPENSES, Table
@@ -21,10 +22,8 @@ def store(spark, tmp_path):
 
 
 def dated_expenses(spark, *days):
-    numbered = ", ".join(f"({number}L, {f'DATE {day!r}' if day else 'NULL'})" for number, day in enumerate(days))
-    return spark.sql(
-        f"SELECT *, 1L AS date_key, 1.5 AS amount, 'x' AS expense_type FROM VALUES {numbered} t(expense_id, calendar_date)"
-    )
+    dated = pa.table({"expense_id": range(len(days)), "calendar_date": pa.array(days, pa.string()).cast(pa.date32())})
+    return spark.createDataFrame(dated).selectExpr("*", "1L AS date_key", "1.5 AS amount", "'x' AS expense_type")
 
 
 def test_tables_appear_together_when_the_run_ends(spark, store):
@@ -72,10 +71,10 @@ def test_overlapping_runs_merge_unless_they_write_the_same_table(spark, store):
 
 
 @pytest.mark.parametrize(("period", "newest"), [("month", [3]), ("quarter", [2, 3]), ("year", [1, 2, 3])])
-def test_facts_are_read_by_period(spark, tmp_path, period, newest):
-    store = Store(spark, str(tmp_path), period=period)
+def test_facts_are_read_by_period(spark, store, period, newest):
+    expenses = dated_expenses(spark, "2023-12-31", "2024-01-01", "2024-04-01", "2024-06-30", None)
     with store.run("job") as run:
-        run.replace(FACT_EXPENSES, dated_expenses(spark, "2023-12-31", "2024-01-01", "2024-04-01", "2024-06-30", None))
+        run.replace(FACT_EXPENSES, expenses, period=period)
     stored = store.snapshot()
     assert values(stored.read(FACT_EXPENSES), "expense_id") == [0, 1, 2, 3, 4]
     assert values(stored.read_newest(FACT_EXPENSES), "expense_id") == newest
@@ -83,6 +82,14 @@ def test_facts_are_read_by_period(spark, tmp_path, period, newest):
     assert store.unused_folders() == []
 
 
+def test_unpartitioned_appends_are_pruned_by_their_days(spark, store):
+    for days in (["2024-01-01", "2024-01-05", None], ["2024-01-06", "2024-01-07"], [None]):
+        with store.run("job") as run:
+            run.append(FACT_EXPENSES, dated_expenses(spark, *days))
+    assert store.snapshot().read_newest(FACT_EXPENSES).count() == 2
+    assert store.snapshot().read_near(FACT_EXPENSES, date(2024, 1, 5), date(2024, 1, 5)).count() == 3
+
+
 def test_a_copied_store_reads_its_own_files(spark, store, tmp_path):
     with store.run("job") as run:
         run.replace(LEFT, spark.range(2))

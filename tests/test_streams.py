@@ -1,6 +1,7 @@
 """The streams across restarts, replayed batches and rows that arrive out of order."""
 
 from datetime import date
+from decimal import Decimal
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -9,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from tallystar import Store
 from tallystar.model import FACT_EXPENSES, FACT_SALES, SALES, SHEETS
+from tallystar.operators.cleaning import MissingColumnsError
 from tallystar.streaming import daily_profit, intake, loads
 from tests.compare import by_key, rows, values
 from tests.spreadsheets import make_workbook
@@ -102,12 +104,20 @@ def test_copies_of_an_expense_are_remembered_across_restarts(spark, landing, tmp
     staging, settings = str(tmp_path / "staging"), spark.conf.getAll
     landing.deliver("raw_expenses", expense(1, "2024-01-01"), expense(2, "2044-01-01"))
     landing.run(spark, intake.stream_dedupe_expenses, staging)
-    landing.deliver("raw_expenses", expense(1, "2024-01-01 17:00"), expense(1, "2024-01-01", 5), expense(3, "2001-01-01"))
+    landing.deliver("raw_expenses", expense(1, "2024-01-01 17:00"), expense(1, "2024-01-01", 5))
+    landing.deliver("raw_expenses", expense(3, "2001-01-01"))
     landing.run(spark, intake.stream_dedupe_expenses, staging)
     assert rows(spark.read.parquet(staging), "expense_id", "amount") == {(1, 50): 1, (1, 5): 1, (2, 50): 1, (3, 50): 1}
     assert spark.conf.getAll == settings
 
 
+def test_a_stream_does_not_start_on_files_that_lack_a_column(spark, landing, folder):
+    without_segment = arrow_table("raw_customers", [customer(1)]).drop_columns("segment")
+    pq.write_table(without_segment, landing.folder / "raw_customers" / "branch 1.parquet")
+    with pytest.raises(MissingColumnsError, match="segment"):
+        landing.run(spark, loads.stream_upsert_customers, folder)
+
+
 def test_each_loose_workbook_is_staged_once(spark, landing, tmp_path):
     sheets = {sheet.name: [list(sheet.headers.values())] for sheet in SHEETS}
     sheets[SALES.name] += [sale(45292, quantity=3, price=1.005), sale(45292, status="N/A")]
@@ -118,7 +128,10 @@ def test_each_loose_workbook_is_staged_once(spark, landing, tmp_path):
             (landing.folder / f"{name}.xlsx").write_bytes(content)
         landing.run(spark, intake.stream_workbook_intake, staging)
 
-    ledger = staging.snapshot().read(intake.FILE_LEDGER).selectExpr("*", "string(gross_revenue) AS revenue")
-    assert rows(ledger, "accepted", "rows_read", "rows_staged", "revenue") == {(True, 2, 1, "3.03"): 2, (False, 0, 0, "0.00"): 1}
+    ledger = staging.snapshot().read(intake.FILE_LEDGER)
+    assert rows(ledger, "accepted", "rows_read", "rows_staged", "gross_revenue") == {
+        (True, 2, 1, Decimal("3.03")): 2,
+        (False, 0, 0, 0): 1,
+    }
     assert by_key(ledger.filter("NOT accepted"), "accepted", "reason")[False].startswith("unreadable")
     assert staging.snapshot().read(intake.STAGED_SALES).count() == 2

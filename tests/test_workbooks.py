@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallystar import Store, export_warehouse, full_load
-from tallystar.definitions import with_terms
+from tallystar.definitions import sql_exact_part
 from tallystar.model import CUSTOMERS, DIM_CUSTOMER, EXPORTED_SHEETS, SALES, SHEETS
 from tallystar.plans.loads import REFUSED_FILES
 from tallystar.quality.workbooks import check_workbook_layouts
@@ -32,9 +32,10 @@ def with_customers(*customers):
 
 
 def test_cells_of_every_kind(spark, folder_with):
+    shared_text, formula = Xml('<c r="{at}" t="s"><v>0</v></c>'), Xml('<c r="{at}"><f>1/8</f><v>0.125</v></c>')
     sheet = [
         ["Estado", "Nota", "Precio_Unitario", "Cantidad", "ID_Producto", "ID_Cliente", "Fecha"],
-        [Xml('<c r="{at}" t="s"><v>0</v></c>'), "x", Xml('<c r="{at}"><f>1/8</f><v>0.125</v></c>'), "3", "1E2", 7.0, 45292.5],
+        [shared_text, "x", formula, "3", "1E2", 7.0, 45292.5],
         [],
         [""],
         [" NA ", "NA", "12.345", 2.5, Xml('<c r="{at}" t="e"><v>#N/A</v></c>'), "NULL", "2024-01-02T08:00:00"],
@@ -95,6 +96,13 @@ def test_loose_files_load_in_arrival_order_and_unusable_ones_are_listed(spark, f
     }
 
 
+def test_a_single_workbook_is_a_source_too(spark, tmp_path):
+    book = tmp_path / "book.xlsx"
+    book.write_bytes(with_customers(customer(1)))
+    audit = full_load(spark, str(book), str(tmp_path / "warehouse"), source_format="xlsx", extend_calendar=True)
+    assert audit[DIM_CUSTOMER].rows_inserted == 1
+
+
 def test_exported_workbooks_hold_one_month_and_split_even_identical_rows(spark, folder_with, tmp_path):
     warehouse = folder_with(
         dim_date=[*january(), (1, "2024-02-01")],
@@ -179,18 +187,8 @@ def test_sample_intake_ledger(spark, folder, books):
     assert rows(streams.stream_workbook_intake(spark, folder)) == Counter((seq, *entry(books[seq])) for seq in books)
 
 
-@pytest.mark.parametrize(
-    ("trial", "star", "by"),
-    [
-        (loads.full_load_from_workbooks, "fully_loaded_star", "date_key"),
-        (
-            loads.incremental_load_from_workbooks,
-            "incrementally_loaded_star",
-            "coalesce(segment, category, status, expense_type)",
-        ),
-    ],
-)
-def test_sample_loads(spark, folder, books, trial, star, by):
+@pytest.mark.parametrize("trial", [loads.full_load_from_workbooks, loads.incremental_load_from_workbooks])
+def test_sample_loads(spark, folder, books, trial):
     database = duckdb_over(folder)
     usable = [book for book in books.values() if has_headers(book, SHEETS)]
     for sheet in SHEETS:
@@ -199,17 +197,11 @@ def test_sample_loads(spark, folder, books, trial, star, by):
         # A gap under an extra header has the same effect as one in the last column.
         own = [(*row[: width - 1], None) if None in row[width:] else row[:width] for row in typed]
         database.from_arrow(arrow_table(sheet.table, own)).create_view(sheet.table)
-    sums = "count(*), sum(coalesce(unit_cost, gross_revenue, amount)), sum(total_cost)"
-    expected = database.sql(with_terms(f"SELECT table_name, {by}, {sums} FROM {star} GROUP BY ALL"))
-    assert rows(trial(spark, folder)) == multiset(expected.to_arrow_table())
+    assert rows(trial(spark, folder)) == multiset(database.sql(sql_exact_part(trial)).to_arrow_table())
 
 
 def test_sample_export(spark, folder):
     totals = exchange.export_workbooks(spark, folder)
-    sql = """
-        SELECT sheet_name, date_trunc('month', calendar_date)::DATE, count(*),
-            sum(coalesce(quantity * unit_price, amount, unit_cost))
-        FROM exported_sheets GROUP BY ALL
-    """
-    assert rows(totals.drop("file_count")) == multiset(duckdb_over(folder).sql(with_terms(sql)).to_arrow_table())
+    expected = duckdb_over(folder).sql(sql_exact_part(exchange.export_workbooks))
+    assert rows(totals.drop("file_count")) == multiset(expected.to_arrow_table())
     assert totals.filter("file_count < 1").isEmpty()
