@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame
 
 from tallystar.model import DIMENSIONS, STAR, Table
 from tallystar.models import clusters, forecast, lapse, segments
+from tallystar.operators.cleaning import MissingColumnsError
 from tallystar.plans import catch_up, database, dimensions, exports, intake, layout, loads, repairs, strict
 from tallystar.quality import keys, linking, outliers, profiles, reconcile, workbooks
 from tallystar.reports import customers, finance, sales
 from tallystar.session import build_session
 from tallystar.sources.delivery import FORMATS
 from tallystar.sources.jdbc import SPANISH_NAMES, Database
+from tallystar.storage.snapshot import MissingTableError
 from tallystar.streaming import daily_profit
 from tallystar.streaming import intake as streamed_intake
 from tallystar.streaming import loads as streamed_loads
@@ -99,7 +101,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if "database" in options:
         properties = {name: os.environ[source] for name, source in DATABASE_PROPERTIES.items() if source in os.environ}
         options["database"] = Database(spark, options["database"], properties, names=options.pop("names", {}))
-    result = job(spark, **options)
+    try:
+        result = job(spark, **options)
+    except (MissingTableError, MissingColumnsError) as mistake:
+        raise SystemExit(f"tallystar: {mistake}") from None
     if output:
         result.write.parquet(output)
     else:
@@ -160,7 +165,7 @@ def _one_of(tables: Sequence[Table]) -> Callable[[str], Table]:
 
 def _show(result: Any) -> None:
     if isinstance(result, DataFrame):
-        result.show(ROWS_SHOWN)
+        result.orderBy(*result.columns).show(ROWS_SHOWN)
     elif isinstance(result, Mapping):
         for table, value in result.items():
             print(f"{table.name}:")

@@ -91,30 +91,35 @@ def _settle(points: DataFrame, centres: list[Point], clusters: int) -> list[Poin
     earlier: list[Point] | None = None
     for _ in range(MAX_PASSES):
         found = _describe_clusters(points, centres, earlier)
-        divisible = [cluster for cluster in found if cluster.lowest != cluster.highest]
-        if earlier and sum(c.stayed for c in found) >= SETTLED_SHARE * sum(c.size for c in found):
+        if earlier and sum(row.stayed for row in found) >= SETTLED_SHARE * sum(row.size for row in found):
             return earlier
-        if len(found) < clusters and divisible:
-            largest = max(divisible, key=lambda cluster: cluster.size)
-            others = [cluster.mean for cluster in found if cluster is not largest]
-            earlier, centres = None, [*others, largest.lowest, largest.highest]
+        means = {row.cluster_no: row.mean for row in found}
+        if len(means) < clusters and (split := _cluster_to_split(points, centres)):
+            del means[split.cluster_no]
+            earlier, centres = None, [*means.values(), split.lowest, split.highest]
         else:
-            earlier, centres = centres, [cluster.mean for cluster in found] or centres
+            earlier, centres = centres, list(means.values()) or centres
     return centres
 
 
 def _describe_clusters(points: DataFrame, centres: list[Point], earlier: list[Point] | None) -> list[Row]:
-    placed = points.select(*AXES, _nearest(centres).alias("now"), _nearest(earlier or centres).alias("before"))
-    described = placed.groupBy("now").agg(
+    placed = points.select(*AXES, _nearest(centres).alias("cluster_no"), _nearest(earlier or centres).alias("before"))
+    described = placed.groupBy("cluster_no").agg(
         F.count(F.lit(1)).alias("size"),
-        F.count_if(F.col("now") == F.col("before")).alias("stayed"),
+        F.count_if(F.col("cluster_no") == F.col("before")).alias("stayed"),
         F.array(*map(F.avg, AXES)).alias("mean"),
-        F.min(F.array(*AXES)).alias("lowest"),
-        F.max(F.array(*AXES)).alias("highest"),
     )
     return sorted(described.collect())
 
 
+def _cluster_to_split(points: DataFrame, centres: list[Point]) -> Row | None:
+    """The largest cluster that has two different points, with two such points."""
+    extents = points.groupBy(_nearest(centres).alias("cluster_no")).agg(
+        F.count(F.lit(1)).alias("size"), F.min(F.array(*AXES)).alias("lowest"), F.max(F.array(*AXES)).alias("highest")
+    )
+    return extents.filter("lowest <> highest").orderBy(F.desc("size"), "cluster_no").first()
+
+
 def _nearest(centres: list[Point]) -> Column:
     """The number of the centre nearest to a row's point; ties go to the lower number."""
 

@@ -27,6 +27,13 @@ def require_columns(found: Iterable[str], sheet: Sheet, where: str = "") -> None
         raise MissingColumnsError(f"{where or sheet.name} lacks required columns: {', '.join(missing)}")
 
 
+def require_conformed(found: Iterable[str], sheet: Sheet, where: str = "") -> None:
+    """Raise unless `source_seq` and every required column are present under their warehouse names."""
+    found = set(found)
+    if missing := [name for name in sheet.schema.names if name not in found]:
+        raise MissingColumnsError(f"{where or sheet.name} lacks required columns: {', '.join(missing)}")
+
+
 def conform(rows: DataFrame, sheet: Sheet) -> DataFrame:
     """Rename source headers to warehouse names and cast to the sheet's declared types.
 

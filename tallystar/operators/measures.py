@@ -51,7 +51,12 @@ def costed_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
 
     Repeats, unknown customers, every status and every sign stay.
     """
-    costed = lookup(drop_incomplete(sales), known_costs(products), "product_id", "inner")
+    return sales_at_costs(sales, known_costs(products))
+
+
+def sales_at_costs(sales: DataFrame, costs: DataFrame) -> DataFrame:
+    """The same as `costed_sales`, for `known_costs` that were worked out beforehand."""
+    costed = lookup(drop_incomplete(sales), costs, "product_id", "inner")
     return with_cost_and_profit(with_gross_revenue(costed))
 
 

@@ -40,6 +40,11 @@ class TableAudit:
         """The rest: rows with a gap, and sales without a cost."""
         return self.rows_read - self.rows_skipped - self.rows_held - self.rows_inserted - self.rows_updated
 
+    def __str__(self) -> str:
+        fates = ("read", "dropped", "skipped", "held", "inserted", "updated")
+        counts = ", ".join(f"{getattr(self, f'rows_{fate}')} {fate}" for fate in fates)
+        return f"{counts}; mark {self.mark_before} -> {self.mark_after}" if self.mark_after else counts
+
 
 def record_audit(run: Run, audits: Iterable[TableAudit]) -> None:
     """Append a run's figures to the audit table, to be published with the tables that they describe."""

@@ -30,7 +30,7 @@ from tallystar.model import (
     StarTable,
     Table,
 )
-from tallystar.operators.calendar import calendar_additions, days_of, resolve_date_key
+from tallystar.operators.calendar import calendar_additions, days_of, on_unknown_days, resolve_date_key
 from tallystar.operators.keys import repeated_keys
 from tallystar.operators.marks import after_mark, count_around_mark, is_after, read_mark
 from tallystar.operators.measures import loadable_rows
@@ -196,7 +196,8 @@ class _Load:
             return audit
 
         write = self.run.replace if self.replacing else self.run.append
-        written = write(fact, resolve_date_key(self._new_rows(fact), calendar, fact.date_column))
+        rows = loadable_rows(fact, self._due_rows(fact), self.delivery.sheets)
+        written = write(fact, resolve_date_key(rows, calendar, fact.date_column))
         return replace(
             audit,
             rows_inserted=written.row_count,
@@ -207,11 +208,9 @@ class _Load:
     def _waiting_rows(self, fact: Fact) -> DataFrame:
         return after_mark(self.delivery.sheets[fact.sheet], fact.date_column, self.marks.get(fact))
 
-    def _new_rows(self, fact: Fact) -> DataFrame:
+    def _due_rows(self, fact: Fact) -> DataFrame:
         rows = self._waiting_rows(fact)
-        if self.run_date:
-            rows = rows.filter(~is_after(fact.date_column, self.run_date))
-        return loadable_rows(fact, rows, self.delivery.sheets)
+        return rows.filter(~is_after(fact.date_column, self.run_date)) if self.run_date else rows
 
     def _hold_future_rows(self, fact: Fact) -> int:
         future = self._waiting_rows(fact).filter(is_after(fact.date_column, self.run_date))
@@ -221,5 +220,11 @@ class _Load:
 
     def _extended_calendar(self, facts: Sequence[Fact]) -> DataFrame:
         calendar = self.run.before.read(DIM_DATE)
-        needed = union_all(days_of(self._new_rows(fact), fact.date_column) for fact in facts)
-        return calendar.unionByName(self.run.append(DIM_DATE, calendar_additions(calendar, needed)).read())
+
+        def lacking_days(fact: Fact) -> DataFrame:
+            # Only the few rows on unknown days are costed, to see whether they will load.
+            unkeyed = on_unknown_days(self._due_rows(fact), calendar, fact.date_column)
+            return days_of(loadable_rows(fact, unkeyed, self.delivery.sheets), fact.date_column)
+
+        additions = calendar_additions(calendar, union_all(map(lacking_days, facts)))
+        return calendar.unionByName(self.run.append(DIM_DATE, additions).read())

@@ -22,6 +22,7 @@ from tallystar.model import (
 )
 from tallystar.operators.cleaning import drop_incomplete
 from tallystar.operators.keys import orphan_keys, repeated_keys_with_variants
+from tallystar.operators.sketches import group_in_lanes
 from tallystar.sources.bundle import read_bundle, read_sheet
 from tallystar.storage.store import Store, read_store
 
@@ -36,7 +37,6 @@ FOREIGN_KEYS = {
 SKETCH_ITEMS = 10_000
 HEAVY_SHARE = 0.0045
 MOST_HEAVY_KEYS = 256
-SKETCH_MERGERS = 256
 
 
 def find_duplicate_keys(spark: SparkSession, source: str, warehouse: str | Store | None = None) -> DataFrame:
@@ -78,12 +78,10 @@ def find_repeated_sales(spark: SparkSession, source: str) -> DataFrame:
 def approx_heavy_keys(spark: SparkSession, source: str) -> DataFrame:
     """The customers and products with about half a percent or more of the sales sheet's rows.
 
-    One pass fills a fixed-size sketch per task, and only sketches are shuffled. They are merged in two
-    steps, so that no task has to take all of them.
+    One pass fills a fixed-size sketch per task, and only sketches are shuffled.
     """
     keys = ("customer_id", "product_id")
-    sales = read_sheet(spark, source, SALES).withColumn("merger", F.spark_partition_id() % SKETCH_MERGERS)
-    sketches = sales.groupBy("merger").agg(
+    sketches = group_in_lanes(read_sheet(spark, source, SALES)).agg(
         F.count(F.lit(1)).alias("total_rows"),
         *(F.expr(f"approx_top_k_accumulate({key}, {SKETCH_ITEMS}) AS {key}") for key in keys),
     )

@@ -14,6 +14,7 @@ from tallystar.functions.money import totals
 from tallystar.model import DIM_CUSTOMER, DIM_DATE, FACT_SALES, Table
 from tallystar.operators.calendar import attach_date
 from tallystar.operators.running import running_totals
+from tallystar.operators.sketches import group_in_lanes
 from tallystar.reports.facts import dated, dated_or_not, sale_count
 from tallystar.storage.snapshot import read_pieces
 from tallystar.storage.store import Store, open_store, read_store
@@ -101,11 +102,11 @@ def refresh_buyer_sketches(spark: SparkSession, warehouse: str | Store) -> DataF
         fresh = [piece for path, piece in pieces.items() if not (extending and path in covered)]
 
         sales = attach_date(read_pieces(spark, fresh, stored.schema(FACT_SALES)), stored.read(DIM_DATE))
-        months = sales.groupBy(month_start()).agg(
+        sketches = group_in_lanes(sales, month_start()).agg(
             sale_count(), F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("buyers")
         )
-        if extending:
-            months = _merge_sketches(union_all([months, stored.read(BUYER_SKETCHES)]), "month_start")
+        earlier = [stored.read(BUYER_SKETCHES)] if extending else []
+        months = _merge_sketches(union_all([sketches, *earlier]), "month_start")
         run.progress[BUYER_SKETCHES.name] = list(pieces)
         return run.replace(BUYER_SKETCHES, months).read()
 

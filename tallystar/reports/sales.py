@@ -6,13 +6,12 @@ then one-to-one, however many sales a best seller has.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallystar.functions.money import totals
-from tallystar.model import DIM_PRODUCT, FACT_SALES
+from tallystar.functions.money import HUNDREDTH, cents, totals
+from tallystar.model import DIM_PRODUCT, FACT_SALES, MONEY
+from tallystar.operators.sketches import group_in_lanes
 from tallystar.reports.facts import (
     daily_category_sales,
     dated,
@@ -23,8 +22,9 @@ from tallystar.reports.facts import (
 )
 from tallystar.storage.store import Store, read_store
 
-# The reciprocal of the worst rank error of an estimated percentile.
-PERCENTILE_ACCURACY = 2_000
+# A KLL sketch of this size is exact for as many values, and about 0.05 % off in rank beyond.
+QUANTILE_SKETCH_SIZE = 8_000
+PERCENTS = (1, 25, 50, 75, 99)
 
 
 def sales_rollup_by_product(spark: SparkSession, warehouse: str | Store) -> DataFrame:
@@ -97,17 +97,22 @@ def daily_sales_trend(spark: SparkSession, warehouse: str | Store) -> DataFrame:
     )
 
 
-def approx_sale_value_percentiles(
-    spark: SparkSession, warehouse: str | Store, *, percents: Sequence[int] = (1, 25, 50, 75, 99)
-) -> DataFrame:
-    """Percentiles of a sale's revenue per category, from mergeable summaries rather than a sort.
+def approx_sale_value_percentiles(spark: SparkSession, warehouse: str | Store) -> DataFrame:
+    """Low, middle and high percentiles of a sale's revenue per category, as limits for checking new loads.
 
-    Each is a revenue that occurs, at most 0.05 % of the rows away from the true rank.
+    They come from mergeable sketches rather than a sort. Each is a revenue that really occurs.
     """
     stored = read_store(spark, warehouse)
-    fractions = [percent / 100 for percent in percents]
-    summaries = with_category(stored.read(FACT_SALES), stored, "left").groupBy("category").agg(
-        sale_count(), F.percentile_approx("gross_revenue", fractions, PERCENTILE_ACCURACY).alias("gross_revenue")
+    revenue = cents(F.col("gross_revenue")).cast("bigint")
+    lanes = group_in_lanes(with_category(stored.read(FACT_SALES), stored, "left"), "category").agg(
+        sale_count(), F.kll_sketch_agg_bigint(revenue, QUANTILE_SKETCH_SIZE).alias("sketch")
+    )
+    categories = lanes.groupBy("category").agg(
+        F.sum("sale_count").alias("sale_count"), F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE).alias("sketch")
     )
-    pairs = F.inline(F.arrays_zip(F.lit(list(percents)).alias("pct"), "gross_revenue"))
-    return summaries.select("category", "sale_count", pairs).select("category", "pct", "sale_count", "gross_revenue")
+
+    def percentile(percent: int) -> Column:
+        value = F.kll_sketch_get_quantile_bigint("sketch", F.lit(percent / 100)) * F.lit(HUNDREDTH)
+        return F.struct(F.lit(percent).alias("pct"), "sale_count", value.cast(MONEY).alias("gross_revenue"))
+
+    return categories.select("category", F.inline(F.array(*map(percentile, PERCENTS))))

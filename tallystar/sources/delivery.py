@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.model import SHEETS, Sheet
+from tallystar.operators.cleaning import require_conformed
 from tallystar.sources import bundle
 from tallystar.sources.workbooks import WorkbookScan, workbook_files
 
@@ -16,11 +17,15 @@ FORMATS = (*bundle.FORMATS, "xlsx")
 
 @dataclass(frozen=True)
 class Delivery:
-    """Conformed but uncleaned sheets, and the files that had to be left out of them, if any can be."""
+    """Conformed but uncleaned sheets, and for workbooks the files that had to be left out of them."""
 
     sheets: Mapping[Sheet, DataFrame]
     refused_files: DataFrame | None = None
 
+    def __post_init__(self) -> None:
+        for sheet, rows in self.sheets.items():
+            require_conformed(rows.columns, sheet)
+
 
 def read_delivery(
     spark: SparkSession, source: str | Delivery, source_format: str = "parquet", sheets: Iterable[Sheet] = SHEETS

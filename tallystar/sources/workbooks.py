@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import DataType, DateType, NumericType, TimestampNTZType
+from pyspark.sql.types import DataType, DateType, NumericType, StringType, TimestampNTZType
 
 from tallystar.frames import estimated_bytes, no_rows, union_all
 from tallystar.functions import parsing
@@ -78,12 +79,14 @@ class WorkbookScan:
         self._folder = f"{scratch_folder(self._spark, 'workbooks')}/records"
         sheet_no = F.array_position(F.lit([sheet.name for sheet in self._sheets]), F.col("sheet_name"))
         extras_filled = F.forall("extra_cells", lambda cell: _cell_text(cell, null_words).isNotNull())
-        records = _decode(files, self._sheets, with_rows=True).select(
+        types = {name: sheet.types[name] for sheet in self._sheets for name in sheet.columns}
+        cells = _decode(files, self._sheets, with_rows=True).withColumns(_cells_by_column(self._sheets))
+        records = cells.select(
             F.when(F.col("verdict").isNull(), sheet_no).otherwise(0).alias("part"),
             *FILE,
             *LAYOUT,
             "row_no",
-            *_typed_columns(self._sheets, null_words),
+            *(_cell_value(F.col(name), data_type, null_words).alias(name) for name, data_type in types.items()),
             F.when(extras_filled, True).alias(EXTRAS_FILLED),
         )
         records.write.partitionBy("part").parquet(self._folder)
@@ -131,20 +134,22 @@ def _cell_text(cell: Column, null_words: Sequence[str]) -> Column:
     return F.when(~cell.startswith(xlsx.ERROR), parsing.unless_missing(F.substr(cell, F.lit(2)), null_words))
 
 
-def _typed_columns(sheets: Iterable[Sheet], null_words: Sequence[str]) -> list[Column]:
-    """One converted column for each column name of the sheets, null in the rows of other sheets."""
-    places, types = {}, {}
-    for sheet in sheets:
-        for index, name in enumerate(sheet.columns):
-            places.setdefault(name, []).append(F.when(F.col("sheet_name") == sheet.name, F.get("cells", index)))
-            types[name] = sheet.types[name]
+def _cell_value(cell: Column, data_type: DataType, null_words: Sequence[str]) -> Column:
+    text = parsing.from_text(_cell_text(cell, null_words), data_type)
+    if data_type == StringType():
+        return text
+    number = parsing.from_spreadsheet_number(F.substr(cell, F.lit(2)), data_type, F.col("day_offset"))
+    return F.when(cell.startswith(xlsx.NUMBER), number).otherwise(text)
 
-    def converted(cell: Column, data_type: DataType) -> Column:
-        number = parsing.from_spreadsheet_number(F.substr(cell, F.lit(2)), data_type, F.col("day_offset"))
-        text = parsing.from_text(_cell_text(cell, null_words), data_type)
-        return F.when(cell.startswith(xlsx.NUMBER), number).otherwise(text)
 
-    return [converted(F.coalesce(*cells), types[name]).alias(name) for name, cells in places.items()]
+def _cells_by_column(sheets: Iterable[Sheet]) -> dict[str, Column]:
+    """The cell under each column name of the sheets, which is null in the rows of other sheets."""
+    places = defaultdict(list)
+    for sheet in sheets:
+        in_sheet = F.col("sheet_name") == sheet.name
+        for index, name in enumerate(sheet.columns):
+            places[name].append(F.when(in_sheet, F.expr(f"cells[{index}]")))
+    return {name: F.coalesce(*cells) for name, cells in places.items()}
 
 
 def write_workbooks(run: Run, sheets: Mapping[Sheet, DataFrame], max_rows: int = ROWS_PER_WORKBOOK) -> None:

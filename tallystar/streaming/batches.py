@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from tallystar.model import Sheet
-from tallystar.operators.cleaning import MissingColumnsError
+from tallystar.operators.cleaning import require_conformed
 from tallystar.storage import files
 from tallystar.storage.run import Run
 from tallystar.storage.store import Store
@@ -34,9 +34,8 @@ def sheet_stream(spark: SparkSession, landing: str, sheet: Sheet, files_per_batc
     """
     folder = f"{landing}/{sheet.table}"
     if landed := spark.read.schema(sheet.schema).option("recursiveFileLookup", True).parquet(folder).inputFiles():
-        found = spark.read.parquet(unquote(max(landed))).columns
-        if missing := [name for name in sheet.schema.names if name not in found]:
-            raise MissingColumnsError(f"{max(landed)} lacks required columns: {', '.join(missing)}")
+        last_file = unquote(max(landed))
+        require_conformed(spark.read.parquet(last_file).columns, sheet, last_file)
     return arriving_files(spark, files_per_batch).schema(sheet.schema).parquet(folder)
 
 

@@ -8,16 +8,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tallystar.model import CUSTOMERS, DIM_CUSTOMER, DIMENSIONS, FACTS, SEQ, Fact
+from tallystar.model import CUSTOMERS, DIM_CUSTOMER, DIMENSIONS, FACT_SALES, FACTS, PRODUCTS, SEQ, Fact
 from tallystar.operators.calendar import resolve_date_key
 from tallystar.operators.cleaning import drop_incomplete
 from tallystar.operators.marks import after_mark, read_mark
-from tallystar.operators.measures import loadable_rows
+from tallystar.operators.measures import known_costs, sales_at_costs
 from tallystar.operators.upsert import last_row_per_key
 from tallystar.plans.loads import incremental_load, stored_calendar
-from tallystar.session import for_each
+from tallystar.session import for_each, in_parallel
 from tallystar.sources.delivery import Delivery, read_delivery
 from tallystar.storage.run import Run
+from tallystar.storage.scratch import stage
 from tallystar.storage.snapshot import Snapshot, read_pieces
 from tallystar.storage.store import Store, open_store
 from tallystar.streaming.batches import fixed_at_first_start, publish_each_batch, sheet_stream
@@ -44,11 +45,15 @@ def stream_incremental_load(
     """
     store = open_store(spark, warehouse)
     lists = read_delivery(spark, dimension_source or landing, sheets=[table.sheet for table in DIMENSIONS])
-    marks = fixed_at_first_start(spark, f"{progress}/marks.json", partial(_current_marks, store.snapshot()))
+    marks, costs = in_parallel(
+        spark,
+        lambda: fixed_at_first_start(spark, f"{progress}/marks.json", partial(_current_marks, store.snapshot())),
+        lambda: stage(known_costs(lists.sheets[PRODUCTS])),
+    )
     incremental_load(spark, lists, store, tables=DIMENSIONS)
 
     def append(fact: Fact, run: Run, batch: DataFrame) -> None:
-        rows = loadable_rows(fact, batch, lists.sheets)
+        rows = sales_at_costs(batch, costs) if fact == FACT_SALES else drop_incomplete(batch)
         run.append(fact, resolve_date_key(rows, stored_calendar(run.before), fact.date_column))
 
     def follow(fact: Fact) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallystar.frames import stack, stack_in_model_order
 from tallystar.functions.money import total
-from tallystar.model import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_EXPENSES, FACT_SALES, FACTS, Fact, StarTable
+from tallystar.model import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_EXPENSES, FACT_SALES, FACTS, STAR, Fact, StarTable
 from tallystar.operators.calendar import attach_date, resolve_date_key
 from tallystar.operators.totals import control_totals
 from tallystar.plans import catch_up, loads, strict

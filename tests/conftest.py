@@ -6,11 +6,13 @@ import pytest
 from tallystar.session import build_session
 from tests.tables import write_tables
 
+SETTINGS = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+
 
 @pytest.fixture(scope="session")
 def spark():
     """Each task gets a second attempt, as it would on a cluster."""
-    session = build_session("local[*,2]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    session = build_session("local[*,2]", SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -16,7 +16,7 @@ def test_a_load_and_a_report(spark, folder_with, tmp_path, capsys):
     )
     warehouse, report = str(tmp_path / "warehouse"), str(tmp_path / "report")
     main(["incremental-load", source, warehouse, "--extend-calendar", "--run-date", "2024-06-30"])
-    assert "rows_held=1" in capsys.readouterr().out
+    assert "1 held, 1 inserted" in capsys.readouterr().out
     main(["monthly-profit-and-loss", warehouse, "--output", report])
     assert rows(spark.read.parquet(report), "gross_revenue", "net_profit") == {(5, -49): 1}
 
@@ -38,3 +38,8 @@ def test_an_unknown_table_is_refused(capsys):
     with pytest.raises(SystemExit, match="2"):
         main(["refresh-dimension", "source", "warehouse", "fact_sales"])
     assert "choose from dim_customer, dim_product" in capsys.readouterr().err
+
+
+def test_a_mistyped_source_ends_with_a_plain_message(spark, tmp_path):
+    with pytest.raises(SystemExit, match="nowhere holds no tables"):
+        main(["full-load", str(tmp_path / "nowhere"), str(tmp_path / "warehouse")])

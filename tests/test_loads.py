@@ -1,6 +1,6 @@
 """The full and the incremental load, on hand-sized sheets."""
 
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 from pathlib import Path
 
@@ -19,7 +19,7 @@ from tallystar.plans.strict import OFFENDING_SALES, strict_full_load
 from tallystar.sources.bundle import read_bundle
 from tallystar.storage.snapshot import MissingTableError
 from tests.compare import by_key, rows, values
-from tests.tables import customer, expense, january, product, sale, stored_sale, write_tables
+from tests.tables import customer, expense, january, odd_tables, product, sale, stored_sale, write_tables
 
 FIRST_SHEETS = {
     "raw_products": [product(10), product(11, "10.00"), product(12, "2.00", category=None), product(13, None)],
@@ -119,6 +119,29 @@ def test_a_second_incremental_load_changes_nothing_but_the_audit(spark, second,
     assert None not in values(audit, "logged_at")
 
 
+def test_a_fact_beyond_the_mark_and_the_calendar_is_loaded_again_unless_the_calendar_grows(spark, folder_with):
+    for extend_calendar, copies in ((False, 2), (True, 1)):
+        folder = folder_with(dim_date=january(), raw_expenses=[expense(1, "2024-02-01")])
+        for _ in range(2):
+            incremental_load(spark, folder, folder, tables=[FACT_EXPENSES], extend_calendar=extend_calendar)
+        assert Store(spark, folder).snapshot().read(FACT_EXPENSES).count() == copies
+
+
+def test_with_a_complete_calendar_a_load_split_at_a_day_equals_one_full_load(spark, folder_with, tmp_path):
+    calendar = [(day, date(1970, 1, 1) + timedelta(days=day)) for day in range(30_000)]
+    sheets, split = {**odd_tables(size=600, seed=3), "dim_date": calendar}, "2023-01-01"
+    early = {
+        "raw_sales": [row for row in sheets["raw_sales"] if row[1] and str(row[1]) < split],
+        "raw_expenses": [row for row in sheets["raw_expenses"] if row[2] and str(row[2]) < split],
+    }
+    everything = folder_with(**sheets)
+    at_once, in_two = (Store(spark, everything).fork(str(tmp_path / name), [DIM_DATE]) for name in "ab")
+    full_load(spark, everything, at_once)
+    full_load(spark, folder_with(**{**sheets, **early}), in_two)
+    incremental_load(spark, everything, in_two)
+    assert contents(in_two) == contents(at_once)
+
+
 @pytest.mark.parametrize("load", [full_load, incremental_load])
 def test_a_missing_column_stops_the_load_before_any_write(spark, folder_with, warehouse, load):
     source = folder_with(**SECOND_SHEETS)
@@ -177,6 +200,12 @@ def test_a_warehouse_needs_a_calendar_or_leave_to_extend_it(spark, first, tmp_pa
     assert None not in values(stored.read(FACT_SALES), "date_key")
 
 
+def test_a_hand_made_delivery_is_checked_too(spark, first):
+    sales = read_bundle(spark, first)[FACT_SALES.sheet]
+    with pytest.raises(MissingColumnsError, match="source_seq, status"):
+        Delivery({FACT_SALES.sheet: sales.drop("source_seq", "status")})
+
+
 def test_text_ids_are_matched_exactly(spark, first, warehouse):
     text_ids = [sheet.retyped(customer_id=StringType()) for sheet in SHEETS]
     sheets = read_bundle(spark, first, text_ids)
