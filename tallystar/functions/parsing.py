@@ -56,9 +56,8 @@ def from_spreadsheet_number(digits: Column, data_type: DataType, day_offset: Col
     A date is a day serial, shifted by `day_offset`, whose fraction is the time to the nearest second.
     """
     if isinstance(data_type, (DateType, TimestampNTZType)):
-        days = digits.try_cast(DecimalType(27, 18)) + day_offset
-        seconds = F.round(days * SECONDS_PER_DAY).cast("bigint")
-        moment = F.timestamp_add("SECOND", seconds, F.lit(SERIAL_DAY_ZERO).cast("timestamp_ntz"))
+        seconds = F.rint((digits.try_cast("double") + day_offset) * SECONDS_PER_DAY)
+        moment = F.timestamp_add("SECOND", seconds.try_cast("bigint"), F.lit(SERIAL_DAY_ZERO).cast("timestamp_ntz"))
         return F.when(seconds.between(FIRST_SERIAL_SECOND, LAST_SERIAL_SECOND), moment.cast(data_type))
     if isinstance(data_type, IntegralType):
         number = digits.try_cast(DecimalType(38, 18))

@@ -19,8 +19,7 @@ from tallystar.storage.scratch import stage
 
 # Traits are hashed into this many slots, which bounds the size of the model.
 TRAIT_SLOTS = 2**14
-# A pseudo-trait that every sale has, so that sales are counted in the same pass as their traits.
-ANY_SALE = -1
+TRAITS_PER_SALE = 3
 # Rarer segments are mostly misspellings, and too thin to learn from.
 MIN_SEGMENT_SHARE = 0.01
 SMOOTHING = 1.0
@@ -42,7 +41,7 @@ def predict_missing_segment(spark: SparkSession, source: str) -> DataFrame:
     trains = F.col("segment").isNotNull() & ~is_held_out()
     sizes = _segment_sizes(customers.filter(trains))
 
-    figures = [F.sum(F.when(F.col("trait") == ANY_SALE, F.col("count"))).alias("sale_count")]
+    figures = [F.expr(f"sum(count) DIV {TRAITS_PER_SALE} AS sale_count")]
     predicted = F.lit(None).cast("string")
     if sizes:
         weights = _trait_weights(habits.join(customers.filter(trains), "customer_id"), sizes)
@@ -72,7 +71,7 @@ def _trait_counts(sales: DataFrame, products: DataFrame) -> DataFrame:
         "discount": F.round(40 * ratio(F.col("unit_price"), F.col("list_price"))),
     }
     slots = (F.pmod(F.hash(F.lit(name), value), F.lit(TRAIT_SLOTS)) for name, value in traits.items())
-    shown = described.select("customer_id", F.explode(F.array(F.lit(ANY_SALE), *slots)).alias("trait"))
+    shown = described.select("customer_id", F.explode(F.array(*slots)).alias("trait"))
     return shown.groupBy("customer_id", "trait").count()
 
 
@@ -94,7 +93,7 @@ def _trait_weights(labelled: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
         (F.sum(F.when(F.col("segment") == segment, evidence).otherwise(0.0)) + SMOOTHING).alias(f"weight_{at}")
         for at, segment in enumerate(sizes)
     ]
-    seen = stage(labelled.filter(F.col("trait") != ANY_SALE).groupBy("trait").agg(*sums))
+    seen = stage(labelled.groupBy("trait").agg(*sums))
     columns = seen.drop("trait").columns
     whole = seen.agg(*(F.sum(column).alias(column) for column in columns)).first()
     return seen.select("trait", *(F.log(F.col(column) / (whole[column] or 1.0)).alias(column) for column in columns))

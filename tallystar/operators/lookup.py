@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.frames import estimated_bytes, quoted
+from tallystar.session import broadcast_limit, shuffle_partitions
 
 SALT = "_salt"
 # Hot keys are found in a sample. It only decides how rows are spread, never which rows are joined.
@@ -17,9 +18,8 @@ MAX_HOT_KEYS = 1_000
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= limit
+    """Whether a table is small enough for the session to broadcast it."""
+    return estimated_bytes(table) <= broadcast_limit(table.sparkSession)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -32,7 +32,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
 
-    salt_count = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salt_count = 2 * shuffle_partitions(rows.sparkSession)
     # Both sides hash the key in the table's types, so that they agree on which keys are hot.
     typed_keys = [f"TRY_CAST({quoted(key)} AS {table.schema[key].dataType.simpleString()})" for key in keys]
     key_hash = f"xxhash64({', '.join(typed_keys)})"

@@ -15,7 +15,7 @@ from tallystar.functions.money import total
 from tallystar.model import FACT_SALES, PRODUCTS, SALES, SEQ, Table
 from tallystar.operators.calendar import resolve_date_key
 from tallystar.operators.cleaning import is_complete
-from tallystar.operators.measures import with_cost_and_profit, with_gross_revenue, with_unit_cost
+from tallystar.operators.measures import costed_sales, with_unit_cost
 from tallystar.operators.positions import equal_cuts
 from tallystar.plans.loads import logged_mark, stored_calendar
 from tallystar.sources.bundle import read_bundle
@@ -43,29 +43,29 @@ def catch_up_sales(
         first_mark, cuts = run.perform(
             lambda: logged_mark(run, FACT_SALES), lambda: equal_cuts(sheets[SALES], SEQ, deliveries)
         )
-        costed = with_unit_cost(sheets[SALES], sheets[PRODUCTS])
-        sales = costed.withColumns(
-            {
-                "delivery_no": F.expr(" + ".join(["0", *(f"int({SEQ} >= {cut})" for cut in cuts)])),
-                "sale_day": day_of("sale_date"),
-                "loadable": is_complete(costed),
-            }
-        )
-        by_day = sales.groupBy("delivery_no", "sale_day", "loadable").agg(
-            F.count(F.lit(1)).alias("row_count"), total(F.expr("quantity * unit_price")).alias("revenue")
-        )
-        by_day = stage(resolve_date_key(by_day, calendar, "sale_day"))
+        delivery_no = F.expr(" + ".join(["0", *(f"int({SEQ} >= {cut})" for cut in cuts)]))
+        sales = sheets[SALES].withColumns({"delivery_no": delivery_no, "sale_day": day_of("sale_date")})
+        by_day = stage(resolve_date_key(_summary_by_day(sales, sheets[PRODUCTS]), calendar, "sale_day"))
 
         marks = _marks_before(by_day, first_mark, deliveries, run_date)
-        fate = _fate(marks, run_date)
-        appended = with_cost_and_profit(with_gross_revenue(sales.filter(fate == "appended")))
+        fate = _fate_by_date(marks, run_date)
+        appended = costed_sales(sales.filter(fate == "appended"), sheets[PRODUCTS])
+        judged = by_day.withColumn("fate", F.when(F.col("loadable"), fate).otherwise("dropped"))
         _, ledger = run.perform(
             lambda: run.append(FACT_SALES, resolve_date_key(appended, calendar, "sale_day"), trace=["delivery_no"]),
-            lambda: run.append(DELIVERY_LEDGER, _ledger(by_day.withColumn("fate", fate), marks, run.log.run_id)),
+            lambda: run.append(DELIVERY_LEDGER, _ledger(judged, marks, run.log.run_id)),
         )
     return ledger.read()
 
 
+def _summary_by_day(sales: DataFrame, products: DataFrame) -> DataFrame:
+    costed = with_unit_cost(sales.withColumn("complete", is_complete(sales)), products)
+    loadable = F.expr("complete AND unit_cost IS NOT NULL").alias("loadable")
+    return costed.groupBy("delivery_no", "sale_day", loadable).agg(
+        F.count(F.lit(1)).alias("row_count"), total(F.expr("quantity * unit_price")).alias("revenue")
+    )
+
+
 def _marks_before(
     by_day: DataFrame, first_mark: date | None, deliveries: int, run_date: date
 ) -> dict[int, date | None]:
@@ -75,14 +75,9 @@ def _marks_before(
     return dict(zip(numbers, accumulate([first_mark, *map(last_days.get, numbers)], latest)))
 
 
-def _fate(marks: Mapping[int, date | None], run_date: date) -> Column:
-    mark = F.get(F.array(*map(day_literal, marks.values())), F.col("delivery_no") - 1)
-    return (
-        F.when(~F.col("loadable"), "dropped")
-        .when(F.col("sale_day") > day_literal(run_date), "held")
-        .when(F.col("sale_day") <= mark, "skipped")
-        .otherwise("appended")
-    )
+def _fate_by_date(marks: Mapping[int, date | None], run_date: date) -> Column:
+    day, mark = F.col("sale_day"), F.get(F.array(*map(day_literal, marks.values())), F.col("delivery_no") - 1)
+    return F.when(day > day_literal(run_date), "held").when(day <= mark, "skipped").otherwise("appended")
 
 
 def _ledger(by_day: DataFrame, marks: Mapping[int, date | None], run_id: str) -> DataFrame:

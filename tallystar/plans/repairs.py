@@ -39,17 +39,22 @@ def backfill_late_sales(spark: SparkSession, source: str | Delivery, warehouse:
         late = delivery.sheets[SALES].filter(day_of("sale_date") <= day_literal(mark))
         candidates = stage(_dated_sales(late, delivery.sheets[PRODUCTS], stored_calendar(run.before)))
         first_day, last_day = candidates.agg(F.min("calendar_date"), F.max("calendar_date")).first()
-        stored = run.before.read_near(FACT_SALES, first_day or date.max, last_day or date.min)
+        nearby = run.before.read_near(FACT_SALES, first_day or date.max, last_day or date.min)
+        # There is at most one key per day, so they can be broadcast.
+        stored = nearby.join(F.broadcast(candidates.select("date_key").distinct()), "date_key", "semi")
         return run.append(FACT_SALES, _surplus(candidates, stored), trace=[SEQ]).read()
 
 
 def _surplus(candidates: DataFrame, stored: DataFrame) -> DataFrame:
-    """The candidates left over once each stored sale has cancelled the earliest one that it matches."""
-    matching = lookup(stored.select(*SAME_SALE), candidates.select(*SAME_SALE).distinct(), SAME_SALE, "semi")
-    # A group's stored rows become one debit, whose null source_seq sorts it before the candidates.
-    debits = matching.groupBy(*SAME_SALE).agg((-F.count(F.lit(1))).alias("balance"))
-    entries = union_all([candidates.withColumn("balance", F.lit(1)), debits])
-    return running_totals(entries, ["balance"], [SEQ], SAME_SALE).filter("running_balance > 0")
+    """The candidates left over once each stored sale has cancelled the earliest one that it matches.
+
+    Counting settles most groups. Only those with more candidates than stored rows are put in order.
+    """
+    both = union_all([candidates.select(*SAME_SALE, SEQ), stored.select(*SAME_SALE)])
+    counts = both.groupBy(*SAME_SALE).agg(F.count(SEQ).alias("offered"), F.count_if(F.isnull(SEQ)).alias("loaded"))
+    short = stage(counts.filter("offered > loaded").drop("offered"))
+    open_rows = lookup(candidates, short, SAME_SALE, "inner").withColumn("sales", F.lit(1))
+    return running_totals(open_rows, ["sales"], [SEQ], SAME_SALE).filter("running_sales > loaded")
 
 
 def reload_sales_period(

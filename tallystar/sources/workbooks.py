@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import DataType, DateType, NumericType, StringType, TimestampNTZType
+from pyspark.sql.types import DataType, DateType, NumericType, StringType, StructType, TimestampNTZType
 
 from tallystar.frames import estimated_bytes, no_rows, union_all
 from tallystar.functions import parsing
@@ -27,6 +27,8 @@ PACKED_FILES = "workbook_files"
 FILE_SCHEMA = "file_seq bigint, file_name string, file_bytes binary"
 FILE = ["file_seq", "file_name"]
 LAYOUT = ["sheet_name", "verdict", "missing_headers", "extra_headers", "data_rows", "damage", "file_digest"]
+# Decoded records are staged in numbered parts: this one for the layouts, then one per sheet.
+LAYOUT_PART = 0
 
 # Well below the format's limit, so that a file still opens quickly and fits a reading task with ease.
 ROWS_PER_WORKBOOK = 200_000
@@ -82,7 +84,7 @@ class WorkbookScan:
         types = {name: sheet.types[name] for sheet in self._sheets for name in sheet.columns}
         cells = _decode(files, self._sheets, with_rows=True).withColumns(_cells_by_column(self._sheets))
         records = cells.select(
-            F.when(F.col("verdict").isNull(), sheet_no).otherwise(0).alias("part"),
+            F.when(F.col("verdict").isNull(), sheet_no).otherwise(LAYOUT_PART).alias("part"),
             *FILE,
             *LAYOUT,
             "row_no",
@@ -94,8 +96,7 @@ class WorkbookScan:
 
     def numbered_rows(self, sheet: Sheet) -> DataFrame:
         """A sheet's rows with their file and their `row_no` in it."""
-        part = self._part(self._sheets.index(sheet) + 1)
-        return part.select(*FILE, "row_no", *sheet.columns, EXTRAS_FILLED)
+        return self._part(self._sheets.index(sheet) + 1, [*FILE, "row_no", *sheet.columns, EXTRAS_FILLED])
 
     def stacked_rows(self, sheet: Sheet) -> DataFrame:
         """A sheet's rows as one sheet, whose `source_seq` orders them by file, then row."""
@@ -104,7 +105,7 @@ class WorkbookScan:
 
     def layouts(self) -> DataFrame:
         """The same as `sheet_layouts`, without decoding the files again."""
-        return self._part(0).select(*FILE, *LAYOUT)
+        return self._part(LAYOUT_PART, [*FILE, *LAYOUT])
 
     def refused_files(self) -> DataFrame:
         """Each file that gave no rows for its damage or layout, with the `reason`."""
@@ -114,11 +115,11 @@ class WorkbookScan:
         faults = self.layouts().filter(F.col("verdict") != OK)
         return faults.groupBy(*FILE).agg(F.concat_ws("; ", reasons).alias("reason"))
 
-    def _part(self, number: int) -> DataFrame:
-        path = f"{self._folder}/part={number}"
+    def _part(self, number: int, columns: Sequence[str]) -> DataFrame:
+        path, schema = f"{self._folder}/part={number}", StructType([self._schema[name] for name in columns])
         if not storage.exists(self._spark, path):
-            return no_rows(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(path)
+            return no_rows(self._spark, schema)
+        return self._spark.read.schema(schema).parquet(path)
 
 
 def _decode(files: DataFrame, sheets: Iterable[Sheet], with_rows: bool) -> DataFrame:
