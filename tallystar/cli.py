@@ -21,6 +21,7 @@ from tallystar.reports import customers, finance, sales
 from tallystar.session import build_session
 from tallystar.sources.delivery import FORMATS
 from tallystar.sources.jdbc import SPANISH_NAMES, Database
+from tallystar.storage.run import MONTHS_PER_PERIOD
 from tallystar.storage.snapshot import MissingTableError
 from tallystar.streaming import daily_profit
 from tallystar.streaming import intake as streamed_intake
@@ -41,6 +42,7 @@ JOBS: Sequence[Callable[..., Any]] = (
     dimensions.complete_calendar,
     dimensions.refresh_dimension,
     dimensions.recover_orphan_customers,
+    dimensions.recover_orphan_products,
     repairs.backfill_late_sales,
     repairs.reload_sales_period,
     repairs.restate_sales_costs,
@@ -64,6 +66,7 @@ JOBS: Sequence[Callable[..., Any]] = (
     reconcile.high_water_marks,
     reconcile.reconcile_sales_by_day,
     reconcile.dimension_change_log,
+    reconcile.compare_warehouses,
     outliers.flag_unusual_expenses,
     linking.link_duplicate_customers,
     finance.monthly_profit_and_loss,
@@ -85,6 +88,7 @@ JOBS: Sequence[Callable[..., Any]] = (
     clusters.cluster_customers,
 )
 
+CHOICES = {"source_format": FORMATS, "file_format": exports.FORMATS, "period": tuple(MONTHS_PER_PERIOD)}
 # Credentials come from the environment, so that they do not show in the process list.
 DATABASE_PROPERTIES = {"user": "TALLYSTAR_DB_USER", "password": "TALLYSTAR_DB_PASSWORD"}
 ROWS_SHOWN = 50
@@ -143,8 +147,8 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         "Sequence[StarTable]": {"type": _one_of(STAR), "nargs": "+"},
     }
     conversion = conversions.get(parameter.annotation.removesuffix(" | None"), {})
-    if parameter.name.endswith("_format"):
-        conversion = {"choices": FORMATS}
+    if parameter.name in CHOICES:
+        conversion = {"choices": CHOICES[parameter.name]}
     required = parameter.default is parameter.empty
     if required and parameter.kind is not parameter.KEYWORD_ONLY:
         command.add_argument(parameter.name, **conversion)

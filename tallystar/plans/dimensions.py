@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,11 +10,13 @@ from pyspark.sql import functions as F
 
 from tallystar.frames import union_all
 from tallystar.functions.dates import day_literal
-from tallystar.model import CUSTOMERS, DIM_CUSTOMER, DIM_DATE, FACT_SALES, FACTS, SEQ, Dimension
+from tallystar.functions.money import prorate, total
+from tallystar.model import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_SALES, FACTS, SEQ, Dimension
 from tallystar.operators.calendar import attach_date, calendar_additions, days_of, every_day_spanning
 from tallystar.operators.upsert import upsert_dimension
 from tallystar.plans.loads import report_repeated_ids
 from tallystar.sources.delivery import Delivery, read_delivery
+from tallystar.storage.run import Run
 from tallystar.storage.store import Store, open_store
 
 UNKNOWN_TEXT = "Unknown"
@@ -59,21 +62,41 @@ def recover_orphan_customers(spark: SparkSession, source: str | Delivery, wareho
     that, text is 'Unknown' and the customer counts as registered on the day of their first sale. Returns
     the added rows, with whether the id is `in_sheet` and its `sale_count`.
     """
+    first_sale = F.coalesce(F.min("calendar_date"), day_literal(UNKNOWN_DAY))
+    with open_store(spark, warehouse).run("recover_orphan_customers") as run:
+        return _recover_orphans(run, source, DIM_CUSTOMER, from_sales={"registered_on": first_sale})
 
-    def last_value(column: str) -> Column:
-        return F.max_by(column, F.when(F.col(column).isNotNull(), F.col(SEQ))).alias(column)
 
-    with open_store(spark, warehouse).run("recover_orphan_customers") as run:
-        stored, sheet = run.before, read_delivery(spark, source, sheets=[CUSTOMERS]).sheets[CUSTOMERS]
-        sales = attach_date(stored.read(FACT_SALES), stored.read(DIM_DATE), "left")
-        buyers = sales.groupBy("customer_id").agg(
-            F.count(F.lit(1)).alias("sale_count"), F.min("calendar_date").alias("first_sale")
-        )
-        listed = sheet.groupBy("customer_id").agg(
-            *map(last_value, DIM_CUSTOMER.attributes), F.lit(True).alias("in_sheet")
-        )
-        orphans = buyers.join(stored.read(DIM_CUSTOMER), "customer_id", "anti").join(listed, "customer_id", "left")
-        recovered = orphans.fillna(UNKNOWN_TEXT).fillna(False).withColumn(
-            "registered_on", F.coalesce("registered_on", "first_sale", day_literal(UNKNOWN_DAY))
-        )
-        return run.append(DIM_CUSTOMER, recovered, trace=["in_sheet", "sale_count"]).read()
+def recover_orphan_products(spark: SparkSession, source: str | Delivery, warehouse: str | Store) -> DataFrame:
+    """Add a dimension row for each product that stored sales name, so that exports lose none of them.
+
+    It works like `recover_orphan_customers`. Where the sheet has no value, the cost is the average at
+    which the product's stored sales were costed, and the markup is 0.
+    """
+    average_cost = prorate(total(F.abs("total_cost")), F.lit(1), F.expr("sum(abs(bigint(quantity)))"))
+    from_sales = {"unit_cost": F.coalesce(average_cost, F.lit(0)), "markup_pct": F.lit(0)}
+    with open_store(spark, warehouse).run("recover_orphan_products") as run:
+        return _recover_orphans(run, source, DIM_PRODUCT, from_sales)
+
+
+def _recover_orphans(
+    run: Run, source: str | Delivery, dimension: Dimension, from_sales: Mapping[str, Column]
+) -> DataFrame:
+    """Append the missing rows. `from_sales` aggregates an id's sales into stand-ins for its attributes."""
+
+    def last_value(name: str) -> Column:
+        return F.max_by(name, F.when(F.col(name).isNotNull(), F.col(SEQ))).alias(name)
+
+    def stand_in(name: str) -> Column:
+        return from_sales.get(name, F.lit(UNKNOWN_TEXT)).cast(dimension.types[name]).alias(name)
+
+    stored, key, attributes = run.before, dimension.key, dimension.attributes
+    sheet_rows = read_delivery(run.spark, source, sheets=[dimension.sheet]).sheets[dimension.sheet]
+    listed = sheet_rows.groupBy(key).agg(*map(last_value, attributes), F.lit(True).alias("in_sheet"))
+    sales = attach_date(stored.read(FACT_SALES), stored.read(DIM_DATE), "left")
+    named = sales.groupBy(key).agg(
+        F.count(F.lit(1)).alias("sale_count"), F.struct(*map(stand_in, attributes)).alias("stand_in")
+    )
+    orphans = named.join(stored.read(dimension), key, "anti").join(listed, key, "left")
+    recovered = orphans.withColumns({name: F.coalesce(name, f"stand_in.{name}") for name in attributes})
+    return run.append(dimension, recovered.fillna({"in_sheet": False}), trace=["in_sheet", "sale_count"]).read()

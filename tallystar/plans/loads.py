@@ -65,7 +65,7 @@ def full_load(
     not be used in `refused_files`.
 
     Args:
-        source_format: `parquet`, `csv` or `xlsx`.
+        source_format: `parquet`, `csv`, `csv-lines` or `xlsx`.
         tables: the tables to load; the others stay as they are.
         extend_calendar: add the days that the facts need. Otherwise such facts get a null date key.
     """

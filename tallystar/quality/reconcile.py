@@ -1,4 +1,4 @@
-"""Comparing the sheets with what the warehouse holds."""
+"""Comparing the sheets with what the warehouse holds, and one warehouse with another."""
 
 from __future__ import annotations
 
@@ -8,13 +8,26 @@ from pyspark.sql import functions as F
 from tallystar.frames import stack, union_all
 from tallystar.functions.dates import day_literal, day_of
 from tallystar.functions.money import total
-from tallystar.model import DIM_DATE, DIMENSIONS, FACT_SALES, FACTS, PRODUCTS, SALES, SEQ, Dimension, Fact
+from tallystar.model import (
+    DIM_DATE,
+    DIMENSIONS,
+    FACT_SALES,
+    FACTS,
+    PRODUCTS,
+    SALES,
+    SEQ,
+    STAR,
+    Dimension,
+    Fact,
+    StarTable,
+)
 from tallystar.operators.calendar import attach_date
 from tallystar.operators.marks import count_around_mark
 from tallystar.operators.measures import costed_sales
 from tallystar.operators.upsert import winning_rows
 from tallystar.session import for_each
 from tallystar.sources.bundle import read_bundle, read_sheet
+from tallystar.storage.snapshot import Snapshot
 from tallystar.storage.store import Store, read_store
 
 
@@ -81,3 +94,27 @@ def dimension_change_log(spark: SparkSession, source: str, warehouse: str | Stor
         ).filter("old_value <> new_value")
 
     return stack({dimension.name: changes(dimension) for dimension in DIMENSIONS}, "table_name")
+
+
+def compare_warehouses(spark: SparkSession, first: str | Store, second: str | Store) -> DataFrame:
+    """Per table, how many rows two warehouses share and how many only one of them has. Repeats count.
+
+    Facts are compared by day rather than by date key, so the two may have different calendars.
+    """
+    snapshots = {"first": read_store(spark, first), "second": read_store(spark, second)}
+
+    def comparable(stored: Snapshot, table: StarTable) -> DataFrame:
+        rows = stored.read(table)
+        return attach_date(rows, stored.read(DIM_DATE), "left").drop("date_key") if table in FACTS else rows
+
+    def overlap(table: StarTable) -> DataFrame:
+        both = stack({side: comparable(stored, table) for side, stored in snapshots.items()}, "side")
+        copies = (F.count_if(F.col("side") == side).alias(f"in_{side}") for side in snapshots)
+        distinct_rows = both.groupBy(*both.drop("side").columns).agg(*copies)
+        return distinct_rows.selectExpr(
+            "coalesce(sum(least(in_first, in_second)), 0) AS rows_in_both",
+            "coalesce(sum(greatest(in_first - in_second, 0)), 0) AS rows_only_in_first",
+            "coalesce(sum(greatest(in_second - in_first, 0)), 0) AS rows_only_in_second",
+        )
+
+    return stack({table.name: overlap(table) for table in STAR}, "table_name")

@@ -24,7 +24,8 @@ from tallystar.storage.run import Run
 from tallystar.storage.snapshot import MissingTableError, Snapshot
 from tallystar.storage.store import Store, read_store
 
-FORMATS = ("parquet", "csv")
+# `csv-lines` is CSV without line breaks inside its cells. Only then can many tasks share one large file.
+FORMATS = ("parquet", "csv", "csv-lines")
 
 # Quoting as in RFC 4180, so that padding, quotes, backslashes and line breaks survive.
 CSV_DIALECT = {
@@ -34,7 +35,7 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-CSV_READING = {**CSV_DIALECT, "multiLine": True, "mode": "FAILFAST"}
+CSV_READING = {**CSV_DIALECT, "mode": "FAILFAST"}
 # A file with quoted line breaks cannot be split between readers, so each is kept to a modest size.
 CSV_WRITING = {
     **CSV_DIALECT,
@@ -56,9 +57,10 @@ def read_bundle(
     A dataset without `source_seq` is ordered by file name, then row. In CSV an empty cell is missing,
     and so is any of `null_words`.
     """
-    _check_format(file_format)
+    _check_format(file_format, FORMATS)
     bundle = read_store(spark, location)
-    read = _read_parquet if file_format == "parquet" else partial(_read_csv, null_words=null_words)
+    read_csv = partial(_read_csv, null_words=null_words, line_breaks=file_format == "csv")
+    read = _read_parquet if file_format == "parquet" else read_csv
     return for_each(spark, sheets, lambda sheet: read(spark, _dataset_paths(bundle, sheet), sheet))
 
 
@@ -69,7 +71,7 @@ def read_sheet(spark: SparkSession, location: str | Store, sheet: Sheet) -> Data
 
 def write_bundle(run: Run, sheets: Mapping[Sheet, DataFrame], file_format: str = "parquet") -> None:
     """Write one folder per sheet under its source headers, plus `source_seq` where the rows have one."""
-    _check_format(file_format)
+    _check_format(file_format, ("parquet", "csv"))
     options = CSV_WRITING if file_format == "csv" else {}
 
     def write(sheet: Sheet, rows: DataFrame) -> None:
@@ -80,9 +82,9 @@ def write_bundle(run: Run, sheets: Mapping[Sheet, DataFrame], file_format: str =
     run.perform(*(partial(write, sheet, rows) for sheet, rows in sheets.items()))
 
 
-def _check_format(file_format: str) -> None:
-    if file_format not in FORMATS:
-        raise ValueError(f"a bundle is {' or '.join(FORMATS)}, not {file_format!r}")
+def _check_format(file_format: str, known: Sequence[str]) -> None:
+    if file_format not in known:
+        raise ValueError(f"the format must be one of {', '.join(known)}, not {file_format!r}")
 
 
 def _dataset_paths(bundle: Snapshot, sheet: Sheet) -> list[str]:
@@ -97,10 +99,11 @@ def _declared_types(sheet: Sheet) -> dict[str, DataType]:
     return {**by_header, **{field.name: field.dataType for field in sheet.schema}}
 
 
-def _ordered(rows: DataFrame, place_in_file: Column) -> DataFrame:
+def _ordered(rows: DataFrame, place_in_block: Column) -> DataFrame:
     if SEQ in rows.columns:
         return rows
-    return rows.withColumn(SEQ, F.struct("_metadata.file_path", place_in_file.alias("place")))
+    place = F.struct("_metadata.file_path", "_metadata.file_block_start", place_in_block.alias("place"))
+    return rows.withColumn(SEQ, place)
 
 
 def _read_parquet(spark: SparkSession, paths: Sequence[str], sheet: Sheet) -> DataFrame:
@@ -118,7 +121,9 @@ def _parquet_field(stored: StructField, declared: DataType | None) -> StructFiel
     return StructField(stored.name, declared) if widens or stored.dataType == declared else stored
 
 
-def _read_csv(spark: SparkSession, paths: Sequence[str], sheet: Sheet, null_words: Sequence[str]) -> DataFrame:
+def _read_csv(
+    spark: SparkSession, paths: Sequence[str], sheet: Sheet, null_words: Sequence[str], line_breaks: bool
+) -> DataFrame:
     # Spark binds CSV columns by position, so each order of headers is read under a schema of its own.
     layouts = _files_by_header(spark, paths)
     if not layouts:
@@ -128,8 +133,8 @@ def _read_csv(spark: SparkSession, paths: Sequence[str], sheet: Sheet, null_word
         require_columns(header, sheet, files[0])
         names = [name if name and name not in header[:at] else f"_c{at}" for at, name in enumerate(header)]
         schema = StructType([StructField(name, _csv_type(declared.get(name), null_words)) for name in names])
-        rows = spark.read.schema(schema).options(**CSV_READING).csv(files if len(layouts) > 1 else paths)
-        rows = _ordered(rows, F.monotonically_increasing_id())
+        reader = spark.read.schema(schema).options(**CSV_READING, multiLine=line_breaks)
+        rows = _ordered(reader.csv(files if len(layouts) > 1 else paths), F.monotonically_increasing_id())
         if null_words:
             rows = rows.withColumns({name: unless_missing(F.col(quoted(name)), null_words) for name in names})
         frames.append(conform(rows, sheet))

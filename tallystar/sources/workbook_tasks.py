@@ -42,37 +42,52 @@ RECORD = pa.schema(
 Record = dict[str, Any]
 
 
+class _FileRecords:
+    """One file's records. They wait until the whole file has proved readable, so they are kept as Arrow."""
+
+    def __init__(self, file: Record):
+        self._file = {"file_seq": file["file_seq"], "file_name": file["file_name"]}
+        self._packed: list[pa.RecordBatch] = []
+        self._loose: list[Record] = []
+
+    def add(self, record: Record) -> None:
+        if len(self._loose) == RECORDS_PER_BATCH:
+            self._packed, self._loose = self.batches(), []
+        self._loose.append(record | self._file)
+
+    def batches(self) -> list[pa.RecordBatch]:
+        return [*self._packed, pa.RecordBatch.from_struct_array(pa.array(self._loose, pa.struct(RECORD)))]
+
+
 def decode_files(
     batches: Iterator[pa.RecordBatch], required: Mapping[str, Sequence[str]], with_rows: bool
 ) -> Iterator[pa.RecordBatch]:
     """Each file's layout for every sheet in `required`, and its rows if all of them have their headers."""
-    records = (
-        {"file_seq": file["file_seq"], "file_name": file["file_name"], **record}
-        for batch in batches
-        for index in range(batch.num_rows)
-        for file in batch.slice(index, 1).to_pylist()
-        for record in _file_records(file["file_bytes"], required, with_rows)
-    )
-    while chunk := list(islice(records, RECORDS_PER_BATCH)):
-        yield pa.RecordBatch.from_struct_array(pa.array(chunk, pa.struct(RECORD)))
-
-
-def _file_records(content: bytes, required: Mapping[str, Sequence[str]], with_rows: bool) -> list[Record]:
-    rows: list[Record] = []
+    for batch in batches:
+        for index in range(batch.num_rows):
+            [file] = batch.slice(index, 1).to_pylist()
+            yield from _decode_file(file, required, with_rows).batches()
+
+
+def _decode_file(file: Record, required: Mapping[str, Sequence[str]], with_rows: bool) -> _FileRecords:
+    records = _FileRecords(file)
     try:
-        book = Workbook(content)
-        layouts = [_read_sheet(book, *sheet, rows if with_rows else None) for sheet in required.items()]
+        book = Workbook(file["file_bytes"])
+        layouts = [_read_sheet(book, *sheet, records if with_rows else None) for sheet in required.items()]
     except MemoryError:
         raise
     except Exception as damage:
         # Broken archives and broken XML surface as many kinds of error; none of them may stop the job.
         layouts = [{"sheet_name": name, "verdict": UNREADABLE, "damage": repr(damage)} for name in required]
-    digest = hashlib.sha256(content).digest()
-    usable = all(layout["verdict"] == OK for layout in layouts)
-    return [{**layout, "file_digest": digest} for layout in layouts] + (rows if usable else [])
+    if any(layout["verdict"] != OK for layout in layouts):
+        records = _FileRecords(file)
+    digest = hashlib.sha256(file["file_bytes"]).digest()
+    for layout in layouts:
+        records.add({**layout, "file_digest": digest})
+    return records
 
 
-def _read_sheet(book: Workbook, name: str, headers: Sequence[str], into: list[Record] | None) -> Record:
+def _read_sheet(book: Workbook, name: str, headers: Sequence[str], into: _FileRecords | None) -> Record:
     """The sheet's layout. Its rows are added to `into`, with their cells in the order of `headers`."""
     if name not in book.sheets:
         return {"sheet_name": name, "verdict": MISSING_SHEET}
@@ -85,7 +100,7 @@ def _read_sheet(book: Workbook, name: str, headers: Sequence[str], into: list[Re
             continue
         data_rows += 1
         if into is not None:
-            into.append(
+            into.add(
                 {
                     "sheet_name": name,
                     "row_no": row_no,

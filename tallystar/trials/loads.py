@@ -14,6 +14,8 @@ from tallystar.operators.calendar import attach_date, resolve_date_key
 from tallystar.operators.totals import control_totals
 from tallystar.plans import catch_up, loads, strict
 from tallystar.plans.audit import RUN_AUDIT
+from tallystar.quality.reconcile import compare_warehouses
+from tallystar.session import in_parallel
 from tallystar.storage.runlog import Event
 from tallystar.storage.scratch import scratch_folder
 from tallystar.storage.snapshot import Snapshot, read_pieces
@@ -101,6 +103,18 @@ def incremental_load_date_guard(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def full_versus_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Per table, the rows that only a full load (first) or only an incremental one (second) would leave.
+
+    A full load gains the late and edited rows, and loses all history that has left the sheets.
+    """
+    reloaded, appended = fork_warehouse(spark, folder), fork_warehouse(spark, folder)
+    in_parallel(
+        spark, lambda: loads.full_load(spark, folder, reloaded), lambda: loads.incremental_load(spark, folder, appended)
+    )
+    return compare_warehouses(spark, reloaded, appended)
+
+
 def strict_full_load(spark: SparkSession, folder: str) -> DataFrame:
     """The findings of a full load that first checks its keys."""
     return strict.strict_full_load(spark, folder, fork_warehouse(spark, folder), scratch_folder(spark, "report"))

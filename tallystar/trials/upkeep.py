@@ -49,6 +49,11 @@ def recover_orphan_customers(spark: SparkSession, folder: str) -> DataFrame:
     return dimensions.recover_orphan_customers(spark, folder, fork_warehouse(spark, folder))
 
 
+def recover_orphan_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The dimension rows that are added for products which only the stored sales know."""
+    return dimensions.recover_orphan_products(spark, folder, fork_warehouse(spark, folder))
+
+
 def backfill_late_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The late sales that a backfill appends."""
     appended = repairs.backfill_late_sales(spark, folder, fork_warehouse(spark, folder))

@@ -9,6 +9,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallystar import Store, export_warehouse, full_load
 from tallystar.model import CUSTOMERS, DIM_CUSTOMER, EXPORTED_SHEETS, PRODUCTS, SALES, SHEETS
@@ -54,6 +55,16 @@ def test_each_csv_file_is_matched_by_its_own_headers(spark, tmp_path):
     assert by_key(warehouse.snapshot().read(DIM_CUSTOMER), "customer_id", "segment") == {1: "New", 4: "Gov"}
 
 
+def test_a_large_csv_file_without_line_breaks_is_split_and_keeps_its_order(spark, tmp_path):
+    lines = [HEADERS, *(f"{number},Ana,Gov,Sur,2024-01-01" for number in range(5_000))]
+    (tmp_path / "Clientes.csv").write_text("\n".join(lines), "utf-8")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    customers = read_bundle(session, str(tmp_path), [CUSTOMERS], "csv-lines")[CUSTOMERS]
+    assert len(rows(customers, F.spark_partition_id())) > 4
+    assert [row.customer_id for row in customers.orderBy("source_seq").collect()] == list(range(5_000))
+
+
 def test_null_words_are_missing_only_on_request(spark, tmp_path):
     text = f"{HEADERS}\n1,Ana,Gov,NA,2024-01-01\n2,Bo,Gov,Sur,NA\n3,Cy,Gov,na,2024-01-01\n"
     customers = csv_customers(spark, tmp_path, {"a.csv": text}, null_words=["NA"])

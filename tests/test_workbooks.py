@@ -57,6 +57,15 @@ def test_cells_of_every_kind(spark, folder_with):
     }
 
 
+def test_a_long_sheet_is_read_whole_or_not_at_all(spark, folder_with):
+    sheet = [*HEADERS[SALES.name], *([45292, number, 10, 2, 6, "paid"] for number in range(25_000))]
+    # The damage at the end of the second file is made up for the test.
+    contents = [make_workbook({SALES.name: sheet}), make_workbook({SALES.name: [*sheet, Xml("<row>")]})]
+    files = workbook_files(spark, folder_with(workbook_files=[("x.xlsx", content) for content in contents]))
+    found = rows(WorkbookScan(files, [SALES]).numbered_rows(SALES), "file_seq", "row_no", "customer_id")
+    assert found == {(1, number + 2, number): 1 for number in range(25_000)}
+
+
 def test_layout_verdicts(spark, folder_with):
     # The damage in these files is made up for the test.
     renamed = make_workbook({SALES.name: [["Fecha", "ID_Cliente", "ID_Producto", "estado", "Precio"], [1], [2]]})
