@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,11 @@ from tallystar.operators.lookup import lookup
 
 # Wide enough for any yyyymmdd.
 KEY_BLOCK = 100_000_000
+# Room for every day of the years 1 to 9999. A calendar does not grow with the data, so it is broadcast
+# up to this size whatever the session's threshold.
+CALENDAR_BYTES = 64 * 2**20
+
+_calendar_lookup = partial(lookup, broadcast_bytes=CALENDAR_BYTES)
 
 
 def resolve_date_key(rows: DataFrame, calendar: DataFrame, date_column: str) -> DataFrame:
@@ -20,19 +26,19 @@ def resolve_date_key(rows: DataFrame, calendar: DataFrame, date_column: str) ->
     A day that the calendar lists twice takes its lowest key, so that no row is multiplied.
     """
     keys = calendar.groupBy("calendar_date").agg(F.min("date_key").alias("date_key"))
-    keyed = lookup(rows.withColumn("calendar_date", day_of(date_column)), keys, "calendar_date")
+    keyed = _calendar_lookup(rows.withColumn("calendar_date", day_of(date_column)), keys, "calendar_date")
     return keyed.withColumn("calendar_date", F.expr("IF(date_key IS NULL, NULL, calendar_date)"))
 
 
 def attach_date(facts: DataFrame, calendar: DataFrame, how: str = "inner") -> DataFrame:
     """Add each fact's `calendar_date`. Facts with a null or unknown key fall out unless `how` is `left`."""
-    return lookup(facts, calendar.select("date_key", "calendar_date"), "date_key", how)
+    return _calendar_lookup(facts, calendar.select("date_key", "calendar_date"), "date_key", how)
 
 
 def on_unknown_days(rows: DataFrame, calendar: DataFrame, date_column: str) -> DataFrame:
     """The rows whose day the calendar lacks."""
     with_day = rows.withColumn("calendar_date", day_of(date_column))
-    return lookup(with_day, calendar.select("calendar_date"), "calendar_date", "anti").drop("calendar_date")
+    return _calendar_lookup(with_day, calendar.select("calendar_date"), "calendar_date", "anti").drop("calendar_date")
 
 
 def days_of(rows: DataFrame, date_column: str) -> DataFrame:

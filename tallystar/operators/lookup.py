@@ -17,26 +17,33 @@ MIN_PROBE_HITS = 20
 MAX_HOT_KEYS = 1_000
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table is small enough for the session to broadcast it."""
-    return estimated_bytes(table) <= broadcast_limit(table.sparkSession)
-
-
-def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: str | Sequence[str],
+    how: str = "left",
+    *,
+    broadcast_bytes: int | None = None,
+    probe: DataFrame | None = None,
+) -> DataFrame:
     """Join `rows` to a `table` with at most one row per key, as `left`, `inner`, `semi` or `anti`.
 
     A small table is broadcast. Otherwise both sides are shuffled, and each key that would fill much
     of a task by itself is salted: its rows are spread over the tasks, and its table row is copied to all.
+
+    Args:
+        broadcast_bytes: what counts as small; by default the session's broadcast threshold.
+        probe: where to look for hot keys, if something cheaper to read than `rows` has much the same.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    if fits_broadcast(table):
+    if estimated_bytes(table) <= (broadcast_bytes or broadcast_limit(table.sparkSession)):
         return rows.join(F.broadcast(table), keys, how)
 
     salt_count = 2 * shuffle_partitions(rows.sparkSession)
     # Both sides hash the key in the table's types, so that they agree on which keys are hot.
     typed_keys = [f"TRY_CAST({quoted(key)} AS {table.schema[key].dataType.simpleString()})" for key in keys]
     key_hash = f"xxhash64({', '.join(typed_keys)})"
-    hot = _hot_hashes(rows, key_hash, min_share=1 / salt_count)
+    hot = _hot_hashes(rows if probe is None else probe, key_hash, min_share=1 / salt_count)
     if not hot:
         return rows.join(table, keys, how)
 

@@ -56,7 +56,7 @@ def costed_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 def sales_at_costs(sales: DataFrame, costs: DataFrame) -> DataFrame:
     """The same as `costed_sales`, for `known_costs` that were worked out beforehand."""
-    costed = lookup(drop_incomplete(sales), costs, "product_id", "inner")
+    costed = lookup(drop_incomplete(sales), costs, "product_id", "inner", probe=sales)
     return with_cost_and_profit(with_gross_revenue(costed))
 
 

@@ -84,8 +84,8 @@ def _unmatched_sales(sheets: Mapping[Sheet, DataFrame], calendar: DataFrame) ->
     """Each loadable sale once for every dimension that it misses, found in one pass over the sales."""
     products = known_costs(sheets[PRODUCTS], F.bool_or(is_complete(sheets[PRODUCTS])).alias("has_product"))
     customers = drop_incomplete(sheets[CUSTOMERS]).selectExpr("customer_id", "true AS has_customer").distinct()
-    sales = lookup(drop_incomplete(sheets[SALES]), products, "product_id", "inner")
-    sales = lookup(sales, customers, "customer_id")
+    sales = lookup(drop_incomplete(sheets[SALES]), products, "product_id", "inner", probe=sheets[SALES])
+    sales = lookup(sales, customers, "customer_id", probe=sheets[SALES])
     sales = resolve_date_key(sales, calendar, "sale_date")
     failures = {
         "sale_without_customer": "has_customer IS NULL",

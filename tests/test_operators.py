@@ -14,8 +14,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallystar.model import DIM_DATE, PRODUCTS, SALES
-from tallystar.operators.calendar import calendar_additions, resolve_date_key
+from tallystar.model import DIM_DATE, FACT_SALES, PRODUCTS, SALES
+from tallystar.operators.calendar import attach_date, calendar_additions, resolve_date_key
 from tallystar.operators.components import lowest_connected
 from tallystar.operators.lookup import lookup
 from tallystar.operators.marks import after_mark
@@ -138,6 +138,12 @@ def test_upsert_acts_like_a_dictionary_update(spark, stored, incoming):
     assert rows(merged, "key", "value", "outcome") == expected
 
 
+def test_the_calendar_never_makes_facts_shuffle(shuffling_spark, samples):
+    stored = read_store(shuffling_spark, str(samples / "sf0.001"))
+    plan = plan_of(attach_date(stored.read(FACT_SALES), stored.read(DIM_DATE)))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_a_day_listed_twice_multiplies_no_fact(spark):
     day = date(2024, 1, 1)
     calendar = frame(spark, date_key=[5, 3], calendar_date=[day] * 2)
