@@ -10,16 +10,16 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from tallystar.model import DIMENSIONS, STAR, Table
+from tallystar.model import DIMENSIONS, SHEETS_WITH_TEXT_IDS, STAR, Table
 from tallystar.models import clusters, forecast, lapse, segments
 from tallystar.operators.cleaning import MissingColumnsError
 from tallystar.plans import catch_up, database, dimensions, exports, intake, layout, loads, repairs, strict
 from tallystar.quality import keys, linking, outliers, profiles, reconcile, workbooks
 from tallystar.reports import customers, finance, sales
 from tallystar.session import build_session
-from tallystar.sources.delivery import FORMATS
+from tallystar.sources.delivery import FORMATS, read_delivery
 from tallystar.sources.jdbc import SPANISH_NAMES, Database
 from tallystar.storage.run import MONTHS_PER_PERIOD
 from tallystar.storage.snapshot import MissingTableError
@@ -88,7 +88,7 @@ JOBS: Sequence[Callable[..., Any]] = (
     clusters.cluster_customers,
 )
 
-CHOICES = {"source_format": FORMATS, "file_format": exports.FORMATS, "period": tuple(MONTHS_PER_PERIOD)}
+CHOICES = {"file_format": exports.FORMATS, "period": tuple(MONTHS_PER_PERIOD)}
 # Credentials come from the environment, so that they do not show in the process list.
 DATABASE_PROPERTIES = {"user": "TALLYSTAR_DB_USER", "password": "TALLYSTAR_DB_PASSWORD"}
 ROWS_SHOWN = 50
@@ -102,11 +102,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("tallystar").setLevel(logging.INFO)
 
     spark = build_session()
-    if "database" in options:
-        properties = {name: os.environ[source] for name, source in DATABASE_PROPERTIES.items() if source in os.environ}
-        options["database"] = Database(spark, options["database"], properties, names=options.pop("names", {}))
     try:
-        result = job(spark, **options)
+        result = job(spark, **_job_arguments(spark, job, options))
     except (MissingTableError, MissingColumnsError) as mistake:
         raise SystemExit(f"tallystar: {mistake}") from None
     if output:
@@ -129,15 +126,26 @@ def build_parser() -> argparse.ArgumentParser:
             argument_default=argparse.SUPPRESS,
         )
         command.set_defaults(job=job)
-        for parameter in list(signature.parameters.values())[1:]:
-            _add_parameter(command, parameter)
-        if "database" in signature.parameters:
-            command.add_argument("--spanish-names", dest="names", action="store_const", const=SPANISH_NAMES)
+        for name, parameter in signature.parameters.items():
+            if name not in ("spark", "source_format"):
+                _add_parameter(command, parameter)
         if signature.return_annotation == "DataFrame":
             command.add_argument("--output", help="a new Parquet folder for the whole result")
     return parser
 
 
+def _job_arguments(spark: SparkSession, job: Callable[..., Any], options: dict[str, Any]) -> dict[str, Any]:
+    """Turn the options that describe a source or a database into the objects that the job takes."""
+    if "database" in options:
+        properties = {name: os.environ[source] for name, source in DATABASE_PROPERTIES.items() if source in os.environ}
+        options["database"] = Database(spark, options["database"], properties, names=options.pop("names", {}))
+    reads_other_formats = "source_format" in inspect.signature(job).parameters
+    if "sheets" in options or ("source_format" in options and not reads_other_formats):
+        how = {name: options.pop(name) for name in ("source_format", "sheets") if name in options}
+        options["source"] = read_delivery(spark, options["source"], **how)
+    return options
+
+
 def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     conversions = {
         "bool": {"action": "store_true"},
@@ -155,6 +163,12 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
     else:
         command.add_argument("--" + parameter.name.replace("_", "-"), required=required, **conversion)
 
+    if parameter.name == "source" and "Delivery" in parameter.annotation:
+        command.add_argument("--source-format", choices=FORMATS)
+        command.add_argument("--text-ids", dest="sheets", action="store_const", const=SHEETS_WITH_TEXT_IDS)
+    elif parameter.name == "database":
+        command.add_argument("--spanish-names", dest="names", action="store_const", const=SPANISH_NAMES)
+
 
 def _one_of(tables: Sequence[Table]) -> Callable[[str], Table]:
     by_name = {table.name: table for table in tables}

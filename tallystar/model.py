@@ -68,10 +68,12 @@ class Sheet:
 
     @property
     def columns(self) -> list[str]:
+        """The warehouse names of the required columns, in sheet order."""
         return list(self.headers)
 
     @property
     def schema(self) -> StructType:
+        """`source_seq` and the required columns, with their declared types."""
         fields = (StructField(name, self.types[name]) for name in self.headers)
         return StructType([StructField(SEQ, LongType()), *fields])
 
@@ -111,6 +113,7 @@ class Dimension(StarTable):
 
     @property
     def attributes(self) -> list[str]:
+        """All columns but the key."""
         return [column for column in self.columns if column != self.key]
 
 
@@ -168,6 +171,11 @@ EXPENSES = Sheet(
 )
 SHEETS = (SALES, CUSTOMERS, PRODUCTS, EXPENSES)
 
+# For sources whose ids are codes such as "C001". They are matched exactly.
+SHEETS_WITH_TEXT_IDS = tuple(
+    sheet.retyped(customer_id=StringType(), product_id=StringType(), expense_id=StringType()) for sheet in SHEETS
+)
+
 # A sales sheet that arrived untyped: every cell is text, and the headers are in lower case.
 TEXT_SALES = Sheet(
     SALES.name,

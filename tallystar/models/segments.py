@@ -14,7 +14,7 @@ from tallystar.models import is_held_out
 from tallystar.operators.lookup import lookup
 from tallystar.operators.upsert import last_row_per_key
 from tallystar.session import in_parallel
-from tallystar.sources.bundle import read_bundle
+from tallystar.sources.delivery import Delivery, read_sheets
 from tallystar.storage.scratch import stage
 
 # Traits are hashed into this many slots, which bounds the size of the model.
@@ -25,13 +25,13 @@ MIN_SEGMENT_SHARE = 0.01
 SMOOTHING = 1.0
 
 
-def predict_missing_segment(spark: SparkSession, source: str) -> DataFrame:
+def predict_missing_segment(spark: SparkSession, source: str | Delivery) -> DataFrame:
     """A `predicted_segment` for each customer without one, and for the held-out customers.
 
     Each sale shows three traits: its product's category, its size and its discount from the list price.
     The model is the frequency of each trait in each segment, so training is one grouped count.
     """
-    sheets = read_bundle(spark, source, [CUSTOMERS, PRODUCTS, SALES])
+    sheets = read_sheets(spark, source, [CUSTOMERS, PRODUCTS, SALES])
     latest = last_row_per_key(sheets[CUSTOMERS].filter("customer_id IS NOT NULL"), "customer_id", ["segment"])
     customers, habits = in_parallel(
         spark,

@@ -18,7 +18,7 @@ from tallystar.operators.cleaning import is_complete
 from tallystar.operators.measures import costed_sales, with_unit_cost
 from tallystar.operators.positions import equal_cuts
 from tallystar.plans.loads import logged_mark, stored_calendar
-from tallystar.sources.bundle import read_bundle
+from tallystar.sources.delivery import read_sheets
 from tallystar.storage.scratch import stage
 from tallystar.storage.store import Store, open_store
 
@@ -39,7 +39,7 @@ def catch_up_sales(
     day, and the whole backlog is then appended in one pass instead of one per delivery.
     """
     with open_store(spark, warehouse).run("catch_up_sales") as run:
-        sheets, calendar = read_bundle(spark, source, [SALES, PRODUCTS]), stored_calendar(run.before)
+        sheets, calendar = read_sheets(spark, source, [SALES, PRODUCTS]), stored_calendar(run.before)
         first_mark, cuts = run.perform(
             lambda: logged_mark(run, FACT_SALES), lambda: equal_cuts(sheets[SALES], SEQ, deliveries)
         )

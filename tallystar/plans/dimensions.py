@@ -15,7 +15,7 @@ from tallystar.model import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_SALES, FAC
 from tallystar.operators.calendar import attach_date, calendar_additions, days_of, every_day_spanning
 from tallystar.operators.upsert import upsert_dimension
 from tallystar.plans.loads import report_repeated_ids
-from tallystar.sources.delivery import Delivery, read_delivery
+from tallystar.sources.delivery import Delivery, read_sheet, read_sheets
 from tallystar.storage.run import Run
 from tallystar.storage.store import Store, open_store
 
@@ -32,7 +32,7 @@ def refresh_dimension(
     number of complete `sheet_rows` that its id had.
     """
     with open_store(spark, warehouse).run(f"refresh_{dimension.name}") as run:
-        sheets = read_delivery(spark, source, sheets=[dimension.sheet]).sheets
+        sheets = read_sheets(spark, source, [dimension.sheet])
         merged = upsert_dimension(run.before.read(dimension), sheets[dimension.sheet], dimension)
         merged = merged.fillna({"sheet_rows": 0})
         written, _ = run.perform(
@@ -48,7 +48,7 @@ def complete_calendar(spark: SparkSession, source: str | Delivery, warehouse: st
     Stored keys never change. Returns the rows that were added.
     """
     with open_store(spark, warehouse).run("complete_calendar") as run:
-        sheets = read_delivery(spark, source, sheets=[fact.sheet for fact in FACTS]).sheets
+        sheets = read_sheets(spark, source, [fact.sheet for fact in FACTS])
         calendar = run.before.read(DIM_DATE)
         sheet_days = [days_of(sheets[fact.sheet], fact.date_column) for fact in FACTS]
         days = every_day_spanning(union_all([calendar.select("calendar_date"), *sheet_days]))
@@ -91,7 +91,7 @@ def _recover_orphans(
         return from_sales.get(name, F.lit(UNKNOWN_TEXT)).cast(dimension.types[name]).alias(name)
 
     stored, key, attributes = run.before, dimension.key, dimension.attributes
-    sheet_rows = read_delivery(run.spark, source, sheets=[dimension.sheet]).sheets[dimension.sheet]
+    sheet_rows = read_sheet(run.spark, source, dimension.sheet)
     listed = sheet_rows.groupBy(key).agg(*map(last_value, attributes), F.lit(True).alias("in_sheet"))
     sales = attach_date(stored.read(FACT_SALES), stored.read(DIM_DATE), "left")
     named = sales.groupBy(key).agg(

@@ -14,8 +14,7 @@ from tallystar.model import PRODUCTS, SALES, SEQ, SHEETS, TEXT_SALES, Sheet, Tab
 from tallystar.operators.cleaning import is_complete, missing_columns
 from tallystar.operators.lookup import lookup
 from tallystar.operators.measures import listed_costs
-from tallystar.sources.bundle import read_sheet
-from tallystar.sources.delivery import Delivery, read_delivery
+from tallystar.sources.delivery import Delivery, read_delivery, read_sheet
 from tallystar.storage.scratch import stage
 from tallystar.storage.store import Store, open_store
 

@@ -18,7 +18,7 @@ from tallystar.operators.measures import costed_sales, with_cost_and_profit, wit
 from tallystar.operators.running import running_totals
 from tallystar.operators.upsert import INSERTED, KEPT, UNCHANGED, UPDATED, last_row_per_key
 from tallystar.plans.loads import logged_mark, stored_calendar
-from tallystar.sources.delivery import Delivery, read_delivery
+from tallystar.sources.delivery import Delivery, read_sheet, read_sheets
 from tallystar.storage.scratch import stage
 from tallystar.storage.store import Store, open_store
 
@@ -33,11 +33,11 @@ def backfill_late_sales(spark: SparkSession, source: str | Delivery, warehouse:
     Returns the appended sales with their `source_seq`.
     """
     with open_store(spark, warehouse).run("backfill_late_sales") as run:
-        delivery, mark = run.perform(
-            lambda: read_delivery(spark, source, sheets=[SALES, PRODUCTS]), lambda: logged_mark(run, FACT_SALES)
+        sheets, mark = run.perform(
+            lambda: read_sheets(spark, source, [SALES, PRODUCTS]), lambda: logged_mark(run, FACT_SALES)
         )
-        late = delivery.sheets[SALES].filter(day_of("sale_date") <= day_literal(mark))
-        candidates = stage(_dated_sales(late, delivery.sheets[PRODUCTS], stored_calendar(run.before)))
+        late = sheets[SALES].filter(day_of("sale_date") <= day_literal(mark))
+        candidates = stage(_dated_sales(late, sheets[PRODUCTS], stored_calendar(run.before)))
         first_day, last_day = candidates.agg(F.min("calendar_date"), F.max("calendar_date")).first()
         nearby = run.before.read_near(FACT_SALES, first_day or date.max, last_day or date.min)
         # There is at most one key per day, so they can be broadcast.
@@ -68,7 +68,7 @@ def reload_sales_period(
         raise ValueError(f"the period starts on {first_day}, after its end on {last_day}")
     period = day_literal(first_day), day_literal(last_day)
     with open_store(spark, warehouse).run("reload_sales_period") as run:
-        sheets = read_delivery(spark, source, sheets=[SALES, PRODUCTS]).sheets
+        sheets = read_sheets(spark, source, [SALES, PRODUCTS])
         calendar = stored_calendar(run.before)
         in_period = sheets[SALES].filter(day_of("sale_date").between(*period))
         nearby = attach_date(run.before.read_near(FACT_SALES, first_day, last_day), calendar, "left")
@@ -92,7 +92,7 @@ def restate_sales_costs(spark: SparkSession, source: str | Delivery, warehouse:
     the number of `changed_rows` and their cost and profit before and after.
     """
     with open_store(spark, warehouse).run("restate_sales_costs") as run:
-        products = read_delivery(spark, source, sheets=[PRODUCTS]).sheets[PRODUCTS]
+        products = read_sheet(spark, source, PRODUCTS)
         sales = attach_date(run.before.read(FACT_SALES), stored_calendar(run.before), "left")
         sales = sales.selectExpr("*", "total_cost AS old_cost", "profit AS old_profit")
         restated = with_cost_and_profit(with_unit_cost(sales, products)).withColumns(
@@ -121,7 +121,7 @@ def merge_expenses_by_id(spark: SparkSession, source: str | Delivery, warehouse:
     """
     values = ["date_key", "amount", "expense_type"]
     with open_store(spark, warehouse).run("merge_expenses_by_id") as run:
-        sheet = read_delivery(spark, source, sheets=[EXPENSES]).sheets[EXPENSES]
+        sheet = read_sheet(spark, source, EXPENSES)
         stored, calendar = run.before.read(FACT_EXPENSES), stored_calendar(run.before)
         winners = last_row_per_key(drop_incomplete(sheet), "expense_id", ["expense_date", "amount", "expense_type"])
         winners = resolve_date_key(winners, calendar, "expense_date")

@@ -1,4 +1,4 @@
 """Read-only checks of the sheets and the warehouse.
 
-A check that needs both takes `source` and `warehouse`; the second defaults to the first.
+A check that needs both takes `source` and `warehouse`. If they share a location, the first is enough.
 """

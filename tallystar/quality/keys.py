@@ -23,7 +23,7 @@ from tallystar.model import (
 from tallystar.operators.cleaning import drop_incomplete
 from tallystar.operators.keys import orphan_keys, repeated_keys_with_variants
 from tallystar.operators.sketches import group_in_lanes
-from tallystar.sources.bundle import read_bundle, read_sheet
+from tallystar.sources.delivery import Delivery, read_sheet, read_sheets
 from tallystar.storage.store import Store, read_store
 
 SHEET_KEYS = {CUSTOMERS: "customer_id", PRODUCTS: "product_id", EXPENSES: "expense_id"}
@@ -39,12 +39,12 @@ HEAVY_SHARE = 0.0045
 MOST_HEAVY_KEYS = 256
 
 
-def find_duplicate_keys(spark: SparkSession, source: str, warehouse: str | Store | None = None) -> DataFrame:
+def find_duplicate_keys(spark: SparkSession, source: str | Delivery, warehouse: str | Store | None = None) -> DataFrame:
     """Ids that occur more than once in the customer, product or expense sheet, or in the stored expenses.
 
     A `variant_count` of 1 means that the rows are copies; more means that they conflict.
     """
-    sheets = read_bundle(spark, source, SHEET_KEYS)
+    sheets = read_sheets(spark, source, SHEET_KEYS)
     keyed = {sheet.table: (sheets[sheet].drop(SEQ), key) for sheet, key in SHEET_KEYS.items()}
     keyed[FACT_EXPENSES.name] = (read_store(spark, warehouse or source).read(FACT_EXPENSES), "expense_id")
     return stack({name: repeated_keys_with_variants(*table) for name, table in keyed.items()}, "table_name")
@@ -65,7 +65,7 @@ def find_orphan_facts(spark: SparkSession, warehouse: str | Store) -> DataFrame:
     return stack({fact.name: orphans_of(fact) for fact in FOREIGN_KEYS}, "fact_table")
 
 
-def find_repeated_sales(spark: SparkSession, source: str) -> DataFrame:
+def find_repeated_sales(spark: SparkSession, source: str | Delivery) -> DataFrame:
     """Complete sales that were entered more than once, and the revenue that the extra rows would add."""
     groups = drop_incomplete(read_sheet(spark, source, SALES)).groupBy(*SALES.columns)
     counted = groups.agg(
@@ -75,7 +75,7 @@ def find_repeated_sales(spark: SparkSession, source: str) -> DataFrame:
     return counted.filter("row_count > 1").select("first_seq", "last_seq", *SALES.columns, "row_count", excess)
 
 
-def approx_heavy_keys(spark: SparkSession, source: str) -> DataFrame:
+def approx_heavy_keys(spark: SparkSession, source: str | Delivery) -> DataFrame:
     """The customers and products with about half a percent or more of the sales sheet's rows.
 
     One pass fills a fixed-size sketch per task, and only sketches are shuffled.

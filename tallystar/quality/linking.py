@@ -11,14 +11,16 @@ from tallystar.model import CUSTOMERS, DIM_CUSTOMER
 from tallystar.operators.components import lowest_connected
 from tallystar.operators.lookup import lookup
 from tallystar.operators.upsert import winning_rows
-from tallystar.sources.bundle import read_sheet
+from tallystar.sources.delivery import Delivery, read_sheet
 from tallystar.storage.scratch import stage
 
 LINKING_COLUMNS = ("region_name", "registered_on")
 FEW_NAMESAKES = 100
 
 
-def link_duplicate_customers(spark: SparkSession, source: str, *, few_namesakes: int = FEW_NAMESAKES) -> DataFrame:
+def link_duplicate_customers(
+    spark: SparkSession, source: str | Delivery, *, few_namesakes: int = FEW_NAMESAKES
+) -> DataFrame:
     """Each customer's `master_id`, the lowest id in their group of duplicates, and the `group_size`.
 
     Two customers are linked if their names agree apart from case and spacing and they share a region or

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from tallystar.model import EXPENSES, FACT_EXPENSES, SEQ
 from tallystar.operators.lookup import lookup
 from tallystar.operators.running import exact_medians
-from tallystar.sources.bundle import read_sheet
+from tallystar.sources.delivery import Delivery, read_sheet
 from tallystar.storage.scratch import stage
 from tallystar.storage.store import Store, read_store
 
 
 def flag_unusual_expenses(
     spark: SparkSession,
-    source: str,
+    source: str | Delivery,
     warehouse: str | Store | None = None,
     *,
     min_history: int = 20,

@@ -14,7 +14,7 @@ from tallystar.functions.text import folded_label
 from tallystar.model import CUSTOMERS, EXPENSES, FACTS, PRODUCTS, SALES, SEQ, Fact, Sheet
 from tallystar.operators.positions import with_step_value
 from tallystar.session import for_each
-from tallystar.sources.bundle import read_bundle
+from tallystar.sources.delivery import Delivery, read_sheets
 
 LABEL_COLUMNS = {
     SALES: ["status"],
@@ -24,12 +24,12 @@ LABEL_COLUMNS = {
 }
 
 
-def profile_source_columns(spark: SparkSession, source: str) -> DataFrame:
+def profile_source_columns(spark: SparkSession, source: str | Delivery) -> DataFrame:
     """For each sheet column: its nulls, its exact number of distinct values and its longest text.
 
     `only_null_count` counts the rows that filling this one column would save from being dropped.
     """
-    sheets = read_bundle(spark, source)
+    sheets = read_sheets(spark, source)
     return stack({sheet.table: _column_profiles(rows, sheet) for sheet, rows in sheets.items()}, "table_name")
 
 
@@ -51,11 +51,11 @@ def _column_profiles(rows: DataFrame, sheet: Sheet) -> DataFrame:
     return profiles.select(F.inline("profiles"))
 
 
-def find_label_variants(spark: SparkSession, source: str) -> DataFrame:
+def find_label_variants(spark: SparkSession, source: str | Delivery) -> DataFrame:
     """Labels that differ only in case, padding or accents, each with the commonest spelling as `preferred`."""
     cells = union_all(
         rows.unpivot([], LABEL_COLUMNS[sheet], "column_name", "spelling")
-        for sheet, rows in read_bundle(spark, source).items()
+        for sheet, rows in read_sheets(spark, source).items()
     )
     # Counted first, so that each spelling is folded once rather than once per row.
     counted = cells.filter("spelling IS NOT NULL").groupBy("column_name", "spelling").count()
@@ -74,7 +74,7 @@ def lateness_profile(spark: SparkSession, source: str, run_date: date) -> DataFr
     `share_within` tells how far back a load must look to catch a given share of the rows. Rows dated
     after `run_date` are taken for typing errors and ignored.
     """
-    sheets = read_bundle(spark, source, [fact.sheet for fact in FACTS])
+    sheets = read_sheets(spark, source, [fact.sheet for fact in FACTS])
     lags = for_each(spark, FACTS, lambda fact: _days_late(sheets[fact.sheet], fact, run_date))
     rows = stack({fact.sheet.table: lag for fact, lag in lags.items()}, "table_name")
     counted = rows.groupBy("table_name", "days_late").agg(F.count(F.lit(1)).alias("row_count"))

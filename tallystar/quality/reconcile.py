@@ -26,12 +26,12 @@ from tallystar.operators.marks import count_around_mark
 from tallystar.operators.measures import costed_sales
 from tallystar.operators.upsert import winning_rows
 from tallystar.session import for_each
-from tallystar.sources.bundle import read_bundle, read_sheet
+from tallystar.sources.delivery import Delivery, read_sheet, read_sheets
 from tallystar.storage.snapshot import Snapshot
 from tallystar.storage.store import Store, read_store
 
 
-def high_water_marks(spark: SparkSession, source: str, warehouse: str | Store | None = None) -> DataFrame:
+def high_water_marks(spark: SparkSession, source: str | Delivery, warehouse: str | Store | None = None) -> DataFrame:
     """Per fact: its mark, its stored and undated rows, and how many sheet rows wait behind the mark."""
     stored = read_store(spark, warehouse or source)
 
@@ -49,12 +49,14 @@ def high_water_marks(spark: SparkSession, source: str, warehouse: str | Store |
     return stack({fact.name: row for fact, row in for_each(spark, FACTS, status).items()}, "table_name")
 
 
-def reconcile_sales_by_day(spark: SparkSession, source: str, warehouse: str | Store | None = None) -> DataFrame:
+def reconcile_sales_by_day(
+    spark: SparkSession, source: str | Delivery, warehouse: str | Store | None = None
+) -> DataFrame:
     """Each day's loadable sheet sales against its stored sales, with a `verdict`.
 
     The verdict is match, differs, sheet_only or stored_only. Stored sales without a date share a null day.
     """
-    sheets, stored = read_bundle(spark, source, [SALES, PRODUCTS]), read_store(spark, warehouse or source)
+    sheets, stored = read_sheets(spark, source, [SALES, PRODUCTS]), read_store(spark, warehouse or source)
     in_sheet = costed_sales(sheets[SALES], sheets[PRODUCTS]).withColumn("calendar_date", day_of("sale_date"))
     in_fact = attach_date(stored.read(FACT_SALES), stored.read(DIM_DATE), "left")
     both = union_all(
@@ -78,9 +80,11 @@ def reconcile_sales_by_day(spark: SparkSession, source: str, warehouse: str | St
     return days.withColumn("verdict", verdict)
 
 
-def dimension_change_log(spark: SparkSession, source: str, warehouse: str | Store | None = None) -> DataFrame:
+def dimension_change_log(
+    spark: SparkSession, source: str | Delivery, warehouse: str | Store | None = None
+) -> DataFrame:
     """Every stored customer and product value that the next upsert would overwrite, old and new as text."""
-    sheets = read_bundle(spark, source, [dimension.sheet for dimension in DIMENSIONS])
+    sheets = read_sheets(spark, source, [dimension.sheet for dimension in DIMENSIONS])
     stored = read_store(spark, warehouse or source)
 
     def changes(dimension: Dimension) -> DataFrame:

@@ -64,11 +64,6 @@ def read_bundle(
     return for_each(spark, sheets, lambda sheet: read(spark, _dataset_paths(bundle, sheet), sheet))
 
 
-def read_sheet(spark: SparkSession, location: str | Store, sheet: Sheet) -> DataFrame:
-    """One sheet of a Parquet bundle."""
-    return _read_parquet(spark, _dataset_paths(read_store(spark, location), sheet), sheet)
-
-
 def write_bundle(run: Run, sheets: Mapping[Sheet, DataFrame], file_format: str = "parquet") -> None:
     """Write one folder per sheet under its source headers, plus `source_seq` where the rows have one."""
     _check_format(file_format, ("parquet", "csv"))

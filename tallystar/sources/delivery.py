@@ -41,3 +41,17 @@ def read_delivery(
         scan = WorkbookScan(workbook_files(spark, source), sheets)
         return Delivery({sheet: scan.stacked_rows(sheet) for sheet in sheets}, scan.refused_files())
     return Delivery(bundle.read_bundle(spark, source, sheets, source_format))
+
+
+def read_sheets(
+    spark: SparkSession, source: str | Delivery, sheets: Iterable[Sheet] = SHEETS
+) -> dict[Sheet, DataFrame]:
+    """Just these sheets, from a Parquet bundle or from a ready `Delivery`."""
+    sheets = list(sheets)
+    delivered = read_delivery(spark, source, sheets=sheets).sheets
+    return {sheet: delivered[sheet] for sheet in sheets}
+
+
+def read_sheet(spark: SparkSession, source: str | Delivery, sheet: Sheet) -> DataFrame:
+    """One sheet, from a Parquet bundle or from a ready `Delivery`."""
+    return read_sheets(spark, source, [sheet])[sheet]

@@ -33,6 +33,7 @@ class Piece:
         return cls(path, first_day=date.max, last_day=date.min)
 
     def overlaps(self, first_day: date, last_day: date) -> bool:
+        """Whether the piece can hold a day in the range, both ends included."""
         return max(self.first_day, first_day) <= min(self.last_day, last_day)
 
 
@@ -63,9 +64,11 @@ class Snapshot:
     progress: Mapping[str, Any] = field(default_factory=dict)
 
     def contents(self, table: Table) -> Contents:
+        """What is recorded about a table; nothing if it was never written."""
         return self.tables.get(table.name, Contents())
 
     def pieces(self, table: Table) -> tuple[Piece, ...]:
+        """The folders that make up a table."""
         return self.contents(table).pieces
 
     def schema(self, table: Table) -> StructType:
@@ -108,6 +111,8 @@ class Snapshot:
 
     @classmethod
     def from_json(cls, spark: SparkSession, location: str, text: str) -> Snapshot:
+        """The snapshot that `to_json` described, wherever its location is now."""
+
         def piece(path: str, first_day: str, last_day: str) -> Piece:
             absolute = path if ":/" in path else f"{location}/{path}"
             return Piece(absolute, date.fromisoformat(first_day), date.fromisoformat(last_day))

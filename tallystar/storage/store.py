@@ -10,6 +10,7 @@ that lists the live ones. Readers follow the newest such file and never see a ha
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
@@ -41,7 +42,7 @@ class Store:
     def __init__(
         self, spark: SparkSession, location: str, *, parallel: bool = True, listener: runlog.Listener | None = None
     ):
-        self.spark, self.location = spark, files.qualified(spark, str(location))
+        self.spark, self.location = spark, files.qualified(spark, os.fspath(location))
         self._parallel, self._listener = parallel, listener
 
     def is_published(self) -> bool:

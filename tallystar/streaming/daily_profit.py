@@ -13,7 +13,7 @@ from tallystar.model import FACTS, MONEY_TOTAL, PRODUCTS, Table
 from tallystar.operators.cleaning import drop_incomplete
 from tallystar.operators.lookup import lookup
 from tallystar.operators.measures import known_costs
-from tallystar.sources.bundle import read_sheet
+from tallystar.sources.delivery import read_sheet
 from tallystar.storage.run import Run
 from tallystar.storage.scratch import stage
 from tallystar.storage.store import Store, open_store

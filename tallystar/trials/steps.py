@@ -32,7 +32,7 @@ from tallystar.model import (
 )
 from tallystar.operators import calendar, cleaning, exports, marks, measures, upsert
 from tallystar.session import for_each
-from tallystar.sources.bundle import read_bundle, read_sheet
+from tallystar.sources.delivery import read_sheet, read_sheets
 from tallystar.storage.snapshot import Snapshot
 from tallystar.storage.store import read_store
 from tallystar.trials.workspace import fork_warehouse
@@ -54,7 +54,7 @@ def normalize_date(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_incomplete(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of all four sheets that have a value in every column."""
-    complete = {sheet.table: cleaning.drop_incomplete(rows) for sheet, rows in read_bundle(spark, folder).items()}
+    complete = {sheet.table: cleaning.drop_incomplete(rows) for sheet, rows in read_sheets(spark, folder).items()}
     return stack_in_model_order(complete, "table_name")
 
 
@@ -81,12 +81,12 @@ def profit(spark: SparkSession, folder: str) -> DataFrame:
 
 def transform_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The day, revenue, cost and profit of each sale that a load accepts, traceable to its sheet row."""
-    return _transformed_sales(read_bundle(spark, folder, [SALES, PRODUCTS]))
+    return _transformed_sales(read_sheets(spark, folder, [SALES, PRODUCTS]))
 
 
 def transform_sources(spark: SparkSession, folder: str) -> DataFrame:
     """All four sheets as a load sees them: sales costed first, then incomplete rows dropped everywhere."""
-    sheets = read_bundle(spark, folder)
+    sheets = read_sheets(spark, folder)
     clean = {sheet: cleaning.drop_incomplete(rows) for sheet, rows in sheets.items()}
     clean[SALES] = _transformed_sales(sheets)
     clean[EXPENSES] = clean[EXPENSES].withColumn("expense_date", day_of("expense_date"))
@@ -139,7 +139,7 @@ def first_run_bypass(spark: SparkSession, folder: str) -> DataFrame:
 
 def count_new_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The number of rows that an incremental load would append to each fact."""
-    stored, sheets = read_store(spark, folder), read_bundle(spark, folder, [SALES, PRODUCTS, EXPENSES])
+    stored, sheets = read_store(spark, folder), read_sheets(spark, folder, [SALES, PRODUCTS, EXPENSES])
 
     def count(fact: Fact) -> DataFrame:
         waiting = marks.after_mark(sheets[fact.sheet], fact.date_column, marks.read_mark(stored, fact))
@@ -193,7 +193,7 @@ def export_expenses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _measured_sales(spark: SparkSession, folder: str) -> DataFrame:
-    sheets = read_bundle(spark, folder, [SALES, PRODUCTS])
+    sheets = read_sheets(spark, folder, [SALES, PRODUCTS])
     costed = measures.with_unit_cost(sheets[SALES], sheets[PRODUCTS])
     return measures.with_cost_and_profit(measures.with_gross_revenue(costed))
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import DateType
 from tallystar.frames import estimated_bytes, stack
 from tallystar.model import CUSTOMERS, EXPENSES, FACTS, SALES, SEQ, Sheet
 from tallystar.session import for_each
-from tallystar.sources.bundle import read_bundle
+from tallystar.sources.delivery import read_sheets
 from tallystar.sources.workbooks import PACKED_FILES, workbook_files
 from tallystar.storage import files
 from tallystar.storage.scratch import scratch_folder
@@ -68,7 +68,7 @@ def stream_dedupe_expenses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _sheets(spark: SparkSession, folder: str, *sheets: Sheet) -> dict[str, DataFrame]:
-    return {sheet.table: rows for sheet, rows in read_bundle(spark, folder, sheets).items()}
+    return {sheet.table: rows for sheet, rows in read_sheets(spark, folder, sheets).items()}
 
 
 def _replay(

@@ -3,9 +3,12 @@
 import pytest
 
 from tallystar.cli import JOBS, build_parser, main
+from tallystar.model import CUSTOMERS, EXPENSES, PRODUCTS, SALES, SHEETS_WITH_TEXT_IDS
+from tallystar.sources.delivery import read_delivery
 from tallystar.sources.embedded import embedded_database
 from tests.compare import rows
-from tests.tables import expense, january, product, sale
+from tests.spreadsheets import make_workbook
+from tests.tables import arrow_table, customer, expense, january, product, sale
 
 
 def test_a_load_and_a_report(spark, folder_with, tmp_path, capsys):
@@ -27,6 +30,30 @@ def test_a_database_is_given_by_its_url(spark, folder_with):
         assert [database.has_table(name) for name in ("dim_date", "dim_product", "fact_sales")] == [True, True, False]
 
 
+def test_a_workbook_with_text_ids_goes_into_a_database_and_back(spark, folder_with, tmp_path, capsys):
+    entries = {
+        SALES: [sale("2024-01-02", "C1", "P1")],
+        CUSTOMERS: [customer("C1"), customer("c1")],
+        PRODUCTS: [product("P1")],
+        EXPENSES: [expense("G1", "2024-01-03")] * 2,
+    }
+    book, export = tmp_path / "book.xlsx", str(tmp_path / "export")
+    book.write_bytes(make_workbook({sheet.name: [sheet.headers.values(), *entries[sheet]] for sheet in entries}))
+    source_options = ["--source-format", "xlsx", "--text-ids"]
+
+    main(["profile-source-columns", str(book), *source_options])
+    assert "raw_expenses" in capsys.readouterr().out
+    with embedded_database(spark) as database:
+        database.create_tables({"dim_date": spark.createDataFrame(arrow_table("dim_date", january()))})
+        for load in ("full-load-to-database", "incremental-load-to-database"):
+            main([load, str(book), database.url, *source_options])
+        main(["export-from-database", database.url, export, "--file-format", "xlsx"])
+
+    exported, original = (read_delivery(spark, path, "xlsx", SHEETS_WITH_TEXT_IDS) for path in (export, str(book)))
+    for sheet in entries:
+        assert rows(exported.sheets[sheet], *sheet.columns) == rows(original.sheets[sheet], *sheet.columns)
+
+
 def test_every_job_has_help(capsys):
     for arguments in [[], *([job.__name__.replace("_", "-")] for job in JOBS)]:
         with pytest.raises(SystemExit, match="0"):
