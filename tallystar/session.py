@@ -16,6 +16,8 @@ Result = TypeVar("Result")
 SETTINGS = {
     # Recording a Python call site for every expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One load compiles about as many classes as the default cache holds, so repeated runs would start over.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
