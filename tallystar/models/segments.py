@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions.money import list_price, ratio
@@ -20,9 +20,13 @@ from tallystar.storage.scratch import stage
 # Traits are hashed into this many slots, which bounds the size of the model.
 TRAIT_SLOTS = 2**14
 TRAITS_PER_SALE = 3
+SIZES_PER_DOUBLING = 3
+DISCOUNT_STEP = 0.025
 # Rarer segments are mostly misspellings, and too thin to learn from.
 MIN_SEGMENT_SHARE = 0.01
 SMOOTHING = 1.0
+# Beyond this, a customer's count of a trait is damped, so that no catch-all account speaks for its segment.
+UNDAMPED_COUNT = 25
 
 
 def predict_missing_segment(spark: SparkSession, source: str | Delivery) -> DataFrame:
@@ -39,24 +43,14 @@ def predict_missing_segment(spark: SparkSession, source: str | Delivery) -> Data
         lambda: stage(_trait_counts(sheets[SALES], sheets[PRODUCTS])),
     )
     trains = F.col("segment").isNotNull() & ~is_held_out()
-    sizes = _segment_sizes(customers.filter(trains))
-
-    figures = [F.expr(f"sum(count) DIV {TRAITS_PER_SALE} AS sale_count")]
-    predicted = F.lit(None).cast("string")
-    if sizes:
-        weights = _trait_weights(habits.join(customers.filter(trains), "customer_id"), sizes)
-        habits = habits.join(F.broadcast(weights), "trait", "left")
-        figures += [F.expr(f"sum(count * weight_{at}) AS score_{at}") for at in range(len(sizes))]
-        scores = F.array(
-            *(F.coalesce(f"score_{at}", F.lit(0.0)) + math.log(size) for at, size in enumerate(sizes.values()))
-        )
-        predicted = F.element_at(F.lit(list(sizes)), F.array_position(scores, F.array_max(scores)).cast("int"))
-
-    return customers.filter(~trains).join(habits.groupBy("customer_id").agg(*figures), "customer_id", "left").select(
+    training, others = customers.filter(trains), customers.filter(~trains)
+    sizes = _segment_sizes(training)
+    weights = _trait_weights(habits.join(training, "customer_id"), sizes)
+    return others.join(_scores(habits, weights, len(sizes)), "customer_id", "left").select(
         "customer_id",
         F.col("segment").alias("known_segment"),
         F.coalesce("sale_count", F.lit(0)).alias("sale_count"),
-        predicted.alias("predicted_segment"),
+        _likeliest_segment(sizes).alias("predicted_segment"),
     )
 
 
@@ -67,8 +61,8 @@ def _trait_counts(sales: DataFrame, products: DataFrame) -> DataFrame:
     described = lookup(sales, current.select("product_id", "category", price), "product_id")
     traits = {
         "category": F.col("category"),
-        "size": F.floor(3 * F.log2(F.abs(F.col("quantity").cast("double")))),
-        "discount": F.round(40 * ratio(F.col("unit_price"), F.col("list_price"))),
+        "size": F.floor(SIZES_PER_DOUBLING * F.log2(F.abs(F.col("quantity").cast("double")))),
+        "discount": F.rint(ratio(F.col("unit_price"), F.col("list_price")) / DISCOUNT_STEP),
     }
     slots = (F.pmod(F.hash(F.lit(name), value), F.lit(TRAIT_SLOTS)) for name, value in traits.items())
     shown = described.select("customer_id", F.explode(F.array(*slots)).alias("trait"))
@@ -86,14 +80,32 @@ def _segment_sizes(trainers: DataFrame) -> dict[str, int]:
 
 
 def _trait_weights(labelled: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
-    """One row per trait, with its log frequency in each segment as `weight_<number>`."""
-    # Damped, so that one catch-all account cannot speak for its whole segment.
-    evidence = F.least(F.col("count"), 5 * F.sqrt("count"))
-    sums = [
-        (F.sum(F.when(F.col("segment") == segment, evidence).otherwise(0.0)) + SMOOTHING).alias(f"weight_{at}")
-        for at, segment in enumerate(sizes)
-    ]
-    seen = stage(labelled.groupBy("trait").agg(*sums))
-    columns = seen.drop("trait").columns
-    whole = seen.agg(*(F.sum(column).alias(column) for column in columns)).first()
-    return seen.select("trait", *(F.log(F.col(column) / (whole[column] or 1.0)).alias(column) for column in columns))
+    """One row per trait, whose `weights` are its log frequency in each of the segments."""
+    evidence = F.least(F.col("count"), F.sqrt(UNDAMPED_COUNT * F.col("count")))
+    sums = (F.sum(F.when(F.col("segment") == segment, evidence).otherwise(0.0)) + SMOOTHING for segment in sizes)
+    seen = stage(labelled.groupBy("trait").agg(F.array(*sums).cast("array<double>").alias("evidence")))
+    wholes = seen.agg(_sum_by_segment(F.col("evidence"), len(sizes))).first()[0]
+    shares = F.zip_with("evidence", F.lit(wholes).cast("array<double>"), lambda part, whole: F.log(part / whole))
+    return seen.select("trait", shares.alias("weights"))
+
+
+def _scores(habits: DataFrame, weights: DataFrame, segments: int) -> DataFrame:
+    """Each buyer's `sale_count`, and as `scores` the log likelihood of their traits in each segment."""
+    weighted = habits.join(F.broadcast(weights), "trait", "left")
+    return weighted.groupBy("customer_id").agg(
+        F.expr(f"sum(count) DIV {TRAITS_PER_SALE} AS sale_count"),
+        _sum_by_segment(F.col("weights"), segments, times=F.col("count")).alias("scores"),
+    )
+
+
+def _sum_by_segment(values: Column, segments: int, times: Column | int = 1) -> Column:
+    return F.array(*(F.sum(values[at] * times) for at in range(segments))).cast("array<double>")
+
+
+def _likeliest_segment(sizes: Mapping[str, int]) -> Column:
+    """The segment with the best score, given its size. Without sales that is the largest one."""
+    odds = F.array(
+        *(F.coalesce(F.col("scores")[at], F.lit(0.0)) + math.log(size) for at, size in enumerate(sizes.values()))
+    ).cast("array<double>")
+    best = F.array_position(odds, F.array_max(odds)).cast("int")
+    return F.element_at(F.lit(list(sizes)).cast("array<string>"), best)

@@ -6,7 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StructField
+from pyspark.sql.types import DataType, DoubleType, FloatType, FractionalType, IntegralType, StructField
 
 from tallystar.frames import quoted
 from tallystar.model import SEQ, Sheet
@@ -44,7 +44,7 @@ def conform(rows: DataFrame, sheet: Sheet) -> DataFrame:
     selected = [found.pop(SEQ).name] if SEQ in found else []
     for name, header in sheet.headers.items():
         field = found.pop(name if name in found else header)
-        selected.append(f"CAST({_value(field)} AS {sheet.types[name].simpleString()}) AS {name}")
+        selected.append(f"{_cast(field, sheet.types[name])} AS {name}")
     return rows.selectExpr(*selected, *map(quoted, found))
 
 
@@ -75,6 +75,14 @@ def missing_columns(rows: DataFrame) -> Column:
     return F.concat_ws(",", *gaps)
 
 
+def _cast(field: StructField, declared: DataType) -> str:
+    """A cast that refuses to cut a fraction off a value that is declared whole."""
+    value = _value(field)
+    if isinstance(field.dataType, FractionalType) and isinstance(declared, IntegralType):
+        value = f"IF({value} % 1 <> 0, raise_error({value} || ' is not a whole number'), {value})"
+    return f"CAST({value} AS {declared.simpleString()})"
+
+
 def _value(field: StructField) -> str:
     is_floating = isinstance(field.dataType, (FloatType, DoubleType))
     return f"nanvl({quoted(field.name)}, NULL)" if is_floating else quoted(field.name)

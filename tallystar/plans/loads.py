@@ -13,6 +13,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallystar.frames import quoted, stack, union_all
 from tallystar.functions.dates import latest
@@ -22,6 +23,7 @@ from tallystar.model import (
     FACT_SALES,
     FACTS,
     PRODUCTS,
+    SEQ,
     SHEETS,
     STAR,
     Dimension,
@@ -214,9 +216,13 @@ class _Load:
 
     def _hold_future_rows(self, fact: Fact) -> int:
         future = self._waiting_rows(fact).filter(is_after(fact.date_column, self.run_date))
-        held = loadable_rows(fact, future, self.delivery.sheets)
-        run_id = F.lit(self.run.log.run_id).alias("run_id")
-        return self.run.append(held_table(fact), held.select(run_id, *map(quoted, future.columns))).row_count
+        held = loadable_rows(fact, future, self.delivery.sheets).select(
+            F.lit(self.run.log.run_id).alias("run_id"), *map(quoted, future.columns)
+        )
+        if isinstance(held.schema[SEQ].dataType, StructType):
+            # A file and row number are kept as text, so that one table serves sources of every format.
+            held = held.withColumns({SEQ: F.lit(None).cast("bigint"), "source_place": F.to_json(SEQ)})
+        return self.run.append(held_table(fact), held).row_count
 
     def _extended_calendar(self, facts: Sequence[Fact]) -> DataFrame:
         calendar = self.run.before.read(DIM_DATE)

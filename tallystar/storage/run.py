@@ -73,7 +73,7 @@ class Run:
         """Make the table consist of these rows. Those of a fact must also carry their `calendar_date`.
 
         Args:
-            keep: stored pieces that stay part of the table. The rows are then cast to its types.
+            keep: stored pieces that stay part of the table. Its columns and their types then stay too.
             trace: further columns to keep in the files, which the table's readers do not see.
             observe: aggregates to compute during the write.
             period: partition a fact by `month`, `quarter` or `year`, now and in all later writes.
@@ -83,7 +83,8 @@ class Run:
         if keep:
             rows = _cast_like(rows, self.before.schema(table))
         written = self._write(table, rows, [*columns, *trace], observe or {}, period)
-        schema = StructType([written.schema[name] for name in columns])
+        earlier = {field.name: field for field in self.before.schema(table)} if keep else {}
+        schema = StructType(list((earlier | {name: written.schema[name] for name in columns}).values()))
         self.changes[table.name] = Contents((*keep, *written.pieces), schema, period)
         self.log.note(f"write {table.name}", row_count=written.row_count)
         return written

@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from tallystar.frames import no_rows
+from tallystar.frames import no_rows, quoted, union_all
 from tallystar.model import Fact, Table
 
 
@@ -21,11 +21,15 @@ class MissingTableError(LookupError):
 
 @dataclass(frozen=True)
 class Piece:
-    """A folder of a table's rows, and the days they can fall on. By default that is any day."""
+    """A folder of a table's rows, and the days they can fall on. By default that is any day.
+
+    A `foreign` piece was found in place rather than written by a run, and may have partition folders of its own.
+    """
 
     path: str
     first_day: date = date.min
     last_day: date = date.max
+    foreign: bool = False
 
     @classmethod
     def undated(cls, path: str) -> Piece:
@@ -48,9 +52,13 @@ class Contents:
 
 def read_pieces(spark: SparkSession, pieces: Sequence[Piece], schema: StructType) -> DataFrame:
     """The rows in some pieces, under a declared schema."""
-    if not pieces:
+    # One scan cannot span folders that are partitioned differently.
+    scans = [[piece.path] for piece in pieces if piece.foreign]
+    if written := [piece.path for piece in pieces if not piece.foreign]:
+        scans.append(written)
+    if not scans:
         return no_rows(spark, schema)
-    return spark.read.schema(schema).parquet(*(piece.path for piece in pieces))
+    return union_all(spark.read.schema(schema).parquet(*paths) for paths in scans).select(*map(quoted, schema.names))
 
 
 @dataclass(frozen=True)
@@ -100,7 +108,7 @@ class Snapshot:
                 "schema": contents.schema.jsonValue() if contents.schema else None,
                 "period": contents.period,
                 "pieces": [
-                    [piece.path.removeprefix(f"{self.location}/"), piece.first_day, piece.last_day]
+                    [piece.path.removeprefix(f"{self.location}/"), piece.first_day, piece.last_day, piece.foreign]
                     for piece in contents.pieces
                 ],
             }
@@ -113,9 +121,9 @@ class Snapshot:
     def from_json(cls, spark: SparkSession, location: str, text: str) -> Snapshot:
         """The snapshot that `to_json` described, wherever its location is now."""
 
-        def piece(path: str, first_day: str, last_day: str) -> Piece:
+        def piece(path: str, first_day: str, last_day: str, foreign: bool) -> Piece:
             absolute = path if ":/" in path else f"{location}/{path}"
-            return Piece(absolute, date.fromisoformat(first_day), date.fromisoformat(last_day))
+            return Piece(absolute, date.fromisoformat(first_day), date.fromisoformat(last_day), foreign)
 
         document = json.loads(text)
         tables = {

@@ -55,7 +55,7 @@ class Store:
             text = files.read_text(self.spark, f"{self.location}/{VERSIONS}/{versions[-1]}")
             return Snapshot.from_json(self.spark, self.location, text)
         tables = {
-            name.removesuffix(".parquet"): Contents((Piece(f"{self.location}/{name}"),))
+            name.removesuffix(".parquet"): Contents((Piece(f"{self.location}/{name}", foreign=True),))
             for name in files.names_in(self.spark, self.location)
             if name not in (DATA, VERSIONS, RUNS)
         }

@@ -12,8 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallystar import Store, export_warehouse, full_load
-from tallystar.model import CUSTOMERS, DIM_CUSTOMER, EXPORTED_SHEETS, PRODUCTS, SALES, SHEETS
-from tallystar.operators.cleaning import MissingColumnsError, drop_incomplete
+from tallystar.model import CUSTOMERS, DIM_CUSTOMER, EXPORTED_SHEETS, MONEY, PRODUCTS, SALES, SHEETS
+from tallystar.operators.cleaning import MissingColumnsError, conform, drop_incomplete
 from tallystar.plans import intake
 from tallystar.plans.exports import publish_sheets
 from tallystar.sources.bundle import read_bundle
@@ -98,6 +98,15 @@ def test_parquet_columns_are_found_by_header_and_cast(spark, tmp_path):
     assert by_key(products, "product_id", "unit_cost") == {1: Decimal("4.10"), 2: None}
 
 
+def test_a_fractional_quantity_is_refused_unless_it_is_declared(spark, folder_with):
+    sales = read_bundle(spark, folder_with(raw_sales=[sale("2024-01-01", quantity=5)]), [SALES])[SALES]
+    assert values(conform(sales.withColumn("quantity", sales.quantity / 5), SALES), "quantity") == [1]
+    halved = sales.withColumn("quantity", sales.quantity / 2)
+    assert values(conform(halved, SALES.retyped(quantity=MONEY)), "quantity") == [Decimal("2.5")]
+    with pytest.raises(Exception, match="2.5 is not a whole number"):
+        conform(halved, SALES).collect()
+
+
 def test_an_export_has_the_source_headers_and_replaces_the_one_before(spark, folder_with, tmp_path):
     for cost in ("1.00", "4.01"):
         warehouse = folder_with(dim_date=january(), dim_product=[product(10, cost)], fact_sales=[stored_sale(99)])

@@ -19,7 +19,7 @@ from tallystar.plans.strict import OFFENDING_SALES, strict_full_load
 from tallystar.sources.bundle import read_bundle
 from tallystar.storage.snapshot import MissingTableError
 from tests.compare import by_key, rows, values
-from tests.tables import customer, expense, january, odd_tables, product, sale, stored_sale, write_tables
+from tests.tables import arrow_table, customer, expense, january, odd_tables, product, sale, stored_sale, write_tables
 
 FIRST_SHEETS = {
     "raw_products": [product(10), product(11, "10.00"), product(12, "2.00", category=None), product(13, None)],
@@ -191,6 +191,25 @@ def test_a_future_date_blocks_later_loads_unless_it_is_held_back(spark, folder_w
     assert rows(held) == rows(spark.read.parquet(f"{mistyped}/raw_sales.parquet").filter("source_seq = 2"))
 
 
+def test_rows_held_from_different_kinds_of_source_share_one_table(spark, folder_with, warehouse):
+    numbered, unnumbered = (folder_with(raw_expenses=[expense(key, "2044-01-01")]) for key in (1, 2))
+    path = f"{unnumbered}/raw_expenses.parquet"
+    pq.write_table(pq.read_table(path).drop_columns("source_seq"), path)
+    for source in (numbered, unnumbered, numbered):
+        incremental_load(spark, source, warehouse, tables=[FACT_EXPENSES], run_date=date(2024, 6, 1))
+    held = warehouse.snapshot().read(held_table(FACT_EXPENSES))
+    assert rows(held, "expense_id", "source_seq", held.source_place.isNull()) == {(1, 1, True): 2, (2, None, False): 1}
+
+
+def test_a_plain_table_with_its_own_partitions_can_be_appended_to(spark, second, tmp_path):
+    pq.write_table(arrow_table("dim_date", january()), tmp_path / "dim_date.parquet")
+    history = arrow_table("fact_sales", [stored_sale(99), stored_sale(95)])
+    pq.write_to_dataset(history, tmp_path / "fact_sales", partition_cols=["date_key"])
+    incremental_load(spark, second, str(tmp_path), tables=[FACT_SALES])
+    sales = Store(spark, str(tmp_path)).snapshot().read(FACT_SALES)
+    assert tuple(sales.columns) == FACT_SALES.columns and values(sales, "date_key") == [94, 95, 99]
+
+
 def test_a_warehouse_needs_a_calendar_or_leave_to_extend_it(spark, first, tmp_path):
     with pytest.raises(MissingTableError, match="calendar"):
         incremental_load(spark, first, str(tmp_path))
