@@ -25,6 +25,12 @@ def _locate(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe=":/@"))
 
 
+def open_raw(path: str) -> BinaryIO:
+    """A file's bytes as a stream, not decompressed whatever its name ends in."""
+    system, located = _locate(path)
+    return system.open_input_stream(located, compression=None, buffer_size=4 << 20)
+
+
 def csv_header(path: str) -> list[str]:
     """The cells of a CSV file's first row. Only the start of the file is read."""
     system, located = _locate(path)
