@@ -12,26 +12,29 @@ from tallystar.operators.lookup import lookup
 from tallystar.storage.scratch import stage
 
 
-def lowest_connected(links: DataFrame, left: str, right: str) -> DataFrame:
-    """For each `node` that is not the lowest of its component, that lowest node as `root`."""
+def lowest_connected(links: DataFrame, left: str, right: str, *, broadcast_bytes: int | None = None) -> DataFrame:
+    """For each `node` that is not the lowest of its component, that lowest node as `root`.
+
+    `broadcast_bytes` is passed to `lookup` for the joins of each step.
+    """
     ordered = links.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
     edges = stage(ordered.filter("high > low").distinct())
     while True:
-        shortened = _large_star(edges)
-        edges = _small_star(shortened)
+        shortened = _large_star(edges, broadcast_bytes)
+        edges = _small_star(shortened, broadcast_bytes)
         if shortened.unionByName(edges).filter("moved").isEmpty():
             return edges.selectExpr("high AS node", "low AS root")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, broadcast_bytes: int | None) -> DataFrame:
     """Point each edge past its low end, to that end's own lowest neighbour."""
-    joined = lookup(edges, _parents(edges, key="low"), "low")
+    joined = lookup(edges, _parents(edges, key="low"), "low", broadcast_bytes=broadcast_bytes)
     return _settle(joined.selectExpr("high", "coalesce(parent, low) AS low", "parent IS NOT NULL AS moved"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, broadcast_bytes: int | None) -> DataFrame:
     """Leave each node one edge, to its lowest neighbour, and tie its other lower neighbours to that one."""
-    joined = lookup(edges, _parents(edges, key="high"), "high")
+    joined = lookup(edges, _parents(edges, key="high"), "high", broadcast_bytes=broadcast_bytes)
     return _settle(
         joined.selectExpr("IF(low = parent, high, low) AS high", "parent AS low", "low > parent AS moved")
     )
