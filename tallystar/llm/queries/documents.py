@@ -7,8 +7,18 @@ from pyspark.sql import functions as F
 
 from tallystar.llm import pii
 from tallystar.llm.bpe import BytePairCodec
+from tallystar.llm.decontamination import find_leaks
+from tallystar.llm.language_model import score_documents
 from tallystar.llm.merging import ID_BYTES
-from tallystar.llm.queries import read_table
+from tallystar.llm.near_duplicates import find_near_duplicates
+from tallystar.llm.quality import QualityModel
+from tallystar.llm.queries import in_fold, read_table
+from tallystar.llm.repeated_lines import LineDeduplicator
+
+MIN_QUALITY = 0.7
+# The fold that a model does not learn from, and the number of folds.
+QUALITY_HOLDOUT, LANGUAGE_HOLDOUT = (2, 4), (0, 10)
+LINE_DEDUPLICATOR = LineDeduplicator(min_documents=3, min_length=20, keep="last")
 
 
 def tokenize(documents: DataFrame) -> DataFrame:
@@ -45,3 +55,45 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(of_kind(*base_kinds)), 256).alias("base_sha256"),
         listed("found").alias("spans"),
     )
+
+
+def train_quality_model(documents: DataFrame, folder: str) -> QualityModel:
+    """A classifier for the folder's quality labels. A quarter of them is held out, to measure it on."""
+    labels = read_table(documents.sparkSession, folder, "labels")
+    return QualityModel.train(documents, labels.filter(~in_fold(*QUALITY_HOLDOUT)))
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality score, and whether it is high enough to keep the document."""
+    documents = read_table(spark, folder, "documents")
+    score = train_quality_model(documents, folder).score("text")
+    scores = documents.select("doc_id", in_fold(*QUALITY_HOLDOUT).alias("held_out"), score.alias("score"))
+    return scores.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near copies, and whether it is the one to keep."""
+    return find_near_duplicates(read_table(spark, folder, "documents"))
+
+
+def score_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability and perplexity under a model of nine tenths of the documents."""
+    return score_documents(read_table(spark, folder, "documents"), trains=~in_fold(*LANGUAGE_HOLDOUT))
+
+
+def deduplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines every document has and loses, with a digest of the text that it keeps."""
+    report = LINE_DEDUPLICATOR.report(read_table(spark, folder, "documents"))
+    return report.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def find_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, whether it gives benchmark items away, which ones, and the largest overlap."""
+    found = find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size("leaks").cast("long").alias("n_items"),
+        F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("items"),
+        F.coalesce(F.array_max("leaks.overlap"), F.lit(0.0)).alias("overlap"),
+    )
