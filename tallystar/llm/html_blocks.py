@@ -36,6 +36,7 @@ RUNNING_TEXT = HEADINGS | frozenset("p pre li dt dd td th blockquote caption fig
 GROUPINGS = frozenset("ul ol dl table thead tbody tfoot tr figure details hgroup hr".split())
 FURNITURE = frozenset("nav menu header footer aside form search address".split())
 BLOCKS = RUNNING_TEXT | GROUPINGS | FURNITURE | frozenset("html body div section article main center fieldset".split())
+CONTAINERS = BLOCKS - RUNNING_TEXT - GROUPINGS | {"td"}
 CELL_ENDS = frozenset("td th tr tbody tfoot".split())
 ENDED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": CELL_ENDS, "th": CELL_ENDS}
 
@@ -71,18 +72,22 @@ FEATURES = (
 
 @dataclass(eq=False)
 class Furniture:
-    """An element whose tag or name says that it is not the article."""
+    """An element whose tag or name says that it is not the article, unless it turns out to be wrapped around it."""
 
     may_wrap_article: bool
     holds_article: bool = False
 
 
 class Context(NamedTuple):
-    """What the open elements say about the text inside them."""
+    """What the open elements say about the text inside them.
+
+    Containers are known by where they start: that of the open block, and that of any block opened inside it.
+    """
 
     block: str = "body"
     block_depth: int = 0
     container: int = 0
+    inner_container: int = 0
     mark: int = UNMARKED
     furniture: Furniture | None = None
     linked: bool = False
@@ -225,8 +230,9 @@ def _enter(outer: Context, name: str, source: str, depth: int, position: int) ->
     # A header inside an article holds its title.
     is_page_header = "header" in names and ARTICLE not in (mark, outer.mark)
     if is_page_header or name in FURNITURE - {"header"} or names & FURNITURE_NAMES:
-        furniture = Furniture(may_wrap_article=name in ("div", "form") and (not furniture or furniture.may_wrap_article))
+        furniture = Furniture(name in ("div", "form") and (not furniture or furniture.may_wrap_article))
     elif furniture and furniture.may_wrap_article and (name == "main" or name == "h1" and outer.mark == ARTICLE):
         furniture.holds_article = True
-    container = outer.container if name in RUNNING_TEXT or name in GROUPINGS else position
-    return Context(name, depth, container, max(mark, outer.mark), furniture, outer.linked, hidden)
+    container = outer.inner_container
+    inner_container = position if name in CONTAINERS else container
+    return Context(name, depth, container, inner_container, max(mark, outer.mark), furniture, outer.linked, hidden)

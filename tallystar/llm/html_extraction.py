@@ -19,7 +19,7 @@ from tallystar.llm.decision_tree import Split, classify, grow_tree
 from tallystar.llm.html_blocks import FEATURES, block_features, text_blocks
 from tallystar.llm.html_layouts import labelled_layouts
 
-MAX_DEPTH, MIN_LEAF = 9, 6
+MAX_DEPTH, MIN_LEAF = 9, 10
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,7 @@ from random import Random
 SEMANTIC, NAMED, BARE = STYLES = range(3)
 
 
-def labelled_layouts(count: int = 400, seed: int = 0) -> list[tuple[str, str]]:
+def labelled_layouts(count: int = 900, seed: int = 0) -> list[tuple[str, str]]:
     """Pairs of a page's HTML and its main text."""
     random = Random(seed)
     return [_Page(random).compose() for _ in range(count)]
@@ -21,6 +21,8 @@ class _Page:
     def __init__(self, random: Random) -> None:
         self.random = random
         self.style = random.choice(STYLES)
+        self.paragraph_tag = random.choice(["p", "p", "p", "p", "div"])
+        self.clutter = random.choice([0.0, 0.3, 0.6, 0.9])
         self.main_text: list[str] = []
         self.phrases = 0
 
@@ -31,7 +33,7 @@ class _Page:
         return f"<html><body>{above}{article}{below}</body></html>", "\n".join(self.main_text)
 
     def some(self, *parts) -> str:
-        return "".join(part() for part in parts if self.random.random() < 0.6)
+        return "".join(part() for part in parts if self.random.random() < self.clutter)
 
     def several(self, part, fewest: int, most: int) -> str:
         return "".join(part() for _ in range(self.random.randint(fewest, most)))
@@ -100,7 +102,7 @@ class _Page:
         return f"<{tag}>{text}</{tag}>"
 
     def paragraph(self) -> str:
-        return self.content("p", self.phrase(10, 200, "."))
+        return self.content(self.paragraph_tag, self.phrase(10, 200, "."))
 
     def paragraph_with_link(self) -> str:
         before, linked, after = self.phrase(2, 50), self.phrase(1, 7), self.phrase(1, 50, ".")
@@ -121,15 +123,16 @@ class _Page:
             lambda: self.link_list(2, 10): 0.3,
         }
         if self.style != BARE:
-            weighted[lambda: self.content("div", self.phrase(2, 150, "."))] = 1
+            weighted[lambda: self.content("div", self.phrase(1, 150, self.random.choice([".", ""])))] = 3
             weighted[lambda: f"<section>{self.several(self.article_part, 1, 3)}</section>"] = 1
         return self.random.choices(list(weighted), list(weighted.values()))[0]()
 
     def article(self) -> str:
-        title = self.content("h1", self.phrase(2, 14))
+        title_end = self.random.choice(["", "", "?", None])
+        title = "" if title_end is None else self.content("h1", self.phrase(1, 14, title_end))
         lead = self.paragraph() if self.style == BARE else ""
         body = lead + self.several(self.article_part, 1, 14)
         if self.style == BARE:
-            return f"<div>{title}{body}</div>"
+            return self.random.choice(["<div>{}</div>", "<table><tr><td>{}</table>", "{}"]).format(title + body)
         head = self.random.choice([title, f"<header>{title}</header>"])
         return self.part("article", "post", head + body, always_marked=True)

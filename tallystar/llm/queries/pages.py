@@ -16,7 +16,7 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     archives = scratch_folder(spark, "archives")
     warc.write_archives(read_table(spark, folder, "pages"), archives)
     records = warc.resolve_revisits(warc.read_archives(spark, archives, payloads=False))
-    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def extract_articles(spark: SparkSession, folder: str) -> DataFrame:
