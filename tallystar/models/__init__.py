@@ -1,9 +1,10 @@
 """Models learnt from the warehouse. Each prediction comes with held-out rows on which to judge it."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def is_held_out() -> Column:
-    """One customer in five, by id: they are scored like the rest, but their label is never trained on."""
-    return F.col("customer_id") % 5 == 0
+def is_held_out(customers: DataFrame) -> Column:
+    """One customer in five, by id or its hash if it is text. They are scored, but their label is never trained on."""
+    number = F.crc32("customer_id") if ("customer_id", "string") in customers.dtypes else F.col("customer_id")
+    return number % 5 == 0

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 
 import numpy as np
@@ -99,6 +100,7 @@ def _settle(points: DataFrame, centres: list[Point], clusters: int) -> list[Poin
             earlier, centres = None, [*means.values(), split.lowest, split.highest]
         else:
             earlier, centres = centres, list(means.values()) or centres
+    warnings.warn(f"the clusters have not settled after {MAX_PASSES} passes", stacklevel=3)
     return centres
 
 

@@ -41,7 +41,7 @@ def predict_customer_lapse(spark: SparkSession, warehouse: str | Store, *, horiz
         F.max("age").alias("tenure"),
         *(F.count_if(F.col("age") < days).alias(f"sales_{days}") for days in RECENT_DAYS),
     )
-    customers = stage(histories.filter("sales > 0").withColumn("held_out", is_held_out()))
+    customers = stage(histories.filter("sales > 0").withColumn("held_out", is_held_out(histories)))
     score = _fitted_score(customers.filter("NOT held_out"))
     return customers.select("customer_id", "held_out", "lapsed", score.alias("lapse_score"))
 

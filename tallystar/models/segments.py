@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions.money import list_price, ratio
@@ -17,13 +14,11 @@ from tallystar.session import in_parallel
 from tallystar.sources.delivery import Delivery, read_sheets
 from tallystar.storage.scratch import stage
 
-# Traits are hashed into this many slots, which bounds the size of the model.
+# Traits are hashed into this many slots, which bounds the weights of a segment.
 TRAIT_SLOTS = 2**14
 TRAITS_PER_SALE = 3
 SIZES_PER_DOUBLING = 3
 DISCOUNT_STEP = 0.025
-# Rarer segments are mostly misspellings, and too thin to learn from.
-MIN_SEGMENT_SHARE = 0.01
 SMOOTHING = 1.0
 # Beyond this, a customer's count of a trait is damped, so that no catch-all account speaks for its segment.
 UNDAMPED_COUNT = 25
@@ -33,7 +28,8 @@ def predict_missing_segment(spark: SparkSession, source: str | Delivery) -> Data
     """A `predicted_segment` for each customer without one, and for the held-out customers.
 
     Each sale shows three traits: its product's category, its size and its discount from the list price.
-    The model is the frequency of each trait in each segment, so training is one grouped count.
+    The model is the frequency of each trait in each segment, so training is one grouped count. It covers every
+    segment, however rare, and stays a table.
     """
     sheets = read_sheets(spark, source, [CUSTOMERS, PRODUCTS, SALES])
     latest = last_row_per_key(sheets[CUSTOMERS].filter("customer_id IS NOT NULL"), "customer_id", ["segment"])
@@ -42,15 +38,22 @@ def predict_missing_segment(spark: SparkSession, source: str | Delivery) -> Data
         lambda: stage(latest.select("customer_id", "segment")),
         lambda: stage(_trait_counts(sheets[SALES], sheets[PRODUCTS])),
     )
-    trains = F.col("segment").isNotNull() & ~is_held_out()
+    trains = F.col("segment").isNotNull() & ~is_held_out(customers)
     training, others = customers.filter(trains), customers.filter(~trains)
-    sizes = _segment_sizes(training)
-    weights = _trait_weights(habits.join(training, "customer_id"), sizes)
-    return others.join(_scores(habits, weights, len(sizes)), "customer_id", "left").select(
+    sizes = training.groupBy("segment").agg(F.count(F.lit(1)).alias("trainers"))
+    evidence, commonest = in_parallel(
+        spark,
+        lambda: stage(_evidence(habits.join(training, "customer_id"))),
+        lambda: sizes.agg(F.min_by("segment", F.struct(-F.col("trainers"), "segment"))).first()[0],
+    )
+    shown = habits.join(others, "customer_id", "semi")
+    totals = shown.groupBy("customer_id").agg(F.sum("count").alias("traits_shown"))
+    likeliest = _likeliest_segments(shown, totals, evidence, sizes)
+    return others.join(totals, "customer_id", "left").join(likeliest, "customer_id", "left").select(
         "customer_id",
         F.col("segment").alias("known_segment"),
-        F.coalesce("sale_count", F.lit(0)).alias("sale_count"),
-        _likeliest_segment(sizes).alias("predicted_segment"),
+        F.expr(f"coalesce(traits_shown, 0) DIV {TRAITS_PER_SALE} AS sale_count"),
+        F.coalesce("likeliest", F.lit(commonest)).alias("predicted_segment"),
     )
 
 
@@ -69,43 +72,23 @@ def _trait_counts(sales: DataFrame, products: DataFrame) -> DataFrame:
     return shown.groupBy("customer_id", "trait").count()
 
 
-def _segment_sizes(trainers: DataFrame) -> dict[str, int]:
-    """The number of training customers in each segment worth learning, largest first."""
-    # The first row is the grand total, and no more segments than this can reach the minimum share.
-    most = 1 + round(1 / MIN_SEGMENT_SHARE)
-    counted = dict(trainers.rollup("segment").count().orderBy(F.desc("count"), "segment").limit(most).collect())
-    everyone = counted.pop(None, 0)
-    smallest = min(MIN_SEGMENT_SHARE * everyone, max(counted.values(), default=0))
-    return {segment: size for segment, size in counted.items() if size >= smallest}
-
-
-def _trait_weights(labelled: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
-    """One row per trait, whose `weights` are its log frequency in each of the segments."""
-    evidence = F.least(F.col("count"), F.sqrt(UNDAMPED_COUNT * F.col("count")))
-    sums = (F.sum(F.when(F.col("segment") == segment, evidence).otherwise(0.0)) + SMOOTHING for segment in sizes)
-    seen = stage(labelled.groupBy("trait").agg(F.array(*sums).cast("array<double>").alias("evidence")))
-    wholes = seen.agg(_sum_by_segment(F.col("evidence"), len(sizes))).first()[0]
-    shares = F.zip_with("evidence", F.lit(wholes).cast("array<double>"), lambda part, whole: F.log(part / whole))
-    return seen.select("trait", shares.alias("weights"))
+def _evidence(labelled: DataFrame) -> DataFrame:
+    """How often each segment's customers show each trait, where they do at all."""
+    damped = F.least(F.col("count"), F.sqrt(UNDAMPED_COUNT * F.col("count")))
+    return labelled.groupBy("trait", "segment").agg(F.sum(damped).alias("evidence"))
 
 
-def _scores(habits: DataFrame, weights: DataFrame, segments: int) -> DataFrame:
-    """Each buyer's `sale_count`, and as `scores` the log likelihood of their traits in each segment."""
-    weighted = habits.join(F.broadcast(weights), "trait", "left")
-    return weighted.groupBy("customer_id").agg(
-        F.expr(f"sum(count) DIV {TRAITS_PER_SALE} AS sale_count"),
-        _sum_by_segment(F.col("weights"), segments, times=F.col("count")).alias("scores"),
-    )
-
-
-def _sum_by_segment(values: Column, segments: int, times: Column | int = 1) -> Column:
-    return F.array(*(F.sum(values[at] * times) for at in range(segments))).cast("array<double>")
+def _likeliest_segments(shown: DataFrame, totals: DataFrame, evidence: DataFrame, sizes: DataFrame) -> DataFrame:
+    """For each buyer, the `likeliest` of the segments that have any of their traits.
 
-
-def _likeliest_segment(sizes: Mapping[str, int]) -> Column:
-    """The segment with the best score, given its size. Without sales that is the largest one."""
-    odds = F.array(
-        *(F.coalesce(F.col("scores")[at], F.lit(0.0)) + math.log(size) for at, size in enumerate(sizes.values()))
-    ).cast("array<double>")
-    best = F.array_position(odds, F.array_max(odds)).cast("int")
-    return F.element_at(F.lit(list(sizes)).cast("array<string>"), best)
+    Each trait first costs what one that the segment never showed would, and then earns a bonus for its
+    evidence. So only the weights that exist are joined, never every segment with every trait.
+    """
+    traits = evidence.select("trait").distinct().count()
+    unseen = F.log(SMOOTHING / (F.sum("evidence") + SMOOTHING * traits)).alias("unseen")
+    segments = stage(evidence.groupBy("segment").agg(unseen).join(sizes, "segment"))
+    bonus = F.sum(F.col("count") * F.log1p(F.col("evidence") / SMOOTHING)).alias("bonus")
+    matches = lookup(shown, evidence, "trait", "inner").groupBy("customer_id", "segment").agg(bonus)
+    scored = lookup(matches.join(totals, "customer_id"), segments, "segment", "inner")
+    score = F.log("trainers") + F.col("traits_shown") * F.col("unseen") + F.col("bonus")
+    return scored.groupBy("customer_id").agg(F.max_by("segment", F.struct(score, "segment")).alias("likeliest"))

@@ -154,6 +154,17 @@ def test_without_purchases_the_commonest_segment_is_proposed(spark, folder_with,
     assert values(predict_missing_segment(spark, folder), "predicted_segment") == [expected] * 3
 
 
+def test_every_one_of_many_rare_segments_is_learned(spark, folder_with):
+    ids = range(1, 601)
+    folder = folder_with(
+        raw_customers=[customer(key, f"segment {(key - 1) // 5}") for key in ids],
+        raw_products=[product(number, category=f"category {number}") for number in range(120)],
+        raw_sales=[sale("2024-01-01", key, (key - 1) // 5) for key in ids for _ in range(5)],
+    )
+    held_out = predict_missing_segment(spark, folder).toPandas()
+    assert len(held_out) == 120 and (held_out.predicted_segment == held_out.known_segment).mean() > 0.95
+
+
 def test_lapse_scores_rank_held_out_customers(spark, sample):
     held_out = predict_customer_lapse(spark, sample).filter("held_out").toPandas()
     gaps = np.subtract.outer(*(held_out.lapse_score[held_out.lapsed == side].to_numpy() for side in (True, False)))
