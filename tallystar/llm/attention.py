@@ -77,7 +77,8 @@ class GatedAttention:
         by_appeal = share * ((encoded - np.repeat(pooled, bags.passage_counts, axis=0)) @ weights["output"])
         by_product = np.outer(by_appeal, weights["attention"])
         by_content, by_gate = by_product * gate * (1 - content**2), by_product * content * gate * (1 - gate)
-        by_encoded = np.outer(share, weights["output"]) + by_content @ weights["content"].T + by_gate @ weights["gate"].T
+        by_encoded = np.outer(share, weights["output"])
+        by_encoded += by_content @ weights["content"].T + by_gate @ weights["gate"].T
         by_sum = by_encoded * (1 - encoded**2)
         by_word = by_sum @ weights["encoder"][-WORD_WIDTH:].T / bags.word_counts[:, None]
         by_bucket = [np.bincount(bags.words, np.repeat(part, bags.word_counts), WORD_BUCKETS) for part in by_word.T]

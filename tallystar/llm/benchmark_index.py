@@ -102,7 +102,9 @@ class BenchmarkIndex:
         hits = {"text": ragged.owners(passage_bounds)[passages], "item": self.item_of_part[parts], "bm25": scores}
         return pd.DataFrame(hits).groupby(["text", "item"], as_index=False).max()
 
-    def _overlapped_words(self, words: np.ndarray, bounds: np.ndarray, texts: np.ndarray, sides: np.ndarray) -> np.ndarray:
+    def _overlapped_words(
+        self, words: np.ndarray, bounds: np.ndarray, texts: np.ndarray, sides: np.ndarray
+    ) -> np.ndarray:
         """For pairs of a text and a side, how many of the side's words are in phrases that the text has."""
         lengths = np.diff(self.side_bounds)[sides]
         sizes = np.minimum(lengths, self.rule.phrase_words)
@@ -133,5 +135,6 @@ def _phrases(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The phrases of the chosen lists of words, each list's hashes tied to the number of a text."""
     lengths = np.diff(bounds)[chosen]
-    hashes, phrase_bounds = shingle_hashes(words[ragged.ranges(bounds[chosen], lengths)], ragged.bounds_of(lengths), size)
+    chosen_words = words[ragged.ranges(bounds[chosen], lengths)]
+    hashes, phrase_bounds = shingle_hashes(chosen_words, ragged.bounds_of(lengths), size)
     return hashes + np.repeat(texts.astype(np.uint64) * GOLDEN_RATIO, np.diff(phrase_bounds)), phrase_bounds

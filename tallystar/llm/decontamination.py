@@ -49,7 +49,8 @@ def drop_contaminated(
 
 def _searches(benchmark: DataFrame, rule: LeakRule, max_index_bytes: int) -> Iterator[Column]:
     """For each bounded part of the benchmark, at least one, the expression that finds its items in `text`."""
-    question, answer = ("question", "answer") if {"question", "answer"} <= set(benchmark.columns) else ("text", F.lit(""))
+    has_sides = {"question", "answer"} <= set(benchmark.columns)
+    question, answer = ("question", "answer") if has_sides else ("text", F.lit(""))
     items = benchmark.select("item_id", whole_text(question).alias("question"), whole_text(answer).alias("answer"))
     items = items.distinct().withColumn("bytes", F.octet_length("question") + F.octet_length("answer") + 1)
     order = ["item_id", "question", "answer"]

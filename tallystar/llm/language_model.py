@@ -56,7 +56,8 @@ def score_documents(
     pair_shards = 1 + _totals(texts, F.octet_length("text") + 1)[0] // shard_bytes
     franchise = Franchise(prior, -(-pair_shards // PAIR_SHARDS_PER_WORD_SHARD), pair_shards)
 
-    cut = materialize(texts.mapInArrow(franchise.cut_blocks, "address long, sender long, block binary, spellings binary"))
+    cut_columns = "address long, sender long, block binary, spellings binary"
+    cut = materialize(texts.mapInArrow(franchise.cut_blocks, cut_columns))
     word_columns = "ranks binary, counts binary, tokens long, words long"
     vocabulary = materialize(deliver(franchise.number_words, word_columns, parcels_of(cut, "spellings")))
     train_tokens, known_words = _totals(vocabulary, "tokens", "words")

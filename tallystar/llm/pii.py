@@ -136,7 +136,7 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "local_phone",
-        r"(?=[(0-9])(?<![\w+(]|[0-9)][\x20.-])(?:\([0-9]{2,5}\)\x20?|[0-9]{2,5}[\x20.-])[0-9]{2,8}+(?:[\x20.-][0-9]++)*+",
+        r"(?=[(0-9])(?<![\w+(]|[0-9)][ .-])(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ .-])[0-9]{2,8}+(?:[ .-][0-9]++)*+",
         is_phone_number,
         0.25,
         PHONE_WORDS,

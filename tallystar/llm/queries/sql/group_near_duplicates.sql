@@ -13,7 +13,10 @@ shingles AS (
 sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
 links AS (
     SELECT one, other
-    FROM (SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS common FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL)
+    FROM (
+        SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS common
+        FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
+    )
     JOIN sizes a ON a.doc_id = one
     JOIN sizes b ON b.doc_id = other
     WHERE 100 * common >= 75 * (a.n_shingles + b.n_shingles - common)

@@ -87,7 +87,7 @@ class Franchise:
 
     def cut_blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Turn rows of `doc_id`, `text` and `trains` into blocks, and send their `spellings` to the word shards."""
-        schema = pa.schema({"address": pa.int64(), "sender": pa.int64(), "block": pa.binary(), "spellings": pa.binary()})
+        schema = pa.schema({"address": "int64", "sender": "int64", "block": "binary", "spellings": "binary"})
         sized = ((batch, pc.binary_length(batch["text"]).to_numpy()) for batch in batches)
         blocks = (batch[rows] for batch, sizes in sized for rows in ragged.batches(sizes, BLOCK_BYTES))
         for number, documents in enumerate(blocks, TaskContext.get().partitionId() << 32):

@@ -69,7 +69,8 @@ class Similarity:
             if not len(others):
                 continue
             sets.compare_with(host)
-            others = others[sets.union_sketch_overlaps(others) >= np.maximum(least_overlap[host], least_overlap[others])]
+            needed = np.maximum(least_overlap[host], least_overlap[others])
+            others = others[sets.union_sketch_overlaps(others) >= needed]
             common = sets.intersections(others)
             linked = others[100 * common >= self.percent * (sizes[host] + sizes[others] - common)]
             if len(linked):

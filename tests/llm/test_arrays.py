@@ -23,7 +23,8 @@ def test_shingle_hashes_are_equal_exactly_where_the_shingles_are(texts):
 
 
 def test_batches_cover_everything_within_the_limit():
-    assert list(ragged.batches(np.array([2, 3, 9, 0, 0, 5, 1]), 5)) == [slice(0, 2), slice(2, 3), slice(3, 6), slice(6, 7)]
+    batches = ragged.batches(np.array([2, 3, 9, 0, 0, 5, 1]), 5)
+    assert list(batches) == [slice(0, 2), slice(2, 3), slice(3, 6), slice(6, 7)]
 
 
 def test_sums_of_empty_lists_are_zero():
@@ -31,6 +32,6 @@ def test_sums_of_empty_lists_are_zero():
 
 
 def test_packed_arrays_come_back_with_their_types():
-    arrays = [np.array([-1, 2**62]), np.zeros(3, np.uint64), np.array([], bool), np.float32([1.5]), np.arange(70_000)[::2]]
+    arrays = [np.array([-1, 2**62]), np.zeros(3, "u8"), np.array([], bool), np.float32([1.5]), np.arange(70_000)[::2]]
     for before, after in zip(arrays, unpack(pack(*arrays)), strict=True):
         assert before.dtype == after.dtype and np.array_equal(before, after)

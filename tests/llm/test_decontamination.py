@@ -23,7 +23,8 @@ def benchmark(spark, more=()):
 
 
 def leaked_items(documents, items, **options):
-    return {doc_id: [leak.item_id for leak in leaks] for doc_id, leaks in find_leaks(documents, items, **options).collect()}
+    found = find_leaks(documents, items, **options).collect()
+    return {doc_id: [leak.item_id for leak in leaks] for doc_id, leaks in found}
 
 
 @pytest.mark.parametrize("threshold", [0.05, 0.3, 0.8])
@@ -49,7 +50,8 @@ def test_wand_finds_exactly_the_entries_that_reach_the_threshold(threshold, monk
     }
     index = bm25.Bm25Index(np.array(sum(entries, [])), ragged.bounds_of(list(map(len, entries))))
     terms = index.term_numbers(np.array(sum(queries, [])))
-    found_queries, found_entries, found_scores = index.search(terms, ragged.bounds_of(list(map(len, queries))), threshold)
+    bounds = ragged.bounds_of(list(map(len, queries)))
+    found_queries, found_entries, found_scores = index.search(terms, bounds, threshold)
     expected = {pair: score for pair, score in scores.items() if score >= threshold}
     assert len(found_scores) == len(expected) > 0
     assert dict(zip(zip(found_queries, found_entries), found_scores)) == pytest.approx(expected)
@@ -78,7 +80,8 @@ def test_planted_items_are_found_and_lookalikes_are_not(spark):
 def test_questions_and_answers_are_verified_apart(spark):
     question, answer = prose("question", 20), prose("answer", 90)
     items = spark.createDataFrame(
-        [("long", question, answer), ("short", ITEMS[2], "Forty two"), ("none", None, None)], ["item_id", "question", "answer"]
+        [("long", question, answer), ("short", ITEMS[2], "Forty two"), ("none", None, None)],
+        ["item_id", "question", "answer"],
     )
     texts = [question, answer, f"{ITEMS[2]} It is forty-two.", ITEMS[2], "forty two"]
     found = sorted(find_leaks(table(spark, enumerate(texts)), items).collect())

@@ -29,7 +29,8 @@ def true_figures(first, second):
 
 def test_figures_are_exact_for_short_texts(spark):
     text = prose(1, 50)
-    pairs = [(text, edited(text, 0, 3)), (text, text.upper().replace(" ", "\n\t")), ("a b", "a b c"), ("a " * 99, "a " * 5)]
+    shouted = text.upper().replace(" ", "\n\t")
+    pairs = [(text, edited(text, 0, 3)), (text, shouted), ("a b", "a b c"), ("a " * 99, "a " * 5)]
     assert compared(spark, pairs) == [true_figures(*pair) for pair in pairs]
     assert compared(spark, [(None, ""), ("", text), (text, None)]) == [(1, None, 0), (0, None, 0), (0, 0, 46)]
 

@@ -84,7 +84,7 @@ def test_unseen_layouts_keep_their_blocks(spark, extractor):
 
 
 def test_labels_of_ones_own_change_what_is_kept(spark):
-    labelled = spark.createDataFrame([(page, "A title") for page in LAYOUTS * 3] + [(None, None)], "html string, text string")
+    labelled = spark.createDataFrame([(page, "A title") for page in LAYOUTS * 3] + [(None, None)], ["html", "text"])
     assert extracted(spark, Extractor.train(labelled), LAYOUTS[1:3]) == ["A title"] * 2
     assert extracted(spark, Extractor.train(labelled.limit(0)), LAYOUTS[:1]) == [""]
 
@@ -92,7 +92,8 @@ def test_labels_of_ones_own_change_what_is_kept(spark):
 def test_odd_pages(spark, extractor):
     documents = [(doc_id, text and f"<article><p>{text}") for doc_id, text in odd_rows()]
     expected = [(doc_id, " ".join((text or "").split())) for doc_id, text in odd_rows()]
-    documents += [(8, "<article>" + "<div><b>" * 20_000 + "<p>deep" + "</i>" * 20_000), (9, "<a " * 100_000), (10, "<!--" * 100_000)]
+    deep = "<article>" + "<div><b>" * 20_000 + "<p>deep" + "</i>" * 20_000
+    documents += [(8, deep), (9, "<a " * 100_000), (10, "<!--" * 100_000)]
     found = rows(table(spark, documents, clashing=True), "doc_id", extractor.main_text("text"))
     assert found == Counter([*expected, (8, "deep"), (9, ""), (10, "")])
     assert extracted(spark, extractor, []) == []

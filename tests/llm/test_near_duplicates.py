@@ -26,7 +26,8 @@ def by_all_pairs(documents):
             for member in (joined := groups[a] | groups[b]):
                 groups[member] = joined
     firsts = [min({documents[member][0] for member in group} - {None}, default=None) for group in groups]
-    return Counter((doc_id, len(own), first, doc_id == first) for (doc_id, _), own, first in zip(documents, sets, firsts))
+    ids = [doc_id for doc_id, _ in documents]
+    return Counter((doc_id, len(own), first, doc_id == first) for doc_id, own, first in zip(ids, sets, firsts))
 
 
 def hard_texts():

@@ -20,7 +20,8 @@ def digits(value):
 
 def passes_luhn(value):
     numbers = digits(value)[::-1]
-    return 12 <= len(numbers) <= 19 and (sum(numbers[::2]) + sum(sum(divmod(2 * n, 10)) for n in numbers[1::2])) % 10 == 0
+    checksum = sum(numbers[::2]) + sum(sum(divmod(2 * number, 10)) for number in numbers[1::2])
+    return 12 <= len(numbers) <= 19 and checksum % 10 == 0
 
 
 PLAIN_RULES = {
@@ -78,7 +79,8 @@ def test_only_nearby_whole_words_move_the_score(spark):
 
 
 def test_odd_rows_and_endless_runs(spark):
-    endless = {"1" * 300_000: 0, "1 " * 150_000: 0, "+1" + "(" * 300_000: 0, "a@b" + ".c" * 150_000: 1, "a@b.c " * 30_000: 30_000}
+    endless = dict.fromkeys(["1" * 300_000, "1 " * 150_000, "+1" + "(" * 300_000], 0)
+    endless |= {"a@b" + ".c" * 150_000: 1, "a@b.c " * 30_000: 30_000}
     documents = table(spark, [*odd_rows(), *enumerate(endless, 100)], clashing=True)
     expected = Counter([*((doc_id, 0) for doc_id, _ in odd_rows()), *enumerate(endless.values(), 100)])
     assert rows(documents, "doc_id", F.size(personal_data("text")).alias("spans")) == expected

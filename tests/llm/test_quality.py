@@ -70,7 +70,8 @@ def test_odd_rows_are_scored(spark, model):
 
 def test_without_examples_nothing_with_words_is_rejected(spark):
     untrained = QualityModel.train(table(spark, []), labels(spark, []))
-    assert values(table(spark, [(1, None), (2, SPAM)]).select(untrained.score("text").alias("score")), "score") == [0, 1]
+    scored = table(spark, [(1, None), (2, SPAM)]).withColumn("score", untrained.score("text"))
+    assert values(scored, "score") == [0, 1]
 
 
 def test_the_sample_keeps_to_both_bounds(spark):
@@ -89,6 +90,7 @@ def test_held_out_labels_are_predicted_and_never_used(spark, samples, tmp_path):
 
     known.loc[known.doc_id.isin(judged.doc_id), "quality"] ^= 1
     known.to_parquet(tmp_path / "labels.parquet")
-    pd.read_parquet(folder / "documents.parquet", columns=["doc_id", "text"])[::-1].to_parquet(tmp_path / "documents.parquet")
+    texts = pd.read_parquet(folder / "documents.parquet", columns=["doc_id", "text"])
+    texts[::-1].to_parquet(tmp_path / "documents.parquet")
     again = score_quality(spark, str(tmp_path)).toPandas().sort_values("doc_id", ignore_index=True)
     assert np.allclose(again.score, scores.score, atol=1e-5)

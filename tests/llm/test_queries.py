@@ -13,6 +13,7 @@ def test_result_equals_definition(spark, samples, query):
     database = duckdb.connect()
     for name in ("documents", "pages"):
         database.read_parquet(str(samples / "sf0.01" / f"{name}.parquet")).create_view(name)
-    actual, expected = query(spark, str(samples / "sf0.01")).toArrow(), database.sql(sql_definition(query)).to_arrow_table()
+    actual = query(spark, str(samples / "sf0.01")).toArrow()
+    expected = database.sql(sql_definition(query)).to_arrow_table()
     assert actual.column_names == expected.column_names
     assert multiset(actual) == multiset(expected)

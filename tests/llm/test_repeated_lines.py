@@ -55,7 +55,7 @@ def test_cleaning_changes_only_the_texts_that_lose_lines(spark):
 
 
 def test_few_unique_lines_are_suspected(spark):
-    documents = [(n, "\n".join([NOTICE, *(f"line {line} of the document {n}" for line in range(100))])) for n in range(300)]
+    documents = [(n, "\n".join([NOTICE, *(f"line {at} of the document {n}" for at in range(100))])) for n in range(300)]
     assert 300 <= LineDeduplicator().suspects(table(spark, documents)).count() < 300 + 0.01 * 30_000
 
 

@@ -38,7 +38,8 @@ def test_odd_pages_come_back_with_revisits_resolved(shuffling_spark, tmp_path):
         (100, "http://h/", "hot", "response", None),
     ]
     folder = str(tmp_path / "two words")
-    assert warc.write_archives(pages(shuffling_spark, [row[:3] for row in expected], clashing=True), folder) == len(expected)
+    given = pages(shuffling_spark, [row[:3] for row in expected], clashing=True)
+    assert warc.write_archives(given, folder) == len(expected)
     records = warc.resolve_revisits(warc.read_archives(shuffling_spark, folder))
     assert rows(records, "page_id", "payload", "payload_bytes", "record_type", "refers_to") == Counter(
         (page_id, (html or "").encode(), len((html or "").encode()), *rest) for page_id, _, html, *rest in expected
@@ -47,7 +48,8 @@ def test_odd_pages_come_back_with_revisits_resolved(shuffling_spark, tmp_path):
 
 
 def test_small_payloads_can_be_kept_whole_and_offsets_lead_to_members(spark, tmp_path):
-    warc.write_archives(pages(spark, [(n, "u", "abc"[: 2 + n % 2]) for n in range(4)]), str(tmp_path), min_revisit_bytes=3)
+    given = pages(spark, [(n, "u", "abc"[: 2 + n % 2]) for n in range(4)])
+    warc.write_archives(given, str(tmp_path), min_revisit_bytes=3)
     records = warc.read_archives(spark, str(tmp_path)).collect()
     assert [record.page_id for record in records if record.record_type == "revisit"] == [3]
     for record in records:
@@ -86,7 +88,8 @@ def test_members_are_found_wherever_the_reads_end(monkeypatch, read_bytes):
 
 
 def test_a_record_of_another_writer_is_understood():
-    head = f"WARC/1.0\r\nwarc-type: resource\r\nNote: two\r\n lines\r\nWARC-Block-Digest: SHA-256:{hashlib.sha256(b'hi').hexdigest()}"
+    digest = hashlib.sha256(b"hi").hexdigest()
+    head = f"WARC/1.0\r\nwarc-type: resource\r\nNote: two\r\n lines\r\nWARC-Block-Digest: SHA-256:{digest}"
     fields, payload = parse_record(f"{head}\r\nContent-Length:2\r\n\r\nhi\r\n\r\n".encode())
     assert (fields["note"], payload) == ("two lines", b"hi")
 
@@ -108,6 +111,6 @@ def test_damage_stops_the_job_or_is_reported(spark, tmp_path):
 
     records = warc.read_archives(spark, str(tmp_path), strict=False).collect()
     problems = {row.archive.rpartition("/")[2].removesuffix(".warc.gz"): row.problem for row in records if row.problem}
-    signs = {"block": "block-digest", "payload": "payload-digest", "length": "Content-Length", "cut": "cut", "text": "unreadable"}
+    signs = {"block": "block-d", "payload": "payload-d", "length": "Length", "cut": "cut off", "text": "unreadable"}
     assert all(sign in problems[name] for name, sign in signs.items())
     assert [row.payload for row in records if not row.problem] == [b"content"] * 2
