@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 
 from tallystar.llm import ragged
-from tallystar.llm.columns import slices
+from tallystar.llm.columns import SLICE_BYTES, slices
 from tallystar.llm.parcels import Mail, joined, pack, unpack
 from tallystar.llm.seating import sample_tables
 from tallystar.llm.words import mix, split_words
@@ -88,9 +88,7 @@ class Franchise:
     def cut_blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Turn rows of `doc_id`, `text` and `trains` into blocks, and send their `spellings` to the word shards."""
         schema = pa.schema({"address": "int64", "sender": "int64", "block": "binary", "spellings": "binary"})
-        sized = ((batch, pc.binary_length(batch["text"]).to_numpy()) for batch in batches)
-        blocks = (batch[rows] for batch, sizes in sized for rows in ragged.batches(sizes, BLOCK_BYTES))
-        for number, documents in enumerate(blocks, TaskContext.get().partitionId() << 32):
+        for number, documents in enumerate(_in_blocks(batches), TaskContext.get().partitionId() << 32):
             rows = [{"address": number, "sender": number, **row} for row in self._cut_block(documents)]
             yield pa.RecordBatch.from_pylist(rows, schema)
 
@@ -250,6 +248,19 @@ class _Block:
         self.pair_shards = (mix(mix(ids)[self.contexts] + ids[self.words]) % franchise.pair_shards).view(np.int64)
 
 
+def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about `BLOCK_BYTES`, whatever the size of those that Spark hands over."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        for rows in ragged.batches(pc.binary_length(batch["text"]).to_numpy(), SLICE_BYTES):
+            held.append(batch[rows])
+            if sum(part.nbytes for part in held) >= BLOCK_BYTES:
+                yield pa.concat_batches(held)
+                held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _by_address(addresses: np.ndarray) -> np.ndarray:
     return np.argsort(addresses.astype(np.min_scalar_type(addresses.max(initial=0))), kind="stable")
 

@@ -48,5 +48,10 @@ def table_moments(customers: np.ndarray, rates: np.ndarray, discount: float) ->
         middle = (low + high) / 2
         too_many = np.log(rates * -np.expm1(middle)) + (discount - 1) * middle > np.log(customers)
         low, high = np.where(too_many, middle, low), np.where(too_many, high, middle)
-    mean, point = rates / discount * -np.expm1(discount * low), np.exp(low)
-    return mean, np.maximum(mean - customers * point / (1 - discount + discount * point), 0)
+    point, expected = np.exp(low), rates / discount * -np.expm1(discount * low)
+    damping = 1 - discount + discount * point
+    # The mean's next term comes from the skew of table sizes, unless one further table seats nearly everyone.
+    one_table_rules = np.exp(-rates * point**discount)
+    from_skew = (1 - point) * (1 - discount) / (2 * damping**2)
+    mean = expected + one_table_rules + (1 - one_table_rules) * from_skew
+    return mean, np.maximum(expected - customers * point / damping, 0)

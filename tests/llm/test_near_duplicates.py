@@ -2,6 +2,7 @@
 
 from collections import Counter
 from itertools import combinations
+from math import comb
 from random import Random
 
 import pytest
@@ -64,7 +65,7 @@ def test_one_row_of_each_group_stays_and_a_tight_crowd_is_never_paired(spark, mo
     monkeypatch.setattr(near_duplicates, "TILE_NODES", 24)
     monkeypatch.setattr(Similarity, "spanning_links", refuse_crowds)
     crowd = [(100 + seed, edited(prose("crowd", 200), seed, 1)) for seed in range(600)]
-    documents = table(spark, [*odd_rows(), *crowd, (None, prose("twice") + " more"), (8, "WORD")], clashing=True)
+    documents = table(spark, [*odd_rows(), *crowd, (None, prose("twice") + " more"), (None, "WORD")], clashing=True)
     assert rows(drop_near_duplicates(documents)) == Counter({(*row, *CLASHING) for row in [*odd_rows(), crowd[0]]})
 
 
@@ -72,6 +73,10 @@ def test_no_documents(spark):
     assert find_near_duplicates(table(spark, [])).collect() == []
 
 
-@pytest.mark.parametrize(("miss_probability", "expected"), [(0.0, 1), (1e-9, 26), (0.5, 48)])
-def test_a_smaller_risk_asks_for_less_overlap(miss_probability, expected):
-    assert Similarity(miss_probability=miss_probability).least_full_overlap() == expected
+@pytest.mark.parametrize("miss_probability", [1e-15, 1e-9, 0.01])
+def test_the_overlap_asked_for_is_the_largest_that_keeps_the_risk(miss_probability):
+    def risk(overlap):
+        return sum(comb(64, shared) * 3**shared for shared in range(overlap)) / 4**64
+
+    overlap = Similarity(miss_probability=miss_probability).least_full_overlap()
+    assert risk(overlap) <= miss_probability < risk(overlap + 1)
