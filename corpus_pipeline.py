@@ -26,8 +26,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document without the lines that belong to another, even if none is left. `n_chars` follows the text."""
-    cleaned = LINE_DEDUPLICATOR.clean(docs)
+    """The documents without the lines that belong to another, and `n_chars` to match. Those with no word left go."""
+    cleaned = LINE_DEDUPLICATOR.clean(docs).filter(F.col("text").rlike(r"\S"))
     if "n_chars" not in docs.columns:
         return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
