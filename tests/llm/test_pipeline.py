@@ -16,6 +16,7 @@ CLEAN = {n: prose(f"clean {n}", 5 + n % 90) for n in range(100, 300)}
 JUNK = {n: prose(n).upper().replace(" ", "!! ") for n in range(300, 360)}
 PLANTED = {
     **{n: f"{prose(f'own {n}')}\n{FOOTER}" for n in (10, 11, 12)},
+    9: FOOTER,
     20: prose("original", 200),
     21: edited(prose("original", 200), 0, 2),
     30: f"{prose('leaky')} {ITEM}",
@@ -45,7 +46,8 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, folder):
 
     good, lined, unique, safe = texts
     assert set((CLEAN | PLANTED).items()) <= set(good) and not {*JUNK.items(), (1, None), (2, "")} & set(good)
-    assert lined - good == {(10, prose("own 10")): 1, (11, prose("own 11")): 1} and lined.total() == good.total()
+    assert lined - good == {(10, prose("own 10")): 1, (11, prose("own 11")): 1}
+    assert good - lined == {(n, PLANTED[n]): 1 for n in (9, 10, 11)}
     assert lined - unique == {(21, PLANTED[21]): 1, (4, prose("twice")): 1}
     assert unique - safe == {(30, PLANTED[30]): 1}
     assert docs.filter("n_chars <> length(text)").isEmpty()
