@@ -49,8 +49,9 @@ class QualityModel:
         if not any(len(bags.words) for bags in parts):
             return cls(None)
         bags = Bags(*map(np.concatenate, zip(*parts)))
-        with_words = np.flatnonzero(bags.passage_counts)
-        return cls(GatedAttention(bags).fit(bags.pick(with_words), sample["label"].to_numpy()[with_words]))
+        with_words = bags.passage_counts > 0
+        examples = bags._replace(passage_counts=bags.passage_counts[with_words])
+        return cls(GatedAttention(examples).fit(examples, sample["label"].to_numpy()[with_words]))
 
     def score(self, text: Column | str) -> Column:
         """How likely label 1 is, from 0 to 1 and from the text alone, however long it is.
