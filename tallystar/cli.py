@@ -12,10 +12,25 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallystar.model import DIMENSIONS, SHEETS_WITH_TEXT_IDS, STAR, Table
+from tallystar.model import DIMENSIONS, SHEETS, SHEETS_WITH_TEXT_IDS, STAR, Table, sheets_for
 from tallystar.models import clusters, forecast, lapse, segments
 from tallystar.operators.cleaning import MissingColumnsError
-from tallystar.plans import catch_up, database, dimensions, exports, intake, layout, loads, repairs, strict
+from tallystar.plans import (
+    catch_up,
+    database,
+    dimensions,
+    exports,
+    history,
+    intake,
+    layout,
+    loads,
+    lookback,
+    pending,
+    repairs,
+    strict,
+    text_load,
+)
+from tallystar.plans.audit import UnusableDeliveryError
 from tallystar.quality import keys, linking, outliers, profiles, reconcile, workbooks
 from tallystar.reports import customers, finance, sales
 from tallystar.session import build_session
@@ -32,6 +47,8 @@ JOBS: Sequence[Callable[..., Any]] = (
     loads.incremental_load,
     loads.clear_warehouse,
     strict.strict_full_load,
+    text_load.full_load_from_csv,
+    lookback.incremental_load_with_lookback,
     catch_up.catch_up_sales,
     exports.export_warehouse,
     database.copy_to_database,
@@ -43,6 +60,9 @@ JOBS: Sequence[Callable[..., Any]] = (
     dimensions.refresh_dimension,
     dimensions.recover_orphan_customers,
     dimensions.recover_orphan_products,
+    dimensions.merge_duplicate_customers,
+    history.build_dimension_history,
+    pending.recover_uncosted_sales,
     repairs.backfill_late_sales,
     repairs.reload_sales_period,
     repairs.restate_sales_costs,
@@ -91,6 +111,7 @@ JOBS: Sequence[Callable[..., Any]] = (
 CHOICES = {"file_format": exports.FORMATS, "period": tuple(MONTHS_PER_PERIOD)}
 # Credentials come from the environment, so that they do not show in the process list.
 DATABASE_PROPERTIES = {"user": "TALLYSTAR_DB_USER", "password": "TALLYSTAR_DB_PASSWORD"}
+READING_OPTIONS = ("source_format", "sheets", "date_formats", "null_words", "places")
 ROWS_SHOWN = 50
 
 
@@ -104,7 +125,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session()
     try:
         result = job(spark, **_job_arguments(spark, job, options))
-    except (MissingTableError, MissingColumnsError) as mistake:
+    except (MissingTableError, MissingColumnsError, UnusableDeliveryError) as mistake:
         raise SystemExit(f"tallystar: {mistake}") from None
     if output:
         result.write.parquet(output)
@@ -139,9 +160,12 @@ def _job_arguments(spark: SparkSession, job: Callable[..., Any], options: dict[s
     if "database" in options:
         properties = {name: os.environ[source] for name, source in DATABASE_PROPERTIES.items() if source in os.environ}
         options["database"] = Database(spark, options["database"], properties, names=options.pop("names", {}))
-    reads_other_formats = "source_format" in inspect.signature(job).parameters
-    if "sheets" in options or ("source_format" in options and not reads_other_formats):
-        how = {name: options.pop(name) for name in ("source_format", "sheets") if name in options}
+    if "places" in options:
+        options["places"] = dict(options["places"])
+    # Options that the job does not take itself say how to read its source.
+    if set(options) - set(inspect.signature(job).parameters):
+        how = {name: options.pop(name) for name in READING_OPTIONS if name in options}
+        how["sheets"] = sheets_for(options.get("tables", STAR), how.get("sheets", SHEETS))
         options["source"] = read_delivery(spark, options["source"], **how)
     return options
 
@@ -150,6 +174,9 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
     conversions = {
         "bool": {"action": "store_true"},
         "int": {"type": int},
+        "float": {"type": float},
+        "Sequence[str]": {"nargs": "*"},
+        "Mapping[str, int]": {"type": _column_and_count, "nargs": "+", "metavar": "COLUMN=N"},
         "date": {"type": date.fromisoformat},
         "Dimension": {"type": _one_of(DIMENSIONS)},
         "Sequence[StarTable]": {"type": _one_of(STAR), "nargs": "+"},
@@ -166,10 +193,18 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
     if parameter.name == "source" and "Delivery" in parameter.annotation:
         command.add_argument("--source-format", choices=FORMATS)
         command.add_argument("--text-ids", dest="sheets", action="store_const", const=SHEETS_WITH_TEXT_IDS)
+        for option in inspect.signature(read_delivery).parameters.values():
+            if option.kind is option.KEYWORD_ONLY:
+                _add_parameter(command, option)
     elif parameter.name == "database":
         command.add_argument("--spanish-names", dest="names", action="store_const", const=SPANISH_NAMES)
 
 
+def _column_and_count(text: str) -> tuple[str, int]:
+    column, _, count = text.partition("=")
+    return column, int(count)
+
+
 def _one_of(tables: Sequence[Table]) -> Callable[[str], Table]:
     by_name = {table.name: table for table in tables}
 

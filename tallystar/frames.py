@@ -52,3 +52,8 @@ def stack_in_model_order(frames: Mapping[str, DataFrame], label: str) -> DataFra
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, which comes from file sizes and costs no job."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def file_count(rows: DataFrame) -> int:
+    """The number of files that a plan reads. Spark has listed them already, so this costs no job."""
+    return len(rows._jdf.inputFiles())

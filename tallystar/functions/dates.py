@@ -21,6 +21,11 @@ def day_literal(day: date | None) -> Column:
     return F.lit(day.isoformat() if day else None).cast("date")
 
 
+def day_number(day: date) -> int:
+    """Days since 1970-01-01, as Spark's `unix_date` counts them."""
+    return (day - date(1970, 1, 1)).days
+
+
 def month_start(column: str = "calendar_date") -> Column:
     """The first day of a column's month, named `month_start`."""
     return F.trunc(day_of(column), "month").alias("month_start")

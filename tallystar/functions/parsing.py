@@ -36,15 +36,32 @@ def iso_day(text: Column) -> Column:
     return F.when(text.rlike(ISO_DAY), text.try_cast("date"))
 
 
-def from_text(text: Column, data_type: DataType) -> Column:
-    """Text as `data_type`: ISO dates and times, or ASCII digits with an optional minus and point.
+def in_formats(text: Column, date_formats: Sequence[str]) -> Column:
+    """The moment, without a zone, by the first of Spark's date patterns that fits the text."""
+    # Read as UTC, so that the session's zone cannot shift a time that it skips.
+    moments = (F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X")) for pattern in date_formats)
+    micros = F.unix_micros(F.coalesce(*moments, F.lit(None).cast("timestamp")))
+    moment = F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01").cast("timestamp_ntz"))
+    return F.when(F.year(moment).between(1, 9999), moment)
+
+
+def fits_unrounded(text: Column, data_type: DataType) -> Column:
+    """Whether a number in text has only zeros beyond the places of a decimal type. Other types never round."""
+    if not isinstance(data_type, DecimalType):
+        return F.lit(True)
+    return ~text.rlike(rf"\.[0-9]{{{data_type.scale}}}0*+[1-9]")
+
+
+def from_text(text: Column, data_type: DataType, date_formats: Sequence[str] = ()) -> Column:
+    """Text as `data_type`: dates in `date_formats` or ISO, or ASCII digits with an optional minus and point.
 
     Decimals are rounded half away from zero. Whole numbers may be written as `007` or `7.0`.
     """
     if isinstance(data_type, StringType):
         return text
     if isinstance(data_type, (DateType, TimestampNTZType)):
-        return F.when(text.rlike(ISO_MOMENT), text.try_cast(data_type))
+        iso = F.when(text.rlike(ISO_MOMENT), text.try_cast(data_type))
+        return F.coalesce(in_formats(text, date_formats).cast(data_type), iso) if date_formats else iso
     if isinstance(data_type, IntegralType):
         return F.regexp_extract(text, WHOLE_NUMBER, 1).try_cast(data_type)
     return F.when(text.rlike(PLAIN_NUMBER), text.try_cast(data_type))

@@ -7,7 +7,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql.types import (
@@ -29,6 +29,7 @@ LIST_PRICE_TOTAL = DecimalType(38, 6)
 
 # A row's position in its sheet. Any orderable type will do, and later rows win.
 SEQ = "source_seq"
+IDS = ("customer_id", "product_id", "expense_id")
 
 COLUMN_TYPES: Mapping[str, DataType] = {
     "customer_id": LongType(),
@@ -81,6 +82,20 @@ class Sheet:
         """The same sheet with other types for some columns, such as text ids or finer prices."""
         return replace(self, types={**self.types, **types})
 
+    def with_places(self, places: Mapping[str, int]) -> Sheet:
+        """The same sheet with some numbers as decimals of eighteen digits, so many of them after the point."""
+        if unknown := set(places) - set(COLUMN_TYPES):
+            raise ValueError(f"no sheet has a column {', '.join(sorted(unknown))}")
+        return self.retyped(**{name: DecimalType(MONEY.precision, count) for name, count in places.items()})
+
+    def with_text_ids(self, text_ids: bool = True) -> Sheet:
+        """The same sheet for sources whose ids are codes such as "C001". They are matched exactly."""
+        return self.retyped(**dict.fromkeys(IDS, StringType())) if text_ids else self
+
+    def as_text(self) -> Sheet:
+        """The same sheet with every cell as the text that it came in."""
+        return self.retyped(**dict.fromkeys(self.columns, StringType()))
+
 
 @dataclass(frozen=True)
 class Table:
@@ -170,11 +185,7 @@ EXPENSES = Sheet(
     },
 )
 SHEETS = (SALES, CUSTOMERS, PRODUCTS, EXPENSES)
-
-# For sources whose ids are codes such as "C001". They are matched exactly.
-SHEETS_WITH_TEXT_IDS = tuple(
-    sheet.retyped(customer_id=StringType(), product_id=StringType(), expense_id=StringType()) for sheet in SHEETS
-)
+SHEETS_WITH_TEXT_IDS = tuple(sheet.with_text_ids() for sheet in SHEETS)
 
 # A sales sheet that arrived untyped: every cell is text, and the headers are in lower case.
 TEXT_SALES = Sheet(
@@ -227,3 +238,9 @@ FACTS = (FACT_SALES, FACT_EXPENSES)
 
 # In load order: dimensions before the facts that name them.
 STAR = (*DIMENSIONS, *FACTS)
+
+
+def sheets_for(tables: Sequence[StarTable], sheets: Sequence[Sheet] = SHEETS) -> list[Sheet]:
+    """Those of the sheets that it takes to load some tables. Sales are costed from the product sheet."""
+    needed = {table.sheet for table in tables} | ({PRODUCTS} if FACT_SALES in tables else set())
+    return [sheet for sheet in sheets if sheet in needed]

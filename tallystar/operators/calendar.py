@@ -35,12 +35,6 @@ def attach_date(facts: DataFrame, calendar: DataFrame, how: str = "inner") -> Da
     return _calendar_lookup(facts, calendar.select("date_key", "calendar_date"), "date_key", how)
 
 
-def on_unknown_days(rows: DataFrame, calendar: DataFrame, date_column: str) -> DataFrame:
-    """The rows whose day the calendar lacks."""
-    with_day = rows.withColumn("calendar_date", day_of(date_column))
-    return _calendar_lookup(with_day, calendar.select("calendar_date"), "calendar_date", "anti").drop("calendar_date")
-
-
 def days_of(rows: DataFrame, date_column: str) -> DataFrame:
     """Each row's day, as the one column `calendar_date`."""
     return rows.select(day_of(date_column).alias("calendar_date"))

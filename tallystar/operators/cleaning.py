@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType, FractionalType, IntegralType, StructField
+from pyspark.sql.types import DataType, DecimalType, DoubleType, FloatType, FractionalType, IntegralType, StructField
 
 from tallystar.frames import quoted
 from tallystar.model import SEQ, Sheet
 
 # Stands in for a row's unloaded extra cells: true if all have a value, else null, which is a gap itself.
 EXTRAS_FILLED = "extras_filled"
+# The share by which a number may be off merely for having been held in binary, in four bytes or in eight.
+FLOAT_NOISE, DOUBLE_NOISE = 1e-7, 1e-14
 
 
 class MissingColumnsError(ValueError):
@@ -34,6 +37,12 @@ def require_conformed(found: Iterable[str], sheet: Sheet, where: str = "") -> No
         raise MissingColumnsError(f"{where or sheet.name} lacks required columns: {', '.join(missing)}")
 
 
+def require_numbered(rows: DataFrame, sheet: Sheet) -> None:
+    """Raise unless the rows bring their own `source_seq`, for jobs that need more than an order by file and row."""
+    if not isinstance(rows.schema[SEQ].dataType, IntegralType):
+        raise MissingColumnsError(f"{sheet.name} lacks required columns: {SEQ}")
+
+
 def conform(rows: DataFrame, sheet: Sheet) -> DataFrame:
     """Rename source headers to warehouse names and cast to the sheet's declared types.
 
@@ -44,7 +53,7 @@ def conform(rows: DataFrame, sheet: Sheet) -> DataFrame:
     selected = [found.pop(SEQ).name] if SEQ in found else []
     for name, header in sheet.headers.items():
         field = found.pop(name if name in found else header)
-        selected.append(f"{_cast(field, sheet.types[name])} AS {name}")
+        selected.append(f"{exact_cast(field, sheet.types[name])} AS {name}")
     return rows.selectExpr(*selected, *map(quoted, found))
 
 
@@ -75,12 +84,20 @@ def missing_columns(rows: DataFrame) -> Column:
     return F.concat_ws(",", *gaps)
 
 
-def _cast(field: StructField, declared: DataType) -> str:
-    """A cast that refuses to cut a fraction off a value that is declared whole."""
-    value = _value(field)
-    if isinstance(field.dataType, FractionalType) and isinstance(declared, IntegralType):
+def exact_cast(field: StructField, declared: DataType) -> str:
+    """SQL for a cast that raises rather than cut a fraction off a whole number, or places off a decimal."""
+    value, found, target = _value(field), field.dataType, declared.simpleString()
+    places = found.scale if isinstance(found, DecimalType) else 0 if isinstance(found, IntegralType) else math.inf
+    if isinstance(found, FractionalType) and isinstance(declared, IntegralType):
         value = f"IF({value} % 1 <> 0, raise_error({value} || ' is not a whole number'), {value})"
-    return f"CAST({value} AS {declared.simpleString()})"
+    elif isinstance(declared, DecimalType) and places > declared.scale:
+        rounds = f"{value} <> CAST({value} AS {target})"
+        if not isinstance(found, DecimalType):
+            noise = FLOAT_NOISE if isinstance(found, FloatType) else DOUBLE_NOISE
+            rounds = f"abs(CAST({value} AS {target}) - double({value})) > {noise} * abs(double({value}))"
+        complaint = f"{value} || ' has more than {declared.scale} decimal places; declare the places of its column'"
+        value = f"IF({rounds}, raise_error({complaint}), {value})"
+    return f"CAST({value} AS {target})"
 
 
 def _value(field: StructField) -> str:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.frames import quoted
+from tallystar.frames import quoted, union_all
 from tallystar.functions.money import total
 
 
@@ -25,7 +27,18 @@ def repeated_keys_with_variants(rows: DataFrame, key: str) -> DataFrame:
     return counted.filter("row_count > 1")
 
 
-def orphan_keys(facts: DataFrame, dimension: DataFrame, key: str, amount: str) -> DataFrame:
-    """Each `key_value` of the facts that the dimension lacks, null too, with its `row_count` and `amount`."""
-    used = facts.groupBy(key).agg(F.count(F.lit(1)).alias("row_count"), total(amount).alias("amount"))
-    return used.join(dimension.select(key), key, "anti").withColumnRenamed(key, "key_value")
+def orphan_keys(facts: DataFrame, dimensions: Mapping[str, DataFrame], amount: str, key_type: str) -> DataFrame:
+    """Each `dimension_table` and `key_value` that facts name in vain, null too, with their `row_count` and `amount`.
+
+    `dimensions` holds each one's key column, under the name that it has in the facts. Those are read once.
+    """
+    named = ["dimension_table", "key_value"]
+
+    def reference(name: str) -> Column:
+        key = F.col(dimensions[name].columns[0]).cast(key_type)
+        return F.struct(F.lit(name).alias("dimension_table"), key.alias("key_value"))
+
+    references = facts.select(F.inline(F.array(*map(reference, dimensions))), amount)
+    used = references.groupBy(named).agg(F.count(F.lit(1)).alias("row_count"), total(amount).alias("amount"))
+    known = union_all(rows.select(reference(name).alias("known")) for name, rows in dimensions.items())
+    return used.join(known.select("known.*"), named, "anti")

@@ -26,10 +26,10 @@ def lookup(
     broadcast_bytes: int | None = None,
     probe: DataFrame | None = None,
 ) -> DataFrame:
-    """Join `rows` to a `table` with at most one row per key, as `left`, `inner`, `semi` or `anti`.
+    """Join `rows` to a `table` with one row, or a few, per key, as `left`, `inner`, `semi` or `anti`.
 
     A small table is broadcast. Otherwise both sides are shuffled, and each key that would fill much
-    of a task by itself is salted: its rows are spread over the tasks, and its table row is copied to all.
+    of a task by itself is salted: its rows are spread over the tasks, and its table rows are copied to all.
 
     Args:
         broadcast_bytes: what counts as small; by default the session's broadcast threshold.

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.functions.dates import day_literal, day_of
+from tallystar.frames import union_all
+from tallystar.functions.dates import day_literal, day_number, day_of
 from tallystar.model import DIM_DATE, Fact
 from tallystar.operators.calendar import attach_date
 from tallystar.storage.snapshot import Snapshot
@@ -19,7 +22,16 @@ def high_water_mark(facts: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def read_mark(stored: Snapshot, fact: Fact) -> date | None:
-    """A stored fact's mark, found in its newest partition. As a plain value it can be pushed into scans."""
+    """A stored fact's mark. As a plain value it can be pushed into scans.
+
+    A write that is not partitioned records its last day, so that no rows need be read. Otherwise the mark is
+    found in the newest partition.
+    """
+    newest = max(stored.pieces(fact), key=lambda piece: piece.last_day, default=None)
+    if newest is None or newest.first_day > newest.last_day:
+        return None
+    if not (newest.foreign or newest.is_period):
+        return newest.last_day
     return high_water_mark(stored.read_newest(fact), stored.read(DIM_DATE)).first().mark
 
 
@@ -40,3 +52,19 @@ def count_around_mark(rows: DataFrame, date_column: str, mark: date | None) -> D
         F.count_if(day_of(date_column) <= day_literal(mark)).alias("rows_skipped"),
         F.count_if(is_after(date_column, mark)).alias("rows_waiting"),
     )
+
+
+def count_by_day(frames: Sequence[DataFrame], date_column: str) -> list[Counter[int | None]]:
+    """Each frame's rows by `day_number`, counted in one job. The result grows with the calendar, not the rows."""
+    day = F.unix_date(day_of(date_column)).alias("day")
+    days = union_all(rows.select(F.lit(number).alias("frame"), day) for number, rows in enumerate(frames))
+    counts: list[Counter[int | None]] = [Counter() for _ in frames]
+    for number, day_no, row_count in days.groupBy("frame", "day").count().collect():
+        counts[number][day_no] = row_count
+    return counts
+
+
+def up_to(counts: Counter[int | None], last_day: date) -> Counter[int]:
+    """Those of the counts by day that are dated up to `last_day`."""
+    limit = day_number(last_day)
+    return Counter({day_no: count for day_no, count in counts.items() if day_no is not None and day_no <= limit})

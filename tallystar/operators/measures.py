@@ -6,11 +6,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType
 
 from tallystar.model import FACT_SALES, PRODUCTS, SEQ, Fact, Sheet
 from tallystar.operators.cleaning import drop_incomplete
 from tallystar.operators.lookup import lookup
 
+# Spark rounds a product or difference of decimals whose operands have more digits than this.
+EXACT_DIGITS = 37
+
 
 def listed_costs(products: DataFrame, *figures: Column) -> DataFrame:
     """Each listed product's `unit_cost`, from its last sheet row, and null if that row has none.
@@ -33,19 +37,28 @@ def with_unit_cost(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def with_gross_revenue(sales: DataFrame) -> DataFrame:
-    """Add quantity times price, in the price's own type."""
-    money = sales.schema["unit_price"].dataType
-    return sales.withColumn("gross_revenue", F.expr("quantity * unit_price").cast(money))
+    """Add quantity times price, unrounded: in the price's own type, or with more places for fractional quantities."""
+    revenue, _ = _times_quantity(sales, "unit_price")
+    return sales.withColumn("gross_revenue", revenue)
 
 
 def with_cost_and_profit(sales: DataFrame) -> DataFrame:
     """Set `total_cost` to quantity times `unit_cost`, and `profit` to what is left of the revenue."""
-    cost_type, profit_type = (sales.schema[name].dataType for name in ("unit_cost", "gross_revenue"))
-    cost = F.expr("quantity * unit_cost").cast(cost_type)
-    profit = (F.col("gross_revenue") - cost).cast(profit_type)
+    cost, cost_type = _times_quantity(sales, "unit_cost")
+    finer = max(sales.schema["gross_revenue"].dataType, cost_type, key=lambda kind: getattr(kind, "scale", 0))
+    profit = (F.col("gross_revenue").cast(finer) - cost.cast(finer)).cast(finer)
     return sales.withColumns({"total_cost": cost, "profit": profit})
 
 
+def _times_quantity(sales: DataFrame, amount: str) -> tuple[Column, DataType]:
+    quantity, money = sales.schema["quantity"].dataType, sales.schema[amount].dataType
+    if not (isinstance(quantity, DecimalType) and isinstance(money, DecimalType)):
+        return F.expr(f"quantity * {amount}").cast(money), money
+    factor = DecimalType(min(money.precision, EXACT_DIGITS - quantity.precision), money.scale)
+    product = DecimalType(EXACT_DIGITS, money.scale + quantity.scale)
+    return (F.col("quantity") * F.col(amount).cast(factor)).cast(product), product
+
+
 def costed_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
     """The complete sales whose product has a cost, with revenue, cost and profit.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallystar.model import SEQ, Dimension
 from tallystar.operators.cleaning import drop_incomplete
+from tallystar.operators.lookup import lookup
 
 INSERTED, UPDATED, UNCHANGED, KEPT = "inserted", "updated", "unchanged", "kept"
 
@@ -51,6 +52,11 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: str, attributes: Sequenc
     return merged.select(key, "now.*", "outcome", "before", *others)
 
 
+def overwrite_rows(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+    """The rows of `upsert` without its findings. The stored rows are not shuffled while the incoming ones are few."""
+    return lookup(stored, incoming.select(key), key, "anti").unionByName(incoming)
+
+
 def upsert_dimension(stored: DataFrame, sheet_rows: DataFrame, dimension: Dimension) -> DataFrame:
     """The `upsert` of a sheet's winning rows into a stored dimension."""
     return upsert(stored, winning_rows(sheet_rows, dimension), dimension.key, dimension.attributes)

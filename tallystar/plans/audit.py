@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass
 from datetime import date, datetime, timezone
 
 from tallystar.frames import local_rows
-from tallystar.model import Table
+from tallystar.model import StarTable, Table
+from tallystar.sources.delivery import Delivery
 from tallystar.storage.run import Run
 
 RUN_AUDIT = Table("run_audit")
@@ -18,6 +19,10 @@ AUDIT_SCHEMA = (
 )
 
 
+class UnusableDeliveryError(ValueError):
+    """A full load would replace stored tables with nothing."""
+
+
 @dataclass(frozen=True, kw_only=True)
 class TableAudit:
     """What became of one sheet's rows.
@@ -28,7 +33,7 @@ class TableAudit:
 
     table_name: str
     rows_read: int
-    rows_skipped: int
+    rows_skipped: int = 0
     rows_held: int = 0
     rows_inserted: int = 0
     rows_updated: int = 0
@@ -51,3 +56,16 @@ def record_audit(run: Run, audits: Iterable[TableAudit]) -> None:
     stamp = {"run_id": run.log.run_id, "logged_at": datetime.now(timezone.utc)}
     rows = [{**stamp, **asdict(audit), "rows_dropped": audit.rows_dropped} for audit in audits]
     run.append(RUN_AUDIT, local_rows(run.spark, rows, AUDIT_SCHEMA))
+
+
+def require_rows(delivery: Delivery, loaded: Mapping[StarTable, int]) -> None:
+    """Raise if no table gets a row, or if a sheet has rows of which none can be loaded."""
+    if not any(loaded.values()):
+        problem = "the source has no row that can be loaded"
+    elif lost := [t.sheet.name for t, count in loaded.items() if not (count or delivery.sheets[t.sheet].isEmpty())]:
+        problem = f"every row of {' and '.join(lost)} would be dropped"
+    else:
+        return
+    if delivery.refused_files is not None and (refused := delivery.refused_files.first()):
+        problem += f" ({refused.file_name} is {refused.reason})"
+    raise UnusableDeliveryError(f"{problem}; check its ids, dates and numbers, or allow an empty load")

@@ -14,11 +14,11 @@ from tallystar.functions.dates import day_literal, day_of, latest
 from tallystar.functions.money import total
 from tallystar.model import FACT_SALES, PRODUCTS, SALES, SEQ, Table
 from tallystar.operators.calendar import resolve_date_key
-from tallystar.operators.cleaning import is_complete
-from tallystar.operators.measures import costed_sales, with_unit_cost
+from tallystar.operators.cleaning import is_complete, require_numbered
+from tallystar.operators.measures import with_cost_and_profit, with_gross_revenue, with_unit_cost
 from tallystar.operators.positions import equal_cuts
 from tallystar.plans.loads import logged_mark, stored_calendar
-from tallystar.sources.delivery import read_sheets
+from tallystar.sources.delivery import Delivery, read_sheets
 from tallystar.storage.scratch import stage
 from tallystar.storage.store import Store, open_store
 
@@ -27,7 +27,7 @@ FATES = ("dropped", "held", "skipped", "appended")
 
 
 def catch_up_sales(
-    spark: SparkSession, source: str, warehouse: str | Store, *, deliveries: int, run_date: date
+    spark: SparkSession, source: str | Delivery, warehouse: str | Store, *, deliveries: int, run_date: date
 ) -> DataFrame:
     """Cut the sales sheet into even `deliveries`, in sheet order, and apply them in turn.
 
@@ -40,16 +40,18 @@ def catch_up_sales(
     """
     with open_store(spark, warehouse).run("catch_up_sales") as run:
         sheets, calendar = read_sheets(spark, source, [SALES, PRODUCTS]), stored_calendar(run.before)
+        require_numbered(sheets[SALES], SALES)
         first_mark, cuts = run.perform(
             lambda: logged_mark(run, FACT_SALES), lambda: equal_cuts(sheets[SALES], SEQ, deliveries)
         )
         delivery_no = F.expr(" + ".join(["0", *(f"int({SEQ} >= {cut})" for cut in cuts)]))
         sales = sheets[SALES].withColumns({"delivery_no": delivery_no, "sale_day": day_of("sale_date")})
-        by_day = stage(resolve_date_key(_summary_by_day(sales, sheets[PRODUCTS]), calendar, "sale_day"))
+        sales = with_unit_cost(sales, sheets[PRODUCTS])
+        by_day = stage(resolve_date_key(_summary_by_day(sales), calendar, "sale_day"))
 
         marks = _marks_before(by_day, first_mark, deliveries, run_date)
         fate = _fate_by_date(marks, run_date)
-        appended = costed_sales(sales.filter(fate == "appended"), sheets[PRODUCTS])
+        appended = with_cost_and_profit(with_gross_revenue(sales.filter(is_complete(sales) & (fate == "appended"))))
         judged = by_day.withColumn("fate", F.when(F.col("loadable"), fate).otherwise("dropped"))
         _, ledger = run.perform(
             lambda: run.append(FACT_SALES, resolve_date_key(appended, calendar, "sale_day"), trace=["delivery_no"]),
@@ -58,10 +60,8 @@ def catch_up_sales(
     return ledger.read()
 
 
-def _summary_by_day(sales: DataFrame, products: DataFrame) -> DataFrame:
-    costed = with_unit_cost(sales.withColumn("complete", is_complete(sales)), products)
-    loadable = F.expr("complete AND unit_cost IS NOT NULL").alias("loadable")
-    return costed.groupBy("delivery_no", "sale_day", loadable).agg(
+def _summary_by_day(costed: DataFrame) -> DataFrame:
+    return costed.groupBy("delivery_no", "sale_day", is_complete(costed).alias("loadable")).agg(
         F.count(F.lit(1)).alias("row_count"), total(F.expr("quantity * unit_price")).alias("revenue")
     )
 

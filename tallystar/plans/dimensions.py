@@ -11,14 +11,18 @@ from pyspark.sql import functions as F
 from tallystar.frames import union_all
 from tallystar.functions.dates import day_literal
 from tallystar.functions.money import prorate, total
-from tallystar.model import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_SALES, FACTS, SEQ, Dimension
+from tallystar.model import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_SALES, FACTS, SEQ, Dimension, Table
 from tallystar.operators.calendar import attach_date, calendar_additions, days_of, every_day_spanning
+from tallystar.operators.lookup import lookup
 from tallystar.operators.upsert import upsert_dimension
 from tallystar.plans.loads import report_repeated_ids
+from tallystar.quality.linking import group_duplicates
 from tallystar.sources.delivery import Delivery, read_sheet, read_sheets
 from tallystar.storage.run import Run
+from tallystar.storage.scratch import stage
 from tallystar.storage.store import Store, open_store
 
+MERGED_CUSTOMERS = Table("merged_customers")
 UNKNOWN_TEXT = "Unknown"
 UNKNOWN_DAY = date(1970, 1, 1)
 
@@ -55,6 +59,27 @@ def complete_calendar(spark: SparkSession, source: str | Delivery, warehouse: st
         return run.append(DIM_DATE, calendar_additions(calendar, days)).read()
 
 
+def merge_duplicate_customers(spark: SparkSession, warehouse: str | Store) -> DataFrame:
+    """Merge each group of stored customers that `link_duplicate_customers` would find into its lowest id.
+
+    The other rows leave the dimension and their sales take that id, both in one step. The removed rows are
+    appended to `merged_customers` with their `surviving_id`, and returned. Without duplicates nothing is rewritten.
+    """
+    with open_store(spark, warehouse).run("merge_duplicate_customers") as run:
+        customers, key = run.before.read(DIM_CUSTOMER), DIM_CUSTOMER.key
+        duplicates = group_duplicates(customers).filter("master_id <> customer_id")
+        moves = stage(duplicates.selectExpr(key, "master_id AS surviving_id"))
+        removed = lookup(customers, moves, key, "inner").withColumn("run_id", F.lit(run.log.run_id))
+        merged = run.append(MERGED_CUSTOMERS, removed)
+        if merged.row_count:
+            sales = lookup(run.before.read(FACT_SALES), moves, key).withColumn(key, F.coalesce("surviving_id", key))
+            run.perform(
+                lambda: run.replace(DIM_CUSTOMER, lookup(customers, moves, key, "anti")),
+                lambda: run.replace(FACT_SALES, attach_date(sales, run.before.read(DIM_DATE), "left")),
+            )
+    return merged.read()
+
+
 def recover_orphan_customers(spark: SparkSession, source: str | Delivery, warehouse: str | Store) -> DataFrame:
     """Add a dimension row for each customer that stored sales name and the dimension lacks.
 

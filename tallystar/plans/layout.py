@@ -1,8 +1,8 @@
 """Arranging the facts by period.
 
-A load writes its rows as they come, without a shuffle, and records their range of days. That is enough
-to prune daily appends. A long history from one full load, or the many small files of a stream, is
-better off rewritten by period once.
+Unless it is given a period, a load writes its rows as they come, without a shuffle, and records their range
+of days. That is enough to prune daily appends. A long history that was loaded so, or the many small files
+of a stream, is better off rewritten by period once.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 from tallystar.model import FACTS, Fact
 from tallystar.operators.calendar import attach_date
 from tallystar.plans.loads import stored_calendar
-from tallystar.storage.run import MONTHS_PER_PERIOD, Run
+from tallystar.storage.run import Run
 from tallystar.storage.snapshot import read_pieces
 from tallystar.storage.store import Store, open_store
 
@@ -25,8 +25,6 @@ def partition_facts(spark: SparkSession, warehouse: str | Store, *, period: str
 
     Later writes keep to that period. Running this again compacts only the periods that they added to.
     """
-    if period not in MONTHS_PER_PERIOD:
-        raise ValueError(f"period must be one of {', '.join(MONTHS_PER_PERIOD)}, not {period!r}")
     with open_store(spark, warehouse).run("partition_facts") as run:
         run.perform(*(partial(_partition, run, fact, period) for fact in FACTS))
 
@@ -34,7 +32,7 @@ def partition_facts(spark: SparkSession, warehouse: str | Store, *, period: str
 def _partition(run: Run, fact: Fact, period: str) -> None:
     contents = run.before.contents(fact)
     folders_per_period = Counter(piece.first_day for piece in contents.pieces if contents.period == period)
-    tidy = [piece for piece in contents.pieces if folders_per_period[piece.first_day] == 1]
-    scattered = [piece for piece in contents.pieces if folders_per_period[piece.first_day] != 1]
+    tidy = [piece for piece in contents.pieces if piece.is_period and folders_per_period[piece.first_day] == 1]
+    scattered = [piece for piece in contents.pieces if piece not in tidy]
     rows = read_pieces(run.spark, scattered, run.before.schema(fact))
     run.replace(fact, attach_date(rows, stored_calendar(run.before), "left"), keep=tidy, period=period)

@@ -6,8 +6,9 @@ publishes all of its tables in one step, so a run that stops can simply be start
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import partial
 
@@ -15,29 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallystar.frames import quoted, stack, union_all
+from tallystar.frames import local_rows, quoted, stack
 from tallystar.functions.dates import latest
-from tallystar.model import (
-    DIM_DATE,
-    DIMENSIONS,
-    FACT_SALES,
-    FACTS,
-    PRODUCTS,
-    SEQ,
-    SHEETS,
-    STAR,
-    Dimension,
-    Fact,
-    Sheet,
-    StarTable,
-    Table,
-)
-from tallystar.operators.calendar import calendar_additions, days_of, on_unknown_days, resolve_date_key
+from tallystar.model import DIM_DATE, DIMENSIONS, FACTS, SEQ, STAR, Dimension, Fact, Sheet, StarTable, Table, sheets_for
+from tallystar.operators.calendar import calendar_additions, resolve_date_key
 from tallystar.operators.keys import repeated_keys
-from tallystar.operators.marks import after_mark, count_around_mark, is_after, read_mark
+from tallystar.operators.marks import after_mark, count_by_day, is_after, read_mark, up_to
 from tallystar.operators.measures import loadable_rows
 from tallystar.operators.upsert import INSERTED, UNCHANGED, UPDATED, upsert_dimension, winning_rows
-from tallystar.plans.audit import TableAudit, record_audit
+from tallystar.plans.audit import TableAudit, record_audit, require_rows
 from tallystar.sources.delivery import Delivery, read_delivery
 from tallystar.storage.run import Run
 from tallystar.storage.snapshot import MissingTableError, Snapshot
@@ -60,6 +47,8 @@ def full_load(
     source_format: str = "parquet",
     tables: Sequence[StarTable] = STAR,
     extend_calendar: bool = False,
+    period: str | None = None,
+    allow_empty: bool = False,
 ) -> dict[StarTable, TableAudit]:
     """Replace the dimensions and facts with the cleaned contents of the sheets.
 
@@ -70,10 +59,16 @@ def full_load(
         source_format: `parquet`, `csv`, `csv-lines` or `xlsx`.
         tables: the tables to load; the others stay as they are.
         extend_calendar: add the days that the facts need. Otherwise such facts get a null date key.
+        period: partition the facts by `month`, `quarter` or `year` from now on. That takes one shuffle, and
+            lets repairs and reports pass over the periods that they do not need.
+        allow_empty: publish the tables even if no row at all, or no row of some sheet, could be loaded.
     """
     with open_store(spark, warehouse).run("full_load") as run:
         delivery = _read(run, source, source_format, tables)
-        return _Load(run, delivery, tables, marks={}, replacing=True).apply(extend_calendar)
+        audits = Load(run, delivery, tables, replacing=True, period=period).apply(extend_calendar)
+        if not allow_empty:
+            require_rows(delivery, {table: audit.rows_inserted for table, audit in audits.items()})
+        return audits
 
 
 def incremental_load(
@@ -84,6 +79,7 @@ def incremental_load(
     source_format: str = "parquet",
     tables: Sequence[StarTable] = STAR,
     extend_calendar: bool = False,
+    period: str | None = None,
     run_date: date | None = None,
 ) -> dict[StarTable, TableAudit]:
     """Upsert the dimensions, and append the facts dated after each fact's latest stored day.
@@ -101,7 +97,7 @@ def incremental_load(
             partial(_read, run, source, source_format, tables),
             *(partial(logged_mark, run, fact) for fact in facts),
         )
-        load = _Load(run, delivery, tables, marks=dict(zip(facts, marks)), replacing=False, run_date=run_date)
+        load = Load(run, delivery, tables, marks=dict(zip(facts, marks)), period=period, run_date=run_date)
         return load.apply(extend_calendar)
 
 
@@ -133,30 +129,51 @@ def report_repeated_ids(run: Run, sheets: Mapping[Sheet, DataFrame], dimensions:
     run.replace(REPEATED_IDS, stack(as_text, "table_name"))
 
 
+def with_plain_position(rows: DataFrame) -> DataFrame:
+    """Move a `source_seq` of file and row number into the text `source_place`, so one table serves every format."""
+    if not isinstance(rows.schema[SEQ].dataType, StructType):
+        return rows
+    return rows.withColumns({SEQ: F.lit(None).cast("bigint"), "source_place": F.to_json(SEQ)})
+
+
 def _read(run: Run, source: str | Delivery, source_format: str, tables: Sequence[StarTable]) -> Delivery:
-    needed = {table.sheet for table in tables} | ({PRODUCTS} if FACT_SALES in tables else set())
-    delivery = read_delivery(run.spark, source, source_format, [sheet for sheet in SHEETS if sheet in needed])
+    delivery = read_delivery(run.spark, source, source_format, sheets_for(tables))
     run.log.note("read sheets")
     return delivery
 
 
 @dataclass(frozen=True)
-class _Load:
+class _Arrivals:
+    """A fact sheet's loadable rows beyond the mark, and what one summary by day tells about the sheet."""
+
+    rows: DataFrame
+    due_by_day: Counter[int]
+    audit: TableAudit
+
+
+@dataclass(frozen=True)
+class Load:
     """The writes of one load. A full load is an incremental one that builds on nothing stored."""
 
     run: Run
     delivery: Delivery
     tables: Sequence[StarTable]
-    marks: Mapping[Fact, date | None]
-    replacing: bool
+    marks: Mapping[Fact, date | None] = field(default_factory=dict)
+    replacing: bool = False
+    period: str | None = None
     run_date: date | None = None
 
-    def apply(self, extend_calendar: bool) -> dict[StarTable, TableAudit]:
+    def apply(self, extend_calendar: bool = False) -> dict[StarTable, TableAudit]:
+        """Write the tables and the audit rows for them."""
         dimensions = [table for table in DIMENSIONS if table in self.tables]
         facts = [table for table in FACTS if table in self.tables]
         steps = [partial(self._load_dimension, dimension) for dimension in dimensions]
-        if facts:
-            calendar = self._extended_calendar(facts) if extend_calendar else stored_calendar(self.run.before)
+        if facts and extend_calendar:
+            arrivals = self.run.perform(*(partial(self._count_arrivals, fact, with_days=True) for fact in facts))
+            calendar = self._calendar_with({day for arrived in arrivals for day in arrived.due_by_day})
+            steps += [partial(self._load_fact, fact, calendar, arrived) for fact, arrived in zip(facts, arrivals)]
+        elif facts:
+            calendar = stored_calendar(self.run.before)
             steps += [partial(self._load_fact, fact, calendar) for fact in facts]
         if self.replacing and dimensions:
             steps.append(partial(report_repeated_ids, self.run, self.delivery.sheets, dimensions))
@@ -182,55 +199,49 @@ class _Load:
         observed = {name: figures[name] for name in counts}
         return TableAudit(table_name=dimension.name, rows_read=sheet_rows.count(), **observed)
 
-    def _load_fact(self, fact: Fact, calendar: DataFrame) -> TableAudit:
-        mark = self.marks.get(fact)
-        counts = count_around_mark(self.delivery.sheets[fact.sheet], fact.date_column, mark).first()
+    def _count_arrivals(self, fact: Fact, with_days: bool) -> _Arrivals:
+        """Every later step starts from the one plan that is made here, so hot keys are looked for once."""
+        sheet_rows, mark = self.delivery.sheets[fact.sheet], self.marks.get(fact)
+        rows = loadable_rows(fact, after_mark(sheet_rows, fact.date_column, mark), self.delivery.sheets)
+        if not with_days:
+            return _Arrivals(rows, Counter(), TableAudit(table_name=fact.name, rows_read=sheet_rows.count()))
+        read, loadable = count_by_day([sheet_rows, rows], fact.date_column)
+        due = up_to(loadable, self.run_date) if self.run_date else loadable
         audit = TableAudit(
             table_name=fact.name,
-            rows_read=counts.rows_read,
-            rows_skipped=counts.rows_skipped,
+            rows_read=read.total(),
+            rows_skipped=up_to(read, mark).total() if mark else 0,
+            rows_held=loadable.total() - due.total(),
             mark_before=mark,
             mark_after=mark,
         )
-        self.run.log.note(f"count new rows of {fact.name}", row_count=counts.rows_waiting)
-        if not (counts.rows_waiting or self.replacing):
+        self.run.log.note(f"count new rows of {fact.name}", row_count=due.total())
+        return _Arrivals(rows, due, audit)
+
+    def _load_fact(self, fact: Fact, calendar: DataFrame, arrived: _Arrivals | None = None) -> TableAudit:
+        arrived = arrived or self._count_arrivals(fact, with_days=not self.replacing)
+        rows, audit = arrived.rows, arrived.audit
+        if audit.rows_held:
+            is_future = is_after(fact.date_column, self.run_date)
+            self._hold(fact, rows.filter(is_future))
+            rows = rows.filter(~is_future)
+        if not (arrived.due_by_day or self.replacing):
             self.run.log.note(f"skip {fact.name}", row_count=0)
             return audit
 
-        write = self.run.replace if self.replacing else self.run.append
-        rows = loadable_rows(fact, self._due_rows(fact), self.delivery.sheets)
-        written = write(fact, resolve_date_key(rows, calendar, fact.date_column))
-        return replace(
-            audit,
-            rows_inserted=written.row_count,
-            rows_held=self._hold_future_rows(fact) if self.run_date else 0,
-            mark_after=latest(mark, written.figures["last_day"]),
-        )
-
-    def _waiting_rows(self, fact: Fact) -> DataFrame:
-        return after_mark(self.delivery.sheets[fact.sheet], fact.date_column, self.marks.get(fact))
-
-    def _due_rows(self, fact: Fact) -> DataFrame:
-        rows = self._waiting_rows(fact)
-        return rows.filter(~is_after(fact.date_column, self.run_date)) if self.run_date else rows
+        keep = () if self.replacing else self.run.before.pieces(fact)
+        dated = resolve_date_key(rows, calendar, fact.date_column)
+        written = self.run.replace(fact, dated, keep=keep, period=self.period)
+        mark_after = latest(audit.mark_before, written.figures["last_day"])
+        return replace(audit, rows_inserted=written.row_count, mark_after=mark_after)
 
-    def _hold_future_rows(self, fact: Fact) -> int:
-        future = self._waiting_rows(fact).filter(is_after(fact.date_column, self.run_date))
-        held = loadable_rows(fact, future, self.delivery.sheets).select(
-            F.lit(self.run.log.run_id).alias("run_id"), *map(quoted, future.columns)
-        )
-        if isinstance(held.schema[SEQ].dataType, StructType):
-            # A file and row number are kept as text, so that one table serves sources of every format.
-            held = held.withColumns({SEQ: F.lit(None).cast("bigint"), "source_place": F.to_json(SEQ)})
-        return self.run.append(held_table(fact), held).row_count
+    def _hold(self, fact: Fact, rows: DataFrame) -> None:
+        sheet_columns = map(quoted, self.delivery.sheets[fact.sheet].columns)
+        held = rows.select(F.lit(self.run.log.run_id).alias("run_id"), *sheet_columns)
+        self.run.append(held_table(fact), with_plain_position(held))
 
-    def _extended_calendar(self, facts: Sequence[Fact]) -> DataFrame:
+    def _calendar_with(self, day_numbers: Iterable[int]) -> DataFrame:
         calendar = self.run.before.read(DIM_DATE)
-
-        def lacking_days(fact: Fact) -> DataFrame:
-            # Only the few rows on unknown days are costed, to see whether they will load.
-            unkeyed = on_unknown_days(self._due_rows(fact), calendar, fact.date_column)
-            return days_of(loadable_rows(fact, unkeyed, self.delivery.sheets), fact.date_column)
-
-        additions = calendar_additions(calendar, union_all(map(lacking_days, facts)))
+        days = local_rows(self.run.spark, ({"day": day} for day in day_numbers), "day int")
+        additions = calendar_additions(calendar, days.select(F.date_from_unix_date("day").alias("calendar_date")))
         return calendar.unionByName(self.run.append(DIM_DATE, additions).read())

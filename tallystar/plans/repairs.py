@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.frames import union_all
 from tallystar.functions.dates import day_literal, day_of
 from tallystar.functions.money import total
-from tallystar.model import EXPENSES, FACT_EXPENSES, FACT_SALES, PRODUCTS, SALES, SEQ
+from tallystar.model import EXPENSES, FACT_EXPENSES, FACT_SALES, PRODUCTS, SALES, SEQ, Fact
 from tallystar.operators.calendar import attach_date, resolve_date_key
 from tallystar.operators.cleaning import drop_incomplete
 from tallystar.operators.lookup import lookup
@@ -19,6 +20,7 @@ from tallystar.operators.running import running_totals
 from tallystar.operators.upsert import INSERTED, KEPT, UNCHANGED, UPDATED, last_row_per_key
 from tallystar.plans.loads import logged_mark, stored_calendar
 from tallystar.sources.delivery import Delivery, read_sheet, read_sheets
+from tallystar.storage.run import Run, Written
 from tallystar.storage.scratch import stage
 from tallystar.storage.store import Store, open_store
 
@@ -62,22 +64,32 @@ def reload_sales_period(
 ) -> None:
     """Replace the stored sales from `first_day` to `last_day` with the sheet's.
 
-    Only the partitions that overlap the period are rewritten.
+    Only the folders that overlap these days are rewritten, and by month if the fact has no period yet. So a
+    history that came as one folder is rewritten once, and later reloads leave its other months alone.
     """
     if first_day > last_day:
         raise ValueError(f"the period starts on {first_day}, after its end on {last_day}")
-    period = day_literal(first_day), day_literal(last_day)
     with open_store(spark, warehouse).run("reload_sales_period") as run:
         sheets = read_sheets(spark, source, [SALES, PRODUCTS])
-        calendar = stored_calendar(run.before)
-        in_period = sheets[SALES].filter(day_of("sale_date").between(*period))
-        nearby = attach_date(run.before.read_near(FACT_SALES, first_day, last_day), calendar, "left")
-        outside = nearby.filter(F.col("calendar_date").isNull() | ~F.col("calendar_date").between(*period))
-        run.replace(
-            FACT_SALES,
-            union_all([outside, _dated_sales(in_period, sheets[PRODUCTS], calendar).drop(SEQ)]),
-            keep=[piece for piece in run.before.pieces(FACT_SALES) if not piece.overlaps(first_day, last_day)],
-        )
+        in_period = sheets[SALES].filter(day_of("sale_date").between(day_literal(first_day), day_literal(last_day)))
+        sales = _dated_sales(in_period, sheets[PRODUCTS], stored_calendar(run.before))
+        replace_days(run, FACT_SALES, first_day, last_day, sales)
+
+
+def replace_days(
+    run: Run, fact: Fact, first_day: date, last_day: date, rows: DataFrame, observe: Mapping[str, Column] | None = None
+) -> Written:
+    """Remove a fact's stored rows of some days and add dated `rows`. Observed aggregates also see rewritten rows."""
+    nearby = attach_date(run.before.read_near(fact, first_day, last_day), stored_calendar(run.before), "left")
+    day = F.col("calendar_date")
+    outside = nearby.filter(day.isNull() | ~day.between(day_literal(first_day), day_literal(last_day)))
+    return run.replace(
+        fact,
+        union_all([outside, rows]),
+        keep=[piece for piece in run.before.pieces(fact) if not piece.overlaps(first_day, last_day)],
+        observe=observe,
+        period=run.before.contents(fact).period or "month",
+    )
 
 
 def _dated_sales(sales: DataFrame, products: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -127,7 +139,8 @@ def merge_expenses_by_id(spark: SparkSession, source: str | Delivery, warehouse:
         winners = resolve_date_key(winners, calendar, "expense_date")
         winners = stage(winners.select("calendar_date", *FACT_EXPENSES.columns))
 
-        replaced = lookup(stored, winners.select("expense_id"), "expense_id", "semi").groupBy("expense_id").agg(
+        stored = lookup(stored, winners.selectExpr("expense_id", "true AS in_sheet"), "expense_id")
+        replaced = stored.filter("in_sheet").groupBy("expense_id").agg(
             F.count(F.lit(1)).alias("stored_rows"), F.min(F.struct(*values)).alias("stored_values")
         )
         outcome = (
@@ -136,6 +149,6 @@ def merge_expenses_by_id(spark: SparkSession, source: str | Delivery, warehouse:
             .otherwise(UPDATED)
         )
         incoming = winners.join(replaced, "expense_id", "left").select(*winners.columns, outcome.alias("outcome"))
-        kept = lookup(stored, winners.select("expense_id"), "expense_id", "anti")
+        kept = stored.filter("in_sheet IS NULL").drop("in_sheet")
         merged = attach_date(kept, calendar, "left").withColumn("outcome", F.lit(KEPT)).unionByName(incoming)
         return run.replace(FACT_EXPENSES, merged, trace=["outcome"]).read()

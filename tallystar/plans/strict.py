@@ -37,12 +37,13 @@ def strict_full_load(
     report: str | Store,
     *,
     source_format: str = "parquet",
+    allow_empty: bool = False,
 ) -> DataFrame:
     """Run the full load only if no id is repeated and every fact finds its customer, product and day.
 
     The offending ids and rows go to tables at `report`, so a refused load leaves the warehouse untouched.
     Returns one row per check, with its number of `violations`, whether it `passed` and whether the
-    sheets were `loaded`.
+    sheets were `loaded`. `allow_empty` is passed on to the load.
     """
     delivery = read_delivery(spark, source, source_format)
     calendar = stored_calendar(open_store(spark, warehouse).snapshot())
@@ -57,7 +58,7 @@ def strict_full_load(
 
     loaded = not any(violations.values())
     if loaded:
-        full_load(spark, delivery, warehouse)
+        full_load(spark, delivery, warehouse, allow_empty=allow_empty)
     findings = [
         {"check_name": name, "violations": count, "passed": count == 0, "loaded": loaded}
         for name, count in violations.items()

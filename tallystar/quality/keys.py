@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tallystar.frames import stack
 from tallystar.model import (
@@ -23,7 +24,7 @@ from tallystar.model import (
 from tallystar.operators.cleaning import drop_incomplete
 from tallystar.operators.keys import orphan_keys, repeated_keys_with_variants
 from tallystar.operators.sketches import group_in_lanes
-from tallystar.sources.delivery import Delivery, read_sheet, read_sheets
+from tallystar.sources.delivery import Delivery, location_of, read_sheet, read_sheets
 from tallystar.storage.store import Store, read_store
 
 SHEET_KEYS = {CUSTOMERS: "customer_id", PRODUCTS: "product_id", EXPENSES: "expense_id"}
@@ -46,21 +47,23 @@ def find_duplicate_keys(spark: SparkSession, source: str | Delivery, warehouse:
     """
     sheets = read_sheets(spark, source, SHEET_KEYS)
     keyed = {sheet.table: (sheets[sheet].drop(SEQ), key) for sheet, key in SHEET_KEYS.items()}
-    keyed[FACT_EXPENSES.name] = (read_store(spark, warehouse or source).read(FACT_EXPENSES), "expense_id")
+    stored = read_store(spark, warehouse or location_of(source))
+    keyed[FACT_EXPENSES.name] = (stored.read(FACT_EXPENSES), "expense_id")
     return stack({name: repeated_keys_with_variants(*table) for name, table in keyed.items()}, "table_name")
 
 
 def find_orphan_facts(spark: SparkSession, warehouse: str | Store) -> DataFrame:
-    """The customers, products and dates that stored facts name and the dimensions lack, with the money."""
+    """The customers, products and dates that stored facts name and the dimensions lack, with the money.
+
+    `key_value` is text in a warehouse whose ids are.
+    """
     stored = read_store(spark, warehouse)
+    id_types = {stored.schema(FACT_SALES)[key].dataType for key in FOREIGN_KEYS[FACT_SALES].values()}
+    key_type = "string" if StringType() in id_types else "bigint"
 
     def orphans_of(fact: Fact) -> DataFrame:
-        rows = stored.read(fact)
-        by_dimension = {
-            dimension.name: orphan_keys(rows, stored.read(dimension), key, fact.amount)
-            for dimension, key in FOREIGN_KEYS[fact].items()
-        }
-        return stack(by_dimension, "dimension_table")
+        dimensions = {table.name: stored.read(table).select(key) for table, key in FOREIGN_KEYS[fact].items()}
+        return orphan_keys(stored.read(fact), dimensions, fact.amount, key_type)
 
     return stack({fact.name: orphans_of(fact) for fact in FOREIGN_KEYS}, "fact_table")
 

@@ -26,11 +26,18 @@ def link_duplicate_customers(
     Two customers are linked if their names agree apart from case and spacing and they share a region or
     a registration day. A group is everyone connected through such links.
 
+    See `group_duplicates` for `few_namesakes`.
+    """
+    return group_duplicates(winning_rows(read_sheet(spark, source, CUSTOMERS), DIM_CUSTOMER), few_namesakes)
+
+
+def group_duplicates(rows: DataFrame, few_namesakes: int = FEW_NAMESAKES) -> DataFrame:
+    """The same for complete rows of customers, one for each id.
+
     Links never cross names. A name with up to `few_namesakes` customers is therefore settled within one
     row. More crowded names go through distributed connected components; both ways are exact.
     """
-    winners = winning_rows(read_sheet(spark, source, CUSTOMERS), DIM_CUSTOMER)
-    customers = stage(winners.select("customer_id", name_key(F.col("customer_name")).alias("name"), *LINKING_COLUMNS))
+    customers = stage(rows.select("customer_id", name_key(F.col("customer_name")).alias("name"), *LINKING_COLUMNS))
     named = customers.filter("name <> ''")
     crowded = stage(named.groupBy("name").count().filter(F.col("count") > few_namesakes).select("name"))
 

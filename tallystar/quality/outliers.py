@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallystar.model import EXPENSES, FACT_EXPENSES, SEQ
 from tallystar.operators.lookup import lookup
 from tallystar.operators.running import exact_medians
-from tallystar.sources.delivery import Delivery, read_sheet
+from tallystar.sources.delivery import Delivery, location_of, read_sheet
 from tallystar.storage.scratch import stage
 from tallystar.storage.store import Store, read_store
 
@@ -26,7 +26,7 @@ def flag_unusual_expenses(
     Medians are used because the history holds such slips too, and they are exact. Types with fewer than
     `min_history` stored rows, or whose median deviation is zero, are not judged.
     """
-    history = read_store(spark, warehouse or source).read(FACT_EXPENSES)
+    history = read_store(spark, warehouse or location_of(source)).read(FACT_EXPENSES)
     norms = _norms(history.groupBy("expense_type", "amount").count(), min_history)
     judged = lookup(read_sheet(spark, source, EXPENSES), norms, "expense_type", "inner")
     return judged.filter(f"abs(amount - median_amount) > {deviations} * median_deviation").selectExpr(

@@ -12,6 +12,7 @@ from tallystar.frames import stack, union_all
 from tallystar.functions.dates import day_literal, day_of
 from tallystar.functions.text import folded_label
 from tallystar.model import CUSTOMERS, EXPENSES, FACTS, PRODUCTS, SALES, SEQ, Fact, Sheet
+from tallystar.operators.cleaning import require_numbered
 from tallystar.operators.positions import with_step_value
 from tallystar.session import for_each
 from tallystar.sources.delivery import Delivery, read_sheets
@@ -68,7 +69,7 @@ def find_label_variants(spark: SparkSession, source: str | Delivery) -> DataFram
     return variants.select("column_name", "spelling", "row_count", "preferred")
 
 
-def lateness_profile(spark: SparkSession, source: str, run_date: date) -> DataFrame:
+def lateness_profile(spark: SparkSession, source: str | Delivery, run_date: date) -> DataFrame:
     """How many days each fact row lags behind the latest day that arrived before it, as a distribution.
 
     `share_within` tells how far back a load must look to catch a given share of the rows. Rows dated
@@ -89,6 +90,7 @@ def _days_late(rows: DataFrame, fact: Fact, run_date: date) -> DataFrame:
     The latest day so far rises only where some day first appears. It is thus a step function with at
     most one step per calendar day, small enough to be searched by every task.
     """
+    require_numbered(rows, fact.sheet)
     day = day_of(fact.date_column)
     dated = rows.filter(day <= day_literal(run_date)).select(SEQ, F.unix_date(day).alias("day_no"))
     steps, latest_day = {}, None

@@ -26,14 +26,14 @@ from tallystar.operators.marks import count_around_mark
 from tallystar.operators.measures import costed_sales
 from tallystar.operators.upsert import winning_rows
 from tallystar.session import for_each
-from tallystar.sources.delivery import Delivery, read_sheet, read_sheets
+from tallystar.sources.delivery import Delivery, location_of, read_sheet, read_sheets
 from tallystar.storage.snapshot import Snapshot
 from tallystar.storage.store import Store, read_store
 
 
 def high_water_marks(spark: SparkSession, source: str | Delivery, warehouse: str | Store | None = None) -> DataFrame:
     """Per fact: its mark, its stored and undated rows, and how many sheet rows wait behind the mark."""
-    stored = read_store(spark, warehouse or source)
+    stored = read_store(spark, warehouse or location_of(source))
 
     def status(fact: Fact) -> DataFrame:
         rows = attach_date(stored.read(fact), stored.read(DIM_DATE), "left")
@@ -56,7 +56,8 @@ def reconcile_sales_by_day(
 
     The verdict is match, differs, sheet_only or stored_only. Stored sales without a date share a null day.
     """
-    sheets, stored = read_sheets(spark, source, [SALES, PRODUCTS]), read_store(spark, warehouse or source)
+    sheets = read_sheets(spark, source, [SALES, PRODUCTS])
+    stored = read_store(spark, warehouse or location_of(source))
     in_sheet = costed_sales(sheets[SALES], sheets[PRODUCTS]).withColumn("calendar_date", day_of("sale_date"))
     in_fact = attach_date(stored.read(FACT_SALES), stored.read(DIM_DATE), "left")
     both = union_all(
@@ -85,7 +86,7 @@ def dimension_change_log(
 ) -> DataFrame:
     """Every stored customer and product value that the next upsert would overwrite, old and new as text."""
     sheets = read_sheets(spark, source, [dimension.sheet for dimension in DIMENSIONS])
-    stored = read_store(spark, warehouse or source)
+    stored = read_store(spark, warehouse or location_of(source))
 
     def changes(dimension: Dimension) -> DataFrame:
         incoming = winning_rows(sheets[dimension.sheet], dimension)

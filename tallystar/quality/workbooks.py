@@ -10,11 +10,11 @@ from tallystar.sources.workbooks import sheet_layouts, workbook_files
 from tallystar.storage.scratch import stage
 
 
-def check_workbook_layouts(spark: SparkSession, folder: str) -> DataFrame:
+def check_workbook_layouts(spark: SparkSession, folder: str, *, file_names: bool = False) -> DataFrame:
     """Four rows per workbook: each sheet's `verdict`, its missing and extra headers and its data rows.
 
     The verdict is ok, missing_headers, missing_sheet or unreadable. For a file that was sent before,
-    `copy_of` is the first one with the same bytes.
+    `copy_of` is the first one with the same bytes. `file_names` adds each file's name to its number.
     """
     layouts = stage(sheet_layouts(workbook_files(spark, folder)))
     originals = layouts.groupBy("file_digest").agg(F.min("file_seq").alias("first_seq"))
@@ -26,4 +26,5 @@ def check_workbook_layouts(spark: SparkSession, folder: str) -> DataFrame:
         "extra_headers",
         "data_rows",
         "nullif(first_seq, file_seq) AS copy_of",
+        *(["file_name"] if file_names else []),
     )

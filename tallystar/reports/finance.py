@@ -38,9 +38,9 @@ def monthly_expenses_by_type(spark: SparkSession, warehouse: str | Store) -> Dat
         F.count(F.lit(1)).alias("expense_count"), *totals("amount")
     )
     year_before = Window.partitionBy("expense_type").orderBy(month_number("month_start")).rangeBetween(-12, -12)
-    return by_type.join(_month_totals(expenses), "month_start").select(
-        *by_type.columns,
-        ratio(F.col("amount"), F.col("month_expenses")).alias("month_share"),
+    return by_type.select(
+        "*",
+        ratio(F.col("amount"), F.sum("amount").over(Window.partitionBy("month_start"))).alias("month_share"),
         F.max("amount").over(year_before).alias("amount_year_before"),
     )
 

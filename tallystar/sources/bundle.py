@@ -6,21 +6,30 @@ Its columns may carry source headers or warehouse names, in any order.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, IntegralType, LongType, StringType, StructField, StructType
-
-from tallystar.frames import no_rows, quoted, union_all
-from tallystar.functions.parsing import unless_missing
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    DecimalType,
+    IntegralType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
+
+from tallystar.frames import file_count, no_rows, quoted, union_all
+from tallystar.functions.parsing import in_formats, unless_missing
 from tallystar.model import SEQ, SHEETS, Sheet
-from tallystar.operators.cleaning import conform, fold_extra_columns, require_columns, with_headers
+from tallystar.operators.cleaning import MissingColumnsError, conform, fold_extra_columns, require_columns, with_headers
 from tallystar.session import for_each
-from tallystar.sources.task_files import csv_header
-from tallystar.storage.run import Run
+from tallystar.sources.layouts import Layouts
+from tallystar.sources.task_files import csv_header, parquet_columns
 from tallystar.storage.snapshot import MissingTableError, Snapshot
 from tallystar.storage.store import Store, read_store
 
@@ -43,6 +52,7 @@ CSV_WRITING = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "maxRecordsPerFile": 1_000_000,
 }
+DATE_TYPES = (DateType, TimestampNTZType)
 
 
 def read_bundle(
@@ -51,30 +61,43 @@ def read_bundle(
     sheets: Iterable[Sheet] = SHEETS,
     file_format: str = "parquet",
     null_words: Sequence[str] = (),
+    date_formats: Sequence[str] = (),
 ) -> dict[Sheet, DataFrame]:
-    """Each sheet, uncleaned, under warehouse names and declared types. Raises if a column is missing.
+    """Each sheet, uncleaned, under warehouse names and declared types. Raises if any file lacks a column.
 
     A dataset without `source_seq` is ordered by file name, then row. In CSV an empty cell is missing,
-    and so is any of `null_words`.
+    and so is any of `null_words`. Dates in text are in one of `date_formats` or else ISO.
     """
     _check_format(file_format, FORMATS)
     bundle = read_store(spark, location)
-    read_csv = partial(_read_csv, null_words=null_words, line_breaks=file_format == "csv")
-    read = _read_parquet if file_format == "parquet" else read_csv
-    return for_each(spark, sheets, lambda sheet: read(spark, _dataset_paths(bundle, sheet), sheet))
+    read_csv = partial(
+        _read_csv, null_words=null_words, text_dates=bool(date_formats), line_breaks=file_format == "csv"
+    )
+    read_layouts = _read_parquet if file_format == "parquet" else read_csv
+
+    def read(sheet: Sheet) -> DataFrame:
+        found = read_layouts(spark, _dataset_paths(bundle, sheet), sheet)
+        frames = [conform(_with_iso_dates(rows, sheet, date_formats), sheet) for rows in found]
+        if len(frames) > 1:
+            return union_all(fold_extra_columns(rows, sheet) for rows in frames)
+        return frames[0] if frames else no_rows(spark, sheet.schema)
 
+    return for_each(spark, sheets, read)
 
-def write_bundle(run: Run, sheets: Mapping[Sheet, DataFrame], file_format: str = "parquet") -> None:
-    """Write one folder per sheet under its source headers, plus `source_seq` where the rows have one."""
+
+def write_bundle(
+    spark: SparkSession, sheets: Mapping[Sheet, DataFrame], folder: str, file_format: str = "parquet"
+) -> None:
+    """Write a new folder for each sheet, under its source headers and followed by any other columns of its rows."""
     _check_format(file_format, ("parquet", "csv"))
     options = CSV_WRITING if file_format == "csv" else {}
 
-    def write(sheet: Sheet, rows: DataFrame) -> None:
-        dataset = with_headers(rows, sheet, extra=[SEQ] if SEQ in rows.columns else [])
-        dataset.write.format(file_format).options(**options).save(f"{run.folder}/{sheet.name}")
-        run.adopt(sheet.name)
+    def write(sheet: Sheet) -> None:
+        others = [quoted(name) for name in sheets[sheet].columns if name not in sheet.columns]
+        dataset = with_headers(sheets[sheet], sheet, extra=others)
+        dataset.write.format(file_format).options(**options).save(f"{folder}/{sheet.name}")
 
-    run.perform(*(partial(write, sheet, rows) for sheet, rows in sheets.items()))
+    for_each(spark, sheets, write)
 
 
 def _check_format(file_format: str, known: Sequence[str]) -> None:
@@ -101,13 +124,42 @@ def _ordered(rows: DataFrame, place_in_block: Column) -> DataFrame:
     return rows.withColumn(SEQ, place)
 
 
-def _read_parquet(spark: SparkSession, paths: Sequence[str], sheet: Sheet) -> DataFrame:
-    # Under a declared schema a missing column would read as nulls, so the files' own is checked first.
-    stored = spark.read.parquet(*paths).schema
-    require_columns(stored.names, sheet, paths[0])
+def _with_iso_dates(rows: DataFrame, sheet: Sheet, date_formats: Sequence[str]) -> DataFrame:
+    if not date_formats:
+        return rows
+    declared = _declared_types(sheet)
+    dates = [name for name, kind in rows.dtypes if kind == "string" and isinstance(declared.get(name), DATE_TYPES)]
+    as_iso = {name: in_formats(F.trim(name), date_formats).cast("string") for name in dates}
+    return rows.withColumns({name: F.coalesce(as_iso[name], name) for name in dates})
+
+
+def _require_in_every_file(layouts: Layouts, sheet: Sheet, in_folder_names: Iterable[str] = ()) -> None:
+    is_numbered = any(SEQ in layout for layout in layouts.examples)
+    for layout, file in layouts.examples.items():
+        require_columns([*layout, *in_folder_names], sheet, file)
+        if is_numbered and SEQ not in layout:
+            raise MissingColumnsError(f"{file} lacks {SEQ}, by which the other files order their rows")
+
+
+def _read_parquet(spark: SparkSession, paths: Sequence[str], sheet: Sheet) -> list[DataFrame]:
+    """The rows of each layout. Spark takes a dataset's schema from one file, so any others are looked at too."""
     declared = _declared_types(sheet)
-    schema = StructType([_parquet_field(field, declared.get(field.name)) for field in stored])
-    return conform(_ordered(spark.read.schema(schema).parquet(*paths), F.col("_metadata.row_index")), sheet)
+
+    def read(files: Sequence[str], stored: StructType, **options: str | None) -> DataFrame:
+        schema = StructType([_parquet_field(field, declared.get(field.name)) for field in stored])
+        return _ordered(spark.read.schema(schema).options(**options).parquet(*files), F.col("_metadata.row_index"))
+
+    dataset = spark.read.parquet(*paths)
+    if file_count(dataset) > 1:
+        layouts = Layouts(spark, paths, parquet_columns)
+        _require_in_every_file(layouts, sheet, set(dataset.columns).difference(*layouts.examples))
+        if len(layouts.examples) > 1:
+            root = {"basePath": paths[0]} if len(paths) == 1 else {}
+            groups = layouts.paths().values()
+            return [read(files, spark.read.options(**root).parquet(*files).schema, **root) for files in groups]
+    else:
+        require_columns(dataset.columns, sheet, *dataset.inputFiles())
+    return [read(paths, dataset.schema)]
 
 
 def _parquet_field(stored: StructField, declared: DataType | None) -> StructField:
@@ -117,36 +169,30 @@ def _parquet_field(stored: StructField, declared: DataType | None) -> StructFiel
 
 
 def _read_csv(
-    spark: SparkSession, paths: Sequence[str], sheet: Sheet, null_words: Sequence[str], line_breaks: bool
-) -> DataFrame:
-    # Spark binds CSV columns by position, so each order of headers is read under a schema of its own.
-    layouts = _files_by_header(spark, paths)
-    if not layouts:
-        return no_rows(spark, sheet.schema)
-    declared, frames = _declared_types(sheet), []
-    for header, files in layouts.items():
-        require_columns(header, sheet, files[0])
+    spark: SparkSession,
+    paths: Sequence[str],
+    sheet: Sheet,
+    null_words: Sequence[str],
+    text_dates: bool,
+    line_breaks: bool,
+) -> list[DataFrame]:
+    """The rows of each layout. Spark binds CSV columns by position, so each needs a schema of its own."""
+    layouts, declared, frames = Layouts(spark, paths, csv_header), _declared_types(sheet), []
+    _require_in_every_file(layouts, sheet)
+
+    def reading_type(name: str) -> DataType:
+        """Text where a cast must do the parsing: the reader itself would take "12,50" for 1250."""
+        kind = declared.get(name, StringType())
+        needs_cast = null_words or isinstance(kind, DecimalType) or text_dates and isinstance(kind, DATE_TYPES)
+        return StringType() if needs_cast else kind
+
+    for header, files in layouts.paths().items():
         names = [name if name and name not in header[:at] else f"_c{at}" for at, name in enumerate(header)]
-        schema = StructType([StructField(name, _csv_type(declared.get(name), null_words)) for name in names])
+        schema = StructType([StructField(name, LongType() if name == SEQ else reading_type(name)) for name in names])
         reader = spark.read.schema(schema).options(**CSV_READING, multiLine=line_breaks)
-        rows = _ordered(reader.csv(files if len(layouts) > 1 else paths), F.monotonically_increasing_id())
+        rows = _ordered(reader.csv(files), F.monotonically_increasing_id())
         if null_words:
-            rows = rows.withColumns({name: unless_missing(F.col(quoted(name)), null_words) for name in names})
-        frames.append(conform(rows, sheet))
-    return frames[0] if len(frames) == 1 else union_all(fold_extra_columns(rows, sheet) for rows in frames)
-
-
-def _csv_type(declared: DataType | None, null_words: Sequence[str]) -> DataType:
-    """Text where a cast must do the parsing: the reader itself would take "12,50" for 1250."""
-    needs_cast = declared is None or null_words or isinstance(declared, DecimalType)
-    return StringType() if needs_cast else declared
-
-
-def _files_by_header(spark: SparkSession, paths: Sequence[str]) -> dict[tuple[str, ...], list[str]]:
-    """The file listing, grouped by the header row that tasks find in each file."""
-    header = F.udf(csv_header, "array<string>", useArrow=True)
-    layouts = defaultdict(list)
-    for path, cells in spark.read.format("binaryFile").load(paths).select("path", header("path")).collect():
-        if cells:
-            layouts[tuple(cells)].append(path)
-    return layouts
+            cells = (name for name in names if name != SEQ)
+            rows = rows.withColumns({name: unless_missing(F.col(quoted(name)), null_words) for name in cells})
+        frames.append(rows)
+    return frames

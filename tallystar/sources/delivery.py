@@ -2,25 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+import json
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType, DecimalType, StringType, StructType
 
-from tallystar.model import SHEETS, Sheet
+from tallystar.functions.parsing import NULL_WORDS
+from tallystar.model import COLUMN_TYPES, IDS, SHEETS, Sheet
 from tallystar.operators.cleaning import require_conformed
 from tallystar.sources import bundle
 from tallystar.sources.workbooks import WorkbookScan, workbook_files
+from tallystar.storage import files
 
 FORMATS = (*bundle.FORMATS, "xlsx")
+TYPES_FILE = "_types.json"
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """Conformed but uncleaned sheets, and for workbooks the files that had to be left out of them."""
+    """Conformed but uncleaned sheets, for workbooks the files that had to be left out, and where they came from."""
 
     sheets: Mapping[Sheet, DataFrame]
     refused_files: DataFrame | None = None
+    location: str | None = None
 
     def __post_init__(self) -> None:
         for sheet, rows in self.sheets.items():
@@ -28,19 +34,35 @@ class Delivery:
 
 
 def read_delivery(
-    spark: SparkSession, source: str | Delivery, source_format: str = "parquet", sheets: Iterable[Sheet] = SHEETS
+    spark: SparkSession,
+    source: str | Delivery,
+    source_format: str = "parquet",
+    sheets: Iterable[Sheet] = SHEETS,
+    *,
+    date_formats: Sequence[str] = (),
+    null_words: Sequence[str] | None = None,
+    places: Mapping[str, int] | None = None,
 ) -> Delivery:
     """The sheets at a location: a `parquet` or `csv` bundle, or a folder of `xlsx` workbooks.
 
-    A ready `Delivery` passes through, so the jobs can be fed any DataFrames.
+    A ready `Delivery` passes through, so the jobs can be fed any DataFrames. An export is read with the
+    prices, quantities and ids that it was written with.
+
+    Args:
+        date_formats: Spark patterns such as `dd/MM/yyyy` for dates in text. ISO dates are always understood.
+        null_words: cells that count as empty; by default none in CSV, and NA, N/A and NULL in workbooks.
+        places: the decimal places of columns that need more than usual, such as `unit_price` or `quantity`.
     """
     if isinstance(source, Delivery):
         return source
-    sheets = list(sheets)
+    recorded = _recorded_types(spark, source)
+    sheets = [_with_types(sheet, recorded).with_places(places or {}) for sheet in sheets]
     if source_format == "xlsx":
-        scan = WorkbookScan(workbook_files(spark, source), sheets)
-        return Delivery({sheet: scan.stacked_rows(sheet) for sheet in sheets}, scan.refused_files())
-    return Delivery(bundle.read_bundle(spark, source, sheets, source_format))
+        null_words = NULL_WORDS if null_words is None else null_words
+        scan = WorkbookScan(workbook_files(spark, source), sheets, null_words, date_formats)
+        return Delivery({sheet: scan.stacked_rows(sheet) for sheet in sheets}, scan.refused_files(), source)
+    datasets = bundle.read_bundle(spark, source, sheets, source_format, null_words or (), date_formats)
+    return Delivery(datasets, location=source)
 
 
 def read_sheets(
@@ -55,3 +77,30 @@ def read_sheets(
 def read_sheet(spark: SparkSession, source: str | Delivery, sheet: Sheet) -> DataFrame:
     """One sheet, from a Parquet bundle or from a ready `Delivery`."""
     return read_sheets(spark, source, [sheet])[sheet]
+
+
+def location_of(source: str | Delivery) -> str:
+    """Where the sheets lie, for jobs that look for the warehouse beside them unless they are told otherwise."""
+    if not (location := source.location if isinstance(source, Delivery) else source):
+        raise ValueError("these sheets have no location, so the warehouse must be given")
+    return location
+
+
+def record_types(spark: SparkSession, sheets: Mapping[Sheet, DataFrame], folder: str) -> None:
+    """Note beside written sheets which columns are decimals or text ids, since CSV and workbooks cannot tell."""
+    fields = {name: rows.schema[name] for sheet, rows in sheets.items() for name in sheet.columns}
+    notable = [fields[name] for name in fields if isinstance(fields[name].dataType, DecimalType)]
+    notable += [fields[name] for name in IDS if name in fields and fields[name].dataType == StringType()]
+    files.create_text(spark, f"{folder}/{TYPES_FILE}", StructType(notable).json())
+
+
+def _recorded_types(spark: SparkSession, folder: str) -> dict[str, DataType]:
+    if not files.exists(spark, path := f"{folder}/{TYPES_FILE}"):
+        return {}
+    return {field.name: field.dataType for field in StructType.fromJson(json.loads(files.read_text(spark, path)))}
+
+
+def _with_types(sheet: Sheet, recorded: Mapping[str, DataType]) -> Sheet:
+    """Types that the caller has chosen go before recorded ones."""
+    unchosen = [name for name in recorded if sheet.types.get(name) == COLUMN_TYPES[name]]
+    return sheet.retyped(**{name: recorded[name] for name in unchosen})

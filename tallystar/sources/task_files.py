@@ -11,7 +11,7 @@ from typing import BinaryIO
 from urllib.parse import quote
 from uuid import uuid4
 
-from pyarrow import fs
+from pyarrow import fs, parquet
 
 from tallystar.session import ship_with_tasks
 
@@ -39,6 +39,13 @@ def csv_header(path: str) -> list[str]:
         return next(filter(None, csv.reader(lines)), [])
 
 
+def parquet_columns(path: str) -> list[str]:
+    """The names in a Parquet file's footer; none for a file without bytes."""
+    system, located = _locate(path)
+    with system.open_input_file(located) as file:
+        return parquet.read_schema(file).names if file.size() else []
+
+
 @contextmanager
 def create_whole(path: str) -> Iterator[BinaryIO]:
     """Write under a hidden name and rename at the end, so a lost task leaves no partial file in sight."""

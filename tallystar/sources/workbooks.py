@@ -13,16 +13,15 @@ from pyspark.sql.types import DataType, DateType, NumericType, StringType, Struc
 
 from tallystar.frames import estimated_bytes, no_rows, union_all
 from tallystar.functions import parsing
-from tallystar.model import FACTS, SEQ, SHEETS, Sheet, Table
+from tallystar.model import FACTS, SEQ, SHEETS, Sheet
 from tallystar.operators.cleaning import EXTRAS_FILLED
+from tallystar.operators.lookup import lookup
+from tallystar.operators.running import running_totals
 from tallystar.sources import workbook_tasks, xlsx
 from tallystar.sources.workbook_tasks import OK, UNREADABLE
 from tallystar.storage import files as storage
-from tallystar.storage.run import Run
-from tallystar.storage.scratch import scratch_folder
-from tallystar.storage.store import Store
+from tallystar.storage.scratch import scratch_folder, stage
 
-WORKBOOKS = "workbooks"
 PACKED_FILES = "workbook_files"
 FILE_SCHEMA = "file_seq bigint, file_name string, file_bytes binary"
 FILE = ["file_seq", "file_name"]
@@ -41,25 +40,23 @@ SPREAD_BELOW_BYTES_PER_CORE = 32 * 2**20
 def workbook_files(spark: SparkSession, folder: str) -> DataFrame:
     """The workbooks in a folder, as `file_seq` (their arrival order), `file_name` and `file_bytes`.
 
-    The folder holds loose .xlsx files, which arrived in the order of their modification times, or a
-    published export, or a Parquet table `workbook_files` into which many small files have been packed.
-    The path of a single workbook will do as well.
+    The folder holds loose .xlsx files, or a Parquet table `workbook_files` into which many small files have
+    been packed. The path of a single workbook will do as well.
     """
-    store = Store(spark, folder)
-    for packed in (f"{store.location}/{PACKED_FILES}", f"{store.location}/{PACKED_FILES}.parquet"):
+    for packed in (f"{folder}/{PACKED_FILES}", f"{folder}/{PACKED_FILES}.parquet"):
         if storage.exists(spark, packed):
             return spark.read.schema(FILE_SCHEMA).option("recursiveFileLookup", True).parquet(packed)
-    exported = store.snapshot().pieces(Table(WORKBOOKS)) if store.is_published() else ()
-    paths = [piece.path for piece in exported] or store.location
     reader = spark.read.format("binaryFile").options(pathGlobFilter="*.xlsx", recursiveFileLookup=True)
-    return from_binary_files(reader.load(paths))
+    return from_binary_files(reader.load(folder))
 
 
-def from_binary_files(loose: DataFrame) -> DataFrame:
-    """Rows of Spark's `binaryFile` source in the form that `workbook_files` gives."""
-    return loose.selectExpr(
-        "unix_micros(modificationTime) AS file_seq", "path AS file_name", "content AS file_bytes"
-    )
+def from_binary_files(loose: DataFrame, first_seq: int = 1) -> DataFrame:
+    """Rows of Spark's `binaryFile` source as `workbook_files` gives them, numbered by modification time, then path."""
+    arrival = ["modificationTime", "path"]
+    listing = running_totals(loose.selectExpr(*arrival, "1 AS files"), ["files"], arrival)
+    numbers = stage(listing.select("path", (F.col("running_files") + first_seq - 1).alias("file_seq")))
+    numbered = lookup(loose, numbers, "path", "inner", probe=numbers)
+    return numbered.selectExpr("file_seq", "path AS file_name", "content AS file_bytes")
 
 
 def sheet_layouts(files: DataFrame, sheets: Iterable[Sheet] = SHEETS) -> DataFrame:
@@ -71,11 +68,16 @@ class WorkbookScan:
     """Some sheets of many workbooks, decoded once and staged as typed rows.
 
     A file counts only if it opens and each of `sheets` has its required headers in row 1. Empty, error
-    and unconvertible cells are null, and so are cells that hold exactly one of `null_words`.
+    and unconvertible cells are null, and so are cells that hold exactly one of `null_words`. Dates in text
+    are in one of `date_formats` or else ISO.
     """
 
     def __init__(
-        self, files: DataFrame, sheets: Iterable[Sheet] = SHEETS, null_words: Sequence[str] = parsing.NULL_WORDS
+        self,
+        files: DataFrame,
+        sheets: Iterable[Sheet] = SHEETS,
+        null_words: Sequence[str] = parsing.NULL_WORDS,
+        date_formats: Sequence[str] = (),
     ):
         self._spark, self._sheets = files.sparkSession, list(sheets)
         self._folder = f"{scratch_folder(self._spark, 'workbooks')}/records"
@@ -88,7 +90,7 @@ class WorkbookScan:
             *FILE,
             *LAYOUT,
             "row_no",
-            *(_cell_value(F.col(name), data_type, null_words).alias(name) for name, data_type in types.items()),
+            *(_cell_value(F.col(name), kind, null_words, date_formats).alias(name) for name, kind in types.items()),
             F.when(extras_filled, True).alias(EXTRAS_FILLED),
         )
         records.write.partitionBy("part").parquet(self._folder)
@@ -135,8 +137,8 @@ def _cell_text(cell: Column, null_words: Sequence[str]) -> Column:
     return F.when(~cell.startswith(xlsx.ERROR), parsing.unless_missing(F.substr(cell, F.lit(2)), null_words))
 
 
-def _cell_value(cell: Column, data_type: DataType, null_words: Sequence[str]) -> Column:
-    text = parsing.from_text(_cell_text(cell, null_words), data_type)
+def _cell_value(cell: Column, data_type: DataType, null_words: Sequence[str], date_formats: Sequence[str]) -> Column:
+    text = parsing.from_text(_cell_text(cell, null_words), data_type, date_formats)
     if data_type == StringType():
         return text
     number = parsing.from_spreadsheet_number(F.substr(cell, F.lit(2)), data_type, F.col("day_offset"))
@@ -153,7 +155,7 @@ def _cells_by_column(sheets: Iterable[Sheet]) -> dict[str, Column]:
     return {name: F.coalesce(*cells) for name, cells in places.items()}
 
 
-def write_workbooks(run: Run, sheets: Mapping[Sheet, DataFrame], max_rows: int = ROWS_PER_WORKBOOK) -> None:
+def write_workbooks(sheets: Mapping[Sheet, DataFrame], folder: str, max_rows: int = ROWS_PER_WORKBOOK) -> None:
     """Write the sheets as workbooks that each have all of them, and facts of one month only.
 
     Rows without a month, such as the dimensions', get workbooks of their own. A workbook holds at most
@@ -171,11 +173,9 @@ def write_workbooks(run: Run, sheets: Mapping[Sheet, DataFrame], max_rows: int =
     # Sorted by every column, so that each attempt of a task cuts its rows into the same files.
     ordered = gathered.sortWithinPartitions(*gathered.columns)
 
-    folder = f"{run.folder}/{WORKBOOKS}"
     write = partial(workbook_tasks.write_files, folder=folder, layouts=layouts, max_rows=max_rows)
     file_count = ordered.mapInArrow(write, "file_name string").count()
-    storage.create_text(run.spark, f"{folder}/_SUCCESS", f"{file_count} workbooks\n")
-    run.adopt(WORKBOOKS)
+    storage.create_text(cells.sparkSession, f"{folder}/_SUCCESS", f"{file_count} workbooks\n")
 
 
 def _cell_kind(data_type: DataType) -> str:

@@ -14,14 +14,14 @@ from pyspark.sql.types import StructType
 
 from tallystar.frames import quoted
 from tallystar.model import Fact, Table
+from tallystar.operators.cleaning import exact_cast
 from tallystar.session import in_parallel
 from tallystar.storage import files
 from tallystar.storage.runlog import RunLog
-from tallystar.storage.snapshot import Contents, Piece, Snapshot, read_pieces
+from tallystar.storage.snapshot import PERIOD, Contents, Piece, Snapshot, read_pieces
 
 Result = TypeVar("Result")
 
-PERIOD = "period"
 MONTHS_PER_PERIOD = {"month": 1, "quarter": 3, "year": 12}
 # Spark's folder name for a null partition value.
 NO_PERIOD = "__HIVE_DEFAULT_PARTITION__"
@@ -80,6 +80,8 @@ class Run:
         """
         columns = table.columns or [name for name in rows.columns if name not in trace]
         period = period or self.before.contents(table).period
+        if period not in (None, *MONTHS_PER_PERIOD):
+            raise ValueError(f"period must be one of {', '.join(MONTHS_PER_PERIOD)}, not {period!r}")
         if keep:
             rows = _cast_like(rows, self.before.schema(table))
         written = self._write(table, rows, [*columns, *trace], observe or {}, period)
@@ -98,11 +100,6 @@ class Run:
         self.changes[table.name] = Contents((), self.before.schema(table), self.before.contents(table).period)
         self.log.note(f"clear {table.name}")
 
-    def adopt(self, name: str) -> None:
-        """Publish `<folder>/<name>`, which the caller has filled with files of another format."""
-        self.changes[name] = Contents((Piece(f"{self.folder}/{name}"),))
-        self.log.note(f"write {name}")
-
     def perform(self, *steps: Callable[[], Result]) -> list[Result]:
         """Take independent steps, at once or in order as the store asks."""
         return in_parallel(self.spark, *steps) if self._parallel else [step() for step in steps]
@@ -148,5 +145,5 @@ def _period_piece(folder: str, name: str, period: str) -> Piece:
 
 def _cast_like(rows: DataFrame, schema: StructType) -> DataFrame:
     stored = {field.name: field.dataType for field in schema}
-    differing = [field.name for field in rows.schema if stored.get(field.name, field.dataType) != field.dataType]
-    return rows.withColumns({name: F.col(quoted(name)).cast(stored[name]) for name in differing})
+    differing = [field for field in rows.schema if stored.get(field.name, field.dataType) != field.dataType]
+    return rows.withColumns({field.name: F.expr(exact_cast(field, stored[field.name])) for field in differing})

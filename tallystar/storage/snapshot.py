@@ -14,6 +14,8 @@ from pyspark.sql.types import StructField, StructType
 from tallystar.frames import no_rows, quoted, union_all
 from tallystar.model import Fact, Table
 
+PERIOD = "period"
+
 
 class MissingTableError(LookupError):
     """A location lacks a table that the job cannot do without."""
@@ -36,6 +38,11 @@ class Piece:
         """Facts without a date, whose range holds no day."""
         return cls(path, first_day=date.max, last_day=date.min)
 
+    @property
+    def is_period(self) -> bool:
+        """Whether this is one period's folder. Its range is then the period's rather than that of its rows."""
+        return self.path.rpartition("/")[2].startswith(f"{PERIOD}=")
+
     def overlaps(self, first_day: date, last_day: date) -> bool:
         """Whether the piece can hold a day in the range, both ends included."""
         return max(self.first_day, first_day) <= min(self.last_day, last_day)

@@ -1,4 +1,4 @@
-"""A location whose tables change all together or not at all: a warehouse, an export or a report.
+"""A location whose tables change all together or not at all: a warehouse, a staging area or a report.
 
 Parquet cannot be updated in place, so a run writes new folders and then publishes one small file
 that lists the live ones. Readers follow the newest such file and never see a half-applied run.
@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.model import Table
 from tallystar.storage import files, runlog
-from tallystar.storage.run import PERIOD, Run
-from tallystar.storage.snapshot import Contents, MissingTableError, Piece, Snapshot
+from tallystar.storage.run import Run
+from tallystar.storage.snapshot import PERIOD, Contents, MissingTableError, Piece, Snapshot
 
 DATA, VERSIONS, RUNS = "data", "versions", "runs"
 

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable, Mapping
 from typing import Any
-from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from tallystar.model import Sheet
-from tallystar.operators.cleaning import require_conformed
+from tallystar.operators.cleaning import MissingColumnsError
+from tallystar.sources.layouts import refuse_missing_columns
 from tallystar.storage import files
 from tallystar.storage.run import Run
 from tallystar.storage.store import Store
@@ -26,17 +28,17 @@ def arriving_files(spark: SparkSession, files_per_batch: int | None) -> DataStre
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
-def sheet_stream(spark: SparkSession, landing: str, sheet: Sheet, files_per_batch: int | None) -> DataFrame:
+def sheet_stream(
+    spark: SparkSession, landing: str, sheet: Sheet, files_per_batch: int | None, wanted: Column | None = None
+) -> DataFrame:
     """The rows of the Parquet files that arrive in `<landing>/<table>`, under the sheet's declared schema.
 
-    The files carry warehouse column names and `source_seq`. Since a missing column would read as nulls
-    and silently drop every row, one file is checked at each start.
+    The files carry warehouse column names and `source_seq`. One that lacks a column stops the stream before
+    its batch is committed, so its rows are loaded once it has been repaired. `wanted` is pushed into the
+    scan, and must let rows of nulls through.
     """
-    folder = f"{landing}/{sheet.table}"
-    if landed := spark.read.schema(sheet.schema).option("recursiveFileLookup", True).parquet(folder).inputFiles():
-        last_file = unquote(max(landed))
-        require_conformed(spark.read.parquet(last_file).columns, sheet, last_file)
-    return arriving_files(spark, files_per_batch).schema(sheet.schema).parquet(folder)
+    rows = arriving_files(spark, files_per_batch).schema(sheet.schema).parquet(f"{landing}/{sheet.table}")
+    return refuse_missing_columns(rows if wanted is None else rows.filter(wanted))
 
 
 def fixed_at_first_start(
@@ -53,6 +55,10 @@ def drain(writer: DataStreamWriter, checkpoint: str) -> None:
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
+    except StreamingQueryException as failure:
+        if complaint := re.search("ValueError: (.+ lacks required columns: .+)", str(failure)):
+            raise MissingColumnsError(complaint[1]) from failure
+        raise
     finally:
         query.stop()
 

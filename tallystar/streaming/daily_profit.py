@@ -38,14 +38,18 @@ def stream_daily_profit(
     *,
     product_source: str | None = None,
     files_per_batch: int | None = None,
+    text_ids: bool = False,
 ) -> None:
     """Add newly arrived sales and expenses to the table `daily_profit`, which has one row per day.
 
     The table itself is the state, and there is no watermark: a row corrects its day however late it is.
     Costs come from the product sheet at `product_source`, or else at `landing`.
     """
-    costs = stage(known_costs(read_sheet(spark, product_source or landing, PRODUCTS)))
-    streams = {fact: drop_incomplete(sheet_stream(spark, landing, fact.sheet, files_per_batch)) for fact in FACTS}
+    costs = stage(known_costs(read_sheet(spark, product_source or landing, PRODUCTS.with_text_ids(text_ids))))
+    streams = {
+        fact: drop_incomplete(sheet_stream(spark, landing, fact.sheet.with_text_ids(text_ids), files_per_batch))
+        for fact in FACTS
+    }
     entries = union_all(rows.withColumn("calendar_date", day_of(fact.date_column)) for fact, rows in streams.items())
 
     def add_batch(run: Run, batch: DataFrame) -> None:

@@ -13,6 +13,7 @@ from tallystar.operators.cleaning import EXTRAS_FILLED, drop_incomplete
 from tallystar.sources.workbooks import FILE, FILE_SCHEMA, PACKED_FILES, WorkbookScan, from_binary_files
 from tallystar.storage import files
 from tallystar.storage.run import Run
+from tallystar.storage.scratch import stage
 from tallystar.storage.store import Store, open_store
 from tallystar.streaming.batches import arriving_files, drain, publish_each_batch, sheet_stream
 
@@ -51,11 +52,14 @@ def stream_workbook_intake(
         stream = reader.schema(FILE_SCHEMA).parquet(packed)
     else:
         loose = reader.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", "*.xlsx")
-        stream = from_binary_files(loose.load(landing))
+        stream = loose.load(landing)
     publish_each_batch(stream, open_store(spark, staging), progress, "stream_workbook_intake", _stage_workbooks)
 
 
 def _stage_workbooks(run: Run, batch: DataFrame) -> None:
+    if "file_seq" not in batch.columns:
+        last_seq = run.before.read(FILE_LEDGER).agg(F.max("file_seq")).first()[0]
+        batch = from_binary_files(stage(batch), first_seq=(last_seq or 0) + 1)
     scan = WorkbookScan(batch)
     sales = drop_incomplete(scan.numbered_rows(SALES)).drop(EXTRAS_FILLED)
     run.perform(lambda: run.append(STAGED_SALES, sales), lambda: run.append(FILE_LEDGER, _ledger(scan, sales)))
@@ -84,6 +88,7 @@ def stream_dedupe_expenses(
     *,
     files_per_batch: int | None = None,
     state_partitions: int | None = None,
+    text_ids: bool = False,
 ) -> None:
     """Append each newly arrived, complete expense to the Parquet folder `staging`, unless it is a copy.
 
@@ -94,7 +99,7 @@ def stream_dedupe_expenses(
     session = _session_with(spark, STATE_SETTINGS)
     if state_partitions:
         session.conf.set("spark.sql.shuffle.partitions", state_partitions)
-    expenses = drop_incomplete(sheet_stream(session, landing, EXPENSES, files_per_batch))
+    expenses = drop_incomplete(sheet_stream(session, landing, EXPENSES.with_text_ids(text_ids), files_per_batch))
     first_sightings = expenses.withColumn("expense_date", day_of("expense_date")).select(*EXPENSES.columns).distinct()
     writer = first_sightings.writeStream.format("parquet").option("path", staging)
     drain(writer, f"{progress}/stream_dedupe_expenses/checkpoint")

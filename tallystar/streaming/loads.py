@@ -6,24 +6,27 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from tallystar.model import CUSTOMERS, DIM_CUSTOMER, DIMENSIONS, FACT_SALES, FACTS, PRODUCTS, SEQ, Fact
+from tallystar.model import CUSTOMERS, DIM_CUSTOMER, DIMENSIONS, FACT_SALES, FACTS, PRODUCTS, SEQ, Fact, Table
 from tallystar.operators.calendar import resolve_date_key
 from tallystar.operators.cleaning import drop_incomplete
-from tallystar.operators.marks import after_mark, read_mark
+from tallystar.operators.lookup import lookup
+from tallystar.operators.marks import is_after, read_mark
 from tallystar.operators.measures import known_costs, sales_at_costs
-from tallystar.operators.upsert import last_row_per_key
+from tallystar.operators.upsert import last_row_per_key, overwrite_rows
 from tallystar.plans.loads import incremental_load, stored_calendar
 from tallystar.session import for_each, in_parallel
 from tallystar.sources.delivery import Delivery, read_delivery
 from tallystar.storage.run import Run
 from tallystar.storage.scratch import stage
-from tallystar.storage.snapshot import Snapshot, read_pieces
+from tallystar.storage.snapshot import Snapshot
 from tallystar.storage.store import Store, open_store
 from tallystar.streaming.batches import fixed_at_first_start, publish_each_batch, sheet_stream
 
 LAST_SEQ = "last_seq"
+CUSTOMER_POSITIONS = Table.with_columns("customer_positions", customer_id=LongType(), last_seq=LongType())
 
 
 def stream_incremental_load(
@@ -34,6 +37,7 @@ def stream_incremental_load(
     *,
     dimension_source: str | Delivery | None = None,
     files_per_batch: int | None = None,
+    text_ids: bool = False,
 ) -> None:
     """Upsert both dimensions, then append the facts in newly arrived sales and expense files.
 
@@ -44,7 +48,8 @@ def stream_incremental_load(
     The customer and product sheets are read whole, from `dimension_source` or else from `landing`.
     """
     store = open_store(spark, warehouse)
-    lists = read_delivery(spark, dimension_source or landing, sheets=[table.sheet for table in DIMENSIONS])
+    sheets = [table.sheet.with_text_ids(text_ids) for table in DIMENSIONS]
+    lists = read_delivery(spark, dimension_source or landing, sheets=sheets)
     marks, costs = in_parallel(
         spark,
         lambda: fixed_at_first_start(spark, f"{progress}/marks.json", partial(_current_marks, store.snapshot())),
@@ -58,7 +63,8 @@ def stream_incremental_load(
 
     def follow(fact: Fact) -> None:
         mark = marks[fact.name] and date.fromisoformat(marks[fact.name])
-        new_rows = after_mark(sheet_stream(spark, landing, fact.sheet, files_per_batch), fact.date_column, mark)
+        new_or_undated = is_after(fact.date_column, mark) | F.isnull(fact.date_column)
+        new_rows = sheet_stream(spark, landing, fact.sheet.with_text_ids(text_ids), files_per_batch, new_or_undated)
         publish_each_batch(new_rows, store, progress, f"stream_{fact.name}", partial(append, fact))
 
     for_each(spark, FACTS, follow)
@@ -70,25 +76,38 @@ def _current_marks(stored: Snapshot) -> dict[str, str | None]:
 
 
 def stream_upsert_customers(
-    spark: SparkSession, landing: str, warehouse: str | Store, progress: str, *, files_per_batch: int | None = None
+    spark: SparkSession,
+    landing: str,
+    warehouse: str | Store,
+    progress: str,
+    *,
+    files_per_batch: int | None = None,
+    text_ids: bool = False,
 ) -> None:
     """Apply newly arrived customer rows to the dimension, batch by batch.
 
-    Each customer keeps the `source_seq` of their winning row, so an older row that arrives later loses.
+    The `source_seq` of each customer's winning row is kept in the table `customer_positions`, which other jobs
+    leave alone, so an older row that arrives later loses.
     """
-    stream = drop_incomplete(sheet_stream(spark, landing, CUSTOMERS, files_per_batch))
+    stream = drop_incomplete(sheet_stream(spark, landing, CUSTOMERS.with_text_ids(text_ids), files_per_batch))
     publish_each_batch(stream, open_store(spark, warehouse), progress, "stream_dim_customer", _merge_customers)
 
 
 def streamed_customers(stored: Snapshot) -> DataFrame:
-    """The customer dimension with `last_seq`, which is null for rows that no stream has written."""
-    schema = StructType([*stored.schema(DIM_CUSTOMER), StructField(LAST_SEQ, LongType())])
-    return read_pieces(stored.spark, stored.pieces(DIM_CUSTOMER), schema)
+    """The customer dimension with `last_seq`, which is null for customers whom no stream has written."""
+    return stored.read(DIM_CUSTOMER).join(stored.read(CUSTOMER_POSITIONS), DIM_CUSTOMER.key, "left")
 
 
 def _merge_customers(run: Run, batch: DataFrame) -> None:
-    versions = batch.withColumnRenamed(SEQ, LAST_SEQ).unionByName(streamed_customers(run.before))
-    # Inside a struct a null sorts first, so any streamed row beats one that was only stored.
-    ordered = versions.selectExpr("*", f"struct({LAST_SEQ}) AS {SEQ}")
-    merged = last_row_per_key(ordered, DIM_CUSTOMER.key, [*DIM_CUSTOMER.attributes, LAST_SEQ])
-    run.replace(DIM_CUSTOMER, merged, trace=[LAST_SEQ])
+    """The batch is reduced and staged first. While it is small, it goes to the stored rows and they stay in place."""
+    key = DIM_CUSTOMER.key
+    winners = stage(last_row_per_key(batch, key, DIM_CUSTOMER.attributes))
+    if run.before.pieces(CUSTOMER_POSITIONS):
+        seen = lookup(run.before.read(CUSTOMER_POSITIONS), winners.select(key, SEQ), key, "inner")
+        winners = stage(winners.join(seen.filter(F.col(LAST_SEQ) > F.col(SEQ)).select(key), key, "anti"))
+
+    def write(table: Table) -> None:
+        rows = winners.withColumnRenamed(SEQ, LAST_SEQ).select(*table.columns)
+        run.replace(table, overwrite_rows(run.before.read(table), rows, key) if run.before.pieces(table) else rows)
+
+    run.perform(partial(write, DIM_CUSTOMER), partial(write, CUSTOMER_POSITIONS))

@@ -12,7 +12,7 @@ from tallystar.functions.money import total
 from tallystar.model import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_EXPENSES, FACT_SALES, FACTS, STAR, Fact, StarTable
 from tallystar.operators.calendar import attach_date, resolve_date_key
 from tallystar.operators.totals import control_totals
-from tallystar.plans import catch_up, loads, strict
+from tallystar.plans import catch_up, loads, lookback, strict
 from tallystar.plans.audit import RUN_AUDIT
 from tallystar.quality.reconcile import compare_warehouses
 from tallystar.session import in_parallel
@@ -20,7 +20,7 @@ from tallystar.storage.runlog import Event
 from tallystar.storage.scratch import scratch_folder
 from tallystar.storage.snapshot import Snapshot, read_pieces
 from tallystar.storage.store import Store
-from tallystar.trials.workspace import RUN_DATE, fork_warehouse, rows_added, star_tables
+from tallystar.trials.workspace import RUN_DATE, fork_warehouse, rows_added, star_tables, unguarded_full_load
 
 BACKLOG_DELIVERIES = 8
 
@@ -31,7 +31,7 @@ class PlannedStop(Exception):
 
 def full_load(spark: SparkSession, folder: str) -> DataFrame:
     """Every row of the four tables after a full load."""
-    return _all_rows(_after(loads.full_load, spark, folder))
+    return _all_rows(_after(unguarded_full_load, spark, folder))
 
 
 def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,7 +41,7 @@ def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def full_load_from_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Control totals by date key after a full load from the folder's workbooks."""
-    loaded = _after(loads.full_load, spark, folder, source_format="xlsx")
+    loaded = _after(unguarded_full_load, spark, folder, source_format="xlsx")
     return control_totals(star_tables(loaded), by="date_key", measure="total_cost")
 
 
@@ -103,6 +103,15 @@ def incremental_load_date_guard(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def incremental_load_with_lookback(spark: SparkSession, folder: str) -> DataFrame:
+    """The facts' control totals by date key, and their `lookback_days`, after a load that reloads late days."""
+    warehouse = fork_warehouse(spark, folder)
+    reloads = lookback.incremental_load_with_lookback(spark, folder, warehouse, run_date=RUN_DATE)
+    days = F.coalesce(*(F.when(F.col("table_name") == fact.name, reloads[fact].lookback_days) for fact in FACTS))
+    totals = control_totals(star_tables(warehouse.snapshot(), FACTS), by="date_key")
+    return totals.select("table_name", "date_key", days.alias("lookback_days"), "row_count", "amount", "profit")
+
+
 def full_versus_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     """Per table, the rows that only a full load (first) or only an incremental one (second) would leave.
 
@@ -110,14 +119,17 @@ def full_versus_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     """
     reloaded, appended = fork_warehouse(spark, folder), fork_warehouse(spark, folder)
     in_parallel(
-        spark, lambda: loads.full_load(spark, folder, reloaded), lambda: loads.incremental_load(spark, folder, appended)
+        spark,
+        lambda: unguarded_full_load(spark, folder, reloaded),
+        lambda: loads.incremental_load(spark, folder, appended),
     )
     return compare_warehouses(spark, reloaded, appended)
 
 
 def strict_full_load(spark: SparkSession, folder: str) -> DataFrame:
     """The findings of a full load that first checks its keys."""
-    return strict.strict_full_load(spark, folder, fork_warehouse(spark, folder), scratch_folder(spark, "report"))
+    report = scratch_folder(spark, "report")
+    return strict.strict_full_load(spark, folder, fork_warehouse(spark, folder), report, allow_empty=True)
 
 
 def catch_up_sales_deliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,9 +142,9 @@ def catch_up_sales_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 def full_load_restart(spark: SparkSession, folder: str) -> DataFrame:
     """What readers see after a full load has stopped behind its dimensions, and after its restart."""
     location = fork_warehouse(spark, folder).location
-    _run_until_written(DIM_PRODUCT, loads.full_load, spark, folder, location)
+    _run_until_written(DIM_PRODUCT, unguarded_full_load, spark, folder, location)
     phases = {"stopped": Store(spark, location).snapshot()}
-    loads.full_load(spark, folder, location)
+    unguarded_full_load(spark, folder, location)
     phases["restarted"] = Store(spark, location).snapshot()
     return stack({phase: control_totals(star_tables(seen), by=None) for phase, seen in phases.items()}, "phase")
 
@@ -161,22 +173,22 @@ def clear_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_dim_customer(spark: SparkSession, folder: str) -> DataFrame:
     """The customer dimension after a full load of that table alone."""
-    return _after(loads.full_load, spark, folder, tables=[DIM_CUSTOMER]).read(DIM_CUSTOMER)
+    return _after(unguarded_full_load, spark, folder, tables=[DIM_CUSTOMER]).read(DIM_CUSTOMER)
 
 
 def load_dim_product(spark: SparkSession, folder: str) -> DataFrame:
     """The product dimension after a full load of that table alone."""
-    return _after(loads.full_load, spark, folder, tables=[DIM_PRODUCT]).read(DIM_PRODUCT)
+    return _after(unguarded_full_load, spark, folder, tables=[DIM_PRODUCT]).read(DIM_PRODUCT)
 
 
 def load_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The sales fact, with revenue, cost and profit, after a full load of that table alone."""
-    return _after(loads.full_load, spark, folder, tables=[FACT_SALES]).read(FACT_SALES)
+    return _after(unguarded_full_load, spark, folder, tables=[FACT_SALES]).read(FACT_SALES)
 
 
 def load_fact_expenses(spark: SparkSession, folder: str) -> DataFrame:
     """The expense fact after a full load of that table alone."""
-    return _after(loads.full_load, spark, folder, tables=[FACT_EXPENSES]).read(FACT_EXPENSES)
+    return _after(unguarded_full_load, spark, folder, tables=[FACT_EXPENSES]).read(FACT_EXPENSES)
 
 
 def append_fact_sales(spark: SparkSession, folder: str) -> DataFrame:

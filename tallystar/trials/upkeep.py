@@ -7,14 +7,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallystar.frames import stack
 from tallystar.functions.dates import month_start
 from tallystar.functions.money import list_price, totals
 from tallystar.model import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_SALES, FACTS, SALES_MEASURES, SEQ
 from tallystar.operators.totals import control_totals
-from tallystar.plans import dimensions, layout, repairs
+from tallystar.plans import dimensions, history, layout, pending, repairs
 from tallystar.quality.profiles import lateness_profile
 from tallystar.reports.customers import count_active_customers
-from tallystar.reports.facts import dated_or_not
+from tallystar.reports.facts import dated_or_not, sale_count
 from tallystar.trials.workspace import RUN_DATE, fork_warehouse, star_tables
 
 RELOADED_PERIOD = (date(2023, 10, 1), date(2023, 12, 31))
@@ -54,6 +55,29 @@ def recover_orphan_products(spark: SparkSession, folder: str) -> DataFrame:
     return dimensions.recover_orphan_products(spark, folder, fork_warehouse(spark, folder))
 
 
+def merge_duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer of the dimension or the sales after duplicates have been merged, with their group and totals."""
+    warehouse, key = fork_warehouse(spark, folder), DIM_CUSTOMER.key
+    absorbed = dimensions.merge_duplicate_customers(spark, warehouse).groupBy(F.col("surviving_id").alias(key)).count()
+    merged = warehouse.snapshot()
+    customers = merged.read(DIM_CUSTOMER).join(absorbed, key, "left")
+    customers = customers.selectExpr(*DIM_CUSTOMER.columns, "1 + coalesce(count, 0) AS group_size")
+    sales = merged.read(FACT_SALES).groupBy(key).agg(sale_count(), *totals("gross_revenue", "profit"))
+    return customers.join(sales, key, "full").fillna(0, ["sale_count", "gross_revenue", "profit"])
+
+
+def build_dimension_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every customer and product, from the stored rows and the sheets."""
+    histories = history.build_dimension_history(spark, folder, fork_warehouse(spark, folder))
+    keyed = {table.name: rows.withColumnRenamed(table.key, "key_value") for table, rows in histories.items()}
+    return stack(keyed, "table_name")
+
+
+def recover_uncosted_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """The new sales that the product sheet gives no current cost, with the last known one where there is any."""
+    return pending.recover_uncosted_sales(spark, folder, fork_warehouse(spark, folder))
+
+
 def backfill_late_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The late sales that a backfill appends."""
     appended = repairs.backfill_late_sales(spark, folder, fork_warehouse(spark, folder))

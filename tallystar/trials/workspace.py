@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.model import DIM_DATE, STAR, StarTable, Table
+from tallystar.plans.loads import full_load
 from tallystar.session import for_each
 from tallystar.storage.scratch import scratch_folder
 from tallystar.storage.snapshot import Snapshot, read_pieces
@@ -16,6 +18,9 @@ from tallystar.storage.store import Store
 # The last day that the sheets can truthfully hold; later dates are typing errors.
 RUN_DATE = date(2025, 12, 31)
 
+# A fork has nothing to lose, so a trial shows even a load that leaves it empty.
+unguarded_full_load = partial(full_load, allow_empty=True)
+
 
 def fork_warehouse(spark: SparkSession, folder: str, tables: Iterable[Table] = STAR) -> Store:
     """A scratch warehouse that starts with the folder's calendar and `tables`."""

@@ -44,3 +44,10 @@ def by_key(frame, key, column):
 def plan_of(frame):
     """The physical plan, as text."""
     return frame._sc._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+
+
+def executed_plans(spark, last=40):
+    """The physical plans of the latest queries that Spark has run."""
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(last)
+    return [executions.apply(index).physicalPlanDescription() for index in range(executions.size())]

@@ -11,15 +11,27 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tallystar import Store, export_warehouse, full_load
-from tallystar.model import CUSTOMERS, DIM_CUSTOMER, EXPORTED_SHEETS, MONEY, PRODUCTS, SALES, SHEETS
+from tallystar import Store, export_warehouse, full_load, incremental_load, read_delivery
+from tallystar.model import (
+    CUSTOMERS,
+    DIM_CUSTOMER,
+    EXPENSES,
+    EXPORTED_SHEETS,
+    FACT_EXPENSES,
+    FACT_SALES,
+    MONEY,
+    PRODUCTS,
+    SALES,
+    SHEETS,
+)
 from tallystar.operators.cleaning import MissingColumnsError, conform, drop_incomplete
 from tallystar.plans import intake
 from tallystar.plans.exports import publish_sheets
+from tallystar.plans.text_load import full_load_from_csv
 from tallystar.sources.bundle import read_bundle
 from tallystar.storage.snapshot import MissingTableError
 from tests.compare import by_key, rows, values
-from tests.tables import customer, january, product, sale, stored_sale
+from tests.tables import arrow_table, customer, expense, january, product, sale, stored_sale
 
 HEADERS = "ID_Cliente,Nombre,Segmento,Región,Fecha_Registro"
 
@@ -142,3 +154,76 @@ def test_dropped_rows_are_kept_whole_with_their_reason(spark, folder_with, tmp_p
         (12, "unknown_product", ""): 1,
         (10, "null_cell", "sale_date,status"): 1,
     }
+
+
+def test_plain_readers_see_only_the_latest_export(spark, folder_with, tmp_path):
+    def export(date_key, file_format):
+        tables = {"dim_date": [*january(), (1, "2024-02-01")], "dim_product": [product(10)]}
+        warehouse = folder_with(**tables, fact_sales=[stored_sale(date_key)])
+        export_warehouse(spark, warehouse, str(tmp_path), file_format=file_format)
+
+    export(99, "parquet")
+    export(1, "parquet")
+    assert values(spark.read.parquet(str(tmp_path / "Transacciones")), "Fecha") == [date(2024, 2, 1)]
+    export(99, "xlsx")
+    export(1, "xlsx")
+    assert sorted(path.name[:7] for path in tmp_path.glob("workbooks/*.xlsx")) == ["2024-02", "Product"]
+    assert [path.name for path in tmp_path.glob("[!_.]*")] == ["workbooks"]
+    assert len(list(tmp_path.glob("_replaced/*"))) == 3
+
+
+@pytest.mark.parametrize("destination", ["{}", "{}/export", "{}/.."])
+def test_an_export_must_lie_apart_from_its_warehouse(spark, folder_with, destination):
+    warehouse = folder_with()
+    with pytest.raises(ValueError, match="overlaps"):
+        export_warehouse(spark, warehouse, destination.format(warehouse))
+
+
+def test_parquet_files_may_differ_in_names_and_extra_columns(spark, tmp_path):
+    first, second, third = (arrow_table("raw_expenses", [expense(key, "2024-01-01")], key) for key in (1, 2, 3))
+    files = {
+        "expense_type=Rent/a": first.append_column("note", pa.array(["paid"])),
+        "expense_type=Rent/b": second,
+        "expense_type=Fuel/c": third.rename_columns({"amount": "Monto"}),
+    }
+    for name, table in files.items():
+        (path := tmp_path / "Gastos" / f"{name}.parquet").parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(table.drop_columns("expense_type"), path)
+    expenses = drop_incomplete(read_bundle(spark, str(tmp_path), [EXPENSES])[EXPENSES])
+    assert by_key(expenses, "expense_id", "expense_type") == {1: "Rent", 2: "Rent", 3: "Fuel"}
+
+
+def test_finer_amounts_are_refused_rather_than_rounded(spark, folder_with, tmp_path):
+    (tmp_path / "Gastos.csv").write_text("ID_Gasto,Fecha,Monto,Categoría_Gasto\n1,2024-01-20,5.0125,Rent\n", "utf-8")
+    warehouse = folder_with(dim_date=january(), fact_expenses=[(7, 99, "9.50", "Rent")])
+    for places in ({}, {"amount": 4}):
+        delivery = read_delivery(spark, str(tmp_path), "csv", [EXPENSES], places=places)
+        with pytest.raises(Exception, match="5.0125 has more than 2 decimal places"):
+            incremental_load(spark, delivery, warehouse, tables=[FACT_EXPENSES])
+    full_load(spark, delivery, warehouse, tables=[FACT_EXPENSES])
+    assert values(Store(spark, warehouse).snapshot().read(FACT_EXPENSES), "amount") == [Decimal("5.0125")]
+
+
+def test_hand_kept_csv_loads_unrounded_and_quarantines_invalid_rows(spark, folder_with, tmp_path):
+    lines = {
+        SALES: [
+            " 31/01/2024 ,7.0,10,0.125,1.000001000, paid ",
+            "2024-01-02,1,10,1,NA,paid",
+            "30/02/2024,1,10,0.1251,1, paid",
+        ],
+        PRODUCTS: ["10,A,B,4.01,25"],
+    }
+    for sheet in SHEETS:
+        text = "\n".join([",".join(sheet.headers.values()), *lines.get(sheet, [])])
+        (tmp_path / f"{sheet.name}.csv").write_text(text, "utf-8")
+    warehouse = Store(spark, folder_with(dim_date=january()))
+    places = {"quantity": 3, "unit_price": 6}
+    full_load_from_csv(spark, str(tmp_path), warehouse, date_formats=["dd/MM/yyyy"], places=places)
+
+    measures = map(Decimal, ["0.125", "0.125000125", "0.50125", "-0.376249875"])
+    assert rows(warehouse.snapshot().read(FACT_SALES)) == {(69, 7, 10, *measures, " paid "): 1}
+    quarantine = warehouse.snapshot().read(intake.quarantine_table(SALES)).drop("source_seq")
+    assert rows(quarantine) == {(*lines[SALES][2].split(","), "Fecha,Cantidad"): 1}
+    logged = by_key(warehouse.run_log(), "stage", "row_count")
+    stages = ("read Transacciones", "drop from Transacciones", "write fact_sales")
+    assert [logged[stage] for stage in stages] == [3, 2, 1]

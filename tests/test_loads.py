@@ -12,13 +12,16 @@ from pyspark.sql.types import StringType
 from tallystar import Delivery, Store, full_load, incremental_load
 from tallystar.model import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_EXPENSES, FACT_SALES, SHEETS, STAR
 from tallystar.operators.cleaning import MissingColumnsError
-from tallystar.plans.audit import RUN_AUDIT
+from tallystar.operators.marks import read_mark
+from tallystar.plans.audit import RUN_AUDIT, UnusableDeliveryError
 from tallystar.plans.catch_up import DELIVERY_LEDGER, catch_up_sales
 from tallystar.plans.loads import REPEATED_IDS, clear_warehouse, held_table
+from tallystar.plans.lookback import Reload, incremental_load_with_lookback
+from tallystar.plans.repairs import reload_sales_period
 from tallystar.plans.strict import OFFENDING_SALES, strict_full_load
 from tallystar.sources.bundle import read_bundle
 from tallystar.storage.snapshot import MissingTableError
-from tests.compare import by_key, rows, values
+from tests.compare import by_key, executed_plans, rows, values
 from tests.tables import arrow_table, customer, expense, january, odd_tables, product, sale, stored_sale, write_tables
 
 FIRST_SHEETS = {
@@ -280,3 +283,82 @@ def test_each_delivery_meets_the_mark_of_the_one_before(spark, folder_with):
         (3, date(2024, 1, 10), 0, 1, 0, 1, Decimal(5)): 1,
     }
     assert values(stored.read(FACT_SALES), "date_key") == [89, 90, 92, 95, None]
+
+
+@pytest.mark.parametrize("load", [full_load, incremental_load])
+@pytest.mark.parametrize("bad_file", ["a", "b", "c"])
+def test_one_file_among_many_that_lacks_a_column_stops_the_load(spark, warehouse, tmp_path, load, bad_file):
+    (folder := tmp_path / "source/raw_expenses").mkdir(parents=True)
+    for seq, name in enumerate("abc"):
+        table = arrow_table("raw_expenses", [expense(seq, "2024-01-20")], seq)
+        pq.write_table(table.drop_columns("amount") if name == bad_file else table, folder / f"{name}.parquet")
+    with pytest.raises(MissingColumnsError, match=f"{bad_file}.parquet lacks required columns: Monto"):
+        load(spark, str(folder.parent), warehouse, tables=[FACT_EXPENSES])
+    assert warehouse.snapshot().version == 1 and warehouse.unused_folders() == []
+
+
+def test_an_unusable_delivery_leaves_the_warehouse_as_it_is(spark, folder_with, loaded, warehouse, tmp_path):
+    (books := tmp_path / "books").mkdir()
+    with pytest.raises(UnusableDeliveryError, match="no row that can be loaded"):
+        full_load(spark, str(books), warehouse, source_format="xlsx")
+    # The damaged file is made up for the test.
+    (books / "damaged.xlsx").write_text("not a workbook")
+    with pytest.raises(UnusableDeliveryError, match="damaged.xlsx is unreadable"):
+        full_load(spark, str(books), warehouse, source_format="xlsx")
+    without_ids = folder_with(**{**SECOND_SHEETS, "raw_sales": [sale("2024-01-06", customer=None)]})
+    with pytest.raises(UnusableDeliveryError, match="every row of Transacciones"):
+        full_load(spark, without_ids, warehouse)
+    assert contents(warehouse) == contents(loaded)
+
+    full_load(spark, without_ids, warehouse, allow_empty=True)
+    assert not contents(warehouse)["fact_sales"]
+
+
+def test_only_loadable_rows_count_as_new(spark, folder_with, warehouse):
+    source = folder_with(
+        raw_products=[product(10)],
+        raw_sales=[sale("2024-01-20", product=99), sale("2024-01-20", status=None)],
+        raw_expenses=[expense(1, "2024-01-20"), expense(2, "2024-01-20", None)],
+    )
+    incremental_load(spark, source, warehouse, tables=[FACT_SALES, FACT_EXPENSES])
+    logged = by_key(warehouse.run_log(), "stage", "row_count")
+    assert (logged["count new rows of fact_sales"], logged["count new rows of fact_expenses"]) == (0, 1)
+    assert "write fact_sales" not in logged and warehouse.unused_folders() == []
+
+
+def test_a_nightly_load_scans_the_sales_four_times_and_no_stored_fact(shuffling_spark, folder_with, warehouse):
+    source = folder_with(raw_products=[product(10)], raw_sales=[sale("2024-02-01"), sale("2044-01-01")])
+    nightly = {"extend_calendar": True, "run_date": date(2024, 6, 1)}
+    audit = incremental_load(shuffling_spark, source, warehouse.location, **nightly)
+    assert (audit[FACT_SALES].rows_inserted, audit[FACT_SALES].rows_held) == (1, 1)
+    assert read_mark(warehouse.snapshot(), FACT_SALES) == date(2024, 2, 1)
+    plans, appended = executed_plans(shuffling_spark), warehouse.snapshot().pieces(FACT_SALES)[-1].path
+    assert sum(f"{source}/raw_sales" in plan for plan in plans) == 4
+    assert not any(f"InMemoryFileIndex [{appended}" in plan for plan in plans)
+
+
+def test_a_reload_after_a_partitioned_load_leaves_the_other_months_alone(spark, folder_with, tmp_path):
+    source = folder_with(raw_products=[product(10)], raw_sales=[sale(f"2024-0{month}-15") for month in (1, 2, 3)])
+    store = Store(spark, str(tmp_path))
+    full_load(spark, source, store, extend_calendar=True, period="month")
+    before = set(store.snapshot().pieces(FACT_SALES))
+    reload_sales_period(spark, source, store, date(2024, 2, 10), date(2024, 2, 20))
+    assert {piece.first_day.month for piece in before & set(store.snapshot().pieces(FACT_SALES))} == {1, 3}
+    assert values(store.snapshot().read(FACT_SALES), "date_key") == [20240115, 20240215, 20240315]
+
+
+def test_a_lookback_replaces_the_last_days_and_can_be_repeated(spark, folder_with):
+    days = ["01-10", "01-08", "01-12", "01-01"]
+    folder = folder_with(
+        dim_date=january(),
+        fact_sales=[stored_sale(key) for key in (93, 91, 90, 90, None)],
+        raw_customers=[customer(7)],
+        raw_products=[product(10)],
+        raw_sales=[sale(f"2024-{day}") for day in days],
+    )
+    options = {"run_date": date(2024, 6, 1), "share": 0.75}
+    reloads = [incremental_load_with_lookback(spark, folder, folder, **options)[FACT_SALES] for _ in range(2)]
+    assert reloads == [Reload(date(2024, 1, 10), 2, 3, 2, 1), Reload(date(2024, 1, 12), 2, 2, 2, 0)]
+    stored = Store(spark, folder).snapshot()
+    assert values(stored.read(FACT_SALES), "date_key") == [88, 90, 92, 93, None]
+    assert values(stored.read(DIM_CUSTOMER), "customer_id") == [7]

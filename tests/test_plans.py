@@ -50,3 +50,8 @@ def test_top_products_are_cut_down_before_the_shuffle(plan):
 )
 def test_reports_read_the_sales_once_and_only_the_columns_they_need(plan, report, columns):
     assert sales_columns_read(plan(report)) == [columns]
+
+
+def test_the_orphan_check_and_the_expense_report_read_their_fact_once(plan):
+    assert len(sales_columns_read(plan(keys.find_orphan_facts))) == 1
+    assert plan(finance.monthly_expenses_by_type).count("fact_expenses.parquet") == 1

@@ -1,5 +1,6 @@
 """The streams across restarts, replayed batches and rows that arrive out of order."""
 
+import os
 from datetime import date
 from decimal import Decimal
 from itertools import count
@@ -8,11 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallystar import Store
-from tallystar.model import FACT_EXPENSES, FACT_SALES, SALES, SHEETS
+from tallystar import Store, incremental_load
+from tallystar.model import DIM_CUSTOMER, FACT_EXPENSES, FACT_SALES, SALES, SHEETS
 from tallystar.operators.cleaning import MissingColumnsError
 from tallystar.streaming import daily_profit, intake, loads
-from tests.compare import by_key, rows, values
+from tests.compare import by_key, executed_plans, rows, values
 from tests.spreadsheets import make_workbook
 from tests.tables import arrow_table, customer, expense, january, product, sale, stored_sale
 
@@ -135,3 +136,53 @@ def test_each_loose_workbook_is_staged_once(spark, landing, tmp_path):
     }
     assert by_key(ledger.filter("NOT accepted"), "accepted", "reason")[False].startswith("unreadable")
     assert staging.snapshot().read(intake.STAGED_SALES).count() == 2
+    assert values(ledger, "file_seq") == [1, 2, 3]
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "column", "bad_file"),
+    [
+        (loads.stream_incremental_load, "raw_sales", "sale_date", 0),
+        (loads.stream_upsert_customers, "raw_customers", "segment", 1),
+        (daily_profit.stream_daily_profit, "raw_expenses", "amount", 2),
+        (intake.stream_dedupe_expenses, "raw_expenses", "expense_type", 1),
+    ],
+)
+def test_a_file_that_lacks_a_column_stops_the_stream_until_it_is_repaired(
+    spark, landing, folder_with, tmp_path, job, table, column, bad_file
+):
+    def arrival(number):
+        day = f"2024-01-1{number}"
+        row = {"raw_sales": sale(day), "raw_customers": customer(number), "raw_expenses": expense(number, day)}
+        return arrow_table(table, [row[table]], number)
+
+    landing.deliver("raw_products", product(10))
+    landing.deliver("raw_customers")
+    paths = [landing.folder / table / f"branch {number}.parquet" for number in range(3)]
+    for number, path in enumerate(paths):
+        pq.write_table(arrival(number).drop_columns([column] if number == bad_file else []), path)
+        os.utime(path, (number, number))
+    is_plain = job is intake.stream_dedupe_expenses
+    target = str(tmp_path / "staging") if is_plain else folder_with(dim_date=january())
+    with pytest.raises(MissingColumnsError, match=f"branch {bad_file}.parquet lacks required columns: {column}"):
+        landing.run(spark, job, target, files_per_batch=2)
+
+    pq.write_table(arrival(bad_file), paths[bad_file])
+    landing.run(spark, job, target, files_per_batch=2)
+    result = {"raw_sales": FACT_SALES, "raw_customers": DIM_CUSTOMER, "raw_expenses": daily_profit.DAILY_PROFIT}[table]
+    assert (spark.read.parquet(target) if is_plain else Store(spark, target).snapshot().read(result)).count() == 3
+
+
+def test_a_small_batch_after_a_batch_load_keeps_order_and_shuffles_no_dimension(spark, landing, folder, folder_with):
+    landing.deliver("raw_customers", (50, *customer(1, "Newer")))
+    landing.run(spark, loads.stream_upsert_customers, folder)
+    incremental_load(spark, folder_with(raw_customers=[customer(2)]), folder, tables=[DIM_CUSTOMER])
+    [dimension] = Store(spark, folder).snapshot().pieces(DIM_CUSTOMER)
+    landing.deliver("raw_customers", (40, *customer(1, "Older")), (41, *customer(3)))
+    landing.run(spark, loads.stream_upsert_customers, folder)
+
+    [rewrite] = [plan for plan in executed_plans(spark) if f"InMemoryFileIndex [{dimension.path}]" in plan]
+    assert "BroadcastHashJoin" in rewrite and "hashpartitioning" not in rewrite
+    customers = loads.streamed_customers(Store(spark, folder).snapshot())
+    assert by_key(customers, "customer_id", "last_seq") == {1: 50, 2: None, 3: 41, 9: None}
+    assert by_key(customers, "customer_id", "segment")[1] == "Newer"

@@ -105,6 +105,16 @@ def test_loose_files_load_in_arrival_order_and_unusable_ones_are_listed(spark, f
     }
 
 
+def test_loose_files_with_equal_times_get_numbers_of_their_own(spark, tmp_path):
+    copied = with_customers(customer(1))
+    for name, content, second in (("a", copied, 9), ("b", copied, 9), ("c", with_customers(customer(2)), 5)):
+        (tmp_path / f"{name}.xlsx").write_bytes(content)
+        os.utime(tmp_path / f"{name}.xlsx", (second, second))
+    layouts = check_workbook_layouts(spark, str(tmp_path), file_names=True).collect()
+    found = {(Path(row.file_name).stem, row.file_seq, row.copy_of) for row in layouts}
+    assert found == {("c", 1, None), ("a", 2, None), ("b", 3, 2)}
+
+
 def test_a_single_workbook_is_a_source_too(spark, tmp_path):
     book = tmp_path / "book.xlsx"
     book.write_bytes(with_customers(customer(1)))
@@ -123,7 +133,7 @@ def test_exported_workbooks_hold_one_month_and_split_even_identical_rows(spark,
     for _ in range(2):
         folder = export_warehouse(spark, warehouse, str(tmp_path), file_format="xlsx", rows_per_workbook=10)
 
-    found, paths = Counter(), list(Path(folder.removeprefix("file:")).rglob("*.xlsx"))
+    found, paths = Counter(), list(Path(folder.removeprefix("file:"), "workbooks").rglob("*.xlsx"))
     for path in paths:
         archive = zipfile.ZipFile(io.BytesIO(path.read_bytes()))
         assert all(minidom.parseString(archive.read(part)) for part in archive.namelist())
