@@ -6,13 +6,15 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.llm import ragged
 
 # Tasks take so much text at a time, which bounds their memory and keeps their arrays in the CPU's cache.
 SLICE_BYTES = 1 << 20
+# A batch is copied several times on its way to Python, all outside the heap, and Spark's own limit is 64 MB.
+BATCH_SETTING, BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 
 def whole_text(text: Column | str) -> Column:
@@ -37,7 +39,12 @@ def slices(array: pa.Array) -> Iterator[pa.Array]:
 
 
 def by_slices(compute: Callable[[pa.Array], pa.Array], column: Column, result_type: str) -> Column:
-    """Apply a vectorised function, which gives one result per row, to bounded slices of a column."""
+    """Apply a vectorised function, which gives one result per row, to bounded slices of a column.
+
+    If the session has no limit of its own for Arrow batches, this gives it one that suits long texts.
+    """
+    settings = SparkSession.active().conf
+    settings.set(BATCH_SETTING, settings.get(BATCH_SETTING, BATCH_LIMIT))
 
     @F.arrow_udf(result_type)
     def compute_slices(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
