@@ -26,7 +26,7 @@ from tallystar.operators.components import lowest_connected
 from tallystar.operators.lookup import lookup
 
 # A tile holds about so many shingles, and at most about so many nodes.
-TILE_SHINGLES, TILE_NODES = 1 << 20, 512
+TILE_SHINGLES, TILE_NODES = 1 << 19, 384
 
 
 def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -71,13 +71,14 @@ def _components(documents: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _sketched_rows(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row with its `sketch`, a `number` of its own, and as `node` the lowest number among its equals."""
+    """Each row with a `number` of its own and as `node` the lowest among its equals, whose row has their `sketch`."""
     described = by_slices(similarity.sketches, F.col("text"), "set_digest binary, n_shingles long, sketch array<long>")
     rows = texts.select("doc_id", "row_key", described.alias("set")).select("doc_id", "row_key", "set.*")
     rows = materialize(rows.withColumn("number", F.monotonically_increasing_id()))
     sets = rows.filter("n_shingles > 0").groupBy("set_digest")
     copied = sets.agg(F.min("number").alias("node"), F.count("*").alias("rows")).filter("rows > 1").drop("rows")
-    return attach(rows, materialize(copied), "set_digest").withColumn("node", F.coalesce("node", "number"))
+    rows = attach(rows, materialize(copied), "set_digest").withColumn("node", F.coalesce("node", "number"))
+    return materialize(rows.withColumn("sketch", F.expr("IF(node = number, sketch, NULL)")).drop("set_digest"))
 
 
 def _least_overlap(similarity: Similarity) -> Column:
@@ -131,9 +132,9 @@ def _links(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -> D
         "least_overlap",
         "shingles",
     )
-    found = meetings.groupBy("hosts", "guests").applyInArrow(
-        lambda meeting: similarity.spanning_links(meeting), "node long, other long"
-    )
+    # Most meetings have two nodes and a few have two full tiles. Unlike hashes, ranges keep the large ones apart.
+    by_meeting = meetings.repartitionByRange("hosts", "guests").groupBy("hosts", "guests")
+    found = by_meeting.applyInArrow(lambda meeting: similarity.spanning_links(meeting), "node long, other long")
     return materialize(found.unionByName(settled))
 
 
