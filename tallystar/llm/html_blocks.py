@@ -41,13 +41,13 @@ CELL_ENDS = frozenset("td th tr tbody tfoot".split())
 ENDED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": CELL_ENDS, "th": CELL_ENDS}
 
 # Words that sites use in a class, id or role.
-FURNITURE_NAMES = frozenset(
+ADVERT_NAMES = frozenset("ad ads advert adverts advertisement advertising promo promotion sponsor sponsored".split())
+FURNITURE_NAMES = ADVERT_NAMES | frozenset(
     """
-    ad ads adsbygoogle advert adverts advertisement advertising alert aside banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies copyright disclaimer discussion foot footer gdpr login
-    masthead menu menubar modal nav navbar navigation newsletter notice pager pagination popup promo promotion
-    recommended related replies reply search share sharing side sidebar signup skip social sponsor sponsored subscribe
-    tags toolbar topbar widget
+    alert aside banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies
+    copyright disclaimer discussion foot footer gdpr login masthead menu menubar modal nav navbar navigation
+    newsletter notice pager pagination popup recommended related replies reply responses search share sharing side
+    sidebar signup skip social subscribe tags toolbar topbar widget
     """.split()
 )
 ARTICLE_NAMES = frozenset("article entry post story".split())
@@ -220,7 +220,8 @@ def _enter(outer: Context, name: str, source: str, depth: int, position: int) ->
     invisible = "hidden" in attributes or "style" in attributes and bool(INVISIBLE_STYLE.search(attributes["style"]))
     hidden = outer.hidden or name in NOT_PROSE or invisible
     if name not in BLOCKS:
-        return outer._replace(hidden=hidden, linked=outer.linked or name == "a" and "href" in attributes)
+        linked = outer.linked or name == "a" and "href" in attributes
+        return outer._replace(hidden=hidden or bool(names & ADVERT_NAMES), linked=linked)
     if name in ("html", "body"):
         return Context()
 

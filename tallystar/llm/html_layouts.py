@@ -134,5 +134,5 @@ class _Page:
         body = lead + self.several(self.article_part, 1, 14)
         if self.style == BARE:
             return self.random.choice(["<div>{}</div>", "<table><tr><td>{}</table>", "{}"]).format(title + body)
-        head = self.random.choice([title, f"<header>{title}</header>"])
+        head = self.random.choice([title, f"<header>{title}</header>", f'<a href="/">{title}</a>'])
         return self.part("article", "post", head + body, always_marked=True)

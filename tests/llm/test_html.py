@@ -31,6 +31,8 @@ LAYOUTS = [
     f"<form><nav>{MENU}</nav><main>{BODY}<form><p>{ASIDE}<button>Send</button></form></main></form>",
     f'<div class="content-sidebar-wrap"><div class="post">{BODY}</div><div class="sidebar"><p>{ASIDE}</div></div>',
     f"<article>{BODY.replace('<h1>', '<header><h1>').replace('</h1>', '</h1></header>')}{MENU}</article><p>{ASIDE}",
+    f"<article>{BODY.replace('A title', '<a href=/>A title</a>')}<span class=sponsored>{ASIDE}</span></article>",
+    f"<div class=a>{MENU}</div><div class=b><div>{BODY}</div><div><h3>Replies</h3><div><p>{ASIDE}</div></div></div>",
 ]
 
 
