@@ -1,7 +1,8 @@
 """Byte-level BPE: texts to token ids and back, as column expressions that need no shuffle.
 
 A null text is encoded as an empty one, and null ids decode to no bytes. Each row is handled whole and by
-itself, so its length, its id, its copies and the table's other columns make no difference.
+itself, so its length, its id, its copies and the table's other columns make no difference, and no rows give
+no rows.
 """
 
 from __future__ import annotations

@@ -19,12 +19,13 @@ BATCH_SETTING, BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 def whole_text(text: Column | str) -> Column:
     """The text as all operators see it: null is empty, and bytes that are not UTF-8 are U+FFFD."""
-    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
+    column = F.col(text) if isinstance(text, str) else text
+    return F.make_valid_utf8(F.coalesce(column.cast("string"), F.lit("")))
 
 
 def row_key(row_id: str, text: Column | str) -> Column:
     """128 bits that identify a row by its content, so that null and repeated ids can be joined on."""
-    return F.unhex(F.md5(F.concat(whole_text(F.col(row_id).cast("string")), F.lit(":"), whole_text(text))))
+    return F.unhex(F.md5(F.concat(whole_text(row_id), F.lit(":"), whole_text(text))))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -1,9 +1,10 @@
 """Finding and dropping training documents that contain items of a benchmark.
 
 The items are indexed, and each task queries its copy of the index with every passage of its documents, so
-the corpus is never shuffled. A benchmark is a table of `item_id` and either `question` and `answer`, or just
-`text`. Items without words match nothing, and so do null and empty documents. Every row is judged whole
-and by itself, whatever its id and length.
+the corpus is never shuffled. A benchmark is a table of `item_id` and `text`, whose second half is taken to
+answer its first, or else of `item_id`, `question` and `answer`. An empty benchmark and items without words
+match nothing, and so do null and empty documents. Every row is judged whole and by itself, whatever its id,
+its length and its copies, and no rows give no rows.
 """
 
 from __future__ import annotations
@@ -49,8 +50,7 @@ def drop_contaminated(
 
 def _searches(benchmark: DataFrame, rule: LeakRule, max_index_bytes: int) -> Iterator[Column]:
     """For each bounded part of the benchmark, at least one, the expression that finds its items in `text`."""
-    has_sides = {"question", "answer"} <= set(benchmark.columns)
-    question, answer = ("question", "answer") if has_sides else ("text", F.lit(""))
+    question, answer = ("text", F.lit("")) if "text" in benchmark.columns else ("question", "answer")
     items = benchmark.select("item_id", whole_text(question).alias("question"), whole_text(answer).alias("answer"))
     items = items.distinct().withColumn("bytes", F.octet_length("question") + F.octet_length("answer") + 1)
     order = ["item_id", "question", "answer"]

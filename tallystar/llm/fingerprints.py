@@ -22,7 +22,7 @@ def fingerprint(text: Column | str, k: int = SIZE, shingle_words: int = 5) -> Co
     """The fingerprint of a whole text, ignoring case and the kind of white space.
 
     A text with fewer words than a shingle is one shingle. A null text or one without words has the empty
-    fingerprint. Nothing but the text counts, so repeated rows have equal fingerprints.
+    fingerprint. Ids and other columns do not count, so repeated rows have equal fingerprints; no rows give none.
     """
 
     def shingles(words: Column) -> Column:

@@ -53,7 +53,7 @@ class Extractor:
 
         Character references are decoded and each run of white space becomes one blank. A single `<br>` is
         white space, and two in a row end a block. Pages are handled one by one, so ids, repeated rows and
-        other columns make no difference.
+        other columns make no difference, and no rows give no rows.
         """
         return by_slices(self._extract, whole_text(html), "string")
 

@@ -44,8 +44,8 @@ def score_documents(
     probability under a smoothed unigram model, for comparison), `score` (that under this model) and `perplexity`.
 
     A null or empty text is the end token alone, and a long one is scored whole. Every row counts and is scored
-    by itself, whatever its id. A null `trains` is false; if nothing trains, every token is the one unknown
-    word and scores 0. Other columns are ignored.
+    by itself, even if its id is null or repeated. A null `trains` is false; if nothing trains, every token is
+    the one unknown word and scores 0. Other columns are ignored, and no rows give no rows.
 
     Args:
         shard_bytes: how much text one shard of the model stands for. A task needs about twenty times as much memory.

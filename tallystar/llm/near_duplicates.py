@@ -34,7 +34,8 @@ def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
     A null text or one without words has no shingles and is linked with nothing. Texts of any length are
     read whole. Rows are linked by their texts alone, so repeated rows are copies like any others, and `kept`
-    is true for all that bear the component's id. A null id counts as the largest. Other columns are ignored.
+    is true for all that bear the component's id. A null id counts as the largest. Other columns are ignored,
+    and no rows give no rows.
     """
     rows = _components(documents, similarity)
     kept = F.col("doc_id").eqNullSafe(F.col("first.doc_id"))

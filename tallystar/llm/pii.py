@@ -153,7 +153,7 @@ def personal_data(
     Each kind proposes its leftmost matches that do not overlap; one that fails its check is not tried again.
     Positions count code points from 0, with `end` exclusive. Spans are ordered by `start` and then as the
     recognizers are, and those of different kinds may overlap. A null or empty text has none. The result
-    depends on the text alone, not on ids, repeated rows or other columns.
+    depends on the text alone, not on ids, repeated rows or other columns, and no rows give no rows.
     """
 
     def search(unmarked: Column) -> Column:

@@ -57,6 +57,7 @@ class QualityModel:
         """How likely label 1 is, from 0 to 1 and from the text alone, however long it is.
 
         A null text or one without words scores 0. A model that has seen no example gives any other text 1.
+        Repeated rows score alike, whatever their ids, and no rows give no rows.
         """
         return by_slices(partial(_scores, self.network), whole_text(text), "double")
 

@@ -43,7 +43,8 @@ class LineDeduplicator:
 
     A key is the line without ASCII white space at its ends and with A to Z in lower case. A null or empty
     text is one empty line. Rows with the same `doc_id` count as one document, and each is cleaned by itself;
-    so do the rows with a null id, which never keep a repeated line. Texts of any length are read whole.
+    so do the rows with a null id, which never keep a repeated line. Texts of any length are read whole,
+    and no rows give no rows.
 
     Attributes:
         min_length: keys with fewer code points always stay.
