@@ -23,8 +23,8 @@ def sql_exact_part(function: Callable[..., object]) -> str | None:
 
 
 def _statement(function: Callable[..., object], suffix: str) -> str | None:
-    query = files(function.__module__.rpartition(".")[0]) / "sql" / f"{function.__name__}{suffix}"
-    if not query.is_file():
+    package = function.__module__.rpartition(".")[0]
+    if not package or not (query := files(package) / "sql" / f"{function.__name__}{suffix}").is_file():
         return None
     terms = files(__package__) / "terms.sql"
     return f"{terms.read_text('utf-8')}SELECT * FROM (\n{query.read_text('utf-8')})"
