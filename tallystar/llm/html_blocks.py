@@ -19,6 +19,8 @@ MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Python refuses to convert numbers of thousands of digits, and none of this length is a character.
+ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Classes such as `has-sidebar` or `category-social` say what an element has, not what it is.
 DESCRIBING_CLASS = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S*")
@@ -166,7 +168,7 @@ class _Flattener:
 
     def add_text(self, text: str) -> None:
         if not self._context.hidden:
-            self._parts.append(text := unescape(text))
+            self._parts.append(text := unescape(ENDLESS_REFERENCE.sub("\ufffd", text)))
             self._after_break = self._after_break and text.isspace()
             if self._context.linked:
                 self._linked_length += len("".join(text.split()))

@@ -53,8 +53,10 @@ def extracted(spark, extractor, pages):
         ('<script>x = "</p><p>no"</script><!-- <p>no --><style>p{}</STYLE >yes', ["yes"]),
         ('<p title="a > b">1 < 2<br>3<br> <br/>4</div></p>', ["1 < 2 3", "4"]),
         ('<p hidden>no<p style="display: none">no</p><svg><text>no</text></svg><svg/>yes<script>cut off', ["yes"]),
+        (f"a&#{'9' * 5_000};&#xD800;", ["a\ufffd\ufffd"]),
         ("<title>no</title><table><tr><td>a<td>b</table><p unfinished", ["a", "b"]),
     ],
+    ids=lambda case: case[:20] if isinstance(case, str) else None,
 )
 def test_blocks(html, blocks):
     assert [block.text for block in text_blocks(html)] == blocks
