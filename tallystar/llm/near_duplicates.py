@@ -6,12 +6,14 @@
    nodes out of the long lists of boilerplate, without a cap.
 3. The nodes that are left form *parties*, each around the most central node on their lists. In a large
    party, those who are near copies of that leader are connected at once and never compared with each other.
-4. Parties are cut into tiles of bounded size, and tiles that share a list meet in a task. There the union
+4. A node's private shingles bound the size of its near copies, and it meets no party that lies beyond that.
+   This parts the pages of a template, which overlap widely without being near copies.
+5. Parties are cut into tiles of bounded size, and tiles that share a list meet in a task. There the union
    sketch filters the pairs, exact Jaccard similarity verifies them, and only a spanning forest comes out.
-5. Connected components of these links are the groups.
+6. Connected components of these links are the groups.
 
-Work grows with the square of a group only for those of its members that are too far from its leader, and
-is then spread over many tasks.
+Work grows with the square of a group only for the members that neither step 3 nor step 4 decides, and is
+then spread over many tasks.
 """
 
 from __future__ import annotations
@@ -123,7 +125,8 @@ def _links(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     settled = _links_to_leaders(candidates, sets, similarity)
     tile = F.struct("party", "tile")
     other_tile = F.struct(F.col("other.party").alias("party"), F.col("other_tile").alias("tile"))
-    visits = _invitations(candidates, settled).join(sets, "node").withColumn("other", F.explode("others"))
+    invitations = _invitations(_within_reach(candidates, sets, similarity), settled)
+    visits = invitations.join(sets, "node").withColumn("other", F.explode("others"))
     visits = visits.withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.col("other.tiles") - 1)))
     meetings = visits.select(
         F.least(tile, other_tile).alias("hosts"),
@@ -154,17 +157,32 @@ def _links_to_leaders(candidates: DataFrame, sets: DataFrame, similarity: Simila
     return materialize(near.selectExpr("node", "leader AS other"))
 
 
+def _within_reach(candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The candidates that can still have a near copy, with its largest possible size as their `reach`.
+
+    Shingles that no other candidate has are in a node's every union and in none of its intersections.
+    """
+    held = sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    private = held.agg(F.min("node").alias("node"), F.count("*").alias("holders")).filter("holders = 1")
+    counted = candidates.join(private.groupBy("node").agg(F.count("*").alias("n_private")), "node", "left")
+    counted = counted.withColumn("n_shared", F.expr("n_shingles - coalesce(n_private, 0)"))
+    reach = F.expr(f"n_shared * {100 + similarity.percent} DIV {similarity.percent} - n_shingles")
+    possible = counted.filter(100 * F.col("n_shared") >= similarity.percent * F.col("n_shingles"))
+    return materialize(possible.select(*candidates.columns, reach.alias("reach")))
+
+
 def _invitations(candidates: DataFrame, settled: DataFrame) -> DataFrame:
     """Each node's `party` and `tile`, and the `others`: all parties on its lists that it has yet to meet."""
     party = F.struct("leader", F.isnotnull("other").alias("is_settled"))
     members = attach(candidates, settled, "node").withColumn("party", party)
-    members = lookup(members, members.groupBy("party").agg(_tile_count()), "party", "inner")
-    tile = F.pmod(F.xxhash64("node"), "tiles").alias("tile")
-    members = materialize(members.select("node", "least_overlap", "lists", "party", "tiles", tile))
+    profile = F.struct("party", _tile_count(), F.min("n_shingles").alias("smallest"), F.max("reach").alias("reach"))
+    members = lookup(members, members.groupBy("party").agg(profile.alias("profile")), "party", "inner")
+    members = materialize(members.drop("other").withColumn("tile", F.pmod(F.xxhash64("node"), "profile.tiles")))
 
-    entries = members.select("node", "party", "tiles", F.explode("lists").alias("value"))
-    lists = entries.groupBy("value").agg(F.collect_set(F.struct("party", "tiles")).alias("parties"))
-    met = lookup(entries.select("node", "party", "value"), lists, "value", "inner")
+    entries = members.withColumn("value", F.explode("lists"))
+    lists = entries.groupBy("value").agg(F.collect_set("profile").alias("parties"))
+    met = lookup(entries.select("node", "party", "n_shingles", "reach", "value"), lists, "value", "inner")
     met = met.withColumn("other", F.explode("parties")).filter("other.party != party OR NOT party.is_settled")
+    met = met.filter("other.smallest <= reach AND n_shingles <= other.reach")
     others = met.groupBy("node").agg(F.collect_set("other").alias("others"))
     return members.select("node", "least_overlap", "party", "tile").join(others, "node")

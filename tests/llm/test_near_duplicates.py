@@ -56,7 +56,7 @@ def test_crowds_chains_and_borderline_pairs_over_small_tiles(shuffling_spark, mo
     assert rows(find_near_duplicates(table(shuffling_spark, documents, clashing=True))) == by_all_pairs(documents)
 
 
-def test_one_row_of_each_group_stays_and_a_tight_crowd_is_never_paired(spark, monkeypatch):
+def test_one_row_of_each_group_stays_and_neither_crowds_nor_templates_are_paired(spark, monkeypatch):
     def refuse_crowds(self, meeting, compare=Similarity.spanning_links):
         if len(meeting) > 3:
             raise RuntimeError("the crowd met in a task")
@@ -65,8 +65,10 @@ def test_one_row_of_each_group_stays_and_a_tight_crowd_is_never_paired(spark, mo
     monkeypatch.setattr(near_duplicates, "TILE_NODES", 24)
     monkeypatch.setattr(Similarity, "spanning_links", refuse_crowds)
     crowd = [(100 + seed, edited(prose("crowd", 200), seed, 1)) for seed in range(600)]
-    documents = table(spark, [*odd_rows(), *crowd, (None, prose("twice") + " more"), (None, "WORD")], clashing=True)
-    assert rows(drop_near_duplicates(documents)) == Counter({(*row, *CLASHING) for row in [*odd_rows(), crowd[0]]})
+    templated = [(1_000 + seed, f"{prose('template', 120)} {prose(seed, 24 + seed % 30)}") for seed in range(600)]
+    copies = [*crowd, (None, prose("twice") + " more"), (None, "WORD")]
+    remaining = drop_near_duplicates(table(spark, [*odd_rows(), *templated, *copies], clashing=True))
+    assert rows(remaining) == Counter({(*row, *CLASHING) for row in [*odd_rows(), *templated, crowd[0]]})
 
 
 def test_no_documents(spark):
