@@ -28,7 +28,7 @@ from tallystar.operators.components import lowest_connected
 from tallystar.operators.lookup import lookup
 
 # A tile holds about so many shingles, and at most about so many nodes.
-TILE_SHINGLES, TILE_NODES = 1 << 19, 384
+TILE_SHINGLES, TILE_NODES = 1 << 19, 128
 
 
 def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
