@@ -1,4 +1,4 @@
-"""Flattening a page into blocks of text, and describing each block by numbers.
+"""Flattening a page into blocks of text, each of which knows the elements around it.
 
 One pass over the tags is enough, and it forgives what browsers forgive: unclosed elements, stray end tags
 and a missing end of the page.
@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
@@ -55,54 +56,69 @@ FURNITURE_NAMES = ADVERT_NAMES | frozenset(
 ARTICLE_NAMES = frozenset("article entry post story".split())
 MAIN_NAMES = frozenset("content main".split())
 UNMARKED, MAIN, ARTICLE = range(3)
-
-FEATURES = (
-    "words",
-    "link_density",
-    "previous_words",
-    "previous_link_density",
-    "next_words",
-    "next_link_density",
-    "in_furniture",
-    "placement",
-    "container_share",
-    "heading_rank",
-    "in_running_text",
-    "ends_sentence",
+# Headings, in English, German, French and Spanish, that open reader comments or teasers, with or without a count.
+FURNITURE_HEADING = re.compile(
+    r"""[\W\d]*+
+    ( (readers?'?\ |user\ )?comments? | replies | leave\ a\ (reply|comment) | related(\ (articles|posts|stories))?
+    | (leser)?kommentare? | commentaires? | comentarios?
+    )[\W\d]*+""",
+    re.IGNORECASE | re.VERBOSE,
 )
 
 
-@dataclass(eq=False)
-class Furniture:
-    """An element whose tag or name says that it is not the article, unless it turns out to be wrapped around it."""
+@dataclass(eq=False, repr=False)
+class Region:
+    """An element that holds blocks, and what its tag and names say about them.
+
+    Attributes:
+        is_furniture: it claims to be a menu, an advert, a comment or the like.
+        set_apart: it is or lies in an element, such as `nav` or `aside`, that is never wrapped around an article.
+        article: the innermost `article` element around it, or else the outermost element with such a name.
+    """
 
-    may_wrap_article: bool
-    holds_article: bool = False
+    tag: str = "body"
+    parent: Region | None = None
+    depth: int = 0
+    first_block: int = 0
+    mark: int = UNMARKED
+    is_furniture: bool = False
+    set_apart: bool = False
+    in_main: bool = False
+    article: Region | None = None
 
+    def lineage(self) -> Iterator[Region]:
+        """This region and those around it, out to the whole page."""
+        region = self
+        while region:
+            yield region
+            region = region.parent
 
-class Context(NamedTuple):
-    """What the open elements say about the text inside them.
 
-    Containers are known by where they start: that of the open block, and that of any block opened inside it.
-    """
+class Context(NamedTuple):
+    """What the open elements say about the text inside them."""
 
+    region: Region
+    container: Region
     block: str = "body"
     block_depth: int = 0
-    container: int = 0
-    inner_container: int = 0
-    mark: int = UNMARKED
-    furniture: Furniture | None = None
     linked: bool = False
     hidden: bool = False
 
 
-class Block(NamedTuple):
-    """The text between two block tags."""
+@dataclass(eq=False)
+class Block:
+    """The text between two block tags, in its innermost `region`. The `container` lies around its own element."""
 
     text: str
     words: int
     link_density: float
-    context: Context
+    tag: str
+    region: Region
+    container: Region
+
+    @property
+    def unlinked_words(self) -> float:
+        return self.words * (1 - self.link_density)
 
 
 def text_blocks(html: str) -> list[Block]:
@@ -118,48 +134,16 @@ def text_blocks(html: str) -> list[Block]:
         elif name in RAW_TEXT_END and not attributes.endswith("/"):
             position = RAW_TEXT_END[name].search(html, position).end()
         elif name:
-            page.open(name, attributes, position)
+            page.open(name, attributes)
     page.add_text(html[position:])
     page.end_block()
     return page.blocks
 
 
-def block_features(blocks: list[Block]) -> list[tuple[float, ...]]:
-    """The `FEATURES` of each block of one page.
-
-    `placement` is 1 inside the part that the page marks as its article, -1 outside it, and 0 if no marked part
-    holds a fair share of the prose. `container_share` is the share of the prose in the block's parent element.
-    """
-    in_furniture = [bool(part := block.context.furniture) and not part.holds_article for block in blocks]
-    by_mark, by_container = Counter(), Counter()
-    for block, is_furniture in zip(blocks, in_furniture):
-        prose = 0 if is_furniture else block.words * (1 - block.link_density)
-        by_mark[block.context.mark] += prose
-        by_container[block.context.container] += prose
-    total = by_mark.total() or 1
-    page_mark = max((mark for mark, prose in by_mark.items() if prose >= total / 5), default=UNMARKED)
-
-    counts = [(0, 0.0), *((block.words, block.link_density) for block in blocks), (0, 0.0)]
-    return [
-        (
-            *counts[index + 1],
-            *counts[index],
-            *counts[index + 2],
-            in_furniture[index],
-            0 if page_mark == UNMARKED else 1 if context.mark >= page_mark else -1,
-            by_container[context.container] / total,
-            (context.block in HEADINGS) + (context.block == "h1"),
-            context.block in RUNNING_TEXT,
-            text[-1] in ".!?…。\"”",
-        )
-        for index, (text, _, _, context) in enumerate(blocks)
-    ]
-
-
 class _Flattener:
     def __init__(self) -> None:
         self.blocks: list[Block] = []
-        self._context = Context()
+        self._context = Context(page := Region(), page)
         self._open: list[tuple[str, Context]] = []
         self._open_count: Counter[str] = Counter()
         self._parts: list[str] = []
@@ -178,10 +162,15 @@ class _Flattener:
             text = " ".join(words)
             # Scripts that are written without blanks count by their length.
             count = max(len(words), len(text) // 12)
-            self.blocks.append(Block(text, count, self._linked_length / (len(text) - len(words) + 1), self._context))
+            region, container, tag, *_ = self._context
+            opens_region = region.parent and region.first_block == len(self.blocks)
+            if opens_region and tag in HEADINGS and FURNITURE_HEADING.fullmatch(text):
+                region.is_furniture = True
+            link_density = self._linked_length / (len(text) - len(words) + 1)
+            self.blocks.append(Block(text, count, link_density, tag, region, container))
         self._parts, self._linked_length = [], 0
 
-    def open(self, name: str, attributes: str, position: int) -> None:
+    def open(self, name: str, attributes: str) -> None:
         if name in BLOCKS or name == "br" and self._after_break:
             self.end_block()
             while name in ENDED_BY.get(self._context.block, ()):
@@ -192,7 +181,7 @@ class _Flattener:
         elif name == "a":
             self.close("a")
         if name not in VOID and (name in BLOCKS or name == "a" or not attributes.endswith("/")):
-            inner = _enter(self._context, name, attributes, len(self._open), position)
+            inner = _enter(self._context, name, attributes, len(self._open), len(self.blocks))
             self._open.append((name, self._context))
             self._open_count[name] += 1
             self._context = inner
@@ -214,7 +203,7 @@ class _Flattener:
             self._open_count[name] -= 1
 
 
-def _enter(outer: Context, name: str, source: str, depth: int, position: int) -> Context:
+def _enter(outer: Context, name: str, source: str, depth: int, first_block: int) -> Context:
     """The context inside a new element."""
     attributes = {key.lower(): value.strip("\"'") for key, value in ATTRIBUTE.findall(source)} if source else {}
     labels = " ".join(attributes[key] for key in ("class", "id", "role", "itemprop") if key in attributes)
@@ -225,17 +214,24 @@ def _enter(outer: Context, name: str, source: str, depth: int, position: int) ->
         linked = outer.linked or name == "a" and "href" in attributes
         return outer._replace(hidden=hidden or bool(names & ADVERT_NAMES), linked=linked)
     if name in ("html", "body"):
-        return Context()
+        return Context(outer.region, outer.region)
+    region = _region(outer.region, name, names, first_block)
+    return Context(region, outer.region, name, depth, outer.linked, hidden)
+
 
-    names.add(name)
+def _region(parent: Region, tag: str, names: set[str], first_block: int) -> Region:
+    """The region inside a block element: a new one if it is a container or furniture, else that of its parent."""
+    names = names | {tag}
     mark = ARTICLE if names & ARTICLE_NAMES else MAIN if names & MAIN_NAMES else UNMARKED
-    furniture = outer.furniture
-    # A header inside an article holds its title.
-    is_page_header = "header" in names and ARTICLE not in (mark, outer.mark)
-    if is_page_header or name in FURNITURE - {"header"} or names & FURNITURE_NAMES:
-        furniture = Furniture(name in ("div", "form") and (not furniture or furniture.may_wrap_article))
-    elif furniture and furniture.may_wrap_article and (name == "main" or name == "h1" and outer.mark == ARTICLE):
-        furniture.holds_article = True
-    container = outer.inner_container
-    inner_container = position if name in CONTAINERS else container
-    return Context(name, depth, container, inner_container, max(mark, outer.mark), furniture, outer.linked, hidden)
+    # A header inside an article holds its title, and an article inside an article is a comment or a teaser.
+    is_page_header = "header" in names and ARTICLE not in (mark, parent.mark) and not parent.in_main
+    is_inner_article = tag == "article" and parent.article is not None and parent.article.tag == "article"
+    by_tag = is_page_header if tag == "header" else tag in FURNITURE
+    is_furniture = by_tag or is_page_header or is_inner_article or bool(names & FURNITURE_NAMES)
+    if tag not in CONTAINERS and not is_furniture:
+        return parent
+    set_apart = parent.set_apart or by_tag and tag != "form"
+    region = Region(tag, parent, parent.depth + 1, first_block, max(mark, parent.mark), is_furniture, set_apart)
+    region.in_main = parent.in_main or tag == "main"
+    region.article = region if tag == "article" or mark == ARTICLE and not parent.article else parent.article
+    return region

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from tallystar.llm.columns import by_slices, whole_text
 from tallystar.llm.decision_tree import Split, classify, grow_tree
-from tallystar.llm.html_blocks import FEATURES, block_features, text_blocks
+from tallystar.llm.html_blocks import text_blocks
+from tallystar.llm.html_features import FEATURES, block_features
 from tallystar.llm.html_layouts import labelled_layouts
 
-MAX_DEPTH, MIN_LEAF = 9, 10
+MAX_DEPTH, MIN_LEAF = 14, 5
 
 
 @dataclass(frozen=True)

@@ -9,9 +9,11 @@ from __future__ import annotations
 from random import Random
 
 SEMANTIC, NAMED, BARE = STYLES = range(3)
+# What sites wrap around a whole page, or around the article and the parts below it.
+WRAPPERS = ("<div>{}</div>", '<div id="content">{}</div>', "{}", "{}", "{}")
 
 
-def labelled_layouts(count: int = 900, seed: int = 0) -> list[tuple[str, str]]:
+def labelled_layouts(count: int = 1_200, seed: int = 0) -> list[tuple[str, str]]:
     """Pairs of a page's HTML and its main text."""
     random = Random(seed)
     return [_Page(random).compose() for _ in range(count)]
@@ -29,8 +31,10 @@ class _Page:
     def compose(self) -> tuple[str, str]:
         above = self.some(self.notice, self.masthead, self.menu, self.advert, self.sidebar)
         article = self.article()
-        below = self.some(self.related, self.advert, self.comments, self.sidebar, self.form, self.footer, self.notice)
-        return f"<html><body>{above}{article}{below}</body></html>", "\n".join(self.main_text)
+        below = self.some(self.related, self.teasers, self.advert, self.comments, self.sidebar, self.form)
+        middle = self.random.choice([*WRAPPERS, "<main>{}</main>"]).format(article + below)
+        page = self.random.choice(WRAPPERS).format(above + middle + self.some(self.footer, self.notice))
+        return f"<html><body>{page}</body></html>", "\n".join(self.main_text)
 
     def some(self, *parts) -> str:
         return "".join(part() for part in parts if self.random.random() < self.clutter)
@@ -76,26 +80,34 @@ class _Page:
         return self.random.choice([text, f"<p>{text}</p>"])
 
     def sidebar(self) -> str:
-        about = self.some(lambda: f"<p>{self.phrase(8, 50, '.')}</p>")
+        about = self.some(lambda: f"<p>{self.phrase(8, 120, '.')}</p>")
         return self.part("aside", "sidebar", f"<h3>{self.phrase(1, 4)}</h3>{about}{self.link_list(1, 10)}")
 
     def related(self) -> str:
         teasers = self.several(lambda: f"<li>{self.link(4, 12)}{self.phrase(1, 12)}</li>", 2, 5)
         return self.part("aside", "related", f"<h3>{self.phrase(1, 4)}</h3><ul>{teasers}</ul>")
 
+    def teasers(self) -> str:
+        tag = "article" if self.style == SEMANTIC else "div"
+        cards = self.several(lambda: f"<{tag}><h3>{self.link(3, 9)}</h3><p>{self.phrase(8, 30, '.')}</{tag}>", 2, 4)
+        return self.part("aside", "related", cards)
+
     def comments(self) -> str:
         def comment() -> str:
             author = self.random.choice([self.link, self.phrase])(1, 3)
-            return f"<div><div>{author} {self.phrase(1, 5)}</div>{self.loose_text(self.phrase(3, 60, '.'))}</div>"
+            remark = self.loose_text(self.phrase(3, self.random.choice([60, 60, 300]), "."))
+            return f"<div><div>{author} {self.phrase(1, 5)}</div>{remark}</div>"
 
-        return self.part("", "comments", f"<h3>{self.phrase(1, 3)}</h3>{self.several(comment, 1, 5)}")
+        heading = self.random.choice([self.phrase(1, 3), "Comments"])
+        return self.part("", "comments", f"<h3>{heading}</h3>{self.several(comment, 1, 5)}")
 
     def form(self) -> str:
         return f"<form><p>{self.phrase(3, 25, '.')}</p><input></form>"
 
     def footer(self) -> str:
         links = self.several(lambda: self.link(1, 3), 0, 4)
-        return self.part("footer", "footer", self.loose_text(self.phrase(3, 40, ". ")) + links)
+        imprint = self.random.choice([self.phrase(3, 90, ". "), self.phrase(2, 8, " ")])
+        return self.part("footer", "footer", self.loose_text(imprint) + links)
 
     def content(self, tag: str, text: str) -> str:
         self.main_text.append(text)
@@ -105,18 +117,27 @@ class _Page:
         return self.content(self.paragraph_tag, self.phrase(10, 200, "."))
 
     def paragraph_with_link(self) -> str:
-        before, linked, after = self.phrase(2, 50), self.phrase(1, 7), self.phrase(1, 50, ".")
+        before, linked, after = self.phrase(2, 50), self.phrase(1, 14), self.phrase(1, 50, ".")
         self.main_text.append(f"{before} {linked} {after}")
         return f'<p>{before} <a href="/">{linked}</a> {after}</p>'
 
+    def table_row(self) -> str:
+        return "<tr>" + self.several(lambda: self.content("td", self.phrase(1, 6)), 2, 3) + "</tr>"
+
+    def chapter(self) -> str:
+        heading = self.content("h2", self.phrase(1, 9)) if self.random.random() < 0.5 else ""
+        return f"<div>{heading}{self.several(self.paragraph, 1, 3)}</div>"
+
     def article_part(self) -> str:
         weighted = {
             self.paragraph: 8,
             self.paragraph_with_link: 4,
+            self.chapter: 0.7,
             lambda: self.content("p", self.phrase(1, 10, self.random.choice([".", ".", ""]))): 3,
             lambda: self.content("h2", self.phrase(1, 9)): 2,
             lambda: self.content(self.random.choice(["blockquote", "pre"]), self.phrase(3, 80)): 1,
             lambda: "<ul>" + self.several(lambda: self.content("li", self.phrase(1, 25)), 2, 4) + "</ul>": 1,
+            lambda: f"<table>{self.several(self.table_row, 1, 2)}</table>": 0.4,
             lambda: self.advert(always_marked=True): 1,
             lambda: f'<p class="notice">{self.phrase(1, 60, ".")}</p>': 1.5,
             lambda: "<div>" + self.several(lambda: self.link(1, 6), 1, 4) + "</div>": 0.5,
@@ -130,9 +151,18 @@ class _Page:
     def article(self) -> str:
         title_end = self.random.choice(["", "", "?", None])
         title = "" if title_end is None else self.content("h1", self.phrase(1, 14, title_end))
-        lead = self.paragraph() if self.style == BARE else ""
-        body = lead + self.several(self.article_part, 1, 14)
+        if self.random.random() < 0.2:
+            body = self.several(self.chapter, 2, 8)
+        elif self.style == SEMANTIC and self.random.random() < 0.2:
+            sections = [self.paragraph() + self.several(self.article_part, 0, 3) for _ in range(3)]
+            return f"<main><section>{title}{'</section><section>'.join(sections)}</section></main>"
+        else:
+            lead = self.paragraph() if self.style == BARE else ""
+            body = lead + self.several(self.article_part, 1, self.random.choice([2, 14, 14]))
+        if self.random.random() < 0.2:
+            title, body = f"<div>{title}</div>", f"<div>{body}</div>"
         if self.style == BARE:
-            return self.random.choice(["<div>{}</div>", "<table><tr><td>{}</table>", "{}"]).format(title + body)
+            frames = ["<div>{}</div>", "<div>{}</div>", "<table><tr><td>{}</table>", "{}", "{}"]
+            return self.random.choice(frames).format(title + body)
         head = self.random.choice([title, f"<header>{title}</header>", f'<a href="/">{title}</a>'])
         return self.part("article", "post", head + body, always_marked=True)

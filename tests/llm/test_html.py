@@ -3,14 +3,16 @@
 import re
 from collections import Counter
 from html import unescape
+from random import Random
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from tallystar.llm.decision_tree import classify, grow_tree
-from tallystar.llm.html_blocks import FEATURES, block_features, text_blocks
+from tallystar.llm.html_blocks import text_blocks
 from tallystar.llm.html_extraction import Extractor
+from tallystar.llm.html_features import FEATURES, block_features
 from tallystar.llm.html_layouts import labelled_layouts
 from tallystar.llm.queries.pages import extract_articles
 from tests.compare import rows
@@ -18,7 +20,8 @@ from tests.llm.corpus import odd_rows, prose, table
 
 ONE, TWO, ASIDE = (prose(seed, words) + "." for seed, words in ((1, 70), (2, 45), (3, 25)))
 MENU = '<ul><li><a href="/">Home</a><li><a href="/news">Latest news</a></ul>'
-BODY = f"<h1>A title</h1><p>{ONE}<p>Yes.<h2>More</h2><p>{TWO}</p>"
+TITLE, START, REST = "<h1>A title</h1>", f"<p>{ONE}<p>Yes.", f"<h2>More</h2><p>{TWO}</p>"
+BODY = TITLE + START + REST
 ARTICLE = f"A title\n{ONE}\nYes.\nMore\n{TWO}"
 LAYOUTS = [
     f"<header><h1>Site</h1>{MENU}</header><main><article>{BODY}<footer>Filed under news</footer></article>"
@@ -33,6 +36,18 @@ LAYOUTS = [
     f"<article>{BODY.replace('<h1>', '<header><h1>').replace('</h1>', '</h1></header>')}{MENU}</article><p>{ASIDE}",
     f"<article>{BODY.replace('A title', '<a href=/>A title</a>')}<span class=sponsored>{ASIDE}</span></article>",
     f"<div class=a>{MENU}</div><div class=b><div>{BODY}</div><div><h3>Replies</h3><div><p>{ASIDE}</div></div></div>",
+    f"<main><article>{BODY}</article><section><h2>2 Comments</h2>{f'<article><p>{ASIDE}</article>' * 2}</section>",
+    f"<article>{BODY}<section>{f'<article><p>{ASIDE}</article>' * 3}</section></article>",
+    f"<article>{BODY}</article><div>{f'<article><h3><a href=/>Read this</a></h3><p>{ASIDE}</article>' * 3}</div>",
+    f"<div>{MENU}</div><div>{TITLE}<div>{START}</div><div>{REST}</div></div><div>Copyright 2024</div>",
+    f"<div>{MENU}</div><div><div>{TITLE}</div><div>{START}{REST}</div></div><div>Copyright 2024</div>",
+    f"<div>{BODY}</div><div><h3>Kommentare (9)</h3>{f'<p>{ASIDE}' * 9}</div>",
+    f"<div id=content><div>{MENU}</div><div>{BODY}</div><div><h3>About</h3><p>{ASIDE}{MENU}</div></div>",
+    f'<div class="layout sidebar-right"><div>{BODY}</div><div class=sidebar><h1>About</h1><p>{ASIDE}</div></div>',
+    f"<form><div>{MENU}</div><div>{BODY}</div><div>Copyright 2024</div></form>",
+    f'<article class="post comments-open">{BODY}</article><div><p>{ASIDE * 30}</div>',
+    f"<nav>{MENU}</nav><main><div><header>{TITLE}</header><div class=entry-content>{START}{REST}</div></div></main>",
+    f"<div><h1>Site</h1></div><div>{MENU}</div><main><section>{TITLE}{START}</section><section>{REST}</section>",
 ]
 
 
@@ -78,6 +93,20 @@ def test_the_article_is_found_in_every_layout(spark, extractor):
     assert extracted(spark, extractor, LAYOUTS) == [ARTICLE] * len(LAYOUTS)
 
 
+def test_a_page_of_furniture_has_no_article(spark, extractor):
+    page = f"<header><h1>Site</h1></header><nav>{MENU}</nav><div class=cookie>{ASIDE}</div><footer>{ASIDE}</footer>"
+    assert extracted(spark, extractor, [page]) == [""]
+
+
+def test_every_block_of_tag_soup_has_finite_features():
+    draw, tags = Random(0), "html body main article section header nav form div p h1 h2 a ul li table tr td".split()
+    pieces = [*map("<{}>".format, tags), *map("</{}>".format, tags), "<a href=/>", "<p class=ad>", "<div id=post>"]
+    for _ in range(2_000):
+        blocks = text_blocks("".join(draw.choices(pieces + ["Comments", "some words. "] * 9, k=draw.randrange(60))))
+        features = block_features(blocks)
+        assert len(features) == len(blocks) and np.isfinite(features).all()
+
+
 def test_unseen_layouts_keep_their_blocks(spark, extractor):
     pages, truths = zip(*labelled_layouts(200, seed=1))
     found, wanted = (
