@@ -1,4 +1,4 @@
-"""Finding personal data with built-in Spark expressions only.
+"""Finding and masking personal data with built-in Spark expressions only.
 
 For each kind, a regular expression proposes spans, a validator confirms them, and words nearby raise or
 lower their score. The patterns are possessive and start only where a run of their characters does, so that
@@ -7,6 +7,7 @@ long words and numbers cost neither quadratic time nor stack.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -16,9 +17,11 @@ from pyspark.sql import functions as F
 from tallystar.llm.columns import let, whole_text
 
 CONTEXT_LENGTH = 40
-SUPPORT, DOUBT = 0.3, 0.2
+SUPPORT, DOUBT, MIN_SCORE = 0.3, 0.2, 0.4
 # Put around each match, so that one split gives the matches and the text between them.
 MARK, MARK_STAND_IN = "\x01", "\x02"
+# In this encoding a position is found without reading the text before it. Its decoder drops one byte-order mark.
+FIXED_WIDTH, POINT_BYTES, BYTE_ORDER_MARK = "UTF-32", 4, b"\x00\x00\xfe\xff"
 
 
 def _digits(value: Column) -> Column:
@@ -146,7 +149,7 @@ RECOGNIZERS = (
 
 
 def personal_data(
-    text: Column | str, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = 0.4
+    text: Column | str, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = MIN_SCORE
 ) -> Column:
     """The spans of personal data in a whole text, as an array of `kind`, `start`, `end`, `value` and `score`.
 
@@ -166,6 +169,34 @@ def personal_data(
     return F.when(text.rlike("[0-9@]"), let(unmarked, search)).otherwise(F.array())
 
 
+def masked(text: Column | str, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = MIN_SCORE) -> Column:
+    """The whole text with each span of `personal_data` replaced by its kind, such as `[email]`.
+
+    Spans that overlap become one mask, named after the first. Everything else stays as it is, and a null
+    text becomes an empty one.
+    """
+
+    def mask(points: Column, spans: Column, reached: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            part = F.substring(points, POINT_BYTES * start + 1, POINT_BYTES * (end - start))
+            return F.decode(F.concat(F.lit(BYTE_ORDER_MARK), part), FIXED_WIDTH)
+
+        def up_to_mask(span: Column, index: Column) -> Column:
+            piece = F.concat(between(reached[index], span["start"]), F.lit("["), span["kind"], F.lit("]"))
+            return F.when(span["start"] >= reached[index], piece)
+
+        rest = between(F.element_at(reached, -1), F.length(text))
+        return F.concat(F.array_join(F.transform(spans, up_to_mask), ""), rest)
+
+    def without(spans: Column) -> Column:
+        ends = _running(F.greatest, F.array_prepend(spans["end"], 0))
+        changed = let(F.encode(text, FIXED_WIDTH), lambda points: let(ends, lambda at: mask(points, spans, at)))
+        return F.when(F.size(spans) > 0, changed).otherwise(text)
+
+    found, text = personal_data(text, recognizers, min_score), whole_text(text)
+    return let(found, without)
+
+
 def _spans(text: Column, recognizer: Recognizer, rank: int) -> Column:
     """One kind's confirmed spans, each behind its sort key."""
 
@@ -188,7 +219,7 @@ def _spans(text: Column, recognizer: Recognizer, rank: int) -> Column:
         return F.array_compact(F.transform(pieces, entry_if_valid))
 
     def locate(pieces: Column) -> Column:
-        ends = _running_sums(F.transform(pieces, lambda piece: F.length(piece)))
+        ends = _running(operator.add, F.transform(pieces, lambda piece: F.length(piece)))
         return let(ends, lambda piece_ends: confirmed(pieces, piece_ends))
 
     return let(F.split(F.regexp_replace(text, recognizer.pattern, f"{MARK}$0{MARK}"), MARK), locate)
@@ -202,11 +233,11 @@ def _score(context: Column, recognizer: Recognizer) -> Column:
     return F.round(F.least(recognizer.score + shift, F.lit(1.0)), 2)
 
 
-def _running_sums(numbers: Column) -> Column:
-    """Prefix sums by doubling strides. Appending them one by one would copy the array for each element."""
+def _running(combine: Callable[[Column, Column], Column], numbers: Column) -> Column:
+    """Prefix sums or maxima by doubling strides. Appending them one by one would copy the array for each element."""
 
-    def add_stride(sums: Column, level: Column) -> Column:
+    def take_stride(sofar: Column, level: Column) -> Column:
         stride = F.pow(2, level).cast("int")
-        return F.transform(sums, lambda value, index: value + F.coalesce(F.get(sums, index - stride), F.lit(0)))
+        return F.transform(sofar, lambda value, at: combine(value, F.coalesce(F.get(sofar, at - stride), F.lit(0))))
 
-    return F.aggregate(F.sequence(F.lit(0), F.ceil(F.log2(F.size(numbers)))), numbers, add_stride)
+    return F.aggregate(F.sequence(F.lit(0), F.ceil(F.log2(F.size(numbers)))), numbers, take_stride)

@@ -8,7 +8,7 @@ from random import Random
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from tallystar.llm.pii import BASE_RECOGNIZERS, personal_data
+from tallystar.llm.pii import BASE_RECOGNIZERS, masked, personal_data
 from tallystar.llm.queries.documents import find_personal_data
 from tests.compare import plan_of, rows
 from tests.llm.corpus import odd_rows, table
@@ -87,6 +87,21 @@ def test_odd_rows_and_endless_runs(spark):
     assert found_in(spark, []) == []
 
 
+def test_masks_cover_the_spans_and_nothing_else(spark):
+    changes = {
+        "😀 a@b.c\ufeff é\x01 10.0.0.1.": "😀 [email]\ufeff é\x01 [ip].",
+        "x4111111111111111@1.2.3.4.org, +1 202 555 0143": "[email], [phone]",
+        "+1 202 555 0143@b.c stays out": "[phone] stays out",
+        "a@b.c+1 202 555 0143": "[email][phone]",
+        "é a@b.c " * 30_000: "é [email] " * 30_000,
+    }
+    documents = table(spark, [*odd_rows(), *enumerate(changes, 100)], clashing=True)
+    result = documents.select("doc_id", masked("text").alias("text"))
+    unchanged = [(doc_id, text or "") for doc_id, text in odd_rows()]
+    assert rows(result) == Counter([*unchanged, *enumerate(changes.values(), 100)])
+    assert not re.search("Python|Arrow", plan_of(result))
+
+
 def test_sample_report_is_right_and_stays_in_the_jvm(spark, samples):
     def report(doc_id, text):
         spans = plain_spans(text)
