@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -13,8 +14,8 @@ from tallystar.llm import ragged
 from tallystar.llm.bm25 import Bm25Index
 from tallystar.llm.words import GOLDEN_RATIO, shingle_hashes, split_words
 
-# Items are indexed in parts of at most so many words. A passage starts every so many words and is twice as
-# long, so that any copy of a part lies within one passage.
+# Items are indexed in parts that start at most so many words apart. A passage starts every so many words and is
+# twice as long, so that any so many consecutive words lie within one passage.
 STRIDE = 64
 ASCII_NON_WORD = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 OTHER_NON_WORD = r"[^\x00-\x7F\p{L}\p{N}\p{M}]"
@@ -34,6 +35,7 @@ class LeakRule:
         min_overlap: a retrieved item has leaked if this share of all its words is overlapped,
         min_side_overlap: or this share of its question or of its answer,
         min_words: provided that this comes to so many words. An item with fewer must be there whole.
+        quote_words: a text with so many consecutive words of an item always gives it away, however long the item.
     """
 
     min_bm25: float = 0.3
@@ -41,6 +43,11 @@ class LeakRule:
     min_overlap: float = 0.5
     min_side_overlap: float = 0.8
     min_words: int = 8
+    quote_words: int = 13
+
+    def __post_init__(self) -> None:
+        if not 2 * self.phrase_words - 1 <= self.quote_words <= STRIDE:
+            raise ValueError(f"quote_words must lie between 2 * phrase_words - 1 and {STRIDE}")
 
 
 class BenchmarkIndex:
@@ -63,7 +70,11 @@ class BenchmarkIndex:
         steps = ragged.ranges(0, counts) * np.repeat(lengths, counts) // np.repeat(counts, counts)
         part_starts = np.repeat(spans[:-1], counts) + steps
         self.item_of_part = np.searchsorted(ends, part_starts, "right")
-        self.index = Bm25Index(self.words, np.append(part_starts, len(self.words)))
+        # Parts reach into their successors, so that every quote lies within one.
+        part_ends = np.append(part_starts, len(self.words))[1:] + rule.quote_words - 1
+        sizes = np.minimum(part_ends, ends[self.item_of_part]) - part_starts
+        parts = self.words[ragged.ranges(part_starts, sizes)]
+        self.index = Bm25Index(parts, ragged.bounds_of(sizes), rule.min_bm25, rule.quote_words)
 
     def leaks(self, texts: pa.Array) -> pa.Array:
         """For each text, the `item_id` and the `LEAK_FIGURES` of every item that it gives away."""
@@ -71,12 +82,15 @@ class BenchmarkIndex:
         found = self._retrieve(words, bounds)
         text, item = found["text"].to_numpy(), found["item"].to_numpy()
         sides = (2 * item[:, None] + [0, 1]).ravel()
-        covered = self._overlapped_words(words, bounds, np.repeat(text, 2), sides).reshape(-1, 2)
+        rule, overlapped = self.rule, partial(self._overlapped_words, words, bounds)
+        covered = overlapped(np.repeat(text, 2), sides, self.side_bounds, rule.phrase_words).reshape(-1, 2)
         lengths = np.diff(self.side_bounds)[sides].reshape(-1, 2)
 
-        rule, shares, overlap = self.rule, covered / np.maximum(lengths, 1), covered.sum(1) / lengths.sum(1)
+        shares, overlap = covered / np.maximum(lengths, 1), covered.sum(1) / lengths.sum(1)
         as_whole = (overlap >= rule.min_overlap) & (covered.sum(1) >= np.minimum(lengths.sum(1), rule.min_words))
         leaked = as_whole | ((shares >= rule.min_side_overlap) & (covered >= rule.min_words)).any(1)
+        unsure = ~leaked & covered.any(1)
+        leaked[unsure] = overlapped(text[unsure], item[unsure], self.side_bounds[::2], rule.quote_words) > 0
         entries = ragged.to_structs(
             item_id=self.item_ids.take(item[leaked]),
             bm25=found["bm25"].to_numpy()[leaked],
@@ -98,23 +112,29 @@ class BenchmarkIndex:
         keys = keys[ragged.run_bounds(keys)[:-1]]
         term_bounds = np.searchsorted(keys, np.arange(passage_bounds[-1] + 1) << 32)
 
-        passages, parts, scores = self.index.search(keys & 0xFFFFFFFF, term_bounds, self.rule.min_bm25)
+        passages, parts, scores = self.index.search(keys & 0xFFFFFFFF, term_bounds)
         hits = {"text": ragged.owners(passage_bounds)[passages], "item": self.item_of_part[parts], "bm25": scores}
         return pd.DataFrame(hits).groupby(["text", "item"], as_index=False).max()
 
     def _overlapped_words(
-        self, words: np.ndarray, bounds: np.ndarray, texts: np.ndarray, sides: np.ndarray
+        self,
+        words: np.ndarray,
+        bounds: np.ndarray,
+        texts: np.ndarray,
+        spans: np.ndarray,
+        span_bounds: np.ndarray,
+        phrase_words: int,
     ) -> np.ndarray:
-        """For pairs of a text and a side, how many of the side's words are in phrases that the text has."""
-        lengths = np.diff(self.side_bounds)[sides]
-        sizes = np.minimum(lengths, self.rule.phrase_words)
-        covered = np.zeros(len(sides), np.int64)
+        """For pairs of a text and a side or item, how many of that span's words are in phrases that the text has."""
+        lengths = np.diff(span_bounds)[spans]
+        sizes = np.minimum(lengths, phrase_words)
+        covered = np.zeros(len(spans), np.int64)
         for size in np.unique(sizes[sizes > 0]):
             pairs = np.flatnonzero(sizes == size)
             wanted = np.unique(texts[pairs])
             present = np.sort(_phrases(words, bounds, wanted, wanted, size)[0])
             for part in ragged.batches(lengths[pairs], WORDS_AT_ONCE):
-                phrases, by_pair = _phrases(self.words, self.side_bounds, sides[pairs[part]], texts[pairs[part]], size)
+                phrases, by_pair = _phrases(self.words, span_bounds, spans[pairs[part]], texts[pairs[part]], size)
                 shared = np.flatnonzero(present.take(np.searchsorted(present, phrases), mode="clip") == phrases)
                 owner = ragged.owners(by_pair)[shared]
                 # A shared phrase adds those of its words that the one before it did not have.

@@ -7,6 +7,8 @@ the threshold is skipped unread. In the others, WAND's cursors move from pivot t
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 
@@ -17,24 +19,33 @@ BLOCK = 8
 # For a block's postings as bits, where its cursor stands: at the lowest one, or past the block if none is left.
 CURSOR = np.array([BLOCK] + [(bits & -bits).bit_length() - 1 for bits in range(1, 1 << BLOCK)])
 CELLS_AT_ONCE = 1 << 18
+ROUNDING_MARGIN = 1e-9
 
 
 class Bm25Index:
-    """Entries are lists of word hashes. An entry's score is a share of the score that its own words would get."""
+    """Entries are lists of word hashes. An entry's score is a share of the score that its own words would get.
+
+    Its threshold is `min_share`, or the score of its weakest `run_words` consecutive words if that is lower, so a
+    query that quotes so many always finds it. Weights are stored in units of their entry's threshold.
+    """
 
-    def __init__(self, words: np.ndarray, bounds: np.ndarray) -> None:
+    def __init__(self, words: np.ndarray, bounds: np.ndarray, min_share: float, run_words: int) -> None:
         lengths = np.diff(bounds)
         terms, distinct = pd.factorize(words)
-        postings, frequencies = np.unique(terms * len(lengths) + ragged.owners(bounds), return_counts=True)
+        keys = terms * len(lengths) + ragged.owners(bounds)
+        postings, posting_of_word, frequencies = np.unique(keys, return_inverse=True, return_counts=True)
         terms, entries = np.divmod(postings, len(lengths))
         holders = np.bincount(terms)
         rarity = np.log1p((len(lengths) - holders + 0.5) / (holders + 0.5))
         relative_lengths = lengths[entries] * len(lengths) / len(words)
         weights = rarity[terms] * frequencies * (K1 + 1) / (frequencies + K1 * (1 - B + B * relative_lengths))
         own_scores = np.bincount(entries, weights, len(lengths))
+        weakest = _weakest_runs(posting_of_word, weights, bounds, run_words)
+        thresholds = np.minimum(min_share * own_scores, weakest) * (1 - ROUNDING_MARGIN)
+        self.threshold_shares = thresholds / own_scores
 
-        # Entries of like score have like weights, so side by side they keep the block maxima tight.
-        self.entry_at = np.argsort(own_scores, kind="stable")
+        # Entries of like threshold have like weights, so side by side they keep the block maxima tight.
+        self.entry_at = np.argsort(thresholds, kind="stable")
         self.block_count = len(lengths) // BLOCK + 1
         blocks, slots = np.divmod(np.argsort(self.entry_at)[entries], BLOCK)
         cells, cell_of_posting = np.unique(terms * self.block_count + blocks, return_inverse=True)
@@ -42,7 +53,7 @@ class Bm25Index:
         self.cell_bounds = np.searchsorted(cells // self.block_count, np.arange(len(distinct) + 1))
         self.cell_blocks = cells % self.block_count
         self.cell_weights = np.zeros((len(cells), BLOCK))
-        self.cell_weights[cell_of_posting, slots] = weights / own_scores[entries]
+        self.cell_weights[cell_of_posting, slots] = weights / thresholds[entries]
         self.cell_maxima = self.cell_weights.max(axis=1)
         self.cell_postings = np.packbits(self.cell_weights > 0, bitorder="little")
 
@@ -50,8 +61,8 @@ class Bm25Index:
         """Each word's number in the index, or -1."""
         return self.terms.get_indexer(words)
 
-    def search(self, terms: np.ndarray, bounds: np.ndarray, threshold: float) -> tuple[np.ndarray, ...]:
-        """For queries that are lists of distinct term numbers, each query, entry and score of `threshold` or more."""
+    def search(self, terms: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For queries that are lists of distinct term numbers, each query, entry and score above the threshold."""
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         cell_counts = np.diff(self.cell_bounds)[terms]
         work = ragged.sums(cell_counts, bounds)
@@ -60,25 +71,38 @@ class Bm25Index:
             cells = ragged.ranges(self.cell_bounds[terms[own]], cell_counts[own])
             firsts = np.arange(queries.stop - queries.start) * self.block_count
             visits = np.repeat(firsts, work[queries]) + self.cell_blocks.take(cells)
-            is_live = np.bincount(visits, self.cell_maxima.take(cells)) >= threshold
+            is_live = np.bincount(visits, self.cell_maxima.take(cells)) >= 1
             live = np.flatnonzero(is_live.take(visits))
-            for visit, slot, score in self._pivot(np.flatnonzero(is_live), visits[live], cells[live], threshold):
+            for visit, slot, score in self._pivot(np.flatnonzero(is_live), visits[live], cells[live]):
                 query, block = np.divmod(visit, self.block_count)
-                found.append((queries.start + query, self.entry_at[block * BLOCK + slot], score))
+                entry = self.entry_at[block * BLOCK + slot]
+                found.append((queries.start + query, entry, score * self.threshold_shares[entry]))
         return tuple(map(np.concatenate, zip(*found)))
 
-    def _pivot(self, visits: np.ndarray, visit_of_cell: np.ndarray, cells: np.ndarray, threshold: float):
+    def _pivot(self, visits: np.ndarray, visit_of_cell: np.ndarray, cells: np.ndarray) -> Iterator[tuple]:
         """WAND for all visits of a query to a block at once. Each cell is one term's cursor in that block."""
         owner, postings = np.searchsorted(visits, visit_of_cell), self.cell_postings[cells]
         while len(cells):
             places = owner * BLOCK + CURSOR[postings]
             maxima = np.bincount(places, self.cell_maxima[cells], len(visits) * BLOCK).reshape(-1, BLOCK)
             # The pivot is the first entry that the cursors at or before it could lift to the threshold.
-            pivots = np.count_nonzero(maxima.cumsum(axis=1) < threshold, axis=1)
+            pivots = np.count_nonzero(maxima.cumsum(axis=1) < 1, axis=1)
             going = pivots[owner] < BLOCK
             owner, cells, postings = owner[going], cells[going], postings[going]
 
             scores = np.bincount(owner, self.cell_weights[cells, pivots[owner]], len(visits))
-            yield visits[scores >= threshold], pivots[scores >= threshold], scores[scores >= threshold]
+            yield visits[scores >= 1], pivots[scores >= 1], scores[scores >= 1]
             postings = postings & -(2 << pivots[owner])
             owner, cells, postings = owner[postings > 0], cells[postings > 0], postings[postings > 0]
+
+
+def _weakest_runs(postings: np.ndarray, weights: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray:
+    """The lowest score of `size` consecutive words of each entry; infinite for a shorter one."""
+    counts = np.maximum(np.diff(bounds) - size + 1, 0)
+    firsts = ragged.ranges(bounds[:-1], counts)
+    # A query counts each word once, so a word adds nothing if its last occurrence lies in the same run.
+    since_last = pd.Series(np.arange(len(postings))).groupby(postings).diff().fillna(size).to_numpy()
+    scores = sum(weights[postings[firsts + step]] * (since_last[firsts + step] > step) for step in range(size))
+    weakest = np.full(len(counts), np.inf)
+    np.minimum.at(weakest, np.repeat(np.arange(len(counts)), counts), scores)
+    return weakest

@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from tallystar.llm import bm25, ragged
+from tallystar.llm.benchmark_index import LeakRule
 from tallystar.llm.decontamination import drop_contaminated, find_leaks
 from tallystar.llm.queries.documents import find_contamination
 from tests.compare import plan_of, rows
@@ -27,8 +28,8 @@ def leaked_items(documents, items, **options):
     return {doc_id: [leak.item_id for leak in leaks] for doc_id, leaks in found}
 
 
-@pytest.mark.parametrize("threshold", [0.05, 0.3, 0.8])
-def test_wand_finds_exactly_the_entries_that_reach_the_threshold(threshold, monkeypatch):
+@pytest.mark.parametrize(("threshold", "run_words"), [(0.05, 30), (0.3, 30), (0.8, 30), (0.8, 6)])
+def test_wand_finds_exactly_the_entries_that_reach_the_threshold(threshold, run_words, monkeypatch):
     monkeypatch.setattr(bm25, "CELLS_AT_ONCE", 2_000)
     random = np.random.default_rng(0)
     entries = [(random.zipf(1.3, random.integers(1, 30)) % 300).tolist() for _ in range(77)]
@@ -43,16 +44,21 @@ def test_wand_finds_exactly_the_entries_that_reach_the_threshold(threshold, monk
             for word, count in Counter(entry).items()
         }
 
+    def threshold_of(entry):
+        own, runs = weights(entry), zip(*(entry[step:] for step in range(run_words)))
+        return min([threshold, *(sum(map(own.get, set(run))) / sum(own.values()) - 1e-12 for run in runs)])
+
+    thresholds = list(map(threshold_of, entries))
     scores = {
         (query_no, entry_no): sum(own.get(word, 0) for word in query) / sum(own.values())
         for entry_no, own in enumerate(map(weights, entries))
         for query_no, query in enumerate(queries)
     }
-    index = bm25.Bm25Index(np.array(sum(entries, [])), ragged.bounds_of(list(map(len, entries))))
+    index = bm25.Bm25Index(np.array(sum(entries, [])), ragged.bounds_of(list(map(len, entries))), threshold, run_words)
     terms = index.term_numbers(np.array(sum(queries, [])))
     bounds = ragged.bounds_of(list(map(len, queries)))
-    found_queries, found_entries, found_scores = index.search(terms, bounds, threshold)
-    expected = {pair: score for pair, score in scores.items() if score >= threshold}
+    found_queries, found_entries, found_scores = index.search(terms, bounds)
+    expected = {pair: score for pair, score in scores.items() if score >= thresholds[pair[1]]}
     assert len(found_scores) == len(expected) > 0
     assert dict(zip(zip(found_queries, found_entries), found_scores)) == pytest.approx(expected)
 
@@ -77,6 +83,13 @@ def test_planted_items_are_found_and_lookalikes_are_not(spark):
     assert leaked_items(documents, benchmark(spark), max_index_bytes=5_000) == expected
 
 
+def test_every_quote_of_a_long_item_is_found_and_no_shorter_one(spark):
+    words, size = ITEMS[3].split(), LeakRule().quote_words
+    quotes = [words[start : start + length] for length in (size, size - 1) for start in range(len(words) - size + 1)]
+    documents = table(spark, ((n, " ".join([*["pad"] * (n % 150), *quote])) for n, quote in enumerate(quotes)))
+    assert leaked_items(documents, benchmark(spark)) == {n: [3] * (len(run) == size) for n, run in enumerate(quotes)}
+
+
 def test_questions_and_answers_are_verified_apart(spark):
     question, answer = prose("question", 20), prose("answer", 90)
     items = spark.createDataFrame(
