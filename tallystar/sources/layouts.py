@@ -4,16 +4,31 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType, StructField, StructType
 
 from tallystar.operators.cleaning import is_complete
+from tallystar.sources.reach import handed_over
 from tallystar.sources.task_files import parquet_columns
 
 Layout = tuple[str, ...]
+ColumnNames = Callable[[str, bytes | None], list[str]]
+
+# A header or a footer lies within so many bytes of one end of its file.
+END_BYTES = 4 << 20
+# For each type, a value that no sheet has a use for.
+MARKERS = {
+    "bigint": "-9223372036854775783L",
+    "int": "-2147483629",
+    "string": r"'\u0000absent'",
+    "date": "DATE '0001-02-03'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '0001-02-03 04:05:06'",
+}
 
 
 class Layouts:
@@ -22,8 +37,9 @@ class Layouts:
     `examples` names one file for each layout. Empty files have none.
     """
 
-    def __init__(self, spark: SparkSession, paths: Sequence[str], column_names: Callable[[str], list[str]]):
-        names = F.udf(column_names, "array<string>", useArrow=True)("path").alias("names")
+    def __init__(self, spark: SparkSession, paths: Sequence[str], column_names: ColumnNames):
+        content = handed_over(spark, paths[0], _both_ends(F.col("content")))
+        names = F.udf(column_names, "array<string>", useArrow=True)("path", content).alias("names")
         self._paths, self._listing = list(paths), spark.read.format("binaryFile").load(paths).select(names, "path")
         found = self._listing.groupBy("names").agg(F.min("path")).collect()
         self.examples: dict[Layout, str] = {tuple(layout): path for layout, path in sorted(found) if layout}
@@ -38,6 +54,11 @@ class Layouts:
         return {layout: files[layout] for layout in self.examples}
 
 
+def _both_ends(content: Column) -> Column:
+    ends = F.concat(F.substring(content, 1, END_BYTES), F.substring(content, -END_BYTES, END_BYTES))
+    return F.when(F.length(content) > 2 * END_BYTES, ends).otherwise(content)
+
+
 def refuse_missing_columns(rows: DataFrame) -> DataFrame:
     """The same Parquet rows, but reading them fails, naming the file, if it lacks one of their columns.
 
@@ -60,3 +81,27 @@ def refuse_missing_columns(rows: DataFrame) -> DataFrame:
     # As nondeterministic, it stays ahead of the filters that drop incomplete rows.
     check = has_all_columns.asNondeterministic()
     return rows.filter(check(F.when(~is_complete(rows), F.col("_metadata.file_path"))))
+
+
+def with_markers(schema: StructType) -> StructType:
+    """The schema with column defaults, so that a column that a Parquet file lacks reads as a marker and not as null."""
+    types = ((field.name, field.dataType) for field in schema)
+    return StructType([StructField(name, kind, metadata={"EXISTS_DEFAULT": _marker(kind)}) for name, kind in types])
+
+
+def refuse_markers(rows: DataFrame) -> DataFrame:
+    """Like `refuse_missing_columns`, for rows read `with_markers`. No file is opened a second time.
+
+    A cell that does hold its type's marker is taken for a missing column.
+    """
+    marked = (F.when(F.col(field.name) == F.expr(_marker(field.dataType)), field.name) for field in rows.schema)
+    missing = F.concat_ws(", ", *marked)
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    check = F.assert_true(missing == "", F.concat(path, F.lit(" lacks required columns: "), missing))
+    return reduce(lambda plain, name: plain.withMetadata(name, {}), rows.columns, rows.filter(check.isNull()))
+
+
+def _marker(kind: DataType) -> str:
+    if isinstance(kind, DecimalType):
+        return f"-{'9' * (kind.precision - kind.scale)}.{'9' * kind.scale}BD"
+    return MARKERS[kind.simpleString()]

@@ -1,4 +1,7 @@
-"""File access from inside Python tasks, where Hadoop's client is out of reach."""
+"""File access from inside Python tasks, where Hadoop's client is out of reach.
+
+A reader that is given a file's `content` takes that and leaves the file alone.
+"""
 
 from __future__ import annotations
 
@@ -11,12 +14,15 @@ from typing import BinaryIO
 from urllib.parse import quote
 from uuid import uuid4
 
+import pyarrow as pa
 from pyarrow import fs, parquet
 
 from tallystar.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+CODEC_OF_SUFFIX = {"gz": "gzip", "bz2": "bz2", "zst": "zstd", "lz4": "lz4"}
+
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system and path for a qualified Hadoop path."""
@@ -25,24 +31,37 @@ def _locate(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe=":/@"))
 
 
-def open_raw(path: str) -> BinaryIO:
-    """A file's bytes as a stream, not decompressed whatever its name ends in."""
+def can_open(path: str) -> bool:
+    """Whether Arrow finds a file or folder at the path."""
+    try:
+        system, located = _locate(path)
+        return system.get_file_info(located).type != fs.FileType.NotFound
+    except (OSError, pa.ArrowException):
+        return False
+
+
+def _open(path: str, content: bytes | pa.Buffer | None) -> pa.NativeFile:
+    if content is not None:
+        return pa.BufferReader(content)
     system, located = _locate(path)
-    return system.open_input_stream(located, compression=None, buffer_size=4 << 20)
+    return system.open_input_file(located)
 
 
-def csv_header(path: str) -> list[str]:
+def open_raw(path: str, content: bytes | pa.Buffer | None = None) -> BinaryIO:
+    """A file's bytes as a stream, not decompressed whatever its name ends in."""
+    return pa.input_stream(_open(path, content), compression=None, buffer_size=4 << 20)
+
+
+def csv_header(path: str, content: bytes | None = None) -> list[str]:
     """The cells of a CSV file's first row. Only the start of the file is read."""
-    system, located = _locate(path)
-    with system.open_input_stream(located) as stream:
+    with pa.input_stream(_open(path, content), CODEC_OF_SUFFIX.get(path.rpartition(".")[2])) as stream:
         lines = io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace", newline="")
         return next(filter(None, csv.reader(lines)), [])
 
 
-def parquet_columns(path: str) -> list[str]:
-    """The names in a Parquet file's footer; none for a file without bytes."""
-    system, located = _locate(path)
-    with system.open_input_file(located) as file:
+def parquet_columns(path: str, content: bytes | None = None) -> list[str]:
+    """The names in a Parquet file's footer; none for a file without bytes. Only the end of the file is read."""
+    with _open(path, content) as file:
         return parquet.read_schema(file).names if file.size() else []
 
 

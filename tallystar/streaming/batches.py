@@ -10,15 +10,20 @@ from uuid import uuid4
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from tallystar.model import Sheet
 from tallystar.operators.cleaning import MissingColumnsError
-from tallystar.sources.layouts import refuse_missing_columns
+from tallystar.sources.layouts import refuse_markers, refuse_missing_columns, with_markers
+from tallystar.sources.reach import tasks_can_open
 from tallystar.storage import files
 from tallystar.storage.run import Run
 from tallystar.storage.store import Store
 
+# A file's missing columns, as a Python task or as Spark itself reports them.
+COMPLAINT = re.compile(r"(?:ValueError:|\[USER_RAISED_EXCEPTION\]) (.+? lacks required columns: \w+(?:, \w+)*)")
+
 
 def arriving_files(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     """A reader for files that arrive anywhere below a folder."""
@@ -37,8 +42,11 @@ def sheet_stream(
     its batch is committed, so its rows are loaded once it has been repaired. `wanted` is pushed into the
     scan, and must let rows of nulls through.
     """
-    rows = arriving_files(spark, files_per_batch).schema(sheet.schema).parquet(f"{landing}/{sheet.table}")
-    return refuse_missing_columns(rows if wanted is None else rows.filter(wanted))
+    reader, folder = arriving_files(spark, files_per_batch), f"{landing}/{sheet.table}"
+    wanted = F.lit(True) if wanted is None else wanted
+    if tasks_can_open(spark, folder):
+        return refuse_missing_columns(reader.schema(sheet.schema).parquet(folder).filter(wanted))
+    return refuse_markers(reader.schema(with_markers(sheet.schema)).parquet(folder)).filter(wanted)
 
 
 def fixed_at_first_start(
@@ -56,7 +64,7 @@ def drain(writer: DataStreamWriter, checkpoint: str) -> None:
     try:
         query.awaitTermination()
     except StreamingQueryException as failure:
-        if complaint := re.search("ValueError: (.+ lacks required columns: .+)", str(failure)):
+        if complaint := COMPLAINT.search(str(failure)):
             raise MissingColumnsError(complaint[1]) from failure
         raise
     finally:

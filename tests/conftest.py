@@ -1,5 +1,6 @@
 import os
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 
@@ -34,6 +35,14 @@ def samples():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture
+def mounted(spark, tmp_path):
+    """The test's folder under an address that Spark can open and Python tasks cannot."""
+    name = f"lake{uuid4().hex}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{name}.link./data", tmp_path.as_uri())
+    return f"viewfs://{name}/data"
+
+
 @pytest.fixture
 def folder_with(tmp_path_factory):
     """Writes the given rows as Parquet tables into a new folder. Tables that are not given have no rows."""
