@@ -21,6 +21,7 @@ from tallystar.llm import warc_records
 from tallystar.llm.columns import row_key, whole_text
 from tallystar.llm.staging import attach, materialize
 from tallystar.llm.warc_records import DamagedArchive
+from tallystar.sources.reach import handed_over, tasks_can_open
 from tallystar.sources.task_files import create_whole, open_raw
 from tallystar.storage import files
 
@@ -33,6 +34,8 @@ HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nConten
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 UNSAFE_IN_FIELD = re.compile(r"[\x00-\x20\x7f]")
 BATCH_BYTES = 8 << 20
+# A gzip member ends with the highest byte of its record's length, which is this for any record below 16 MB.
+MEMBER_END = b"\0"
 
 
 def write_archives(
@@ -43,7 +46,7 @@ def write_archives(
     Of the pages with equal payloads of at least `min_revisit_bytes`, the one with the smallest `page_id` is
     a `response` and the others `revisit` it; all other pages are responses. A null id counts as the largest,
     ties go to the smallest URL, and rows that agree in everything give the same record. Null `html` is an
-    empty payload, a missing `url` is `about:blank`, and other columns are ignored. No pages give no files.
+    empty payload, a missing `url` is `about:blank`, and other columns are ignored. No pages give no records.
     """
     spark = pages.sparkSession
     if files.names_in(spark, folder):
@@ -51,18 +54,8 @@ def write_archives(
     files.create_folder(spark, folder)
     folder = files.qualified(spark, folder)
     date = (captured_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-
-    def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        if first := next(rows, None):
-            # The name depends on the partition alone, so a task that runs again replaces its own archive.
-            with create_whole(f"{folder}/part-{TaskContext.get().partitionId():06}.warc.gz") as stream:
-                for written, page in enumerate(chain([first], rows), 1):
-                    stream.write(_page_record(page, date))
-            yield pa.record_batch({"records": [written]})
-
-    counts = _with_originals(pages, min_revisit_bytes).mapInArrow(write_partition, "records long")
-    return counts.agg(F.sum("records")).first()[0] or 0
+    write = _write_in_tasks if tasks_can_open(spark, folder) else _write_through_spark
+    return write(_with_originals(pages, min_revisit_bytes), folder, date)
 
 
 def read_archives(
@@ -73,14 +66,17 @@ def read_archives(
     `payload` is the HTTP body as stored, or null unless `payloads` is set; `payload_digest` has no label.
     Damage stops the job, naming the archive. Without `strict` it gives a row with a `problem` instead, and
     reading goes on with the next record, or with the next archive if the compression is broken.
+
+    Tasks stream the archives. From a file system that only Spark can open they get each one whole instead.
     """
     schema = StructType.fromDDL(RECORD_COLUMNS)
     arrow_schema = to_arrow_schema(schema)
 
     def read_partition(listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        paths = (path for listing in listings for path in listing["path"].to_pylist())
+        listed = (archive for listing in listings for archive in zip(listing["path"], listing["content"]))
+        archives = ((path.as_py(), content.as_buffer()) for path, content in listed)
         rows, size = [], 0
-        for row in _archive_rows(paths, max_record_bytes):
+        for row in _archive_rows(archives, max_record_bytes):
             if strict and "problem" in row:
                 raise DamagedArchive(f"{row['archive']}: {row['problem']}")
             size += 1000 + row.get("payload_bytes", 0)
@@ -92,7 +88,8 @@ def read_archives(
 
     # Spark packs the files into tasks by size, and does not open them as long as only their paths are selected.
     listing = spark.read.load(folder, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
-    return listing.select("path").mapInArrow(read_partition, schema)
+    content = handed_over(spark, folder, F.col("content")).alias("content")
+    return listing.select("path", content).mapInArrow(read_partition, schema)
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -128,6 +125,40 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     return joined.select("page_id", "url", "record", "original", F.col("html").cast("binary").alias("payload"))
 
 
+def _write_in_tasks(pages: DataFrame, folder: str, date: str) -> int:
+    def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        if first := next(rows, None):
+            # The name depends on the partition alone, so a task that runs again replaces its own archive.
+            with create_whole(f"{folder}/part-{TaskContext.get().partitionId():06}.warc.gz") as stream:
+                for written, page in enumerate(chain([first], rows), 1):
+                    stream.write(_page_record(page, date))
+            yield pa.record_batch({"records": [written]})
+
+    return pages.mapInArrow(write_partition, "records long").agg(F.sum("records")).first()[0] or 0
+
+
+def _write_through_spark(pages: DataFrame, folder: str, date: str) -> int:
+    """Spark has no writer for raw bytes, so each member goes out as a line of text that ends in its own last byte."""
+
+    def as_line(page: dict[str, Any]) -> bytes:
+        members = _page_record(page, date)
+        if not members.endswith(MEMBER_END):
+            filler = {"WARC-Type": "metadata", "WARC-Record-ID": _record_id(page["record"][::-1]), "WARC-Date": date}
+            members += warc_records.compressed_record(filler, b"")
+        return members.removesuffix(MEMBER_END)
+
+    def as_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"line": pa.array(map(as_line, batch.to_pylist()), pa.binary())})
+
+    lines = pages.mapInArrow(as_lines, "line binary").select(F.col("line").cast("string"))
+    lines.write.mode("append").text(folder, compression="none", lineSep=MEMBER_END.decode())
+    for name in files.names_in(pages.sparkSession, folder):
+        files.rename(pages.sparkSession, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
+    return pages.count()
+
+
 def _page_record(page: dict[str, Any], date: str) -> bytes:
     original, payload = page["original"], page["payload"]
     is_revisit = original is not None and original["record"] != page["record"]
@@ -157,9 +188,9 @@ def _target(url: str) -> str:
     return UNSAFE_IN_FIELD.sub(lambda match: quote(match[0]), url)
 
 
-def _archive_rows(paths: Iterable[str], max_record_bytes: int) -> Iterator[dict[str, Any]]:
-    for path in paths:
-        with open_raw(path) as stream:
+def _archive_rows(archives: Iterable[tuple[str, pa.Buffer | None]], max_record_bytes: int) -> Iterator[dict[str, Any]]:
+    for path, content in archives:
+        with open_raw(path, content) as stream:
             try:
                 for offset, member in warc_records.gzip_members(stream, max_record_bytes):
                     yield {"archive": path, "offset": offset, **_record_row(member, offset)}

@@ -4,6 +4,7 @@ import gzip
 import hashlib
 import io
 from collections import Counter
+from datetime import datetime
 from random import Random
 
 import pyarrow as pa
@@ -59,9 +60,28 @@ def test_small_payloads_can_be_kept_whole_and_offsets_lead_to_members(spark, tmp
         warc.write_archives(pages(spark, []), str(tmp_path))
 
 
-def test_no_pages_give_no_records(spark, tmp_path):
-    assert warc.write_archives(pages(spark, []), str(tmp_path / "new")) == 0
-    assert warc.resolve_revisits(warc.read_archives(spark, str(tmp_path / "new"))).isEmpty()
+def test_archives_are_read_from_a_file_system_that_only_spark_can_open(spark, tmp_path, mounted):
+    warc.write_archives(pages(spark, [(n, "u", f"{FRAMING}{n % 7}") for n in range(40)]), str(tmp_path))
+    direct, handed = (rows(warc.read_archives(spark, folder).drop("archive")) for folder in (str(tmp_path), mounted))
+    assert handed == direct and direct.total() == 40
+
+
+def test_archives_are_written_to_a_file_system_that_only_spark_can_open(spark, tmp_path, mounted):
+    texts = [None, "", FRAMING, FRAMING, "\0", "long " * 3_400_000, *(Random(n).randbytes(99).hex() for n in range(40))]
+    given, moment = pages(spark, [(n, "u", text) for n, text in enumerate(texts)]), datetime(2024, 1, 1)
+    for folder in (f"{tmp_path}/direct", f"{mounted}/handed"):
+        assert warc.write_archives(given, folder, captured_at=moment) == len(texts)
+
+    direct, handed = (warc.read_archives(spark, f"{tmp_path}/{name}") for name in ("direct", "handed"))
+    direct, handed = rows(direct.drop("archive", "offset")), rows(handed.drop("archive", "offset"))
+    assert direct.total() == len(texts) and direct <= handed
+    assert [record_type for _, record_type, *_ in (handed - direct).elements()] == ["metadata"]
+
+
+def test_no_pages_give_no_records(spark, tmp_path, mounted):
+    for folder in (f"{tmp_path}/direct", f"{mounted}/handed"):
+        assert warc.write_archives(pages(spark, []), folder) == 0
+        assert warc.resolve_revisits(warc.read_archives(spark, folder)).isEmpty()
 
 
 def test_a_task_that_dies_halfway_writes_its_records_once(spark, tmp_path, monkeypatch):
