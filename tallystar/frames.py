@@ -54,6 +54,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of all that a plan reads. Unlike `estimated_bytes`, it is not multiplied by joins."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
+
+
 def file_count(rows: DataFrame) -> int:
     """The number of files that a plan reads. Spark has listed them already, so this costs no job."""
     return len(rows._jdf.inputFiles())

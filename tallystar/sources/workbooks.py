@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import DataType, DateType, NumericType, StringType, StructType, TimestampNTZType
 
-from tallystar.frames import estimated_bytes, no_rows, union_all
+from tallystar.frames import no_rows, scanned_bytes, union_all
 from tallystar.functions import parsing
 from tallystar.model import FACTS, SEQ, SHEETS, Sheet
 from tallystar.operators.cleaning import EXTRAS_FILLED
@@ -35,6 +35,7 @@ ROWS_PER_WORKBOOK = 200_000
 PARTITIONS_PER_LANE = 2
 # Decoding takes long for few bytes, so input with less than this per core is spread over all cores.
 SPREAD_BELOW_BYTES_PER_CORE = 32 * 2**20
+SPREAD_BYTES_PER_TASK = 4 * 2**20
 
 
 def workbook_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,9 +126,9 @@ class WorkbookScan:
 
 
 def _decode(files: DataFrame, sheets: Iterable[Sheet], with_rows: bool) -> DataFrame:
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(files) < cores * SPREAD_BELOW_BYTES_PER_CORE:
-        files = files.repartition(cores, *FILE)
+    cores, size = files.sparkSession.sparkContext.defaultParallelism, scanned_bytes(files)
+    if size < cores * SPREAD_BELOW_BYTES_PER_CORE:
+        files = files.repartition(max(cores, size // SPREAD_BYTES_PER_TASK), *FILE)
     required = {sheet.name: list(sheet.headers.values()) for sheet in sheets}
     decode = partial(workbook_tasks.decode_files, required=required, with_rows=with_rows)
     return files.mapInArrow(decode, from_arrow_schema(workbook_tasks.RECORD))

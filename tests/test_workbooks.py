@@ -17,7 +17,7 @@ from tallystar.definitions import sql_exact_part
 from tallystar.model import CUSTOMERS, DIM_CUSTOMER, EXPORTED_SHEETS, SALES, SHEETS
 from tallystar.plans.loads import REFUSED_FILES
 from tallystar.quality.workbooks import check_workbook_layouts
-from tallystar.sources.workbooks import WorkbookScan, workbook_files
+from tallystar.sources.workbooks import WorkbookScan, sheet_layouts, workbook_files
 from tallystar.trials import exchange, loads, streams
 from tests.compare import by_key, duckdb_over, multiset, rows
 from tests.spreadsheets import Xml, make_workbook, open_workbook, typed_row
@@ -115,6 +115,17 @@ def test_loose_files_with_equal_times_get_numbers_of_their_own(spark, tmp_path):
     assert found == {("c", 1, None), ("a", 2, None), ("b", 3, 2)}
 
 
+def test_the_largest_loose_files_are_not_left_to_one_task(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    small, large = with_customers(customer(1)), with_customers(*map(customer, range(20)))
+    for number in range(16 * cores):
+        (tmp_path / f"{number}.xlsx").write_bytes(large if number < 12 else small)
+    layouts = sheet_layouts(workbook_files(spark, str(tmp_path)), [CUSTOMERS])
+    tasks = [task for size, task in layouts.selectExpr("data_rows", "spark_partition_id()").collect() if size == 20]
+    assert len(tasks) == 12
+    assert len(set(tasks)) >= min(cores, 2)
+
+
 def test_a_single_workbook_is_a_source_too(spark, tmp_path):
     book = tmp_path / "book.xlsx"
     book.write_bytes(with_customers(customer(1)))
